@@ -132,6 +132,12 @@ def _report(pulls: DataFrame, written: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def totals_by_outcome(report: DataFrame) -> DataFrame:
+    """A load's report in up to three rows: the loaded, failed and skipped pulls, and the rows they added."""
+    added = (F.sum(column).alias(column) for column in _ADDED_COLUMNS.values())
+    return report.groupBy("outcome").agg(F.count("*").alias("pulls"), *added)
+
+
 def totals_by_competition(report: DataFrame) -> DataFrame:
     """A load's report per code: its pulls, how many of them passed and failed, and the rows they added."""
     return report.groupBy("competition_code").agg(

@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.feeds import FEEDS, Feed
 from touchline.sources.warehouse import read_table
+from touchline.tables import Table
+
+
+def land_responses(responses: DataFrame, data_dir: str, raw_table: Table) -> None:
+    """Add files to a raw table. Readers put up with repeated rows, so a failed attempt may simply be repeated."""
+    responses.select(*raw_table.columns).write.parquet(f"{data_dir}/{raw_table.name}.parquet", mode="append")
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
