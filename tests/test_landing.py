@@ -19,8 +19,8 @@ def test_responses_come_back_exactly_and_can_be_selected(spark, odd_dir, tmp_pat
     expected = answered(odd_dir, MATCHES).values()
     assert_same_rows(read_landing(spark, str(tmp_path), MATCHES), expected)
 
-    chosen = read_landing(spark, str(tmp_path), MATCHES, competitions=["PL", "PD"], season=2023)
-    wanted = [row for row in expected if row["competition_code"] in ("PL", "PD") and row["season"] == 2023]
+    chosen = read_landing(spark, str(tmp_path), MATCHES, competitions=["PL", "PD"], season=2022)
+    wanted = [row for row in expected if row["competition_code"] in ("PL", "PD") and row["season"] == 2022]
     assert wanted
     assert_same_rows(chosen, wanted)
     assert re.search(r"PartitionFilters: \[.*shard.*season", executed_plan(chosen))

@@ -37,7 +37,7 @@ def iso_instant(text: Column) -> Column:
     and would accept fragments such as '2024' or '19:30'.
     """
     date, clock, offset = (F.regexp_extract(text, _ISO_8601, group) for group in (1, 2, 3))
-    full_clock = F.overlay(F.lit("00:00:00"), clock, 1)
+    full_clock = F.overlay(F.lit("00:00:00"), F.translate(clock, ",", "."), 1)
     completed = F.concat(date, F.lit("T"), full_clock, F.when(offset == "", "Z").otherwise(offset))
     return F.when(text.rlike(_ISO_8601_COMPLETE), text).when(date != "", completed).try_cast("timestamp")
 

@@ -17,7 +17,7 @@ from touchline.feeds import DEFAULT_COMPETITIONS, FEEDS, MATCHES, PULL, Feed
 from touchline.functions.dates import utc_day
 from touchline.operators.flatten import checked_entries, distinct_responses, place_columns
 from touchline.operators.incremental import append_dates, append_entries, append_unseen, ready_to_load
-from touchline.operators.keyed import labelled_union, skew_join
+from touchline.operators.keyed import labelled_union, skew_join, with_known
 from touchline.operators.validation import OK
 from touchline.session import concurrently
 from touchline.sources.responses import read_feeds
@@ -71,7 +71,8 @@ def load_warehouse(
             dated = loaded.where("run_ok") if on_failure is OnFailure.STOP_RUN else loaded
             return append_dates(warehouse, entries[MATCHES].join(dated, list(PULL), "left_semi"), turn)
         feed = _FEED_OF[table]
-        return append_entries(warehouse, feed, entries[feed].join(loaded, list(PULL), "left_semi"), turn)
+        listed = with_known(entries[feed], "entry_no")
+        return append_entries(warehouse, feed, listed.join(loaded, list(PULL), "left_semi"), turn)
 
     targets = [*tables, QUARANTINED_PULLS] if on_failure is OnFailure.QUARANTINE else tables
     with Scratch(warehouse.spark) as scratch:

@@ -44,7 +44,6 @@ def margin_ratings(matches: DataFrame, tolerance: float = 1e-7) -> DataFrame:
             )
             steps.keep_newest(1)
             if sums["worst"] / PRIOR_MATCHES <= tolerance:
-                print("steps", step)
                 return materialize(state.select(*teams.columns, "rating"))
             momentum = sums["norm"] / last_norm if last_norm else 0.0
             step_size = sums["norm"] / (sums["curvature"] - (momentum * sums["norm"] / step_size if step_size else 0))

@@ -22,6 +22,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from touchline.operators.keyed import union_all, with_keys_in, without_keys_in
 from touchline.sources.filesystem import Location, OwnFolder
@@ -101,7 +102,7 @@ class ParquetWarehouse:
         published = self._published(name)
         if not published:
             raise FileNotFoundError(f"There is no table {name} in {self.root}")
-        return self.spark.read.schema(published.columns).parquet(*published.paths)
+        return self.spark.read.schema(DataType.fromDDL(published.columns)).parquet(*published.paths)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         current = self.version(table) or _NO_VERSION
