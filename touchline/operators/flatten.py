@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from touchline.feeds import PULL, Feed
 from touchline.functions.dates import calendar_parts, iso_instant, written_date
 from touchline.operators.documents import field_values
-from touchline.operators.keyed import first_per_key
-from touchline.operators.validation import OK, checked_responses
+from touchline.operators.keyed import first_per_key, skew_join
+from touchline.operators.validation import checked_responses, is_valid
+from touchline.sources.scratch import Scratch
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -21,6 +22,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(PULL))
 
 
+def responses_of(responses: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The distinct responses of some `pulls`, with the other columns of that table, which has one row per pull."""
+    return distinct_responses(skew_join(responses, pulls, PULL))
+
+
 def spread(responses: DataFrame) -> DataFrame:
     """Give every core bodies to parse. Bodies compress so well that a day's feed may be a single scan task."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
@@ -56,8 +62,17 @@ def all_entries(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def valid_entries(responses: DataFrame, feed: Feed) -> DataFrame:
     """The entries of the responses that pass both checkpoints."""
-    valid = (F.col("verdict") == OK) & F.col("entry_no").isNotNull()
-    return checked_entries(responses, feed).where(valid).drop("verdict")
+    return checked_entries(responses, feed).where(is_valid() & F.col("entry_no").isNotNull()).drop("verdict")
+
+
+def picked_entries(responses: DataFrame, feed: Feed, picks: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries that `picks` names by pull and `entry_no`. Responses without a pick are never parsed.
+
+    The result reads a table of `scratch`.
+    """
+    numbers = scratch.save(picks.groupBy(*PULL).agg(F.collect_set("entry_no").alias("picked")))
+    entries = all_entries(responses_of(responses, numbers), feed)
+    return entries.where(F.array_contains("picked", F.col("entry_no"))).drop("picked")
 
 
 def newest_entries(entries: DataFrame, key: str) -> DataFrame:

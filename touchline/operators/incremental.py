@@ -1,7 +1,11 @@
 """Insert-only loading: unseen keys for dimensions and facts, one snapshot a day for the snapshot tables.
 
-Each function handles any number of competitions and runs in one plan, returns the rows it appended, and can be
-repeated or restarted without adding a row twice. Responses count in the order of `run_at` and then `turn`.
+The feed repeats whole seasons in every run, so most of it is already stored. A load therefore takes two steps. It
+first reads from each body only what the response offers, such as its ids, and decides on that. Only the responses
+that turn out to add a row are then parsed in full.
+
+Each function handles any number of competitions and runs at once, returns the rows it appended, and can be repeated
+or restarted without adding a row twice. Responses count in the order of `run_at` and then `turn`.
 """
 
 from __future__ import annotations
@@ -9,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.feeds import PULL, Feed
+from touchline.feeds import MATCHES, PULL, Feed
 from touchline.functions.dates import MICROS_PER_DAY, calendar_parts, date_key, utc_day, utc_floor
-from touchline.operators.flatten import distinct_responses, place_columns, spread
+from touchline.operators.documents import field_values
+from touchline.operators.flatten import all_entries, checked_entries, picked_entries, place_columns, responses_of, spread
 from touchline.operators.keyed import first_per_key, with_known, without_keys_in
+from touchline.operators.validation import checked_responses
+from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import BIGINT, DIM_DATES, SNAPSHOT_TABLES, TEXT, TIMESTAMP, Table
 
@@ -20,25 +27,39 @@ from touchline.tables import BIGINT, DIM_DATES, SNAPSHOT_TABLES, TEXT, TIMESTAMP
 _ID_LANES = 1024
 
 
-def ready_to_load(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Repeated deliveries would double a snapshot. Keyed tables absorb them, which saves shuffling their bodies."""
-    return distinct_responses(responses) if feed.table in SNAPSHOT_TABLES else spread(responses)
-
-
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Append the rows, one per key, that the table lacks. Only the key columns of the table are read."""
-    return warehouse.append(table, rows.join(warehouse.read(table), list(table.key), "left_anti"))
+def offers_of(responses: DataFrame, feed: Feed, with_dates: bool = False) -> DataFrame:
+    """What each response offers to the feed's table, beside its pull and its `verdict`.
 
-
-def append_entries(
-    warehouse: Warehouse, feed: Feed, entries: DataFrame, turn: Column | str = "competition_code"
+    A snapshot is one offer, with `competition_id` and `row_count`. Otherwise each entry is one, with its `entry_no`
+    and id; matches `with_dates` also have `match_date` and `matchday`.
+    """
+    responses = spread(responses)
+    if feed.table in SNAPSHOT_TABLES:
+        outline = feed.only("competition_id")
+        envelope = field_values(outline.envelope, feed.table, F.col("document"))
+        return checked_responses(responses, outline).withColumns(envelope).select(*PULL, "verdict", *envelope, "row_count")
+    columns = [*PULL, "verdict", "entry_no", feed.checked_id]
+    if with_dates and feed is MATCHES:
+        return checked_entries(responses, feed.only("utc_date", "matchday")).select(*columns, "match_date", "matchday")
+    return checked_entries(responses, feed.only()).select(columns)
+
+
+def append_offered(
+    warehouse: Warehouse, feed: Feed, responses: DataFrame, offers: DataFrame, turn: Column | str = "competition_code"
 ) -> DataFrame:
-    """Load the entries of responses that are `ready_to_load`. Of several with one key, the first counts."""
+    """Load what is new among the `offers` of valid responses. Of several entries with one key, the first counts."""
     table = feed.table
     if table in SNAPSHOT_TABLES:
-        return _append_snapshots(warehouse, feed, entries, turn)
-    firsts = first_per_key(entries, table.key, ["run_at", turn, "entry_no"])
-    return append_unseen(warehouse, table, firsts.select(*table.columns, *PULL))
+        return _append_snapshots(warehouse, feed, responses, offers, turn)
+    firsts = first_per_key(offers, table.key, ["run_at", turn, "entry_no"])
+    with Scratch(warehouse.spark) as scratch:
+        entries = picked_entries(responses, feed, _unseen(firsts, warehouse, table), scratch)
+        return warehouse.append(table, entries.select(*table.columns, *PULL))
+
+
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Append the rows, one per key, that the table lacks."""
+    return warehouse.append(table, _unseen(rows, warehouse, table))
 
 
 def calendar_rows(matches: DataFrame, *carried: str) -> DataFrame:
@@ -47,11 +68,10 @@ def calendar_rows(matches: DataFrame, *carried: str) -> DataFrame:
     return with_known(matches, "match_date").withColumns(attributes).select(*carried, *DIM_DATES.columns)
 
 
-def append_dates(warehouse: Warehouse, matches: DataFrame, turn: Column | str = "competition_code") -> DataFrame:
-    """Load the dates of match entries. A new date takes the matchday of the first entry that lists it."""
-    first = F.min_by(F.struct("matchday", *PULL), F.struct("run_at", turn, "entry_no"))
-    dates = matches.groupBy("match_date").agg(first.alias("first")).select("match_date", "first.*")
-    return append_unseen(warehouse, DIM_DATES, calendar_rows(dates, *PULL))
+def append_dates(warehouse: Warehouse, offers: DataFrame, turn: Column | str = "competition_code") -> DataFrame:
+    """Load the dates of offered matches. A new date takes the matchday of the first entry that lists it."""
+    firsts = first_per_key(offers, ["match_date"], ["run_at", turn, "entry_no"])
+    return append_unseen(warehouse, DIM_DATES, calendar_rows(firsts, *PULL))
 
 
 def reservations_of(table: Table) -> Table:
@@ -66,51 +86,58 @@ def reservations_of(table: Table) -> Table:
     return Table(f"{table.name}_reservations", ("first_id",), columns)
 
 
-def _append_snapshots(warehouse: Warehouse, feed: Feed, entries: DataFrame, turn: Column | str) -> DataFrame:
+def _unseen(rows: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows whose key the table lacks. Only its key columns are read."""
+    # An anti-join would be moved ahead of the step that made the keys unique, and meet every repeat of a hot key.
+    stored = warehouse.read(table).select(*table.key, F.lit(True).alias("is_stored"))
+    return rows.join(stored, list(table.key), "left").where(F.col("is_stored").isNull()).drop("is_stored")
+
+
+def _append_snapshots(
+    warehouse: Warehouse, feed: Feed, responses: DataFrame, offers: DataFrame, turn: Column | str
+) -> DataFrame:
     """Append whole responses, at most one per competition and UTC day; one without a competition always counts.
 
     Snapshot rows have no natural key. Accepted responses are therefore given their ids in a separate table first.
-    From then on each row has a fixed id, and a restart appends exactly the rows that did not arrive.
+    A restart finds there which responses it has dealt with, and by their first ids which of them did not arrive.
     """
     table, reservations = feed.table, reservations_of(feed.table)
     stored, reserved = warehouse.read(table), warehouse.read(reservations)
+    highest_id = stored.select("id").union(reserved.select("last_id")).select(F.zeroifnull(F.max("id"))).scalar()
 
-    used_ids = stored.select("id").union(reserved.select("last_id"))
-    highest_id = used_ids.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    first_day = entries.select(utc_floor(F.min("run_at"), MICROS_PER_DAY)).scalar()
-    recent = stored.where(F.col("loaded_at") >= first_day)
+    # Only the days on offer matter. As a literal, their start lets files and databases skip the older history.
+    (first_run,) = offers.select(F.unix_micros(F.min("run_at"))).first()
+    first_day = utc_floor(F.timestamp_micros(F.lit(first_run)), MICROS_PER_DAY)
+    stored, reserved = stored.where(F.col("loaded_at") >= first_day), reserved.where(F.col("run_at") >= first_day)
 
-    responses = entries.groupBy(*PULL, "competition_id").agg(F.count("*").alias("size"))
-    held = recent.select("competition_id", "loaded_at").union(reserved.select("competition_id", "run_at"))
-    accepted = _first_of_each_free_day(responses.join(reserved, list(PULL), "left_anti"), held, turn)
-    warehouse.append(reservations, _with_id_range(accepted, highest_id).select(*reservations.columns))
+    held = stored.select("competition_id", "loaded_at").union(reserved.select("competition_id", "run_at"))
+    accepted = _first_of_each_free_day(without_keys_in(offers, reserved, PULL), held, turn)
+    newly_reserved = warehouse.append(reservations, _with_id_range(accepted, highest_id).select(*reservations.columns))
+    unfinished = reserved.join(stored.select(F.col("id").alias("first_id")), "first_id", "left_anti")
+    pending = newly_reserved.unionByName(unfinished).select(*PULL, "first_id")
 
     place = F.row_number().over(Window.partitionBy(*PULL).orderBy(*place_columns(feed))).cast("bigint") - 1
-    rows = (
-        entries.join(warehouse.read(reservations).select(*PULL, "first_id"), list(PULL))
-        .withColumn("id", F.col("first_id") + place * _ID_LANES)
-        .select(*table.columns, *PULL)
-    )
-    return warehouse.append(table, rows.join(recent, "id", "left_anti"))
+    rows = all_entries(responses_of(responses, pending), feed).withColumn("id", F.col("first_id") + place * _ID_LANES)
+    return warehouse.append(table, rows.select(*table.columns, *PULL))
 
 
-def _first_of_each_free_day(responses: DataFrame, held: DataFrame, turn: Column | str) -> DataFrame:
+def _first_of_each_free_day(offers: DataFrame, held: DataFrame, turn: Column | str) -> DataFrame:
     slot = ["competition_id", "load_day"]
     free = without_keys_in(
-        responses.withColumn("load_day", utc_day("run_at")), held.withColumn("load_day", utc_day("loaded_at")), slot
+        offers.withColumn("load_day", utc_day("run_at")), held.withColumn("load_day", utc_day("loaded_at")), slot
     )
     slot_of_its_own = F.when(F.col("competition_id").isNull(), F.struct(*PULL))
     return first_per_key(free, [*slot, slot_of_its_own], ["run_at", turn])
 
 
-def _with_id_range(responses: DataFrame, highest_id: Column) -> DataFrame:
-    """Give each response `size` unused ids: from `first_id` to `last_id`, in steps of the number of lanes."""
+def _with_id_range(offers: DataFrame, highest_id: Column) -> DataFrame:
+    """Give each offer `row_count` unused ids: from `first_id` to `last_id`, in steps of the number of lanes."""
     lane = F.pmod(F.xxhash64(*PULL), F.lit(_ID_LANES))
-    end = F.sum("size").over(Window.partitionBy(lane).orderBy(*PULL))
-    placed = responses.withColumns({"lane_start": highest_id + 1 + lane, "end": end})
+    end = F.sum("row_count").over(Window.partitionBy(lane).orderBy(*PULL))
+    placed = offers.withColumns({"lane_start": highest_id + 1 + lane, "end": end})
     return placed.withColumns(
         {
-            "first_id": F.col("lane_start") + (F.col("end") - F.col("size")) * _ID_LANES,
+            "first_id": F.col("lane_start") + (F.col("end") - F.col("row_count")) * _ID_LANES,
             "last_id": F.col("lane_start") + (F.col("end") - 1) * _ID_LANES,
         }
     )

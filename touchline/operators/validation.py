@@ -40,5 +40,9 @@ def checked_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     return with_document(responses, body_type(feed)).withColumns(counts).withColumns(verdicts)
 
 
+def is_valid() -> Column:
+    return F.col("verdict") == OK
+
+
 def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))

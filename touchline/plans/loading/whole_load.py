@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from touchline.feeds import DEFAULT_COMPETITIONS, FEEDS, MATCHES, PULL, Feed
 from touchline.functions.dates import utc_day
-from touchline.operators.flatten import checked_entries, distinct_responses, place_columns
-from touchline.operators.incremental import append_dates, append_entries, append_unseen, ready_to_load
-from touchline.operators.keyed import labelled_union, skew_join, with_known
+from touchline.operators.flatten import responses_of
+from touchline.operators.incremental import append_dates, append_offered, append_unseen, offers_of
+from touchline.operators.keyed import labelled_union, skew_join
 from touchline.operators.validation import OK
 from touchline.session import concurrently
 from touchline.sources.responses import read_feeds
@@ -60,34 +60,38 @@ def load_warehouse(
         responses = {feed: rows.where(turn.isin(*competitions)) for feed, rows in responses.items()}
         turn = F.array_position(F.lit(list(competitions)).cast("array<string>"), turn)
 
-    def parse(feed: Feed) -> DataFrame:
-        return scratch.save(checked_entries(ready_to_load(responses[feed], feed), feed))
+    def read_offers(feed: Feed) -> DataFrame:
+        return scratch.save(offers_of(responses[feed], feed, with_dates=DIM_DATES in tables))
 
     def load(table: Table) -> DataFrame:
-        loaded = pulls.where(F.col("outcome") == "loaded")
         if table is QUARANTINED_PULLS:
             return _quarantine(responses, pulls, warehouse)
-        if table is DIM_DATES:
-            dated = loaded.where("run_ok") if on_failure is OnFailure.STOP_RUN else loaded
-            return append_dates(warehouse, entries[MATCHES].join(dated, list(PULL), "left_semi"), turn)
         feed = _FEED_OF[table]
-        listed = with_known(entries[feed], "entry_no")
-        return append_entries(warehouse, feed, listed.join(loaded, list(PULL), "left_semi"), turn)
+        admitted = skew_join(offers[feed], loaded, PULL, "left_semi")
+        return append_offered(warehouse, feed, responses[feed], admitted, turn)
 
-    targets = [*tables, QUARANTINED_PULLS] if on_failure is OnFailure.QUARANTINE else tables
+    side_by_side = [table for table in tables if table is not DIM_DATES]
+    if on_failure is OnFailure.QUARANTINE:
+        side_by_side.append(QUARANTINED_PULLS)
     with Scratch(warehouse.spark) as scratch:
-        entries = concurrently(warehouse.spark, parse, FEEDS)
-        pulls = materialize(_decide_outcomes(_check_pulls(entries), turn, on_failure))
-        return _report(pulls, concurrently(warehouse.spark, load, targets))
+        offers = concurrently(warehouse.spark, read_offers, FEEDS)
+        pulls = materialize(_decide_outcomes(_check_pulls(offers), turn, on_failure))
+        loaded = pulls.where(F.col("outcome") == "loaded").select(*PULL, "run_ok")
+        written = concurrently(warehouse.spark, load, side_by_side)
+        # The calendar comes last, so that it never shows the dates of matches that failed to load.
+        if DIM_DATES in tables:
+            dated = loaded.where("run_ok") if on_failure is OnFailure.STOP_RUN else loaded
+            written[DIM_DATES] = append_dates(warehouse, skew_join(offers[MATCHES], dated, PULL, "left_semi"), turn)
+    return _report(pulls, written)
 
 
 def all_runs_ok(report: DataFrame) -> bool:
     return report.where(~F.col("run_ok")).isEmpty()
 
 
-def _check_pulls(entries: Mapping[Feed, DataFrame]) -> DataFrame:
+def _check_pulls(offers: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per pull. `reason` names its missing and invalid responses, and is null if there are none."""
-    verdicts = labelled_union("dataset", {feed.name: _response_verdicts(entries[feed], feed) for feed in FEEDS})
+    verdicts = labelled_union("dataset", {feed.name: _response_verdicts(offers[feed]) for feed in FEEDS})
     faults = []
     for feed in FEEDS:
         verdict = F.coalesce(F.max(F.when(F.col("dataset") == feed.name, F.col("verdict"))), F.lit("no_response"))
@@ -95,10 +99,11 @@ def _check_pulls(entries: Mapping[Feed, DataFrame]) -> DataFrame:
     return verdicts.groupBy(*PULL).agg(F.nullif(F.concat_ws(", ", *faults), F.lit("")).alias("reason"))
 
 
-def _response_verdicts(entries: DataFrame, feed: Feed) -> DataFrame:
-    for place in place_columns(feed):
-        entries = entries.where(F.col(place).isNull() | (F.col(place) == 1))
-    return entries.select(*PULL, "verdict")
+def _response_verdicts(offers: DataFrame) -> DataFrame:
+    """All offers of a response carry its verdict, so the first is enough."""
+    if "entry_no" in offers.columns:
+        offers = offers.where(F.col("entry_no").isNull() | (F.col("entry_no") == 1))
+    return offers.select(*PULL, "verdict")
 
 
 def _decide_outcomes(pulls: DataFrame, turn: Column, on_failure: OnFailure) -> DataFrame:
@@ -114,10 +119,7 @@ def _decide_outcomes(pulls: DataFrame, turn: Column, on_failure: OnFailure) -> D
 
 def _quarantine(responses: Mapping[Feed, DataFrame], pulls: DataFrame, warehouse: Warehouse) -> DataFrame:
     failed = pulls.where(F.col("outcome") == "failed").select(*PULL, "reason")
-    bodies = {
-        feed.name: distinct_responses(skew_join(rows.select(*PULL, "body"), failed, PULL))
-        for feed, rows in responses.items()
-    }
+    bodies = {feed.name: responses_of(rows.select(*PULL, "body"), failed) for feed, rows in responses.items()}
     return append_unseen(warehouse, QUARANTINED_PULLS, labelled_union("dataset", bodies))
 
 

@@ -10,7 +10,7 @@ from touchline.operators.documents import field_types, field_values, object_type
 from touchline.operators.flatten import newest_entries, spread, valid_entries
 from touchline.operators.keyed import first_per_key, skew_join, with_known
 from touchline.operators.results import SEASON
-from touchline.operators.validation import OK, checked_responses
+from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.warehouse import Merged, ParquetWarehouse, read_table, working_copy
 from touchline.tables import DIM_TEAMS, FACT_MATCHES, Table
 
@@ -47,7 +47,7 @@ def reload_seasons(responses: DataFrame, warehouse: ParquetWarehouse) -> Merged:
     """
     request = ["competition_code", "season"]
     past = with_known(responses, "season")
-    valid = checked_responses(past, MATCHES.only()).where(F.col("verdict") == OK)
+    valid = checked_responses(past, MATCHES.only()).where(is_valid())
     newest = valid.groupBy(request).agg(F.max("run_at").alias("run_at"))
     entries = valid_entries(skew_join(past, newest, [*request, "run_at"], "left_semi"), MATCHES)
     matches = newest_entries(entries, "match_id").select(*FACT_MATCHES.columns)

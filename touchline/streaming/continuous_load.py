@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.feeds import MATCHES, Feed
 from touchline.functions.dates import utc_day
-from touchline.operators.flatten import valid_entries
-from touchline.operators.incremental import append_dates, append_entries, ready_to_load
+from touchline.operators.incremental import append_dates, append_offered, offers_of
 from touchline.operators.keyed import labelled_union
+from touchline.operators.validation import is_valid
 from touchline.plans.loading.single_tables import load_table
 from touchline.sources.responses import stream_feeds
 from touchline.sources.scratch import Scratch
@@ -23,14 +23,14 @@ from touchline.tables import SNAPSHOT_TABLES, STAR_SCHEMA, Table
 
 
 def load_batch(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
-    """Load a batch into the feed's table. Matches are parsed once for both their table and the calendar."""
+    """Load a batch into the feed's table. What matches offer is read once for their table and the calendar."""
     if feed is not MATCHES:
         load_table(responses, feed, warehouse)
         return
     with Scratch(warehouse.spark) as scratch:
-        entries = scratch.save(valid_entries(ready_to_load(responses, feed), feed))
-        append_entries(warehouse, feed, entries)
-        append_dates(warehouse, entries)
+        offers = scratch.save(offers_of(responses, feed, with_dates=True).where(is_valid()))
+        append_offered(warehouse, feed, responses, offers)
+        append_dates(warehouse, offers)
 
 
 def start_loading(responses: Mapping[Feed, DataFrame], target: StreamTarget) -> list[StreamingQuery]:
@@ -47,7 +47,8 @@ def added_keys(before: Warehouse, after: Warehouse) -> DataFrame:
             return rows.select("competition_id", utc_day("loaded_at")).distinct()
         return rows.select(*table.key, F.lit(None).cast("date"))
 
-    return labelled_union("table_name", {table.name: gained(table).toDF("key_id", "snapshot_date") for table in STAR_SCHEMA})
+    keys = {table.name: gained(table).toDF("key_id", "snapshot_date") for table in STAR_SCHEMA}
+    return labelled_union("table_name", keys)
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from touchline.operators.keyed import first_per_key
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.results import SEASON, TEAM_SEASON, goal_margin, with_position
 from touchline.operators.snapshots import scorer_order
-from touchline.operators.validation import OK, checked_responses
+from touchline.operators.validation import checked_responses, is_valid
 from touchline.plans.maintenance.league_totals import RESULT_COLUMNS, TOTALS, LeagueTotals
 from touchline.sources.responses import stream_feed
 from touchline.sources.warehouse import ParquetWarehouse, new_warehouse
@@ -91,7 +91,7 @@ def read_live_tables(warehouse: ParquetWarehouse) -> DataFrame:
 def replace_scorer_lists(responses: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Replace the whole list of each code for which the batch has a valid response newer than the stored list."""
     code = ["competition_code"]
-    valid = checked_responses(spread(responses), SCORERS.only()).where(F.col("verdict") == OK)
+    valid = checked_responses(spread(responses), SCORERS.only()).where(is_valid())
     stored = warehouse.read(LIVE_SCORERS).where(F.col("place") == 1).select(*code, F.col("run_at").alias("stored_at"))
     newer = (
         first_per_key(valid, code, [F.desc("run_at")])
