@@ -17,7 +17,8 @@ def load_pull_by_pull(folder, stop_run, competitions=None, start_empty=False):
     for feed in FEEDS:
         rows = defined_rows(folder, f"flatten_{feed.name}")
         for row in sorted(rows, key=lambda row: (row.get("table_no", 1), row["entry_no"])):
-            entries[feed, row["loaded_at"], row["competition_code"]].append({name: row.get(name) for name in feed.table.columns})
+            mapped = {name: row.get(name) for name in feed.table.columns}
+            entries[feed, row["loaded_at"], row["competition_code"]].append(mapped)
     runs = defaultdict(set)
     for feed in FEEDS:
         for row in table_rows(folder, feed.raw):
@@ -31,7 +32,10 @@ def load_pull_by_pull(folder, stop_run, competitions=None, start_empty=False):
             passes = all(rows[feed] and None not in [row[feed.checked_id] for row in rows[feed]] for feed in FEEDS)
             outcome = "skipped" if stop_run and not run_ok else "loaded" if passes else "failed"
             run_ok = run_ok and passes
-            added = {f"{feed.name}_added": _add(tables, feed.table, rows[feed]) if outcome == "loaded" else 0 for feed in FEEDS}
+            added = {
+                f"{feed.name}_added": _add(tables, feed.table, rows[feed]) if outcome == "loaded" else 0
+                for feed in FEEDS
+            }
             lines.append({"run_at": run_at, "competition_code": code, "outcome": outcome, **added})
         for line in lines:
             counts = line["outcome"] == "loaded" and (run_ok or not stop_run)

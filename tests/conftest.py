@@ -4,19 +4,22 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
-from touchline.operators.ordered import MAX_GROUP_ROWS
+from tests.support import write_tables
 from touchline.session import build_session
+from touchline.sources.scratch import CHECKPOINT_DIR
 from touchline.sources.warehouse import ParquetWarehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone far from UTC, with a half-hour offset and daylight saving, exposes any reliance on the session's zone.
     overrides = {
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny queries, for which the JVM's optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("OFF")
@@ -44,10 +47,3 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return ParquetWarehouse(spark, tmp_path / "ware house")
-
-
-@pytest.fixture
-def small_groups(spark):
-    """Treat groups of more than a few rows as too large for one task."""
-    with settings(spark, {MAX_GROUP_ROWS: 7}):
-        yield

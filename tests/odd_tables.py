@@ -122,7 +122,11 @@ class _Draw(random.Random):
     def scorer(self):
         totals = dict.fromkeys(("goals", "assists", "penalties", "played_matches"), [-1, 0, 1, 2, 3])
         columns = self.row(
-            competition_id=COMPETITION_IDS, season_id=SEASON_IDS, player_name=NAMES, nationality=COUNTRIES, team_id=TEAM_IDS
+            competition_id=COMPETITION_IDS,
+            season_id=SEASON_IDS,
+            player_name=NAMES,
+            nationality=COUNTRIES,
+            team_id=TEAM_IDS,
         )
         return {"player_id": self.choice(PLAYER_IDS), **columns, **self.row(**totals)}
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.catalog import jobs
 from touchline.feeds import FEEDS, MATCHES, RAW_LOOKUPS, SCORERS, STANDINGS, TEAMS
 from touchline.sources.warehouse import ParquetWarehouse
 from touchline.sql_definitions import sql_definitions
@@ -98,6 +100,12 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def save_files(folder, texts):
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+
+
 def table_rows(folder, table):
     return pq.read_table(Path(folder) / f"{table.name}.parquet").to_pylist()
 
@@ -118,6 +126,18 @@ def values(result, *columns):
     return sorted((tuple(row[name] for name in columns) for row in rows_of(result)), key=repr)
 
 
+def run_selected_jobs(request, spark, folder):
+    """For a fixture: the future result of each job that one of its selected tests has as `name`.
+
+    On small tables a job spends most of its time being planned, so running several side by side is much faster.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames})
+    known = jobs()
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), known[name]) for name in names}
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -135,11 +155,11 @@ def defined_rows(folder, name):
 def assert_same_rows(actual, expected):
     """Compare as bags of rows, with floats to nine decimals."""
 
+    def comparable(value):
+        return round(value + 1e-12, 9) if isinstance(value, float) else value
+
     def bag(result):
-        return Counter(
-            tuple((name, round(value + 1e-12, 9) if isinstance(value, float) else value) for name, value in sorted(row.items()))
-            for row in rows_of(result)
-        )
+        return Counter(tuple((name, comparable(row[name])) for name in sorted(row)) for row in rows_of(result))
 
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = list(found - wanted)[:3], list(wanted - found)[:3]

@@ -1,12 +1,13 @@
 import pytest
 
-from tests.support import match_entry, match_response, pull, raw_tables, values, write_tables
+from tests.support import by_key, match_entry, match_response, pull, raw_tables, save_files, values, write_tables
 from touchline.cli import main
 from touchline.feeds import MATCHES, SCORERS
 from touchline.plans.dashboard.refresh import read_extract
+from touchline.sources.database import embedded_database
 from touchline.sources.warehouse import ParquetWarehouse
 from touchline.streaming.monitoring import PULL_STATES
-from touchline.tables import DIM_DATES, DIM_TEAMS, STAR_SCHEMA
+from touchline.tables import DIM_DATES, DIM_TEAMS, FACT_MATCHES, STAR_SCHEMA
 
 
 @pytest.fixture
@@ -35,13 +36,35 @@ def test_from_set_up_to_dashboard(spark, folders, warehouse, tmp_path):
     write_tables(tmp_path / "raw", {MATCHES.raw: [correction]})
     assert main(["update", "matches", *folders, "--since", "2025-03-05"], spark) == 0
 
+    for upkeep in ("deduplicate", "repair", "compact"):
+        assert main([upkeep, "--target", warehouse.root], spark) == 0
+    # Team 2 occurs only in matches, and teams 101 and 103 only in standings.
+    assert by_key(warehouse.read(DIM_TEAMS), "team_id").keys() == {1, 2, 3, 101, 103}
+
     assert main(["refresh", "--target", warehouse.root, "--extracts", str(tmp_path / "extracts")], spark) == 0
     pairs = read_extract(ParquetWarehouse(spark, tmp_path / "extracts"), "head_to_head")
     assert values(pairs, "competition_id", "a_goals", "b_goals") == [(1, 0, 4), (3, 1, 0)]
 
-    assert main(["run", "derive_standings", "--data", warehouse.root, "--output", str(tmp_path / "out")], spark) == 0
-    leaders = spark.read.parquet(str(tmp_path / "out")).where("position = 1")
-    assert values(leaders, "competition_id", "team_id") == [(1, 2), (3, 1)]
+    only_leaders = ["--where", "position = 1", "--output", str(tmp_path / "out")]
+    assert main(["run", "derive_standings", "--data", warehouse.root, *only_leaders], spark) == 0
+    assert values(spark.read.parquet(str(tmp_path / "out")), "competition_id", "team_id") == [(1, 2), (3, 1)]
+
+
+def test_sync_takes_a_run_from_the_service_to_an_indexed_database(spark, tmp_path, monkeypatch):
+    # Files stand in for the service, and the token is made up.
+    answers = {f"competitions/A/{feed.name}": response["body"] for feed, response in pull(1, "A").items()}
+    save_files(tmp_path / "service", answers)
+    monkeypatch.setenv("FOOTBALL_API_KEY", "made-up")
+    sync = ["sync", "--url", (tmp_path / "service").as_uri(), "--source", str(tmp_path / "raw"), "--database"]
+
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("TOUCHLINE_JDBC_URL", database.settings.url)
+        assert main(["setup", "--database"], spark) == 0
+        assert database.indexed_columns(FACT_MATCHES) == {*FACT_MATCHES.key, *FACT_MATCHES.indexed}
+        assert main(["setup", "--database"], spark) == 0
+
+        assert main([*sync, "--competitions", "A", "SILENT"], spark) == 1
+        assert values(database.read(FACT_MATCHES), "match_id") == [(1,)]
 
 
 def test_stream_command(spark, folders, warehouse):

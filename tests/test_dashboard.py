@@ -1,6 +1,7 @@
-from tests.support import assert_same_rows, defined_rows, executed_plan, frame, stored_match, values
+from tests.support import assert_same_rows, by_key, defined_rows, executed_plan, frame, stored_match, values
 from touchline.plans.dashboard.fixtures import league_filter, league_fixtures
 from touchline.plans.dashboard.refresh import EXTRACT_KEYS, read_extract, refresh_extracts
+from touchline.plans.dashboard.teams import head_to_head
 from touchline.sources.warehouse import ParquetWarehouse, new_warehouse
 from touchline.tables import FACT_MATCHES
 
@@ -32,6 +33,11 @@ def test_two_codes_may_select_one_competition(spark):
     assert values(league_fixtures(matches, {"A": 9, "B": 9}), "competition_code", "match_id") == [("A", 1), ("B", 1)]
 
 
+def test_head_to_head_of_a_chosen_pair_in_either_order(spark, odd_dir):
+    expected = by_key(defined_rows(odd_dir, "head_to_head"), "team_a_id", "team_b_id")[1, 2]
+    assert_same_rows(head_to_head(spark, odd_dir, pair=(2, 1)), [expected])
+
+
 def test_unknown_codes_select_nothing(spark, odd_dir):
     assert league_filter(spark, odd_dir, ["NONE"]).isEmpty()
     assert league_filter(spark, odd_dir, []).isEmpty()

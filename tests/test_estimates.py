@@ -36,7 +36,8 @@ def test_distinct_scorers(spark, data_dir):
     groups = defaultdict(list)
     for row in table_rows(data_dir, DIM_SCORERS):
         nationality, year = row["nationality"], row["loaded_at"].year
-        for key in ("nationality_year", nationality, year), ("nationality", nationality, None), ("year", None, year), ("all", None, None):
+        subtotals = [("nationality", nationality, None), ("year", None, year), ("all", None, None)]
+        for key in ("nationality_year", nationality, year), *subtotals:
             groups[key].append(row["player_id"])
     estimated = by_key(estimates.approx_distinct_scorers(spark, data_dir), "level", "nationality", "year")
     assert {key: (row["row_count"], row["approx_players"]) for key, row in estimated.items()} == {
@@ -46,8 +47,8 @@ def test_distinct_scorers(spark, data_dir):
 
 def test_summaries_of_separate_loads_combine(spark, odd_dir):
     scorers, is_early = read_table(spark, odd_dir, DIM_SCORERS), F.col("id") < 2000
-    in_two_loads = estimates.player_sketches(scorers.where(is_early)).union(estimates.player_sketches(scorers.where(~is_early)))
-    assert_same_rows(estimates.distinct_players(in_two_loads), estimates.distinct_players(estimates.player_sketches(scorers)))
+    early, late, whole = map(estimates.player_sketches, (scorers.where(is_early), scorers.where(~is_early), scorers))
+    assert_same_rows(estimates.distinct_players(early.union(late)), estimates.distinct_players(whole))
 
 
 def test_percentiles(spark, data_dir):
@@ -64,5 +65,6 @@ def test_percentiles(spark, data_dir):
         assert row["value_count"] == count
         assert row["p25"] <= row["p50"] <= row["p75"] <= row["p95"]
         for percent in (25, 50, 75, 95):
-            lowest, highest = max(floor((percent - 1) * count / 100), 1), min(ceil((percent + 1) * count / 100) + 1, count)
+            lowest = max(floor((percent - 1) * count / 100), 1)
+            highest = min(ceil((percent + 1) * count / 100) + 1, count)
             assert ranked[lowest - 1] <= row[f"p{percent}"] <= ranked[highest - 1]

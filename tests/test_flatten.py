@@ -47,8 +47,8 @@ def test_absent_keys_get_defaults_and_explicit_nulls_stay_null(spark):
 
 
 def test_matches_get_calendar_fields_and_their_competition(spark):
-    body = {"competition": {"id": 9, "name": "Grove League"}, "matches": [match_entry(1, utcDate="2024-11-08T19:30:00Z")]}
-    (match,) = flatten(spark, MATCHES, body)
+    entry = match_entry(1, utcDate="2024-11-08T19:30:00Z")
+    (match,) = flatten(spark, MATCHES, {"competition": {"id": 9, "name": "Grove League"}, "matches": [entry]})
     assert (match["day"], match["month"], match["year"], match["day_of_week"]) == (8, 11, 2024, 6)
     assert (match["competition_id"], match["competition_name"], match["duration"]) == (9, "Grove League", "REGULAR")
     assert (match["match_timestamp"], match["loaded_at"]) == (utc("2024-11-08 19:30"), utc("2025-03-01 06:00"))
@@ -61,7 +61,11 @@ def test_referees_are_joined_in_order(spark):
 
 
 def test_standings_number_both_levels_and_default_to_zero(spark):
-    tables = [{"table": [{"form": None}, {"form": "W,D", "points": None}]}, {"table": None}, {"type": "AWAY", "table": [{}]}]
+    tables = [
+        {"table": [{"form": None}, {"form": "W,D", "points": None}]},
+        {"table": None},
+        {"type": "AWAY", "table": [{}]},
+    ]
     rows = flatten(spark, STANDINGS, {"standings": tables})
     assert values(rows, "table_no", "entry_no", "standing_type", "team_id", "points", "form") == [
         (1, 1, "TOTAL", 0, 0, ""),
@@ -131,9 +135,10 @@ def test_damaged_bodies_are_objects_exactly_when_a_strict_parser_says_so(spark,
             return False
 
     # Made-up damage: every cut, and random characters dropped or slipped in.
-    whole, draw = json.dumps({"note": ['a"\\b', -1.5e3, True], "matches": [match_entry(1, stage=None)]}), random.Random(1)
-    bodies = [whole[:end] for end in range(len(whole) + 1)]
+    whole = json.dumps({"note": ['a"\\b', -1.5e3, True], "matches": [match_entry(1, stage=None)]})
+    bodies, draw = [whole[:end] for end in range(len(whole) + 1)], random.Random(1)
     for at in range(len(whole)):
-        bodies += [whole[:at] + whole[at + 1 :], *(whole[:at] + extra + whole[at:] for extra in draw.sample("{}[],:\"'\\ \n/x", 5))]
-    disagreements = [body for body, verdict in zip(bodies, verdicts(spark, feed, bodies)) if (verdict != "not_object") != is_object(body)]
-    assert disagreements == []
+        bodies.append(whole[:at] + whole[at + 1 :])
+        bodies += [whole[:at] + extra + whole[at:] for extra in draw.sample("{}[],:\"'\\ \n/x", 5)]
+    judged = zip(bodies, verdicts(spark, feed, bodies))
+    assert [body for body, verdict in judged if (verdict != "not_object") != is_object(body)] == []

@@ -1,10 +1,23 @@
 import json
 import re
 
-from tests.support import assert_same_rows, by_key, defined_rows, executed_plan, pull, table_rows, utc, values
+import pytest
+
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    executed_plan,
+    pull,
+    save_files,
+    table_rows,
+    utc,
+    values,
+)
 from touchline.feeds import FEEDS, MATCHES, RAW_LOOKUPS, TEAMS
 from touchline.plans.loading.landing_ingest import UNUSABLE_DOCUMENTS, ingest_landing
 from touchline.sources.landing import read_landing, write_landing
+from touchline.sources.saved_documents import read_documents
 from touchline.sources.service import Service, fetch_lookups, fetch_pulls
 from touchline.sources.warehouse import ParquetWarehouse, read_table
 
@@ -40,13 +53,33 @@ def test_unusable_documents_are_quarantined_once_with_their_bodies(spark, odd_di
     }
 
 
+def test_saved_documents_are_read_whole_with_their_code_run_and_season(spark, tmp_path):
+    # The second document is cut off on purpose.
+    documents = {
+        "matches/competition_code=007/20250301T060000Z.json": '{\n "matches": [{"id": 1}]\n}',
+        "matches/competition_code=B/20250302T233000Z_2021.json": '{"matches": [',
+    }
+    save_files(tmp_path, {**documents, "matches/competition_code=B/notes.txt": "ignored"})
+    first, second = documents.values()
+
+    assert values(read_documents(spark, str(tmp_path), MATCHES), *MATCHES.raw.columns) == [
+        ("007", utc("2025-03-01 06:00"), first, None),
+        ("B", utc("2025-03-02 23:30"), second, 2021),
+    ]
+    assert values(read_documents(spark, str(tmp_path), MATCHES, ["B"]), "body") == [(second,)]
+
+
+def test_a_document_without_the_time_of_its_run_is_an_error(spark, tmp_path):
+    save_files(tmp_path, {"teams/competition_code=A/latest.json": "{}"})
+    with pytest.raises(Exception, match="latest.json"):
+        read_documents(spark, str(tmp_path), TEAMS).collect()
+
+
 def test_fetching_lands_answers_and_silence(spark, tmp_path):
     # Files stand in for the service, and the token is made up.
     answers = {f"competitions/A/{feed.name}": response["body"] for feed, response in pull(1, "A").items()}
     answers |= {"competitions/A/matches?season=2021": "past", "teams/1": json.dumps({"id": 1})}
-    for endpoint, body in answers.items():
-        (tmp_path / "service" / endpoint).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "service" / endpoint).write_text(body)
+    save_files(tmp_path / "service", answers)
     service, folder = Service((tmp_path / "service").as_uri(), token="made-up"), str(tmp_path / "raw")
 
     fetch_pulls(spark, service, folder, ["A", "B"], utc("2025-03-01"), season=2021)

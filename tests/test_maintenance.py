@@ -3,6 +3,7 @@ import pytest
 from tests.support import (
     Outage,
     assert_same_rows,
+    by_key,
     defined_rows,
     frame,
     match_entry,
@@ -13,15 +14,20 @@ from tests.support import (
     stored_match,
     table_rows,
     values,
+    write_tables,
 )
 from touchline.feeds import MATCHES, RAW_LOOKUPS, TEAMS
-from touchline.plans.maintenance.league_totals import STORED_TOTALS, update_league_totals
+from touchline.plans.loading.single_tables import load_table
+from touchline.plans.maintenance.inferred_members import repair_dimensions
+from touchline.plans.maintenance.layout import compact
+from touchline.plans.maintenance.league_totals import STORED_TOTALS, LeagueTotals, update_league_totals
 from touchline.plans.maintenance.snapshot_upkeep import remove_surplus_rows
 from touchline.plans.maintenance.upserts import merge_matches, merge_team_details, reload_seasons
 from touchline.plans.quality.feed_checks import quarantine_violations, rejects_of
+from touchline.plans.quality.link_checks import orphan_references
 from touchline.plans.quality.match_checks import twin_matches
-from touchline.sources.warehouse import read_table, working_copy
-from touchline.tables import DIM_TEAMS, FACT_MATCHES, SNAPSHOT_TABLES
+from touchline.sources.warehouse import ParquetWarehouse, read_table, working_copy
+from touchline.tables import DIM_TEAMS, FACT_MATCHES, SNAPSHOT_TABLES, STAR_SCHEMA
 
 
 @pytest.mark.parametrize(
@@ -32,7 +38,7 @@ from touchline.tables import DIM_TEAMS, FACT_MATCHES, SNAPSHOT_TABLES
         (reload_seasons, MATCHES.raw, FACT_MATCHES, "season_backfill"),
     ],
 )
-def test_update_writes_the_defined_table_and_a_second_run_keeps_it(spark, odd_dir, update, raw_table, table, definition):
+def test_update_writes_the_defined_table_and_a_rerun_keeps_it(spark, odd_dir, update, raw_table, table, definition):
     warehouse = working_copy(spark, odd_dir, table)
     expected = [{name: row[name] for name in table.columns} for row in defined_rows(odd_dir, definition)]
     for _ in range(2):
@@ -49,7 +55,7 @@ def test_deduplication_keeps_the_other_rows_and_then_finds_nothing(spark, odd_di
     assert remove_surplus_rows(warehouse).isEmpty()
 
 
-@pytest.mark.parametrize("failing", [STORED_TOTALS.changes, FACT_MATCHES, STORED_TOTALS.totals], ids=lambda table: table.name)
+@pytest.mark.parametrize("failing", [FACT_MATCHES, STORED_TOTALS.totals], ids=lambda table: table.name)
 def test_totals_count_a_correction_once_wherever_the_update_stops(spark, warehouse, monkeypatch, failing):
     warehouse.append(FACT_MATCHES, frame(spark, FACT_MATCHES, [stored_match(1), stored_match(2, home=3, away=4)]))
     STORED_TOTALS.recount(warehouse)
@@ -64,6 +70,48 @@ def test_totals_count_a_correction_once_wherever_the_update_stops(spark, warehou
         assert totals == [(1, 2, 2, 1), (2, 2, 3, 4), (3, 0, 0, 0), (4, 0, 0, 0)]
 
 
+def test_totals_catch_up_with_matches_that_another_job_stored(spark, warehouse):
+    update_league_totals(frame(spark, MATCHES.raw, [match_response(match_entry(1))]), warehouse)
+    load_table(frame(spark, MATCHES.raw, [match_response(match_entry(2), run_at="2025-03-02")]), MATCHES, warehouse)
+
+    correction = match_response(match_entry(2, score=(0, 0)), run_at="2025-03-03")
+    totals = update_league_totals(frame(spark, MATCHES.raw, [correction]), warehouse)
+    assert values(totals, "team_id", "played", "points_before", "points") == [(1, 2, 6, 4), (2, 2, 0, 1)]
+
+
+def test_current_totals_are_adjusted_and_not_recounted(spark, warehouse, monkeypatch):
+    update_league_totals(frame(spark, MATCHES.raw, [match_response(match_entry(1))]), warehouse)
+    monkeypatch.delattr(LeagueTotals, "recount")
+    for run_at, score in (("2025-03-02", (1, 0)), ("2025-03-03", (0, 2))):
+        responses = frame(spark, MATCHES.raw, [match_response(match_entry(1, score=score), run_at=run_at)])
+        totals = update_league_totals(responses, warehouse)
+    assert values(totals, "team_id", "played", "points") == [(1, 1, 0), (2, 1, 3)]
+
+
+def test_repair_leaves_no_orphans_but_the_placeholder_and_then_finds_nothing(spark, odd_dir):
+    warehouse = working_copy(spark, odd_dir, *STAR_SCHEMA)
+    assert not repair_dimensions(warehouse).isEmpty()
+    assert set(values(orphan_references(spark, warehouse.root), "missing_key")) == {(0,)}
+    assert repair_dimensions(warehouse).isEmpty()
+
+
+def test_compaction_keeps_every_row(spark, data_dir):
+    warehouse = working_copy(spark, data_dir, *STAR_SCHEMA)
+    report = by_key(compact(warehouse), "table_name")
+    for table in STAR_SCHEMA:
+        rows = table_rows(data_dir, table)
+        assert report[table.name]["row_count"] == len(rows)
+        assert_same_rows(warehouse.read(table), rows)
+
+
+def test_compaction_merges_small_files_into_a_sorted_one(spark, tmp_path):
+    for match_id, competition_id in enumerate([9, 3, None, 9, 3]):
+        write_tables(tmp_path, {FACT_MATCHES: [stored_match(match_id, competition_id=competition_id)]})
+    warehouse = ParquetWarehouse(spark, tmp_path)
+    assert values(compact(warehouse, [FACT_MATCHES]), "files_before", "files_after") == [(5, 1)]
+    assert [row["match_id"] for row in rows_of(warehouse.read(FACT_MATCHES))] == [2, 1, 4, 0, 3]
+
+
 def test_offending_rows_are_quarantined_uncut(spark, warehouse):
     teams = [{"id": 1, "tla": "x" * 10}, {"id": 1, "tla": "x" * 10 + " "}, {}]
     for _ in range(2):

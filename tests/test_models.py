@@ -1,3 +1,4 @@
+from collections import defaultdict
 from datetime import timedelta
 from math import isfinite, log
 from statistics import mean
@@ -6,7 +7,17 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, defined_rows, frame, rows_of, stored_match, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    frame,
+    rows_of,
+    stored_match,
+    table_rows,
+    values,
+    write_tables,
+)
 from touchline.plans.models import outcomes
 from touchline.plans.models.connections import linked_teams, team_components
 from touchline.plans.models.elo import elo_ratings
@@ -29,14 +40,15 @@ def with_other_scores_from(folder, day, target):
 
 
 def test_components(spark, data_dir):
-    assert_same_rows(team_components(spark, data_dir), brute_force.components(defined_rows(data_dir, "results_by_team")))
+    expected = brute_force.components(defined_rows(data_dir, "results_by_team"))
+    assert_same_rows(team_components(spark, data_dir), expected)
 
 
 def test_a_long_chain_is_one_component(spark):
     chain = [stored_match(number, home=number, away=number + 1) for number in range(-100, 200)]
     teams = rows_of(linked_teams(frame(spark, FACT_MATCHES, chain)))
     assert len(teams) == 301
-    assert {(row["component_id"], row["component_teams"], row["component_matches"]) for row in teams} == {(-100, 301, 300)}
+    assert set(values(teams, "component_id", "component_teams", "component_matches")) == {(-100, 301, 300)}
 
 
 def test_elo_ratings(spark, data_dir):
@@ -47,8 +59,16 @@ def test_elo_ratings(spark, data_dir):
 
 
 def test_margin_ratings_solve_their_equations(spark, data_dir):
-    actual = {team: row["rating"] for team, row in by_key(adjusted_team_ratings(spark, data_dir), "team_id").items()}
-    assert actual == pytest.approx(brute_force.margin_ratings(defined_rows(data_dir, "results_by_team")), rel=0, abs=1e-7)
+    teams = by_key(adjusted_team_ratings(spark, data_dir), "team_id")
+    margins = defaultdict(list)
+    for row in defined_rows(data_dir, "results_by_team"):
+        margins[row["team_id"]].append(row["goals_for"] - row["goals_against"])
+    records = {team: (row["matches"], row["goal_difference"]) for team, row in teams.items()}
+    assert records == {team: (len(own), sum(own)) for team, own in margins.items()}
+
+    actual = {team: row["rating"] for team, row in teams.items()}
+    expected = brute_force.margin_ratings(defined_rows(data_dir, "results_by_team"))
+    assert actual == pytest.approx(expected, rel=0, abs=1e-7)
 
 
 def test_outcome_model_beats_the_outcome_shares_on_later_matches_and_is_saved(spark, sample_dir, warehouse):
@@ -65,7 +85,8 @@ def test_outcome_model_beats_the_outcome_shares_on_later_matches_and_is_saved(sp
     assert loss < 0.99 * baseline
 
     (reported,) = rows_of(warehouse.read(outcomes.OUTCOME_SCORES))
-    assert reported == pytest.approx({"matches": len(held_out), "log_loss": loss, "baseline_log_loss": baseline}, rel=1e-4)
+    scores = {"matches": len(held_out), "log_loss": loss, "baseline_log_loss": baseline}
+    assert reported == pytest.approx(scores, rel=1e-4)
     later = outcomes.match_examples(matches).where(f"match_date >= DATE '{TEST_START}'")
     assert_same_rows(outcomes.predict_outcomes(later, outcomes.saved_outcome_model(warehouse)), predictions.values())
 
@@ -93,7 +114,8 @@ def test_goals_model_beats_the_venue_means_on_later_matches(spark, sample_dir):
         for venue in ("HOME", "AWAY")
     }
     assert {match_id for match_id, row in predicted.items() if row["is_played"]} == {row["match_id"] for row in later}
-    error = mean((predicted[row["match_id"]][f"predicted_{row['venue'].lower()}_goals"] - row["goals_for"]) ** 2 for row in later)
+    columns = {"HOME": "predicted_home_goals", "AWAY": "predicted_away_goals"}
+    error = mean((predicted[row["match_id"]][columns[row["venue"]]] - row["goals_for"]) ** 2 for row in later)
     assert error < 0.98 * mean((means[row["venue"]] - row["goals_for"]) ** 2 for row in later)
 
 
@@ -110,7 +132,8 @@ def test_points_forecast_beats_extending_the_rate_so_far(spark, sample_dir):
     errors, naive_errors = [], []
     for team, (earlier, later) in halves.items():
         row = forecasts[team]
-        assert (row["played_before"], row["points_before"], row["remaining"]) == (len(earlier), sum(earlier), len(later))
+        assert (row["played_before"], row["points_before"]) == (len(earlier), sum(earlier))
+        assert row["remaining"] == len(later)
         assert 0 <= row["forecast_points"] - sum(earlier) <= 3 * len(later)
         errors.append((row["forecast_points"] - sum(earlier + later)) ** 2)
         naive_errors.append((mean(earlier) * len(later) - sum(later)) ** 2)
@@ -135,7 +158,8 @@ def test_style_clusters_are_tight_and_settled(spark, sample_dir):
     teams = by_key(team_style_clusters(spark, sample_dir), *TEAM_SEASON)
     lines = by_key([row for row in defined_rows(sample_dir, "derive_standings") if row["played"] >= 5], *TEAM_SEASON)
     assert teams.keys() == lines.keys()
-    features = np.array([[lines[team][name] / lines[team]["played"] for name in ("goals_for", "goals_against", "draw")] for team in teams])
+    totals = ("goals_for", "goals_against", "draw")
+    features = np.array([[lines[team][name] / lines[team]["played"] for name in totals] for team in teams])
     assert np.allclose([[row["scored"], row["conceded"], row["draw_share"]] for row in teams.values()], features)
 
     points, labels = features / features.std(axis=0), np.array([row["cluster"] for row in teams.values()])

@@ -10,7 +10,8 @@ from touchline.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
 
 
 def scanned_one_by_one(rows):
-    for _, members in groupby(sorted(rows, key=lambda row: (repr(row["key"]), -row["at"], row["id"])), lambda row: row["key"]):
+    in_order = sorted(rows, key=lambda row: (repr(row["key"]), -row["at"], row["id"]))
+    for _, members in groupby(in_order, lambda row: row["key"]):
         group = list(members)
         ids = [None, *(row["id"] for row in group), None]
         for number, row in enumerate(group, start=1):
@@ -30,8 +31,8 @@ def test_scan_gives_the_same_rows_however_groups_are_sliced(spark, monkeypatch,
     draw = random.Random(2)
     keys = ["hot"] * 150 + [None] * 40 + [""] * 21 + ["edge"] * 20 + ["single"]
     rows = [
-        {"key": key, "at": draw.randrange(4), "id": number, "sparse": draw.randrange(99) if draw.random() < 0.1 else None}
-        for number, key in enumerate(draw.sample(keys, len(keys)))
+        {"key": key, "at": draw.randrange(4), "id": id_, "sparse": draw.randrange(99) if draw.random() < 0.1 else None}
+        for id_, key in enumerate(draw.sample(keys, len(keys)))
     ]
     frame = spark.createDataFrame(rows, "key string, at int, id int, sparse int")
     monkeypatch.setattr(ordered, "_MAX_LISTED_GROUPS", max_listed)
@@ -53,6 +54,7 @@ def test_a_large_group_is_shared_among_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.greatest("id", F.lit(15_000)))
     with settings(spark, {MAX_GROUP_ROWS: 200, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         scanned = OrderedGroups(["key"], sized_by=rows).scan(rows, ["id"], number=ordered.row_number())
-        tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("number").alias("last")).collect()
+        by_task = scanned.groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.count("*").alias("rows"), F.max("number").alias("last")).collect()
     assert max(task.last for task in tasks) == 15_001
     assert max(task.rows for task in tasks) < 4_000

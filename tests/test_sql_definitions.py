@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_selected_jobs, run_sql, settings
 from touchline.catalog import jobs
+from touchline.operators.ordered import MAX_GROUP_ROWS
 from touchline.sql_definitions import sql_definitions
 
-JOBS = jobs()
 DEFINITIONS = sql_definitions()
+DEFINED_JOBS = sorted(jobs().keys() & DEFINITIONS.keys())
 
 JOBS_WITH_ORDERED_GROUPS = [
     "cumulative_goals",
@@ -15,6 +16,7 @@ JOBS_WITH_ORDERED_GROUPS = [
     "duplicate_fixtures",
     "fixture_congestion",
     "match_change_log",
+    "scorer_consistency",
     "standings_before_match",
     "standings_compaction",
     "standings_head_to_head_tiebreak",
@@ -24,18 +26,40 @@ JOBS_WITH_ORDERED_GROUPS = [
 ]
 
 
-def assert_job_matches_definition(spark, folder, name):
-    actual, expected = JOBS[name](spark, folder).toArrow(), run_sql(folder, DEFINITIONS[name])
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    return run_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def split_results(request, spark, odd_dir):
+    """The results when a few rows are too many for one task, and no table is small enough to be broadcast."""
+    with settings(spark, {MAX_GROUP_ROWS: 7, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
+def assert_as_defined(results, folder, name):
+    actual, expected = results[name].result(), run_sql(folder, DEFINITIONS[name])
     assert expected.num_rows > 0
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() & DEFINITIONS.keys()))
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_job_matches_definition(spark, data_dir, name)
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_job_matches_its_definition_on_realistic_tables(sample_results, sample_dir, name):
+    assert_as_defined(sample_results, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_job_matches_its_definition_on_odd_tables(odd_results, odd_dir, name):
+    assert_as_defined(odd_results, odd_dir, name)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_ORDERED_GROUPS)
-def test_job_matches_its_definition_when_groups_are_split(spark, odd_dir, small_groups, name):
-    assert_job_matches_definition(spark, odd_dir, name)
+def test_job_matches_its_definition_when_groups_are_split(split_results, odd_dir, name):
+    assert_as_defined(split_results, odd_dir, name)

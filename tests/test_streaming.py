@@ -5,7 +5,18 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, by_key, defined_rows, outage, table_rows, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    outage,
+    pull,
+    raw_tables,
+    table_rows,
+    utc,
+    values,
+    write_tables,
+)
 from touchline.feeds import FEEDS, MATCHES, SCORERS
 from touchline.sources.responses import stream_feeds
 from touchline.sources.warehouse import ParquetWarehouse, working_copy
@@ -68,6 +79,14 @@ def test_feed_health(run_with_crash, warehouse, odd_dir):
     assert_defined(warehouse.read(table), odd_dir, "stream_feed_health")
 
 
+def test_a_running_stream_counts_a_response_once_across_its_batches(spark, warehouse, tmp_path):
+    for run_at in ("2025-03-01 06:59:59", "2020-01-01 00:00", "2025-03-01 06:59:59"):
+        folder = write_tables(tmp_path / "raw", raw_tables(pull(1, "A", run_at)))
+    await_all([monitoring.start_feed_health(stream_feeds(spark, folder, files_per_batch=1), StreamTarget(warehouse))])
+    hours = values(warehouse.read(monitoring.FEED_HEALTH).where("dataset = 'teams'"), "window_start", "responses")
+    assert hours == [(utc("2020-01-01 00:00"), 1), (utc("2025-03-01 06:00"), 1)]
+
+
 def test_pull_assembly(run_with_crash, warehouse, odd_dir):
     table = monitoring.PULL_STATES
     run_with_crash(lambda feeds, target: [monitoring.start_pull_assembly(feeds, target)], warehouse, table)
@@ -81,13 +100,15 @@ def test_continuous_load_adds_each_key_once_and_each_snapshot_whole(spark, run_w
     assert_defined(added_keys(ParquetWarehouse(spark, odd_dir), warehouse), odd_dir, "stream_warehouse_load")
     stored = {table: by_key(warehouse.read(table), *table.key) for table in STAR_SCHEMA}
     old_ids = {row["id"] for row in table_rows(odd_dir, DIM_SCORERS)}
-    added, offered = [row for id_, row in stored[DIM_SCORERS].items() if id_ not in old_ids], defined_rows(odd_dir, "valid_scorers")
+    added = [row for id_, row in stored[DIM_SCORERS].items() if id_ not in old_ids]
+    offered = defined_rows(odd_dir, "valid_scorers")
 
     def players(rows, **wanted):
-        chosen = [{**row, "day": row["loaded_at"].date()} for row in rows]
-        return values([row for row in chosen if wanted.items() <= row.items()], "competition_id", "loaded_at", "player_id")
+        chosen = [row for row in rows if wanted.items() <= {**row, "day": row["loaded_at"].date()}.items()]
+        return values(chosen, "competition_id", "loaded_at", "player_id")
 
     assert players(added, competition_id=None) == players(offered, competition_id=None)
-    responses = [players(offered, competition_code=code, loaded_at=at) for code, at in set(values(offered, "competition_code", "loaded_at"))]
+    pulls = set(values(offered, "competition_code", "loaded_at"))
+    responses = [players(offered, competition_code=code, loaded_at=at) for code, at in pulls]
     for competition_id, at in set(values(added, "competition_id", "loaded_at")):
         assert competition_id is None or players(added, competition_id=competition_id, day=at.date()) in responses

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import Outage, frame, outage, values, write_tables
 from touchline.operators.incremental import append_unseen
 from touchline.sources.filesystem import Location
-from touchline.sources.scratch import CHECKPOINT_DIR, Scratch, shared_folder
+from touchline.sources.scratch import CHECKPOINT_DIR, Scratch, clear_scratch, materialize, shared_folder
 from touchline.sources.warehouse import ParquetWarehouse, read_table, working_copy
 from touchline.tables import BIGINT, TEXT, Table
 
@@ -25,7 +25,8 @@ def stored(warehouse):
 
 
 def test_append_matches_columns_by_name_and_keeps_others_out_of_the_table(spark, warehouse):
-    written = warehouse.append(NOTES, notes(spark, a=1).select(F.lit("x").alias("source"), "text", F.col("id").cast("int")))
+    shuffled = notes(spark, a=1).select(F.lit("x").alias("source"), "text", F.col("id").cast("int"))
+    written = warehouse.append(NOTES, shuffled)
     assert values(written, "source") == [("x",)]
     assert warehouse.read(NOTES).schema == NOTES.schema
     assert stored(ParquetWarehouse(spark, warehouse.root)) == [(1, "a")]
@@ -43,6 +44,23 @@ def test_merge_rewrites_only_the_files_with_a_changed_row(spark, warehouse):
     assert values(before, "text") == [("a",), ("b",), ("c",)]
 
 
+def test_files_of_one_folder_can_be_changed_one_after_the_other(spark, tmp_path):
+    for number in (1, 2, 3):
+        folder = write_tables(tmp_path / "ware house 100%", {NOTES: [{"id": number, "text": "old"}]})
+    warehouse = ParquetWarehouse(spark, folder)
+    warehouse.merge(NOTES, notes(spark, a=1))
+    warehouse.merge(NOTES, notes(spark, b=2))
+    assert stored(warehouse) == [(1, "a"), (2, "b"), (3, "old")]
+
+
+def test_a_merge_refuses_to_lose_columns_that_lie_in_folder_names(spark, tmp_path):
+    notes(spark, a=1, b=2).write.partitionBy("text").parquet(str(tmp_path / "notes.parquet"))
+    warehouse = ParquetWarehouse(spark, tmp_path)
+    with pytest.raises(ValueError, match="subfolders"):
+        warehouse.merge(NOTES, notes(spark, c=1))
+    assert stored(warehouse) == [(1, "a"), (2, "b")]
+
+
 def test_delete_and_replace_may_empty_a_table(spark, warehouse):
     warehouse.append(NOTES, notes(spark, a=1))
     warehouse.delete(NOTES, notes(spark, a=1, unknown=2))
@@ -100,8 +118,17 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_job_ends(spark):
     assert not file.exists()
 
 
+def test_clearing_the_scratch_spares_what_others_put_into_the_shared_folder(spark):
+    foreign = Path(shared_folder(spark)) / "touchline-of-another-application"
+    foreign.mkdir()
+    file = Path(urlsplit(materialize(notes(spark, a=1)).inputFiles()[0]).path)
+    clear_scratch(spark)
+    assert foreign.exists() and not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///shared"}, sparkContext=cluster)) == "hdfs:///shared"
+    configured = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///shared"}, sparkContext=cluster)
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

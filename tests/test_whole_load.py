@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.brute_force import load_pull_by_pull
-from tests.support import Outage, assert_same_rows, by_key, outage, pull, raw_tables, rows_of, values, write_tables
+from tests.support import Outage, assert_same_rows, by_key, outage, pull, raw_tables, values, write_tables
 from touchline.feeds import MATCHES, SCORERS, TEAMS
 from touchline.operators.incremental import reservations_of
 from touchline.plans.loading import whole_load
@@ -15,10 +15,14 @@ from touchline.tables import DIM_DATES, DIM_SCORERS, STAR_SCHEMA
 ADDED = ["teams_added", "matches_added", "standings_added", "scorers_added", "dates_added"]
 
 
+def without_ids(rows):
+    return [{**row, "id": None} for row in rows]
+
+
 def assert_same_tables(warehouse, expected):
     for table in STAR_SCHEMA:
         stored = by_key(warehouse.read(table), *table.key)
-        assert_same_rows(({**row, "id": None} for row in stored.values()), ({**row, "id": None} for row in expected[table]))
+        assert_same_rows(without_ids(stored.values()), without_ids(expected[table]))
         assert all(stored[row["id"]] == row for row in expected[table] if row.get("id") is not None)
 
 
@@ -55,22 +59,26 @@ def test_isolated_load_totals(spark, data_dir):
 def test_selected_load_starts_empty_and_reports_codes_without_pulls(spark, data_dir):
     codes = ["PL", "PD", "BL1", "NONE"]
     report, _ = load_pull_by_pull(data_dir, stop_run=False, competitions=codes, start_empty=True)
-    assert_same_rows(whole_load.warehouse_load_selected(spark, data_dir, codes), totals(report, "passed", "loaded", codes))
+    expected = totals(report, "passed", "loaded", codes)
+    assert_same_rows(whole_load.warehouse_load_selected(spark, data_dir, codes), expected)
 
 
 def test_restarted_load_ends_like_an_uninterrupted_one(spark, odd_dir):
     _, tables = load_pull_by_pull(odd_dir, stop_run=False)
     counts = Counter(
-        (table.name, None if table is DIM_DATES else row["loaded_at"].date()) for table in tables for row in tables[table]
+        (table.name, None if table is DIM_DATES else row["loaded_at"].date())
+        for table in tables
+        for row in tables[table]
     )
     expected = [
-        {"table_name": name, "load_date": day, "row_count": count, "key_count": count} for (name, day), count in counts.items()
+        {"table_name": name, "load_date": day, "row_count": count, "key_count": count}
+        for (name, day), count in counts.items()
     ]
     assert_same_rows(whole_load.warehouse_load_restart(spark, odd_dir), expected)
 
 
 @pytest.mark.parametrize("failing", [DIM_SCORERS, reservations_of(DIM_SCORERS)], ids=lambda table: table.name)
-def test_load_recovers_from_a_failed_write_also_without_competition_ids(spark, warehouse, tmp_path, monkeypatch, failing):
+def test_load_survives_a_failed_write_also_without_competition_ids(spark, warehouse, tmp_path, monkeypatch, failing):
     pulls = [pull(1, "A", competition_id=None), pull(2, "B", competition_id=None), pull(3, "C")]
     folder = write_tables(tmp_path / "raw", raw_tables(*pulls))
     with outage(monkeypatch, failing), pytest.raises(Outage):
@@ -97,7 +105,8 @@ def test_quarantine_keeps_each_body_of_a_failing_pull_once_with_the_reason(spark
 
 def test_number_of_spark_jobs_does_not_grow_with_the_competitions(spark, tmp_path):
     def jobs_to_load(competitions):
-        folder = write_tables(tmp_path / str(competitions), raw_tables(*(pull(n + 1, f"C{n}") for n in range(competitions))))
+        pulls = [pull(number + 1, f"C{number}") for number in range(competitions)]
+        folder = write_tables(tmp_path / str(competitions), raw_tables(*pulls))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", folder)
         load_warehouse(read_feeds(spark, folder), new_warehouse(spark))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

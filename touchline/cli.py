@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
@@ -16,24 +17,36 @@ from touchline.feeds import DEFAULT_COMPETITIONS, FEEDS, MATCHES, RAW_LOOKUPS, S
 from touchline.plans.dashboard.refresh import refresh_extracts
 from touchline.plans.loading.setup import set_up
 from touchline.plans.loading.whole_load import OnFailure, all_runs_ok, load_warehouse, totals_by_outcome
-from touchline.plans.maintenance.league_totals import update_league_totals
+from touchline.plans.maintenance.inferred_members import repair_dimensions
+from touchline.plans.maintenance.layout import compact
+from touchline.plans.maintenance.league_totals import STORED_TOTALS
 from touchline.plans.maintenance.snapshot_upkeep import remove_surplus_rows
 from touchline.plans.maintenance.upserts import merge_matches, merge_team_details, reload_seasons
 from touchline.session import build_session
 from touchline.sources.database import ConnectionSettings, DatabaseWarehouse
 from touchline.sources.landing import read_landing
 from touchline.sources.responses import stream_feeds
+from touchline.sources.saved_documents import read_documents
+from touchline.sources.scratch import clear_scratch
 from touchline.sources.service import Service, fetch_lookups, fetch_pulls
 from touchline.sources.warehouse import ParquetWarehouse, Warehouse, read_table
 from touchline.streaming.continuous_load import start_loading
 from touchline.streaming.live_views import start_live_scorers, start_live_tables, start_match_states
 from touchline.streaming.monitoring import start_feed_health, start_pull_assembly
 from touchline.streaming.runner import StreamTarget, await_all
+from touchline.tables import STAR_SCHEMA
+
+# Each way in which responses may lie in a source folder, with its reader.
+_LAYOUTS = {
+    "tables": lambda spark, folder, feed, competitions: read_table(spark, folder, feed.raw),
+    "landing": read_landing,
+    "documents": read_documents,
+}
 
 # Each kind of update, with the raw table that feeds it.
 _UPDATES = {
     "matches": (merge_matches, MATCHES.raw),
-    "matches-and-totals": (update_league_totals, MATCHES.raw),
+    "matches-and-totals": (STORED_TOTALS.apply, MATCHES.raw),
     "past-seasons": (reload_seasons, MATCHES.raw),
     "team-details": (merge_team_details, RAW_LOOKUPS),
 }
@@ -49,46 +62,60 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit code."""
+    """Run one command and return its exit code. A session that it starts itself is cleared of intermediate tables."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     if args.command is _list:
-        return _list()
-    return args.command(spark or build_session(), args) or 0
+        return _list(args)
+    if spark:
+        return args.command(spark, args) or 0
+
+    spark = build_session(settings=dict(args.conf))
+    try:
+        return args.command(spark, args) or 0
+    finally:
+        clear_scratch(spark)
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Ask the service for one run and land its answers. The token is taken from FOOTBALL_API_KEY."""
-    token = os.environ.get("FOOTBALL_API_KEY")
-    if not token:
-        raise SystemExit("Set FOOTBALL_API_KEY to the service's token")
-    service, now = Service(args.url, token, connections=args.connections), datetime.now(timezone.utc)
+    now = datetime.now(timezone.utc)
     if args.lookups:
-        fetch_lookups(spark, service, args.source, args.lookups, now)
+        fetch_lookups(spark, _service(args), args.source, args.lookups, now)
     else:
-        fetch_pulls(spark, service, args.source, args.competitions, now, args.season)
+        fetch_pulls(spark, _service(args), args.source, args.competitions, now, args.season)
 
 
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the star schema's missing tables, and copy the rows of another warehouse if one is given."""
-    set_up(_warehouse(spark, args), ParquetWarehouse(spark, args.copy_from) if args.copy_from else None)
+    target = _warehouse(spark, args)
+    set_up(target, ParquetWarehouse(spark, args.copy_from) if args.copy_from else None)
+    if isinstance(target, DatabaseWarehouse):
+        for table in STAR_SCHEMA:
+            target.create_indexes(table)
 
 
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Check and load landed responses. The exit code is 1 if a run had a failing pull."""
-    responses = {
-        feed: read_landing(spark, args.source, feed, args.competitions)
-        if args.landing
-        else read_table(spark, args.source, feed.raw)
-        for feed in FEEDS
-    }
-    recent = {feed: _since(rows, args.since) for feed, rows in responses.items()}
-    report = load_warehouse(recent, _warehouse(spark, args), args.competitions, OnFailure(args.on_failure))
+    read = _LAYOUTS[args.layout]
+    responses = {feed: _since(read(spark, args.source, feed, args.competitions), args.since) for feed in FEEDS}
+    report = load_warehouse(responses, _warehouse(spark, args), args.competitions, OnFailure(args.on_failure))
     if args.report:
         report.write.parquet(args.report, mode="append")
     totals_by_outcome(report).show()
-    return 0 if all_runs_ok(report) else 1
+    if all_runs_ok(report):
+        return 0
+    failures = report.where(F.col("outcome") == "failed").select("run_at", "competition_code", "reason")
+    failures.orderBy(F.desc("run_at"), "competition_code").show(truncate=False)
+    return 1
+
+
+def _sync(spark: SparkSession, args: Namespace) -> int:
+    """Fetch one run and load it: the daily job. The exit code is 1 if a pull failed."""
+    now = datetime.now(timezone.utc)
+    fetch_pulls(spark, _service(args), args.source, args.competitions, now)
+    return _load(spark, Namespace(**vars(args), layout="tables", since=now))
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -102,6 +129,16 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     remove_surplus_rows(ParquetWarehouse(spark, args.target)).groupBy("table_name", "reason").count().show()
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Add the teams and dates that facts refer to but the dimensions lack."""
+    repair_dimensions(_warehouse(spark, args)).groupBy("table_name").count().show()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the star schema's tables as few, sorted files."""
+    compact(ParquetWarehouse(spark, args.target)).show()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the raw tables from where the last run ended."""
     feeds = stream_feeds(spark, args.source, args.files_per_batch)
@@ -116,20 +153,30 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed jobs on a folder, which it leaves unchanged."""
-    result = jobs()[args.job](spark, args.data)
+    result = jobs()[args.job](spark, args.data).where(args.where)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
-def _list() -> int:
-    """List the jobs that `run` accepts."""
+def _list(args: Namespace) -> int:
+    """List the jobs that `run` accepts, or describe one of them."""
+    if args.job:
+        print(inspect.getdoc(jobs()[args.job]))
+        return 0
     for name, job in jobs().items():
         print(f"{name:32} {job.__doc__.splitlines()[0]}")
     return 0
 
 
+def _service(args: Namespace) -> Service:
+    token = os.environ.get("FOOTBALL_API_KEY")
+    if not token:
+        raise SystemExit("Set FOOTBALL_API_KEY to the service's token")
+    return Service(args.url, token, connections=args.connections)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if not args.database:
         return ParquetWarehouse(spark, args.target)
@@ -148,9 +195,19 @@ def _utc_instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
-    source, since, folder, folder_or_database = (ArgumentParser(add_help=False) for _ in range(4))
-    source.add_argument("--source", required=True, help="folder of the raw tables")
+    source, service, loading, since, folder, folder_or_database = (ArgumentParser(add_help=False) for _ in range(6))
+    source.add_argument("--source", required=True, help="folder of the landed responses")
+    service.add_argument("--url", required=True, help="base address of the service")
+    service.add_argument("--competitions", nargs="+", default=DEFAULT_COMPETITIONS, metavar="CODE")
+    service.add_argument("--connections", type=int, default=1, help="requests at a time")
+    loading.add_argument("--on-failure", choices=[way.value for way in OnFailure], default=OnFailure.STOP_RUN.value)
+    loading.add_argument("--report", metavar="FOLDER", help="append one row per pull here")
     since.add_argument("--since", type=_utc_instant, help="skip runs before this ISO 8601 time (default zone: UTC)")
     folder.add_argument("--target", required=True, help="folder of the warehouse")
     either = folder_or_database.add_mutually_exclusive_group(required=True)
@@ -158,6 +215,7 @@ def _parser() -> ArgumentParser:
     either.add_argument("--database", action="store_true", help="use the database that the environment names")
 
     parser = ArgumentParser(prog="touchline")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(required=True)
 
     def command(function: Callable, *shared: ArgumentParser) -> ArgumentParser:
@@ -166,23 +224,21 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    fetch = command(_fetch, source)
-    fetch.add_argument("--url", required=True, help="base address of the service")
-    fetch.add_argument("--competitions", nargs="+", default=DEFAULT_COMPETITIONS, metavar="CODE")
+    command(_setup, folder_or_database).add_argument("--copy-from", metavar="FOLDER")
+    command(_sync, service, source, folder_or_database, loading)
+
+    fetch = command(_fetch, service, source)
     fetch.add_argument("--season", type=int, help="starting year of a past season to fetch the matches of")
     fetch.add_argument("--lookups", nargs="+", metavar="ENDPOINT", help="fetch these instead, such as teams/57")
-    fetch.add_argument("--connections", type=int, default=1)
-
-    command(_setup, folder_or_database).add_argument("--copy-from", metavar="FOLDER")
 
-    load = command(_load, source, folder_or_database, since)
+    load = command(_load, source, folder_or_database, loading, since)
     load.add_argument("--competitions", nargs="+", metavar="CODE", help="codes in loading order (default: all)")
-    load.add_argument("--on-failure", choices=[choice.value for choice in OnFailure], default=OnFailure.STOP_RUN.value)
-    load.add_argument("--landing", action="store_true", help="the source is a landing folder of JSON files")
-    load.add_argument("--report", metavar="FOLDER", help="append one row per pull here")
+    load.add_argument("--layout", choices=_LAYOUTS, default="tables", help="how the responses lie in the source")
 
     command(_update, source, folder, since).add_argument("kind", choices=_UPDATES)
     command(_deduplicate, folder)
+    command(_repair, folder_or_database)
+    command(_compact, folder)
 
     stream = command(_stream, source, folder)
     stream.add_argument("streams", nargs="+", choices=_STREAMS)
@@ -194,7 +250,8 @@ def _parser() -> ArgumentParser:
     run = command(_run)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the tables that the job reads")
+    run.add_argument("--where", default="true", help="a condition on the result, such as 'competition_id = 7'")
     run.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
 
-    command(_list)
+    command(_list).add_argument("job", nargs="?", choices=jobs(), metavar="JOB")
     return parser

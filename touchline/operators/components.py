@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        onward = labels.toDF("label", "final")
-        labels = skew_join(merge, onward, ["label"], "left").select("vertex", F.coalesce("final", "label").alias("label"))
+        followed = skew_join(merge, labels.toDF("label", "final"), ["label"], "left")
+        labels = followed.select("vertex", F.coalesce("final", "label").alias("label"))
     return labels
 
 

@@ -65,14 +65,20 @@ def valid_entries(responses: DataFrame, feed: Feed) -> DataFrame:
     return checked_entries(responses, feed).where(is_valid() & F.col("entry_no").isNotNull()).drop("verdict")
 
 
-def picked_entries(responses: DataFrame, feed: Feed, picks: DataFrame, scratch: Scratch) -> DataFrame:
-    """The entries that `picks` names by pull and `entry_no`. Responses without a pick are never parsed.
+def picked_entries(responses: DataFrame, feed: Feed, picks: DataFrame, scratch: Scratch, *carried: str) -> DataFrame:
+    """The entries that `picks` names, once each, by pull and `entry_no`, with the pick's `carried` columns.
 
-    The result reads a table of `scratch`.
+    Responses without a pick are never parsed. The result reads a table of `scratch`.
     """
-    numbers = scratch.save(picks.groupBy(*PULL).agg(F.collect_set("entry_no").alias("picked")))
-    entries = all_entries(responses_of(responses, numbers), feed)
-    return entries.where(F.array_contains("picked", F.col("entry_no"))).drop("picked")
+    # A response has no more picks than entries, so its list of picks is smaller than its body.
+    listed = scratch.save(picks.groupBy(*PULL).agg(F.collect_list(F.struct("entry_no", *carried)).alias("picks")))
+    entries = all_entries(responses_of(responses, listed).withColumn("picked", F.col("picks.entry_no")), feed)
+    pick = F.get("picks", F.array_position("picked", F.col("entry_no")).cast("int") - 1)
+    return (
+        entries.where(F.array_contains("picked", F.col("entry_no")))
+        .select("*", *(pick[name].alias(name) for name in carried))
+        .drop("picks", "picked")
+    )
 
 
 def newest_entries(entries: DataFrame, key: str) -> DataFrame:

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from touchline.feeds import MATCHES, PULL, Feed
 from touchline.functions.dates import MICROS_PER_DAY, calendar_parts, date_key, utc_day, utc_floor
 from touchline.operators.documents import field_values
-from touchline.operators.flatten import all_entries, checked_entries, picked_entries, place_columns, responses_of, spread
+from touchline.operators.flatten import (
+    all_entries,
+    checked_entries,
+    picked_entries,
+    place_columns,
+    responses_of,
+    spread,
+)
 from touchline.operators.keyed import first_per_key, with_known, without_keys_in
-from touchline.operators.validation import checked_responses
+from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import BIGINT, DIM_DATES, SNAPSHOT_TABLES, TEXT, TIMESTAMP, Table
@@ -37,13 +44,19 @@ def offers_of(responses: DataFrame, feed: Feed, with_dates: bool = False) -> Dat
     if feed.table in SNAPSHOT_TABLES:
         outline = feed.only("competition_id")
         envelope = field_values(outline.envelope, feed.table, F.col("document"))
-        return checked_responses(responses, outline).withColumns(envelope).select(*PULL, "verdict", *envelope, "row_count")
+        checked = checked_responses(responses, outline).withColumns(envelope)
+        return checked.select(*PULL, "verdict", *envelope, "row_count")
     columns = [*PULL, "verdict", "entry_no", feed.checked_id]
     if with_dates and feed is MATCHES:
         return checked_entries(responses, feed.only("utc_date", "matchday")).select(*columns, "match_date", "matchday")
     return checked_entries(responses, feed.only()).select(columns)
 
 
+def valid_offers(responses: DataFrame, feed: Feed, with_dates: bool = False) -> DataFrame:
+    """The offers of the responses that pass both checkpoints."""
+    return offers_of(responses, feed, with_dates).where(is_valid()).drop("verdict")
+
+
 def append_offered(
     warehouse: Warehouse, feed: Feed, responses: DataFrame, offers: DataFrame, turn: Column | str = "competition_code"
 ) -> DataFrame:
@@ -70,8 +83,11 @@ def calendar_rows(matches: DataFrame, *carried: str) -> DataFrame:
 
 def append_dates(warehouse: Warehouse, offers: DataFrame, turn: Column | str = "competition_code") -> DataFrame:
     """Load the dates of offered matches. A new date takes the matchday of the first entry that lists it."""
-    firsts = first_per_key(offers, ["match_date"], ["run_at", turn, "entry_no"])
-    return append_unseen(warehouse, DIM_DATES, calendar_rows(firsts, *PULL))
+    # The calendar bounds this table whatever the number of matches: 366 ids a year.
+    stored = F.broadcast(warehouse.read(DIM_DATES).select("date_id"))
+    unseen = calendar_rows(offers, *PULL, "entry_no").join(stored, "date_id", "left_anti")
+    firsts = first_per_key(unseen, DIM_DATES.key, ["run_at", turn, "entry_no"])
+    return warehouse.append(DIM_DATES, firsts.drop("entry_no"))
 
 
 def reservations_of(table: Table) -> Table:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.scratch import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -53,11 +55,25 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_route")
 
 
-def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `other`. A key with a null never does."""
-    return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")
-
-
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`. A key with a null never does."""
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def look_up(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of a written `batch` to a `table` that may be far larger. Both have one row per key.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle the whole table. Cutting the table down
+    to the batch's keys first puts the batch on the side that is broadcast while it is small.
+    """
+    return batch.join(table.join(batch.select(*keys), list(keys), "left_semi"), list(keys), "left")
+
+
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that agree with another row in `columns`, and the few others whose hash happens to agree.
+
+    Only the hashes are shuffled to find them, which spares an exact comparison the bulk of a healthy table.
+    """
+    hashed = rows.withColumn("_digest", F.xxhash64(*columns))
+    repeated = materialize(hashed.groupBy("_digest").count().where(F.col("count") > 1).select("_digest"))
+    return skew_join(hashed, repeated, ["_digest"], "left_semi").drop("_digest")

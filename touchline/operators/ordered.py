@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -91,6 +92,11 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
+class Scan(Protocol):
+    def __call__(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        """Add one column per measure, taking each group's rows in `order`, which must leave no ties."""
+
+
 class OrderedGroups:
     """Groups by `keys`, in which null is a value like any other.
 
@@ -124,17 +130,28 @@ class OrderedGroups:
             return ordinary(rows)
         return ordinary(rows.where(~self._is_large)).unionByName(large(rows.where(self._is_large)))
 
-    def scan(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
-        """Add one column per measure, taking each group's rows in `order`, which must leave no ties."""
+    def apply(self, rows: DataFrame, steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Run `steps` on both kinds of groups, each with the scan that suits it.
+
+        Ordinary groups are then shuffled only once, however many scans and aggregates per group follow each other.
+        """
         return self.route(
             rows,
-            ordinary=lambda part: _windowed(part, Window.partitionBy(*self._keys).orderBy(*order), measures),
-            large=lambda part: self._scan_in_slices(part, order, measures),
+            ordinary=lambda part: steps(part, self._scan_whole),
+            large=lambda part: steps(part, self._scan_in_slices),
         )
 
-    def _scan_in_slices(self, rows: DataFrame, order: Order, measures: dict[str, Measure]) -> DataFrame:
+    def scan(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        """A single `Scan` of all groups."""
+        return self.apply(rows, lambda part, scan: scan(part, order, **measures))
+
+    def _scan_whole(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        return _windowed(rows, Window.partitionBy(*self._keys).orderBy(*order), measures)
+
+    def _scan_in_slices(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
         # Sort boundaries come from a sample, so the sequence is written down before two branches rely on it.
-        sequenced = materialize(rows.orderBy(*self._keys, *order).withColumn("_sequence", F.monotonically_increasing_id()))
+        in_order = rows.orderBy(*self._keys, *order)
+        sequenced = materialize(in_order.withColumn("_sequence", F.monotonically_increasing_id()))
         sliced = sequenced.withColumns(
             {"_group": F.struct(*self._keys), "_slice": floor_div(F.col("_sequence"), self._max_rows)}
         )

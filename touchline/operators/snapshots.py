@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_day
 from touchline.operators.keyed import first_per_key, skew_join, with_known
+from touchline.sources.scratch import materialize
 
 
 def overall_tables(standings: DataFrame) -> DataFrame:
@@ -17,13 +18,16 @@ def overall_tables(standings: DataFrame) -> DataFrame:
 
 
 def newest_loads(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The greatest `loaded_at` of each key without nulls."""
-    return with_known(snapshots, *keys).groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
+    """The greatest `loaded_at` of each key without nulls.
+
+    The result is written down, so that the history need not be shuffled to meet it while it is small.
+    """
+    return materialize(with_known(snapshots, *keys).groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at")))
 
 
-def newest_snapshots(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of each key's newest load. A join finds them, so no competition's history meets in one task."""
-    return skew_join(snapshots, newest_loads(snapshots, keys), [*keys, "loaded_at"], "left_semi")
+def rows_of_loads(snapshots: DataFrame, loads: DataFrame) -> DataFrame:
+    """All rows of some `loads`. A join finds them, so no competition's history meets in one task."""
+    return skew_join(snapshots, loads, loads.columns, "left_semi")
 
 
 def last_rows(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,13 +35,13 @@ def last_rows(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(snapshots, keys, [F.desc("loaded_at"), F.desc("id")])
 
 
-def newest_lists(snapshots: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Each key's newest load, with one row per `member`: the last, where it is listed twice."""
-    return last_rows(newest_snapshots(snapshots, keys), [*keys, member])
+def members_of_loads(snapshots: DataFrame, loads: DataFrame, member: str) -> DataFrame:
+    """One row per load and `member`, such as a team or player: the last, where it is listed twice."""
+    return first_per_key(rows_of_loads(snapshots, loads), [*loads.columns, member], [F.desc("id")])
 
 
 def daily_series(snapshots: DataFrame, keys: Sequence[str], *compared: str) -> DataFrame:
-    """Each key's last row of every UTC day (`snapshot_date`), with the date and `compared` columns of the one `before`.
+    """Each key's last row per UTC day (`snapshot_date`), with the date and `compared` columns of the one `before`.
 
     The rows are reduced to one a day first, so the calendar bounds what the window sorts for a key.
     """

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.feeds import Feed
+from touchline.feeds import FEEDS, PULL, Feed
 from touchline.operators.documents import body_type, field_value, with_document
+from touchline.operators.keyed import labelled_union
 
 OK = "ok"
 
@@ -44,5 +47,19 @@ def is_valid() -> Column:
     return F.col("verdict") == OK
 
 
+def checked_pulls(verdicts: Mapping[Feed, DataFrame]) -> DataFrame:
+    """One row per pull, from the `verdict` of its responses.
+
+    `reason` names the missing and invalid ones, as in 'teams: not_object, scorers: no_response'. It is null for a
+    pull that passes.
+    """
+    responses = labelled_union("dataset", {feed.name: verdicts[feed].select(*PULL, "verdict") for feed in FEEDS})
+    faults = []
+    for feed in FEEDS:
+        verdict = F.coalesce(F.max(F.when(F.col("dataset") == feed.name, F.col("verdict"))), F.lit("no_response"))
+        faults.append(F.when(verdict != OK, F.concat(F.lit(f"{feed.name}: "), verdict)))
+    return responses.groupBy(*PULL).agg(F.nullif(F.concat_ws(", ", *faults), F.lit("")).alias("reason"))
+
+
 def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -85,17 +85,28 @@ def scoring_percentiles(scorers: DataFrame) -> DataFrame:
 
 
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the warehouse."""
+    """A profile of every column of the warehouse.
+
+    One row per table and column. Rows, nulls, empty texts and the longest text are exact; the number of different
+    values is an estimate with a standard error below 1%.
+    """
     profiles = {table.name: column_profile(read_table(spark, data_dir, table)) for table in STAR_SCHEMA}
     return labelled_union("table_name", profiles)
 
 
 def approx_distinct_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write summaries that later loads can be combined with, and estimate how many players reach the lists."""
+    """Write summaries that later loads can be combined with, and estimate how many players reach the lists.
+
+    One row per nationality and year of loading, with subtotals for each and a grand total, told apart by `level`.
+    Distinct counts cannot be added up, but their sketches can be merged without reading the history again.
+    """
     sketches = player_sketches(read_table(spark, data_dir, DIM_SCORERS))
     return distinct_players(new_warehouse(spark).replace(SCORER_SKETCHES, sketches))
 
 
 def approx_scoring_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of listed scorers' goals per match, as a yardstick for players."""
+    """Percentiles of listed scorers' goals per match, as a yardstick for players.
+
+    One row per competition and one over all of them. Every listing with goals and matches counts, in every snapshot.
+    """
     return scoring_percentiles(read_table(spark, data_dir, DIM_SCORERS))

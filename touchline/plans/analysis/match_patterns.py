@@ -17,6 +17,7 @@ from touchline.operators.results import (
     scored_sides,
 )
 from touchline.operators.star import with_calendar, with_team_attributes
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_table
 from touchline.tables import DIM_DATES, DIM_TEAMS, FACT_MATCHES
 
@@ -24,12 +25,15 @@ from touchline.tables import DIM_DATES, DIM_TEAMS, FACT_MATCHES
 def scoreline_shares(matches: DataFrame) -> DataFrame:
     """How often each final score occurs in a competition and overall. The windows see one row per different score."""
     score = ["home_goals", "away_goals"]
-    played = played_matches(matches).withColumnsRenamed(
-        {"home_score_fulltime": "home_goals", "away_score_fulltime": "away_goals"}
+    counts = materialize(
+        played_matches(matches)
+        .withColumnsRenamed({"home_score_fulltime": "home_goals", "away_score_fulltime": "away_goals"})
+        .groupBy("competition_id", *score)
+        .agg(F.count("*").alias("matches"))
     )
-    total = played.select(F.count("*")).scalar()
-    overall = played.groupBy(score).count().select(*score, (F.col("count") / total).alias("overall_share"))
-    counts = played.groupBy("competition_id", *score).agg(F.count("*").alias("matches"))
+    total = counts.select(F.sum("matches")).scalar()
+    per_score = counts.groupBy(score).agg(F.sum("matches").alias("matches"))
+    overall = per_score.select(*score, (F.col("matches") / total).alias("overall_share"))
     competition = Window.partitionBy("competition_id")
     return skew_join(counts, overall, score).select(
         *counts.columns,
@@ -45,11 +49,19 @@ def goals_by_calendar(matches: DataFrame, dates: DataFrame) -> DataFrame:
     Matches are added up per day first, so the join and the cube work on the calendar and not on the facts.
     """
     axes = ("year", "month", "day_of_week")
-    days = played_matches(matches).groupBy("match_date").agg(F.count("*").alias("matches"), F.sum(match_goals()).alias("goals"))
+    days = (
+        played_matches(matches)
+        .groupBy("match_date")
+        .agg(F.count("*").alias("matches"), F.sum(match_goals()).alias("goals"))
+    )
     return (
         with_calendar(days, dates, *axes)
         .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("matches").alias("matches"), F.sum("goals").alias("goals"))
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("matches").alias("matches"),
+            F.sum("goals").alias("goals"),
+        )
         .select("rolled_up", *axes, "matches", "goals", (F.col("goals") / F.col("matches")).alias("goals_per_match"))
     )
 
@@ -89,20 +101,35 @@ def country_records(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def scoreline_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How common each final score is in a competition, compared with all competitions."""
+    """How common each final score is in a competition, compared with all competitions.
+
+    One row per competition and score, home goals first. Equally frequent scores share their `frequency_rank`.
+    """
     return scoreline_shares(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def calendar_goal_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring by year, month and weekday in every combination, through the date dimension."""
+    """Scoring by year, month and weekday in every combination, through the date dimension.
+
+    `rolled_up` tells which of the three a row sums over. A null in any other means that the match's date is missing
+    from the dimension.
+    """
     return goals_by_calendar(read_table(spark, data_dir, FACT_MATCHES), read_table(spark, data_dir, DIM_DATES))
 
 
 def referee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results and goals per referee."""
+    """Results and goals per referee.
+
+    The warehouse has no ids for referees, so a name, exactly as spelled, stands for the person. A match counts once
+    for each of its officials.
+    """
     return referee_records(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def country_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries compared by the results of their clubs against clubs from other countries."""
+    """Countries compared by the results of their clubs against clubs from other countries.
+
+    One row per country and opposing country, so that each match shows from both sides. Matches within a country, and
+    those of a team whose country is unknown, are left out.
+    """
     return country_records(read_table(spark, data_dir, FACT_MATCHES), read_table(spark, data_dir, DIM_TEAMS))

@@ -31,8 +31,7 @@ _WORKLOAD_DAYS = 14
 
 def schedule_strength(matches: DataFrame) -> DataFrame:
     """Per team and season: its opponents' mean points per match, played and remaining, and its reachable points."""
-    is_remaining = F.col("status").isin(*REMAINING_STATUSES) & has_two_teams()
-    sides = scored_sides(with_known(matches, *SEASON).where(is_played() | is_remaining).withColumn("to_come", is_remaining))
+    sides = _played_or_to_come(matches)
     strengths = (
         results_by_team(matches, *SEASON)
         .groupBy(*SEASON, F.col("team_id").alias("opponent_id"))
@@ -54,6 +53,38 @@ def schedule_strength(matches: DataFrame) -> DataFrame:
     )
 
 
+def title_chances(matches: DataFrame) -> DataFrame:
+    """Whether each team of an unfinished season has won its league on points, may still win it, or cannot."""
+    to_come = F.col("to_come")
+    teams = materialize(
+        _played_or_to_come(matches)
+        .groupBy(*TEAM_SEASON)
+        .agg(sum_if(~to_come, "points").alias("points"), F.count_if(to_come).alias("remaining"))
+        .withColumn("max_points", F.col("points") + POINTS_FOR_WIN * F.col("remaining"))
+    )
+    unfinished = (
+        teams.groupBy(*SEASON)
+        .agg(F.max("points").alias("top_points"), F.max("remaining").alias("most_remaining"))
+        .where(F.col("most_remaining") > 0)
+    )
+    compared = skew_join(teams, unfinished, SEASON)
+    can_catch_up = F.col("max_points") >= F.col("top_points")
+    races = compared.groupBy(*SEASON).agg(F.count_if(can_catch_up).alias("contenders"))
+    state = F.when(~can_catch_up, "out").when(F.col("contenders") == 1, "champion").otherwise("contender")
+    return skew_join(compared, races, SEASON).select(
+        *teams.columns,
+        (F.col("top_points") - F.col("points")).alias("points_behind"),
+        "contenders",
+        state.alias("state"),
+    )
+
+
+def _played_or_to_come(matches: DataFrame) -> DataFrame:
+    """The `scored_sides` of each season's played matches, and of those that are still `to_come`."""
+    to_come = F.col("status").isin(*REMAINING_STATUSES) & has_two_teams()
+    return scored_sides(with_known(matches, *SEASON).where(is_played() | to_come).withColumn("to_come", to_come))
+
+
 def shared_opponent_records(matches: DataFrame) -> DataFrame:
     """For each coming match: the third teams that both sides have played, and each side's record against them.
 
@@ -115,21 +146,44 @@ def _with_workload(rows: DataFrame) -> DataFrame:
 def _with_workload_by_day(results: DataFrame) -> DataFrame:
     """The same measures for teams with very many matches: the window sees one row a day, and a join spreads it."""
     day = ["team_id", "match_date"]
-    days = _with_workload(results.groupBy(day).agg(F.count("*").alias("matches"), F.min("match_id").alias("match_id")))
+    counted = results.groupBy(day).agg(F.count("*").alias("matches"), F.min("match_id").alias("match_id"))
+    days = _with_workload(counted).withColumnRenamed("match_id", "first_id")
     rest = F.when(F.col("match_id") == F.col("first_id"), F.col("rest_days")).otherwise(0)
-    return skew_join(results, days.withColumnRenamed("match_id", "first_id"), day).withColumn("rest_days", rest).drop("first_id")
+    return skew_join(results, days, day).withColumn("rest_days", rest).drop("first_id")
 
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strong each team's past and remaining opponents are, and how many points it can still reach."""
+    """How strong each team's past and remaining opponents are, and how many points it can still reach.
+
+    One row per team and season. An opponent's strength is its points per match in that season; an opponent that has
+    not played yet is left out of the means.
+    """
     return schedule_strength(read_table(spark, data_dir, FACT_MATCHES))
 
 
+def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teams can still finish first in each season that has matches left.
+
+    One row per team of such a season. A team is 'out' if winning all its remaining matches would leave it below the
+    leader's present points, 'champion' if all others are out, and otherwise a 'contender'. Rivals that must take
+    points off each other are not allowed for, so a contender's chance may be gone in fact.
+    """
+    return title_chances(read_table(spark, data_dir, FACT_MATCHES))
+
+
 def common_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of each coming match by how both teams fared against the opponents they share."""
+    """A preview of each coming match by how both teams fared against the opponents they share.
+
+    One row per scheduled match, with zeros where there is no such opponent. All competitions and seasons count,
+    which gives a yardstick even for teams that have never met.
+    """
     return shared_opponent_records(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def fixture_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's rest and recent workload before every match, across league and cups."""
+    """Each team's rest and recent workload before every match, across league and cups.
+
+    Two rows per dated, played match, each with the points that the team took from it, so that tiredness can be set
+    against results.
+    """
     return workload(read_table(spark, data_dir, FACT_MATCHES))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import utc_day
 from touchline.operators.keyed import skew_join, with_known
 from touchline.operators.results import SEASON, TEAM_SEASON
-from touchline.operators.snapshots import daily_series, last_rows, newest_lists, newest_loads, overall_tables
+from touchline.operators.snapshots import daily_series, last_rows, members_of_loads, newest_loads, overall_tables
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_table
 from touchline.tables import DIM_SCORERS, STANDINGS_SNAPSHOT
@@ -18,6 +18,7 @@ _CAMPAIGN = (*SEASON, "player_id")
 
 def goals_between_snapshots(scorers: DataFrame) -> DataFrame:
     """What each player added since their previous listed day of the season; negative after a correction."""
+    assists_added = F.zeroifnull("assists").cast("bigint") - F.zeroifnull("before.assists")
     return daily_series(with_known(scorers, *SEASON, "goals"), _CAMPAIGN, "goals", "assists").select(
         *_CAMPAIGN,
         "snapshot_date",
@@ -25,19 +26,35 @@ def goals_between_snapshots(scorers: DataFrame) -> DataFrame:
         "goals",
         F.col("before.snapshot_date").alias("previous_date"),
         (F.col("goals").cast("bigint") - F.col("before.goals")).alias("goals_added"),
-        F.when(F.isnotnull("before"), F.zeroifnull("assists").cast("bigint") - F.zeroifnull("before.assists")).alias(
-            "assists_added"
-        ),
+        F.when(F.isnotnull("before"), assists_added).alias("assists_added"),
+    )
+
+
+def team_changes(scorers: DataFrame) -> DataFrame:
+    """Each day on which a player is listed with another team than on their previous listed day of the season."""
+    return (
+        daily_series(with_known(scorers, *SEASON, "team_id"), _CAMPAIGN, "team_id", "goals")
+        .where(F.col("team_id") != F.col("before.team_id"))
+        .select(
+            *_CAMPAIGN,
+            "player_name",
+            F.col("before.team_id").alias("old_team_id"),
+            F.col("team_id").alias("new_team_id"),
+            F.col("before.snapshot_date").alias("last_day_with_old"),
+            F.col("snapshot_date").alias("first_day_with_new"),
+            F.col("before.goals").alias("goals_before_move"),
+        )
     )
 
 
 def shares_of_team_goals(scorers: DataFrame, standings: DataFrame) -> DataFrame:
     """The players of each season's newest list, with their team's goals in the last table up to that list's day."""
-    list_days = newest_loads(scorers, SEASON).select(*SEASON, utc_day("loaded_at").alias("list_day"))
+    lists = newest_loads(scorers, SEASON)
+    list_days = lists.select(*SEASON, utc_day("loaded_at").alias("list_day"))
     tables = skew_join(overall_tables(standings), list_days, SEASON).where(utc_day("loaded_at") <= F.col("list_day"))
     team_goals = last_rows(tables, TEAM_SEASON).select(*TEAM_SEASON, F.col("goals_for").alias("team_goals"))
     share = F.when(F.col("team_goals") > 0, F.col("goals") / F.col("team_goals"))
-    return skew_join(newest_lists(scorers, SEASON, "player_id"), team_goals, TEAM_SEASON, "left").select(
+    return skew_join(members_of_loads(scorers, lists, "player_id"), team_goals, TEAM_SEASON, "left").select(
         *_CAMPAIGN, "team_id", "goals", "team_goals", share.alias("goal_share")
     )
 
@@ -58,7 +75,7 @@ def careers(scorers: DataFrame) -> DataFrame:
             *(F.sum(F.zeroifnull(name)).alias(name) for name in totals),
         )
     )
-    # The players are not sorted: the window runs over the few hundred different career totals.
+    # The players are not sorted. The window sees each different total once, and n of them take n * n / 2 goals.
     greater_totals = Window.orderBy(F.desc("goals")).rowsBetween(Window.unboundedPreceding, -1)
     rank = 1 + F.zeroifnull(F.sum("count").over(greater_totals))
     ranks = players.groupBy("goals").count().select("goals", rank.alias("all_time_rank"))
@@ -66,15 +83,36 @@ def careers(scorers: DataFrame) -> DataFrame:
 
 
 def scorer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals and assists that scorers added between snapshots."""
+    """The goals and assists that scorers added between snapshots.
+
+    One row per player, season and UTC day with a listing. A player's first day has nothing to compare with and shows
+    nulls.
+    """
     return goals_between_snapshots(read_table(spark, data_dir, DIM_SCORERS))
 
 
+def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed scorers who changed their team during a season.
+
+    One row per move, with the two listed days between which it happened and the goals scored until then. A list
+    shows a player's whole season under their present team, so these goals are not that team's.
+    """
+    return team_changes(read_table(spark, data_dir, DIM_SCORERS))
+
+
 def scorer_team_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of a team's scoring each listed player supplies."""
-    return shares_of_team_goals(read_table(spark, data_dir, DIM_SCORERS), read_table(spark, data_dir, STANDINGS_SNAPSHOT))
+    """How much of a team's scoring each listed player supplies.
+
+    One row per player of each season's newest list. A share can exceed 1 where a player brought goals from another
+    team, or where the table is older than the list.
+    """
+    scorers, standings = read_table(spark, data_dir, DIM_SCORERS), read_table(spark, data_dir, STANDINGS_SNAPSHOT)
+    return shares_of_team_goals(scorers, standings)
 
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time scorer list across seasons and competitions."""
+    """The all-time scorer list across seasons and competitions.
+
+    One row per player. A campaign is one season of one competition, and counts with its last listing only.
+    """
     return careers(read_table(spark, data_dir, DIM_SCORERS))

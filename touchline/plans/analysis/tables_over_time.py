@@ -63,25 +63,41 @@ def daily_movement(standings: DataFrame) -> DataFrame:
 
 
 def matchday_tables(matches: DataFrame) -> DataFrame:
-    """The whole table after each matchday of a season, including the teams that sat that matchday out."""
-    line = ("played", *TABLE_CRITERIA)
+    """The whole table after each matchday of a season, including the teams that sat that matchday out.
+
+    A team's totals are summed up over the matchdays on which it played. Each such line is then repeated until the
+    team's next one, and the first is preceded by lines of zeros.
+    """
+    line, matchday = ("played", *TABLE_CRITERIA), F.col("matchday")
     results = results_by_team(matches, *SEASON, "matchday")
-    # The map and the list below hold one element per matchday number, however many teams and matches there are.
-    teams = (
-        results.groupBy(*TEAM_SEASON, "matchday")
+    in_order = Window.partitionBy(*TEAM_SEASON).orderBy(matchday)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (
+        results.groupBy(*TEAM_SEASON, matchday)
         .agg(*record(*line))
-        .groupBy(*TEAM_SEASON)
-        .agg(F.map_from_entries(F.collect_list(F.struct("matchday", F.struct(*line)))).alias("gained"))
+        .select(
+            *TEAM_SEASON,
+            matchday.alias("since"),
+            F.lag(matchday).over(in_order).isNull().alias("is_first"),
+            F.lead(matchday).over(in_order).alias("until"),
+            *(F.sum(name).over(so_far).alias(name) for name in line),
+        )
     )
-    seasons = played_matches(matches, *SEASON, "matchday").groupBy(*SEASON).agg(F.collect_set("matchday").alias("all"))
-    gained = F.try_element_at("gained", "matchday")
-    so_far = Window.partitionBy(*TEAM_SEASON).orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
+    # This list holds one number per matchday, however many teams and matches the season has.
+    seasons = materialize(
+        played_matches(matches, *SEASON, "matchday")
+        .groupBy(*SEASON)
+        .agg(F.sort_array(F.collect_set(matchday)).alias("matchdays"))
+    )
+    start = F.when(F.col("is_first"), 1).otherwise(F.array_position("matchdays", F.col("since")))
+    end = F.coalesce(F.array_position("matchdays", F.col("until")), F.array_size("matchdays") + 1)
+    shown = (F.when(matchday >= F.col("since"), F.col(name)).otherwise(0).alias(name) for name in line)
     lines = (
-        skew_join(teams, seasons, SEASON)
-        .withColumn("matchday", F.explode("all"))
-        .select(*TEAM_SEASON, "matchday", *(F.zeroifnull(F.sum(gained[name]).over(so_far)).alias(name) for name in line))
+        skew_join(totals, seasons, SEASON)
+        .withColumn("matchday", F.explode(F.slice("matchdays", start.cast("int"), (end - start).cast("int"))))
+        .select(*TEAM_SEASON, matchday, *shown)
     )
-    tables = OrderedGroups(SEASON, sized_by=results).subdivided("matchday")
+    tables = OrderedGroups(SEASON, sized_by=results.select(*TEAM_SEASON).distinct()).subdivided("matchday")
     return with_position(lines, tables).select(*SEASON, "matchday", "team_id", "position", *line)
 
 
@@ -108,20 +124,36 @@ def head_to_head_tables(matches: DataFrame) -> DataFrame:
 
 
 def standings_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both teams' table position and points as last known before each match."""
-    return positions_at_kickoff(read_table(spark, data_dir, FACT_MATCHES), read_table(spark, data_dir, STANDINGS_SNAPSHOT))
+    """Both teams' table position and points as last known before each match.
+
+    Exactly one row per stored match. Nothing loaded at or after kick-off is used, so the columns are safe to train
+    on. The `_as_of` columns tell how old each table was.
+    """
+    matches, standings = read_table(spark, data_dir, FACT_MATCHES), read_table(spark, data_dir, STANDINGS_SNAPSHOT)
+    return positions_at_kickoff(matches, standings)
 
 
 def position_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each team climbed or fell between consecutive daily standings."""
+    """How far each team climbed or fell between consecutive daily standings.
+
+    One row per team, season and UTC day with an overall table, from that day's last snapshot. Climbing gives a
+    positive `places_gained`.
+    """
     return daily_movement(read_table(spark, data_dir, STANDINGS_SNAPSHOT))
 
 
 def table_by_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The league table as it stood after every matchday, for a season progress chart."""
+    """The league table as it stood after every matchday, for a season progress chart.
+
+    One row per season, matchday and team. A postponed match counts for its own matchday, whenever it was played.
+    """
     return matchday_tables(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def standings_head_to_head_tiebreak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """League tables for competitions that separate level teams by their matches against each other."""
+    """League tables for competitions that separate level teams by their matches against each other.
+
+    Teams level on points rank by their points and goal difference against each other, and only then by the usual
+    criteria. The `mutual_` columns show what decided.
+    """
     return head_to_head_tables(read_table(spark, data_dir, FACT_MATCHES))

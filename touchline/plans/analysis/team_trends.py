@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import skew_join, with_known
-from touchline.operators.ordered import OrderedGroups, row_number, running_sum
+from touchline.operators.ordered import OrderedGroups, Scan, row_number, running_sum
 from touchline.operators.results import (
     POINTS_FOR_WIN,
     SEASON,
@@ -25,16 +25,16 @@ _RUNS = {"W": ["W"], "D": ["D"], "L": ["L"], "unbeaten": ["W", "D"]}
 
 
 def streaks(matches: DataFrame) -> DataFrame:
-    """Each team's longest runs across all competitions, and the run it is on.
+    """Each team's longest runs across all competitions, and the run it is on."""
+    results = results_by_team(matches, "match_timestamp").select("team_id", "match_timestamp", "match_id", "result")
+    return OrderedGroups(["team_id"], sized_by=results).apply(results, _longest_runs)
 
-    The matches of one run share the number of earlier results that broke such a run, so a running count names it.
-    """
+
+def _longest_runs(results: DataFrame, scan: Scan) -> DataFrame:
+    """The matches of one run share the number of earlier results that broke such a run, so a running count names it."""
     result, kind = F.col("result"), F.col("kind")
-    results = results_by_team(matches, "match_timestamp").select("team_id", "match_timestamp", "match_id", "result")
     breaks = {f"breaks_{name}": running_sum((~result.isin(kept)).cast("int")) for name, kept in _RUNS.items()}
-    counted = OrderedGroups(["team_id"], sized_by=results).scan(
-        results, ["match_timestamp", "match_id"], number=row_number(), **breaks
-    )
+    counted = scan(results, ["match_timestamp", "match_id"], number=row_number(), **breaks)
     memberships = [
         F.struct(F.lit(name).alias("kind"), F.when(result.isin(kept), F.col(f"breaks_{name}")).alias("run"))
         for name, kept in _RUNS.items()
@@ -103,15 +103,25 @@ def turnarounds(matches: DataFrame) -> DataFrame:
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest winning, unbeaten and losing runs, and the run it is on."""
+    """Each team's longest winning, unbeaten and losing runs, and the run it is on.
+
+    One row per team. Runs carry on across competitions and seasons, in the order of kick-off.
+    """
     return streaks(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's points per match compared with its previous season in the same competition."""
+    """Each team's points per match compared with its previous season in the same competition.
+
+    Seasons are numbered by their first match, since their ids need not be in order. A team that was absent from the
+    season before has no `change`.
+    """
     return season_changes(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def halftime_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which teams recover from half-time deficits, and which give away leads."""
+    """Which teams recover from half-time deficits, and which give away leads.
+
+    One row per team and season, over the played matches whose half-time score is known.
+    """
     return turnarounds(read_table(spark, data_dir, FACT_MATCHES))

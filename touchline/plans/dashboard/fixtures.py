@@ -55,11 +55,19 @@ def wide_matches(matches: DataFrame, teams: DataFrame, dates: DataFrame) -> Data
 
 
 def league_filter(spark: SparkSession, data_dir: str, codes: Sequence[str] = DEFAULT_COMPETITIONS) -> DataFrame:
-    """The results and fixtures of the leagues that a user selects by code."""
+    """The results and fixtures of the leagues that a user selects by code.
+
+    One row per code and stored match, of any season and status. A code that the standings feed has never answered
+    selects nothing.
+    """
     leagues = competition_ids(read_table(spark, data_dir, STANDINGS.raw), codes)
     return league_fixtures(read_table(spark, data_dir, FACT_MATCHES), leagues)
 
 
 def match_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match with both teams' attributes and its calendar row, as one wide table."""
+    """Every match with both teams' attributes and its calendar row, as one wide table.
+
+    The names are those of dim_teams, not those stored with the match. A match whose team or date is missing from a
+    dimension stays, with nulls.
+    """
     return wide_matches(*(read_table(spark, data_dir, table) for table in (FACT_MATCHES, DIM_TEAMS, DIM_DATES)))

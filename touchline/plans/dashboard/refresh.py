@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.keyed import first_per_key, with_known
 from touchline.operators.results import SEASON, TEAM_SEASON
-from touchline.operators.snapshots import last_rows, newest_snapshots, overall_tables
+from touchline.operators.snapshots import last_rows, newest_loads, overall_tables, rows_of_loads
 from touchline.operators.star import with_team_attributes
 from touchline.plans.dashboard.standings import best_scorers, live_tables
 from touchline.plans.dashboard.teams import latest_results, pair_records, venue_records
@@ -31,7 +31,7 @@ EXTRACT_KEYS = {
 def team_cards(live_standings: DataFrame, home_and_away: DataFrame, scorers: DataFrame, teams: DataFrame) -> DataFrame:
     """One overview per team of a current table: its place, form, home and away points, and its best scorer."""
     card = ["competition_id", "team_id"]
-    listed = with_known(newest_snapshots(scorers, ["competition_id"]), "team_id", "goals")
+    listed = with_known(rows_of_loads(scorers, newest_loads(scorers, ["competition_id"])), "team_id", "goals")
     top_scorer = first_per_key(listed, card, [F.desc("goals"), "player_id"]).select(
         *card, F.col("player_id").alias("top_scorer_id"), F.col("goals").alias("top_scorer_goals")
     )
@@ -64,13 +64,13 @@ def refresh_extracts(source: Warehouse, target: ParquetWarehouse) -> dict[str, D
 
     matches, scorers = source.read(FACT_MATCHES), source.read(DIM_SCORERS)
     pages = {
-        "live_standings": live_tables(source.read(STANDINGS_SNAPSHOT)),
-        "top_scorers": best_scorers(scorers),
-        "home_and_away": venue_records(matches),
-        "head_to_head": pair_records(matches, per=["competition_id"]),
-        "recent_form": latest_results(matches),
+        "live_standings": lambda: live_tables(source.read(STANDINGS_SNAPSHOT)),
+        "top_scorers": lambda: best_scorers(scorers),
+        "home_and_away": lambda: venue_records(matches),
+        "head_to_head": lambda: pair_records(matches, per=["competition_id"]),
+        "recent_form": lambda: latest_results(matches),
     }
-    written = concurrently(target.spark, lambda name: publish(name, pages[name]), pages)
+    written = concurrently(target.spark, lambda name: publish(name, pages[name]()), pages)
     cards = team_cards(written["live_standings"], written["home_and_away"], scorers, source.read(DIM_TEAMS))
     return {**written, "team_cards": publish("team_cards", cards)}
 
@@ -82,5 +82,9 @@ def read_extract(target: ParquetWarehouse, name: str, competition_ids: Sequence[
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard's extracts to a new folder, and return the team cards."""
+    """Publish the dashboard's extracts to a new folder, and return the team cards.
+
+    There is one extract per page, listed in `EXTRACT_KEYS`, and `read_extract` selects competitions from it. A card
+    shows a team of a current table with its position, form, home and away points, and best listed scorer.
+    """
     return refresh_extracts(ParquetWarehouse(spark, data_dir), new_warehouse(spark))["team_cards"]

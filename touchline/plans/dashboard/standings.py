@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.text import empty_if_null
 from touchline.operators.keyed import top_per_key
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.results import SEASON, TEAM_SEASON, record, results_by_team, with_position
-from touchline.operators.snapshots import goals_per_match, newest_lists, newest_snapshots, scorer_order
+from touchline.operators.snapshots import goals_per_match, members_of_loads, newest_loads, rows_of_loads, scorer_order
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_table
 from touchline.tables import DIM_SCORERS, FACT_MATCHES, STANDINGS_SNAPSHOT
 
@@ -17,13 +19,15 @@ _TABLE_LINE = ("played", "won", "draw", "lost", "goals_for", "goals_against", "g
 
 def live_tables(standings: DataFrame) -> DataFrame:
     """The rows of each competition's newest snapshot of each type of table, unchanged. A null type is a type."""
-    typed = standings.withColumn("type", F.struct("standing_type"))
-    return newest_snapshots(typed, ["competition_id", "type"]).select(*standings.columns)
+    kind = F.col("standing_type")
+    typed = standings.withColumns({"is_typed": kind.isNotNull(), "type": empty_if_null(kind)})
+    loads = newest_loads(typed, ["competition_id", "is_typed", "type"])
+    return rows_of_loads(typed, loads).select(*standings.columns)
 
 
 def best_scorers(scorers: DataFrame, count: int = 10) -> DataFrame:
     """The first `count` players of each competition's newest list, by goals and then assists."""
-    listed = newest_lists(scorers, ["competition_id"], "player_id")
+    listed = members_of_loads(scorers, newest_loads(scorers, ["competition_id"]), "player_id")
     return top_per_key(listed, ["competition_id"], scorer_order(), count).select(
         "competition_id",
         "place",
@@ -42,21 +46,32 @@ def best_scorers(scorers: DataFrame, count: int = 10) -> DataFrame:
 
 def league_tables(matches: DataFrame) -> DataFrame:
     """One table per competition and season, from the played matches of all its stages."""
-    results = results_by_team(matches, *SEASON)
-    lines = results.groupBy(*TEAM_SEASON).agg(*record(*_TABLE_LINE))
-    return with_position(lines, OrderedGroups(SEASON, sized_by=results)).select(*TEAM_SEASON, "position", *_TABLE_LINE)
+    lines = materialize(results_by_team(matches, *SEASON).groupBy(*TEAM_SEASON).agg(*record(*_TABLE_LINE)))
+    return with_position(lines, OrderedGroups(SEASON, sized_by=lines)).select(*TEAM_SEASON, "position", *_TABLE_LINE)
 
 
 def latest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each competition's live league tables."""
+    """Each competition's live league tables.
+
+    These are the stored rows of the newest overall, home and away snapshot, as the provider stated them. A team that
+    is missing from a snapshot is not filled in from an older one.
+    """
     return live_tables(read_table(spark, data_dir, STANDINGS_SNAPSHOT))
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each competition's ten best scorers, with goals, assists and penalties."""
+    """Each competition's ten best scorers, with goals, assists and penalties.
+
+    Only the competition's newest list counts. Ties on goals go to assists and then to the smaller player id, so
+    places are never shared.
+    """
     return best_scorers(read_table(spark, data_dir, DIM_SCORERS), count=10)
 
 
 def derive_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every season's league table, computed from its results."""
+    """Every season's league table, computed from its results.
+
+    Teams rank by points, goal difference, goals scored and then id. This also covers seasons of which no snapshot
+    was taken, but knows nothing of deducted points.
+    """
     return league_tables(read_table(spark, data_dir, FACT_MATCHES))

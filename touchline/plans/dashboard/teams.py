@@ -73,6 +73,11 @@ def pair_records(matches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def meetings_of(matches: DataFrame, team_id: int, other_id: int) -> DataFrame:
+    """The matches between two teams at either's ground, as a filter that reaches the scan."""
+    return matches.where(F.col("home_team_id").isin(team_id, other_id) & F.col("away_team_id").isin(team_id, other_id))
+
+
 def latest_results(matches: DataFrame, count: int = 5) -> DataFrame:
     """Each team's last `count` results of a season, newest first, with their points and goals."""
     results = results_by_team(matches, *SEASON, "match_timestamp")
@@ -109,25 +114,43 @@ def stated_form(standings: DataFrame) -> DataFrame:
 
 
 def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every played match from each team's side: the base table for performance analysis."""
+    """Every played match from each team's side: the base table for performance analysis.
+
+    Each match gives a 'HOME' and an 'AWAY' row, with the opponent, both scores, the result and the points.
+    """
     return result_sheet(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def home_away_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's home record beside its away record, per season."""
+    """Each team's home record beside its away record, per season.
+
+    `home_advantage` is the difference in points per match, and is null until the team has played at both venues.
+    """
     return venue_records(read_table(spark, data_dir, FACT_MATCHES))
 
 
-def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time record of every pair of teams that have met."""
-    return pair_records(read_table(spark, data_dir, FACT_MATCHES))
+def head_to_head(spark: SparkSession, data_dir: str, pair: tuple[int, int] | None = None) -> DataFrame:
+    """The all-time record of every two teams that have met, or of one chosen `pair` of team ids.
+
+    All competitions and both grounds count. Team a is the one with the smaller id, and a match that went to a
+    shoot-out is a draw.
+    """
+    matches = read_table(spark, data_dir, FACT_MATCHES)
+    return pair_records(meetings_of(matches, *pair) if pair else matches)
 
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's last five results of a season."""
+    """Each team's last five results of a season.
+
+    `form` reads like 'W,D,L,W,W', newest first, beside the points and goals of those matches. It comes from the
+    stored matches; `form_points` reads the provider's own strings.
+    """
     return latest_results(read_table(spark, data_dir, FACT_MATCHES), count=5)
 
 
 def form_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wins, draws, losses and points of every stated form, to track form over time."""
+    """Wins, draws, losses and points of every stated form, to track form over time.
+
+    One row per standings row that has a form. `unreadable` counts the pieces that are none of W, D and L.
+    """
     return stated_form(read_table(spark, data_dir, STANDINGS_SNAPSHOT))

@@ -23,25 +23,44 @@ def competition_calendars(responses: DataFrame) -> DataFrame:
 
 
 def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team responses as rows of dim_teams."""
+    """Team responses as rows of dim_teams.
+
+    One row per list entry, found by its code, `loaded_at` and `entry_no`. `feeds.TEAMS` has the paths and defaults.
+    """
     return flat_rows(read_table(spark, data_dir, TEAMS.raw), TEAMS)
 
 
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match responses as rows of fact_matches, with scores, referees and calendar fields."""
+    """Match responses as rows of fact_matches, with scores, referees and calendar fields.
+
+    One row per list entry; `feeds.MATCHES` has the paths and defaults. `match_date` is the date as the kick-off text
+    writes it and `match_timestamp` its instant. Both are null where the text is no ISO 8601 date.
+    """
     return flat_rows(read_table(spark, data_dir, MATCHES.raw), MATCHES)
 
 
 def flatten_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standings responses as one row per entry of each of their tables."""
+    """Standings responses as one row per entry of each of their tables.
+
+    `table_no` tells the overall, home and away tables of a response apart, and `entry_no` their lines. Each row
+    carries the response's competition and season. Absent ids and numbers become 0; see `feeds.STANDINGS`.
+    """
     return flat_rows(read_table(spark, data_dir, STANDINGS.raw), STANDINGS)
 
 
 def flatten_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-scorer responses as one row per listed player."""
+    """Top-scorer responses as one row per listed player.
+
+    Each row carries the response's competition and season. An unknown total stays null, so that it is not mistaken
+    for 0; see `feeds.SCORERS`.
+    """
     return flat_rows(read_table(spark, data_dir, SCORERS.raw), SCORERS)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each competition's calendar of match dates and matchdays."""
+    """Each competition's calendar of match dates and matchdays.
+
+    A date on which two matchdays have matches appears twice. `load_dim_dates` consolidates the dates of all
+    competitions into the warehouse's dimension.
+    """
     return competition_calendars(read_table(spark, data_dir, MATCHES.raw))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.feeds import MATCHES, TEAMS, Feed
 from touchline.operators.flatten import all_entries, spread
 from touchline.operators.keyed import first_per_key, with_known
-from touchline.operators.ordered import OrderedGroups, following, previous, row_number
+from touchline.operators.ordered import OrderedGroups, Scan, following, previous, row_number
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import new_warehouse, read_table
 from touchline.tables import BIGINT, DIM_TEAMS, INT, TIMESTAMP, Table
@@ -25,8 +25,12 @@ TEAM_HISTORY = Table(
 
 def team_versions(responses: DataFrame) -> DataFrame:
     """Each version of a team's attributes, from the run that first showed it to the run that showed the next."""
-    teams, changes = _changes_between_runs(responses, TEAMS, *_TEAM_ATTRIBUTES)
-    versions = teams.scan(changes, ["run_at"], version=row_number(), valid_to=following("run_at"))
+
+    def numbered_changes(rows: DataFrame, scan: Scan) -> DataFrame:
+        return scan(_changes(rows, scan), ["run_at"], version=row_number(), valid_to=following("run_at"))
+
+    sightings = _sightings(responses, TEAMS, *_TEAM_ATTRIBUTES)
+    versions = OrderedGroups(["team_id"], sized_by=sightings).apply(sightings, numbered_changes)
     return versions.select(
         "team_id", F.col("version").cast("int"), "now.*", F.col("run_at").alias("valid_from"), "valid_to"
     )
@@ -34,7 +38,8 @@ def team_versions(responses: DataFrame) -> DataFrame:
 
 def match_changes(responses: DataFrame) -> DataFrame:
     """One row per match, run and watched field whose value differs from that of the match's previous run."""
-    _, changes = _changes_between_runs(responses, MATCHES, *_WATCHED_MATCH_FIELDS)
+    sightings = _sightings(responses, MATCHES, *_WATCHED_MATCH_FIELDS)
+    changes = OrderedGroups(["match_id"], sized_by=sightings).apply(sightings, _changes)
     fields = [
         F.struct(
             F.lit(name).alias("field"),
@@ -50,25 +55,33 @@ def match_changes(responses: DataFrame) -> DataFrame:
     )
 
 
-def _changes_between_runs(responses: DataFrame, feed: Feed, *watched: str) -> tuple[OrderedGroups, DataFrame]:
-    """Each id's first run and every run in which the `watched` columns (`now`) differ from the run `before`.
-
-    Where a run lists an id several times, the least code and then the first entry counts.
-    """
+def _sightings(responses: DataFrame, feed: Feed, *watched: str) -> DataFrame:
+    """The `watched` columns (`now`) of each id in each run. Of several, the least code and then first entry counts."""
     key = feed.checked_id
     entries = with_known(all_entries(spread(responses), feed.only(*watched)), key)
     once_per_run = first_per_key(entries, [key, "run_at"], ["competition_code", "entry_no"])
-    sightings = materialize(once_per_run.select(key, "run_at", F.struct(*watched).alias("now")))
-    groups = OrderedGroups([key], sized_by=sightings)
-    compared = groups.scan(sightings, ["run_at"], before=previous(F.struct("run_at", "now")))
-    return groups, compared.where(~F.col("now").eqNullSafe(F.col("before.now")))
+    return materialize(once_per_run.select(key, "run_at", F.struct(*watched).alias("now")))
+
+
+def _changes(sightings: DataFrame, scan: Scan) -> DataFrame:
+    """Each id's first sighting, and every one that differs from the sighting `before`."""
+    compared = scan(sightings, ["run_at"], before=previous(F.struct("run_at", "now")))
+    return compared.where(~F.col("now").eqNullSafe(F.col("before.now")))
 
 
 def team_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every version of each team's attributes with the period in which it held."""
+    """Write every version of each team's attributes with the period in which it held.
+
+    This is a slowly changing dimension of type 2. Any change between two runs opens a version, also a change back or
+    from null to ''. The current version has no `valid_to`.
+    """
     return new_warehouse(spark).replace(TEAM_HISTORY, team_versions(read_table(spark, data_dir, TEAMS.raw)))
 
 
 def match_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changed statuses, rescheduled kick-offs and corrected scores between pulls."""
+    """Changed statuses, rescheduled kick-offs and corrected scores between pulls.
+
+    One row per match, run and changed field, with the old and the new value as text. It shows how late results get
+    corrected, and so how far back an update has to reach.
+    """
     return match_changes(read_table(spark, data_dir, MATCHES.raw))

@@ -74,10 +74,18 @@ def table_leaders(responses: DataFrame, count: int = 5) -> DataFrame:
 
 
 def competition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current list of competitions, with code, name and country."""
+    """The current list of competitions, with code, name and country.
+
+    One row per competition id, from the lookup responses. The newest sighting supplies the attributes, and all
+    sightings count towards `first_seen` and `last_seen`. Error objects have no id and drop out.
+    """
     return known_competitions(read_table(spark, data_dir, RAW_LOOKUPS))
 
 
 def standings_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five teams of each competition's newest landed table."""
+    """The first five teams of each competition's newest landed table.
+
+    A quick way to see that the feed delivers, without a warehouse. Teams keep the provider's order, and missing
+    values stay null.
+    """
     return table_leaders(read_table(spark, data_dir, STANDINGS.raw), count=5)

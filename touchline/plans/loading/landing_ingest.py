@@ -49,7 +49,11 @@ def ingest_landing(
 
 
 def landing_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON files in a new folder, and ingest that folder."""
+    """Land the responses as JSON files in a new folder, and ingest that folder.
+
+    The result has one row per dataset and code: its usable documents, their records and their last run. Unusable
+    documents are kept, with the reason, in the folder's quarantine table.
+    """
     responses, folder = read_feeds(spark, data_dir), str(new_folder(spark, "landing"))
     concurrently(spark, lambda feed: write_landing(responses[feed], feed, folder), FEEDS)
     return ingest_landing(spark, folder)

@@ -18,7 +18,7 @@ from touchline.functions.dates import utc_day
 from touchline.operators.flatten import responses_of
 from touchline.operators.incremental import append_dates, append_offered, append_unseen, offers_of
 from touchline.operators.keyed import labelled_union, skew_join
-from touchline.operators.validation import OK
+from touchline.operators.validation import checked_pulls
 from touchline.session import concurrently
 from touchline.sources.responses import read_feeds
 from touchline.sources.scratch import Scratch, materialize
@@ -75,7 +75,8 @@ def load_warehouse(
         side_by_side.append(QUARANTINED_PULLS)
     with Scratch(warehouse.spark) as scratch:
         offers = concurrently(warehouse.spark, read_offers, FEEDS)
-        pulls = materialize(_decide_outcomes(_check_pulls(offers), turn, on_failure))
+        checked = checked_pulls({feed: _response_verdicts(rows) for feed, rows in offers.items()})
+        pulls = materialize(_decide_outcomes(checked, turn, on_failure))
         loaded = pulls.where(F.col("outcome") == "loaded").select(*PULL, "run_ok")
         written = concurrently(warehouse.spark, load, side_by_side)
         # The calendar comes last, so that it never shows the dates of matches that failed to load.
@@ -89,16 +90,6 @@ def all_runs_ok(report: DataFrame) -> bool:
     return report.where(~F.col("run_ok")).isEmpty()
 
 
-def _check_pulls(offers: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One row per pull. `reason` names its missing and invalid responses, and is null if there are none."""
-    verdicts = labelled_union("dataset", {feed.name: _response_verdicts(offers[feed]) for feed in FEEDS})
-    faults = []
-    for feed in FEEDS:
-        verdict = F.coalesce(F.max(F.when(F.col("dataset") == feed.name, F.col("verdict"))), F.lit("no_response"))
-        faults.append(F.when(verdict != OK, F.concat(F.lit(f"{feed.name}: "), verdict)))
-    return verdicts.groupBy(*PULL).agg(F.nullif(F.concat_ws(", ", *faults), F.lit("")).alias("reason"))
-
-
 def _response_verdicts(offers: DataFrame) -> DataFrame:
     """All offers of a response carry its verdict, so the first is enough."""
     if "entry_no" in offers.columns:
@@ -168,12 +159,21 @@ def rows_by_load_day(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all runs into a copy of the warehouse. Each run stops at its first failing competition."""
+    """Load all runs into a copy of the warehouse. Each run stops at its first failing competition.
+
+    The result has one row per pull. Within a run, pulls are 'loaded' in the order of their codes until one has
+    'failed'; the rest are 'skipped', and that run adds nothing to the calendar. The `_added` columns credit every
+    new row to the pull that supplied it.
+    """
     return load_warehouse(read_feeds(spark, data_dir), working_copy(spark, data_dir, *STAR_SCHEMA)).drop("reason")
 
 
 def warehouse_load_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all runs into a copy of the warehouse, quarantining failing pulls so that they hold up no others."""
+    """Load all runs into a copy of the warehouse, quarantining failing pulls so that they hold up no others.
+
+    The bodies of a failing pull go to the table quarantined_pulls with the reason, and none of its rows is loaded.
+    The result has one row per code: its pulls, the quarantined ones, and the rows that it added to each table.
+    """
     warehouse = working_copy(spark, data_dir, *STAR_SCHEMA)
     report = load_warehouse(read_feeds(spark, data_dir), warehouse, on_failure=OnFailure.QUARANTINE)
     return totals_by_competition(report).drop("passed").withColumnRenamed("failed", "quarantined")
@@ -182,7 +182,11 @@ def warehouse_load_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load_selected(
     spark: SparkSession, data_dir: str, competitions: Sequence[str] = DEFAULT_COMPETITIONS
 ) -> DataFrame:
-    """Load chosen competitions into an empty warehouse. Every code is reported, also one without pulls."""
+    """Load chosen competitions into an empty warehouse. Every code is reported, also one without pulls.
+
+    This is a first load: all five tables are created on the way. Failing pulls are passed over. Where pulls of one
+    run offer the same team, match or date, the code that is listed first supplies it.
+    """
     report = load_warehouse(read_feeds(spark, data_dir), new_warehouse(spark), competitions, OnFailure.PASS_OVER)
     codes = F.array_distinct(F.lit(list(competitions)).cast("array<string>"))
     listed = spark.range(1, numPartitions=1).select(F.explode(codes).alias("competition_code"))
@@ -190,7 +194,11 @@ def warehouse_load_selected(
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery on a copy: stop a load before its last two tables, restart it, and count the rows."""
+    """Rehearse a recovery on a copy: stop a load before its last two tables, restart it, and count the rows.
+
+    The restart is just the same load again; it finds out from the warehouse what is left to do. The result has one
+    row per table and day of loading, in which `row_count` equals `key_count` unless a row was written twice.
+    """
     responses, warehouse = read_feeds(spark, data_dir), working_copy(spark, data_dir, *STAR_SCHEMA)
     before_the_stop = [table for table in STAR_SCHEMA if table not in (DIM_SCORERS, DIM_DATES)]
     load_warehouse(responses, warehouse, on_failure=OnFailure.PASS_OVER, tables=before_the_stop)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.feeds import MATCHES
-from touchline.operators.documents import object_type
-from touchline.operators.flatten import newest_entries, spread, valid_entries
+from touchline.operators.flatten import newest_entries, picked_entries
+from touchline.operators.incremental import valid_offers
+from touchline.operators.keyed import look_up
 from touchline.operators.results import SEASON, TEAM_SEASON, record, results_by_team
+from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import ParquetWarehouse, read_table, working_copy
 from touchline.tables import BIGINT, FACT_MATCHES, Table
 
@@ -23,8 +25,10 @@ RESULT_COLUMNS = (*SEASON, "status", "home_team_id", "away_team_id", "home_score
 class LeagueTotals:
     """A table of totals per team and season, called `name`, and the table of `matches` that it sums up.
 
-    An incoming match supersedes the stored one if its `recency` columns are greater. The totals stay equal to a
-    full recount as long as the matches change through `apply` only; after other changes, call `recount`.
+    An incoming match supersedes the stored one if its `recency` columns are greater.
+
+    Two tables cannot be written at once, and other jobs may change the matches too. The totals therefore note which
+    version of the matches they sum up, and are recounted whenever that is not the current one.
     """
 
     name: str
@@ -35,48 +39,40 @@ class LeagueTotals:
     def totals(self) -> Table:
         return Table(self.name, TEAM_SEASON, dict.fromkeys((*TEAM_SEASON, *TOTALS), BIGINT))
 
-    @property
-    def changes(self) -> Table:
-        """The matches of the latest update, each with the result that it `superseded`."""
-        superseded = object_type(self.matches.types_of(*RESULT_COLUMNS))
-        return Table(f"{self.name}_changes", self.matches.key, {**self.matches.columns, "superseded": superseded})
+    def current(self, warehouse: ParquetWarehouse) -> DataFrame:
+        """The totals of the stored matches, recounted first if they are missing or behind."""
+        published = warehouse.version(self.totals)
+        noted = published.note if published else None
+        return warehouse.read(self.totals) if noted == self._note(warehouse) else self.recount(warehouse)
 
     def recount(self, warehouse: ParquetWarehouse) -> DataFrame:
-        """Write the totals of all stored matches."""
-        self._settle(warehouse)
-        totals = results_by_team(warehouse.read(self.matches), *SEASON).groupBy(*TEAM_SEASON).agg(*record(*TOTALS))
-        return warehouse.replace(self.totals, totals, note=self._latest_update(warehouse))
-
-    def apply(self, warehouse: ParquetWarehouse, incoming: DataFrame) -> None:
-        """Store the new and superseding ones among `incoming`, one row per match, and adjust the totals by them.
-
-        Two tables cannot be written at once. The changes are therefore published first, and the totals note which
-        changes they include, so an interrupted update is finished by the next one and never counts twice.
-        """
-        self._settle(warehouse)
+        """Write the totals of all stored matches. As in `apply`, a team with no result left keeps a line of zeros."""
+        counted = results_by_team(warehouse.read(self.matches), *SEASON).groupBy(*TEAM_SEASON).agg(*record(*TOTALS))
+        totals = counted.join(warehouse.read(self.totals).select(*TEAM_SEASON), list(TEAM_SEASON), "full").fillna(0)
+        return warehouse.replace(self.totals, totals, note=self._note(warehouse))
+
+    def apply(self, responses: DataFrame, warehouse: ParquetWarehouse) -> None:
+        """Store the new and superseding matches of the valid responses, and adjust the totals by just those."""
+        totals = self.current(warehouse)
+        adjusted = _net_effect(self._merge_matches(responses, warehouse)).join(totals, list(TEAM_SEASON), "left")
+        lines = [(F.zeroifnull(name) + F.col(f"{name}_change")).alias(name) for name in TOTALS]
+        warehouse.merge(self.totals, adjusted.select(*TEAM_SEASON, *lines), note=self._note(warehouse))
+
+    def _merge_matches(self, responses: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
+        """Gives the written matches, each with the result that it `superseded`, if any."""
         stored = warehouse.read(self.matches).select(
             "match_id", F.struct(*self.recency).alias("stored"), F.struct(*RESULT_COLUMNS).alias("superseded")
         )
+        newest = newest_entries(valid_offers(responses, MATCHES), "match_id").withColumn("loaded_at", F.col("run_at"))
         is_news = F.col("stored").isNull() | (F.struct(*self.recency) > F.col("stored"))
-        changes = incoming.join(stored, "match_id", "left").where(is_news)
-        warehouse.replace(self.changes, changes.select(*self.changes.columns))
-        self._settle(warehouse)
-
-    def _latest_update(self, warehouse: ParquetWarehouse) -> str | None:
-        published = warehouse.version(self.changes)
-        return f"includes update {published.number}" if published else None
-
-    def _settle(self, warehouse: ParquetWarehouse) -> None:
-        """Carry the published changes over to the matches and then the totals, unless the totals have them."""
-        update, current = self._latest_update(warehouse), warehouse.version(self.totals)
-        if update is None or (current and current.note == update):
-            return
-        changes = warehouse.read(self.changes)
-        warehouse.merge(self.matches, changes.drop("superseded"))
-
-        adjusted = _net_effect(changes).join(warehouse.read(self.totals), list(TEAM_SEASON), "left")
-        lines = [(F.zeroifnull(name) + F.col(f"{name}_change")).alias(name) for name in TOTALS]
-        warehouse.merge(self.totals, adjusted.select(*TEAM_SEASON, *lines), note=update)
+        with Scratch(warehouse.spark) as scratch:
+            picks = look_up(scratch.save(newest), stored, ["match_id"]).where(is_news)
+            changes = picked_entries(responses, MATCHES.only(*self.matches.columns), picks, scratch, "superseded")
+            return warehouse.merge(self.matches, changes.select(*self.matches.columns, "superseded")).written
+
+    def _note(self, warehouse: ParquetWarehouse) -> str | None:
+        published = warehouse.version(self.matches)
+        return f"sums up version {published.number} of {self.matches.name}" if published else None
 
 
 def _net_effect(changes: DataFrame) -> DataFrame:
@@ -98,14 +94,17 @@ STORED_TOTALS = LeagueTotals("league_totals", FACT_MATCHES, recency=("loaded_at"
 
 def update_league_totals(responses: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
     """Apply valid match responses to fact_matches and its totals, and show each line beside its earlier state."""
-    table = STORED_TOTALS.totals
-    before = warehouse.read(table) if warehouse.version(table) else STORED_TOTALS.recount(warehouse)
-    STORED_TOTALS.apply(warehouse, newest_entries(valid_entries(spread(responses), MATCHES), "match_id"))
-    earlier = before.select(*TEAM_SEASON, F.col("played").alias("played_before"), F.col("points").alias("points_before"))
-    compared = warehouse.read(table).join(earlier, list(TEAM_SEASON), "left").fillna(0)
+    before = STORED_TOTALS.current(warehouse)
+    STORED_TOTALS.apply(responses, warehouse)
+    earlier = before.select(*TEAM_SEASON, *(F.col(name).alias(f"{name}_before") for name in ("played", "points")))
+    compared = warehouse.read(STORED_TOTALS.totals).join(earlier, list(TEAM_SEASON), "left").fillna(0)
     return compared.where((F.col("played") > 0) | (F.col("played_before") > 0))
 
 
 def league_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep league totals current from newly landed results and corrections, on a copy of fact_matches."""
+    """Keep league totals current from newly landed results and corrections, on a copy of fact_matches.
+
+    A corrected or annulled result is taken back before its successor is added, so the totals equal a full recount.
+    The result has one row per team and season, with its matches and points before the update beside the new ones.
+    """
     return update_league_totals(read_table(spark, data_dir, MATCHES.raw), working_copy(spark, data_dir, FACT_MATCHES))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_day
-from touchline.operators.keyed import labelled_union, skew_join
-from touchline.operators.ordered import OrderedGroups, following, previous, row_number
+from touchline.operators.keyed import labelled_union, possible_repeats, skew_join
+from touchline.operators.ordered import OrderedGroups, Scan, following, previous, row_number
 from touchline.session import concurrently
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import ParquetWarehouse, new_warehouse, read_table, working_copy
@@ -34,28 +34,27 @@ def surplus_rows(snapshots: DataFrame) -> DataFrame:
 
     Rows without a competition, or with the placeholder 0, may stem from different competitions and are never surplus.
     """
-    day = ["competition_id", "load_date"]
-    content = F.struct(*(name for name in snapshots.columns if name != "id"))
-    rows = snapshots.where(F.col("competition_id") != 0).select(
-        "id", "competition_id", utc_day("loaded_at").alias("load_date"), "loaded_at", content.alias("content")
-    )
-    # Both lookups keep only the groups that have something to remove, so they are small in a healthy table.
-    reloaded = (
+    day, content = ["competition_id", "load_date"], [name for name in snapshots.columns if name != "id"]
+    rows = snapshots.where(F.col("competition_id") != 0).withColumn("load_date", utc_day("loaded_at"))
+
+    # Only days with a second load are listed, so this is small in a healthy table.
+    reloaded = materialize(
         rows.groupBy(day)
         .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
         .where(F.col("first_load") < F.col("last_load"))
     )
-    repeated = (
-        rows.groupBy("content")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where(F.col("first_id") < F.col("last_id"))
-    )
-    later_load, repeat = F.col("loaded_at") > F.col("first_load"), F.col("id") > F.col("first_id")
-    return (
-        skew_join(skew_join(rows, reloaded, day, "left"), repeated, ["content"], "left")
-        .where(later_load | repeat)
-        .select("id", *day, F.when(later_load, "later_load").otherwise("repeated_entry").alias("reason"))
+    later_loads = skew_join(rows, reloaded, day).where(F.col("loaded_at") > F.col("first_load"))
+
+    suspects = materialize(
+        skew_join(possible_repeats(rows, content), reloaded, day, "left")
+        .where(F.col("loaded_at") == F.coalesce("first_load", "loaded_at"))
+        .select("id", *day, F.struct(content).alias("content"))
     )
+    originals = suspects.groupBy("content").agg(F.min("id").alias("id"))
+    repeats = suspects.join(originals, "id", "left_anti")
+
+    surplus = {"later_load": later_loads.select("id", *day), "repeated_entry": repeats.select("id", *day)}
+    return labelled_union("reason", surplus).select("id", *day, "reason")
 
 
 def remove_surplus_rows(warehouse: ParquetWarehouse) -> DataFrame:
@@ -72,14 +71,20 @@ def remove_surplus_rows(warehouse: ParquetWarehouse) -> DataFrame:
 
 def unchanged_periods(standings: DataFrame) -> DataFrame:
     """One row for each run of consecutive snapshots in which a team's line of a table stayed the same."""
-    series = OrderedGroups(_SERIES, sized_by=standings)
     lines = standings.select(*_SERIES, "id", "loaded_at", F.struct(*_LINE).alias("line"))
-    compared = series.scan(lines, ["loaded_at", "id"], number=row_number(), before=previous("line"), next_id=following("id"))
+    return OrderedGroups(_SERIES, sized_by=lines).apply(lines, _periods)
+
+
+def _periods(lines: DataFrame, scan: Scan) -> DataFrame:
+    order = ["loaded_at", "id"]
+    compared = scan(lines, order, number=row_number(), before=previous("line"), next_id=following("id"))
     # A period reaches to the next start, or else to the last row of its series.
-    marks = compared.withColumn("starts", ~F.col("line").eqNullSafe(F.col("before"))).where(
-        F.col("starts") | F.col("next_id").isNull()
+    marks = (
+        compared.withColumn("starts", ~F.col("line").eqNullSafe(F.col("before")))
+        .where(F.col("starts") | F.col("next_id").isNull())
+        .drop("before", "next_id")
     )
-    spans = series.scan(marks, ["loaded_at", "id"], end=following(F.struct("number", "loaded_at", "starts")))
+    spans = scan(marks, order, end=following(F.struct("number", "loaded_at", "starts")))
     last_number = F.when(F.col("end.starts"), F.col("end.number") - 1).otherwise(F.coalesce("end.number", "number"))
     return spans.where("starts").select(
         F.col("id").alias("first_id"),
@@ -92,11 +97,19 @@ def unchanged_periods(standings: DataFrame) -> DataFrame:
 
 
 def snapshot_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair copies of the snapshot tables where the once-a-day guard failed."""
+    """Repair copies of the snapshot tables where the once-a-day guard failed.
+
+    The first load of each competition and UTC day stays. The result lists every removed row, as a 'later_load' or as
+    a 'repeated_entry' of a row with a smaller id.
+    """
     return remove_surplus_rows(working_copy(spark, data_dir, *SNAPSHOT_TABLES))
 
 
 def standings_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the standings history as periods in which a team's line did not change."""
+    """Write the standings history as periods in which a team's line did not change.
+
+    Most snapshots repeat the one before, since teams play about once a week. Each period has the id and time of its
+    first row, the number of rows that it stands for, and the start of the next period as `valid_to`.
+    """
     periods = unchanged_periods(read_table(spark, data_dir, STANDINGS_SNAPSHOT))
     return new_warehouse(spark).replace(STANDINGS_PERIODS, periods)

@@ -7,37 +7,48 @@ from pyspark.sql import functions as F
 
 from touchline.feeds import MATCHES, RAW_LOOKUPS, TEAMS
 from touchline.operators.documents import field_types, field_values, object_type, with_document
-from touchline.operators.flatten import newest_entries, spread, valid_entries
+from touchline.operators.flatten import newest_entries, picked_entries, spread, valid_entries
+from touchline.operators.incremental import valid_offers
 from touchline.operators.keyed import first_per_key, skew_join, with_known
 from touchline.operators.results import SEASON
-from touchline.operators.validation import checked_responses, is_valid
+from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import Merged, ParquetWarehouse, read_table, working_copy
 from touchline.tables import DIM_TEAMS, FACT_MATCHES, Table
 
 
-def upsert(warehouse: ParquetWarehouse, table: Table, rows: DataFrame) -> Merged:
-    """Insert rows with unknown keys, and let the others replace a stored row that was loaded before them.
+def news_for(warehouse: ParquetWarehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The `rows`, one per key, that are unknown to the table or stem from a run after their stored row's load.
 
-    `rows` has one row per key. The written rows come back with their `action`: 'inserted' or 'replaced'.
+    Their `action` says which: 'inserted' or 'replaced'.
     """
     stored = warehouse.read(table).select(*table.key, F.col("loaded_at").alias("stored_at"))
-    action = F.when(F.col("stored_at").isNull(), "inserted").when(F.col("stored_at") < F.col("loaded_at"), "replaced")
-    compared = rows.join(stored, list(table.key), "left").select(*table.columns, action.alias("action"))
-    return warehouse.merge(table, with_known(compared, "action"))
+    action = F.when(F.col("stored_at").isNull(), "inserted").when(F.col("stored_at") < F.col("run_at"), "replaced")
+    compared = rows.join(stored, list(table.key), "left").select(*rows.columns, action.alias("action"))
+    return with_known(compared, "action")
 
 
 def merge_matches(responses: DataFrame, warehouse: ParquetWarehouse) -> Merged:
-    """Upsert the newest state of every match in the valid responses."""
-    return upsert(warehouse, FACT_MATCHES, newest_entries(valid_entries(spread(responses), MATCHES), "match_id"))
+    """Upsert the newest state of every match in the valid responses.
+
+    Each run repeats the whole season. The ids alone decide which entries count, so superseded responses are never
+    parsed in full.
+    """
+    picks = news_for(warehouse, FACT_MATCHES, newest_entries(valid_offers(responses, MATCHES), "match_id"))
+    with Scratch(warehouse.spark) as scratch:
+        matches = picked_entries(responses, MATCHES, picks, scratch, "action")
+        return warehouse.merge(FACT_MATCHES, matches.select(*FACT_MATCHES.columns, "action"))
 
 
 def merge_team_details(lookups: DataFrame, warehouse: ParquetWarehouse) -> Merged:
     """Upsert every team from its newest single-team response. The id in the body counts, not that in the endpoint."""
     responses = lookups.where(F.col("endpoint").startswith("teams/"))
-    documents = with_document(responses, object_type(field_types(TEAMS.entry, DIM_TEAMS)))
-    teams = documents.withColumns({**field_values(TEAMS.entry, DIM_TEAMS, F.col("document")), "loaded_at": F.col("run_at")})
+    teams = (
+        with_document(responses, object_type(field_types(TEAMS.entry, DIM_TEAMS)))
+        .withColumns(field_values(TEAMS.entry, DIM_TEAMS, F.col("document")))
+        .withColumn("loaded_at", F.col("run_at"))
+    )
     newest = first_per_key(with_known(teams, "team_id"), ["team_id"], [F.desc("run_at"), F.desc("endpoint")])
-    return upsert(warehouse, DIM_TEAMS, newest)
+    return warehouse.merge(DIM_TEAMS, news_for(warehouse, DIM_TEAMS, newest).select(*DIM_TEAMS.columns, "action"))
 
 
 def reload_seasons(responses: DataFrame, warehouse: ParquetWarehouse) -> Merged:
@@ -45,13 +56,13 @@ def reload_seasons(responses: DataFrame, warehouse: ParquetWarehouse) -> Merged:
 
     Stored matches that the season no longer lists disappear, and a match that moved to another season moves along.
     """
-    request = ["competition_code", "season"]
-    past = with_known(responses, "season")
-    valid = checked_responses(past, MATCHES.only()).where(is_valid())
-    newest = valid.groupBy(request).agg(F.max("run_at").alias("run_at"))
-    entries = valid_entries(skew_join(past, newest, [*request, "run_at"], "left_semi"), MATCHES)
-    matches = newest_entries(entries, "match_id").select(*FACT_MATCHES.columns)
-    return warehouse.merge(FACT_MATCHES, matches, on=[FACT_MATCHES.key, SEASON])
+    request, past = ["competition_code", "season"], with_known(responses, "season")
+    with Scratch(warehouse.spark) as scratch:
+        offers = scratch.save(valid_entries(spread(past), MATCHES.only()))
+        last_runs = offers.groupBy(request).agg(F.max("run_at").alias("run_at"))
+        picks = newest_entries(skew_join(offers, last_runs, [*request, "run_at"], "left_semi"), "match_id")
+        matches = picked_entries(past, MATCHES, picks, scratch).select(*FACT_MATCHES.columns)
+        return warehouse.merge(FACT_MATCHES, matches, on=[FACT_MATCHES.key, SEASON])
 
 
 def _labelled(merged: Merged, label: str, kept: Column, written: Column) -> DataFrame:
@@ -61,18 +72,30 @@ def _labelled(merged: Merged, label: str, kept: Column, written: Column) -> Data
 
 
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest state of each match into a copy of fact_matches, so that fixtures get their results."""
+    """Merge the newest state of each match into a copy of fact_matches, so that fixtures get their results.
+
+    A response only replaces a row that was loaded before its run, so late deliveries undo nothing. The result is the
+    whole table afterwards, with each row's `action`: 'inserted', 'replaced' or 'kept'.
+    """
     merged = merge_matches(read_table(spark, data_dir, MATCHES.raw), working_copy(spark, data_dir, FACT_MATCHES))
     return _labelled(merged, "action", kept=F.lit("kept"), written=F.col("action"))
 
 
 def upsert_team_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a copy of dim_teams from single-team responses, so that new names and stadiums show."""
+    """Refresh a copy of dim_teams from single-team responses, so that new names and stadiums show.
+
+    A newer response replaces the whole row, nulls included. The result is the whole table afterwards, with each
+    row's `action`: 'inserted', 'replaced' or 'kept'.
+    """
     merged = merge_team_details(read_table(spark, data_dir, RAW_LOOKUPS), working_copy(spark, data_dir, DIM_TEAMS))
     return _labelled(merged, "action", kept=F.lit("kept"), written=F.col("action"))
 
 
 def season_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload whole past seasons in a copy of fact_matches."""
+    """Reload whole past seasons in a copy of fact_matches.
+
+    It uses the responses that were fetched with a season. Unlike an upsert, it also removes the matches that such a
+    season no longer lists. The result is the whole table afterwards, with `backfilled` on the reloaded rows.
+    """
     merged = reload_seasons(read_table(spark, data_dir, MATCHES.raw), working_copy(spark, data_dir, FACT_MATCHES))
     return _labelled(merged, "backfilled", kept=F.lit(False), written=F.lit(True))

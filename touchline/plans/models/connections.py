@@ -30,5 +30,9 @@ def linked_teams(matches: DataFrame) -> DataFrame:
 
 
 def team_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of teams that are linked by any chain of played matches."""
+    """The groups of teams that are linked by any chain of played matches.
+
+    One row per team, with the least team id of its group as `component_id`. Cups are what link leagues; ratings of
+    teams in different groups say nothing about which is stronger.
+    """
     return linked_teams(read_table(spark, data_dir, FACT_MATCHES))

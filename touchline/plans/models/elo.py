@@ -1,11 +1,14 @@
-"""Elo ratings with one rating period per calendar month."""
+"""Elo ratings with one rating period per calendar month.
+
+A month depends on the one before, so months are taken in turn; the matches within a month are independent, and are
+rated by one distributed step. The number of steps follows the calendar and not the size of the data.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import skew_join, union_all
 from touchline.operators.results import goal_margin, results_by_team
 from touchline.sources.scratch import Scratch, materialize
 from touchline.sources.warehouse import read_table
@@ -16,47 +19,58 @@ K_FACTOR = 20.0
 # A team that is rated this much higher is expected to score ten times as much.
 RATING_SCALE = 400.0
 
-MONTHLY_RATINGS = Table(
-    "monthly_ratings",
-    key=("team_id", "month_start"),
-    columns={"team_id": BIGINT, "month_start": DATE, "matches": BIGINT, "rating": DOUBLE},
+# What each team has `gained` on its start rating by the end of a month. Idle teams have no month and no matches.
+_STANDING = Table(
+    "elo_standing",
+    key=("team_id",),
+    columns={"team_id": BIGINT, "month_start": DATE, "matches": BIGINT, "gained": DOUBLE},
 )
 
+_RATE_MONTH = """
+    WITH gaps AS (
+        SELECT meeting.*, coalesce(opponent.gained, 0) - coalesce(team.gained, 0) AS gap
+        FROM {meetings} AS meeting
+        LEFT JOIN {standing} AS team ON team.team_id = meeting.team_id
+        LEFT JOIN {standing} AS opponent ON opponent.team_id = meeting.opponent_id
+        WHERE meeting.month_start = :month
+    ), rated AS (
+        SELECT *, :k_factor * (score - matches / (1 + pow(10, gap / :scale))) AS gain FROM gaps
+    ), changes AS (
+        SELECT stack(2, team_id, gain, opponent_id, -gain) AS (team_id, gained), month_start, matches FROM rated
+        UNION ALL
+        SELECT team_id, gained, NULL, NULL FROM {standing}
+    )
+    SELECT team_id, max(month_start) AS month_start, sum(matches) AS matches, sum(gained) AS gained
+    FROM changes
+    GROUP BY team_id
+"""
+
 
 def monthly_ratings(matches: DataFrame) -> DataFrame:
     """Each team's rating after every month in which it played."""
+    spark = matches.sparkSession
     meetings = (
         results_by_team(matches, "match_date")
         .where(F.col("team_id") < F.col("opponent_id"))
         .groupBy(F.trunc("match_date", "month").alias("month_start"), "team_id", "opponent_id")
         .agg(F.count("*").alias("matches"), F.sum((F.signum(goal_margin()) + 1) / 2).alias("score"))
+        .orderBy("month_start", "team_id", "opponent_id")
     )
-    ratings = MONTHLY_RATINGS.empty(matches.sparkSession)
-    history = [ratings]
-    with Scratch(matches.sparkSession) as scratch:
-        meetings = scratch.save(meetings.orderBy("month_start", "team_id"))
-        for (month,) in sorted(meetings.select("month_start").distinct().collect()):
-            ratings = scratch.save(_after_month(ratings, meetings.where(F.col("month_start") == month)))
-            history.append(ratings)
-        active = union_all(history).where(F.col("matches") > 0)
-        return materialize(active.withColumn("rating", START_RATING + F.col("rating")))
-
-
-def _after_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
-    ratings = ratings.select("team_id", "rating")
-    for side in ("team", "opponent"):
-        meetings = skew_join(meetings, ratings.toDF(f"{side}_id", f"{side}_rating"), [f"{side}_id"], "left")
-    gap = F.zeroifnull("opponent_rating") - F.zeroifnull("team_rating")
-    gain = K_FACTOR * (F.col("score") - F.col("matches") / (1 + F.pow(10.0, gap / RATING_SCALE)))
-    both_sides = F.stack(F.lit(2), "team_id", gain, "opponent_id", -gain).alias("team_id", "rating")
-    return (
-        meetings.select(both_sides, "month_start", "matches")
-        .unionByName(ratings, allowMissingColumns=True)
-        .groupBy("team_id")
-        .agg(F.max("month_start").alias("month_start"), F.sum("matches").alias("matches"), F.sum("rating").alias("rating"))
-    )
+    with Scratch(spark) as scratch, Scratch(spark) as history:
+        # The meetings are sorted by month, so each step skips the data of all other months.
+        meetings, measured = scratch.save_measured(meetings, months=F.collect_set("month_start"))
+        standing = _STANDING.empty(spark)
+        for month in sorted(measured["months"]):
+            parameters = {"month": month, "k_factor": K_FACTOR, "scale": RATING_SCALE}
+            standing = history.save(spark.sql(_RATE_MONTH, parameters, meetings=meetings, standing=standing))
+        active = history.read_all(_STANDING.schema).where(F.col("matches") > 0)
+        return materialize(active.withColumn("rating", START_RATING + F.col("gained")).drop("gained"))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's strength month by month, on one scale across all competitions."""
+    """Every team's strength month by month, on one scale across all competitions.
+
+    One row per team and month in which it played, with its rating at the month's end. All matches of a month are
+    judged by the ratings at its start, and playing at home earns no bonus.
+    """
     return monthly_ratings(read_table(spark, data_dir, FACT_MATCHES))

@@ -80,7 +80,8 @@ def fit_goals_model(matches: DataFrame, before: date, warehouse: ParquetWarehous
 
     with Scratch(matches.sparkSession) as scratch:
         pairings, means = scratch.save_measured(pairings, home=mean_goals(at_home), away=mean_goals(~at_home))
-        pairings = pairings.withColumn("par", F.col("matches") * F.when(at_home, means["home"]).otherwise(means["away"]))
+        venue_mean = F.when(at_home, means["home"]).otherwise(means["away"])
+        pairings = pairings.withColumn("par", F.col("matches") * venue_mean)
         defence = _strength(pairings.withColumn("strength", F.lit(1.0)), "opponent_id")
         for _ in range(_SWEEPS):
             attack = _strength(skew_join(pairings, defence, ["opponent_id"], "left"), "team_id")
@@ -129,19 +130,30 @@ def forecast_points(matches: DataFrame, model: GoalsModel, cutoff: date) -> Data
     to_come = (
         team_sides(model.predict(fixtures))
         .groupBy(*TEAM_SEASON)
-        .agg(F.count("*").alias("remaining"), F.sum(expected_points(own("expected"), opposing("expected"))).alias("gain"))
+        .agg(
+            F.count("*").alias("remaining"),
+            F.sum(expected_points(own("expected"), opposing("expected"))).alias("gain"),
+        )
     )
     forecast = so_far.join(to_come, list(TEAM_SEASON))
     return forecast.withColumn("forecast_points", F.col("points_before") + F.col("gain")).drop("gain")
 
 
 def team_goals_model(spark: SparkSession, data_dir: str, test_start: date = TEST_START) -> DataFrame:
-    """Learn each team's attack and defence before `test_start`, and predict the goals of all later matches."""
+    """Learn each team's attack and defence before `test_start`, and predict the goals of all later matches.
+
+    One row per match with two teams from that day on; `is_played` marks those on which the model can be scored. The
+    strengths are written to the table team_strengths.
+    """
     matches = read_table(spark, data_dir, FACT_MATCHES)
     return predicted_goals(matches, fit_goals_model(matches, test_start, new_warehouse(spark)), test_start)
 
 
 def season_points_forecast(spark: SparkSession, data_dir: str, cutoff: date = MID_SEASON) -> DataFrame:
-    """Forecast each team's final points from what was known at `cutoff`."""
+    """Forecast each team's final points from what was known at `cutoff`.
+
+    One row per team and season with played matches on both sides of that day. The forecast knows the later pairings
+    but none of their scores, so it can be compared with how the season really ended.
+    """
     matches = read_table(spark, data_dir, FACT_MATCHES)
     return forecast_points(matches, fit_goals_model(matches, cutoff, new_warehouse(spark)), cutoff)

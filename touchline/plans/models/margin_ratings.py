@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import skew_join
 from touchline.operators.results import record, results_by_team
 from touchline.sources.scratch import Scratch, materialize
 from touchline.sources.warehouse import read_table
@@ -23,54 +22,82 @@ AVERAGE_RATING = 100.0
 PRIOR_MATCHES = 10
 _MAX_STEPS = 1000
 
+# `residual` is what a team's equation is still off by, and `weight` its diagonal. The `image` of a vector is the
+# system's matrix times that vector; without a prefix, it is the image of residual / weight.
+_STEP = """
+    WITH turned AS (
+        SELECT team_id, weight, rating, residual,
+               residual / weight + :momentum * direction AS direction,
+               image + :momentum * direction_image AS direction_image
+        FROM {state}
+    ), moved AS (
+        SELECT team_id, weight, direction, direction_image,
+               rating + :step_size * direction AS rating,
+               residual - :step_size * direction_image AS residual
+        FROM turned
+    ), terms AS (
+        SELECT team_id, residual AS term, weight, rating, residual, direction, direction_image FROM moved
+        UNION ALL
+        SELECT pair.team_id, -meetings * residual / weight, NULL, NULL, NULL, NULL, NULL
+        FROM {pairs} AS pair JOIN moved ON moved.team_id = pair.opponent_id
+    )
+    SELECT team_id, sum(term) AS image, max(weight) AS weight, max(rating) AS rating, max(residual) AS residual,
+           max(direction) AS direction, max(direction_image) AS direction_image
+    FROM terms
+    GROUP BY team_id
+"""
+
 
 def margin_ratings(matches: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Each team's matches, goal difference and rating, which is within `tolerance` of the exact solution."""
     spark = matches.sparkSession
-    results = results_by_team(matches)
-    teams = results.groupBy("team_id").agg(F.count("*").alias("matches"), *record("goal_difference"))
-    with Scratch(spark) as fixed, Scratch(spark) as steps:
-        pairs = fixed.save(results.groupBy("team_id", "opponent_id").agg(F.count("*").alias("meetings")))
-        state = teams.withColumns(
-            {"rating": F.lit(AVERAGE_RATING), "residual": F.col("goal_difference").cast("double"), "direction": F.lit(0.0), "direction_image": F.lit(0.0)}
+    with Scratch(spark) as scratch, Scratch(spark) as steps:
+        pairs = scratch.save(
+            results_by_team(matches)
+            .groupBy("team_id", "opponent_id")
+            .agg(F.count("*").alias("meetings"), *record("goal_difference"))
         )
-        step_size = last_norm = None
-        for step in range(_MAX_STEPS):
-            state, sums = steps.save_measured(
-                _with_image(state, pairs),
-                norm=F.sum(F.col("scaled") * F.col("residual")),
-                curvature=F.sum(F.col("scaled") * F.col("image")),
-                worst=F.zeroifnull(F.max(F.abs("residual"))),
-            )
-            steps.keep_newest(1)
-            if sums["worst"] / PRIOR_MATCHES <= tolerance:
-                return materialize(state.select(*teams.columns, "rating"))
-            momentum = sums["norm"] / last_norm if last_norm else 0.0
-            step_size = sums["norm"] / (sums["curvature"] - (momentum * sums["norm"] / step_size if step_size else 0))
-            last_norm = sums["norm"]
-            direction = F.col("scaled") + momentum * F.col("direction")
-            image = F.col("image") + momentum * F.col("direction_image")
-            state = state.withColumns(
-                {
-                    "direction": direction,
-                    "direction_image": image,
-                    "rating": F.col("rating") + step_size * direction,
-                    "residual": F.col("residual") - step_size * image,
-                }
-            )
-    raise ArithmeticError(f"The ratings did not converge in {_MAX_STEPS} steps")
+        teams = pairs.groupBy("team_id").agg(
+            F.sum("meetings").alias("matches"), F.sum("goal_difference").alias("goal_difference")
+        )
+        return materialize(teams.join(_solve(teams, pairs, tolerance, steps), "team_id"))
 
 
-def _with_image(state: DataFrame, pairs: DataFrame) -> DataFrame:
-    scaled = state.withColumn("scaled", F.col("residual") / (F.col("matches") + PRIOR_MATCHES))
-    opponents = (
-        skew_join(pairs, scaled.select(F.col("team_id").alias("opponent_id"), "scaled"), ["opponent_id"])
-        .groupBy("team_id")
-        .agg(F.sum(F.col("meetings") * F.col("scaled")).alias("opponents"))
+def _solve(teams: DataFrame, pairs: DataFrame, tolerance: float, steps: Scratch) -> DataFrame:
+    """Each team's `rating`. All vectors stay in tables; a step hands back just three sums."""
+    state = teams.select(
+        "team_id",
+        (F.col("matches") + PRIOR_MATCHES).alias("weight"),
+        F.lit(AVERAGE_RATING).alias("rating"),
+        F.col("goal_difference").cast("double").alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("image", "direction", "direction_image")),
     )
-    return scaled.join(opponents, "team_id").withColumn("image", F.col("residual") - F.col("opponents")).drop("opponents")
+    scaled = F.col("residual") / F.col("weight")
+    measures = {
+        "norm": F.sum(scaled * F.col("residual")),
+        "curvature": F.sum(scaled * F.col("image")),
+        # Each diagonal exceeds the rest of its row by PRIOR_MATCHES, which bounds the error of every rating.
+        "error_bound": F.zeroifnull(F.max(F.abs("residual"))) / PRIOR_MATCHES,
+    }
+    momentum = step_size = last_norm = 0.0
+    for _ in range(_MAX_STEPS):
+        moved = teams.sparkSession.sql(_STEP, {"momentum": momentum, "step_size": step_size}, state=state, pairs=pairs)
+        state, sums = steps.save_measured(moved, **measures)
+        steps.keep_newest(1)
+        if sums["error_bound"] <= tolerance:
+            return state.select("team_id", "rating")
+
+        norm, curvature = sums["norm"], sums["curvature"]
+        if last_norm:
+            momentum = norm / last_norm
+            curvature -= momentum * norm / step_size
+        step_size, last_norm = norm / curvature, norm
+    raise ArithmeticError(f"The ratings did not converge in {_MAX_STEPS} steps")
 
 
 def adjusted_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams rated by goal margin and the strength of their opponents, so that leagues can be compared."""
+    """Teams rated by goal margin and the strength of their opponents, so that leagues can be compared.
+
+    One row per team. Ratings average 100, and the gap between two is the margin to expect when they meet.
+    """
     return margin_ratings(read_table(spark, data_dir, FACT_MATCHES))

@@ -38,7 +38,8 @@ def match_examples(matches: DataFrame) -> DataFrame:
     days. They use earlier dates only. The windows see one row per team and day, which the calendar bounds.
     """
     played = played_matches(matches, "match_date")
-    days = scored_sides(played).groupBy("team_id", "match_date").agg(*record("played", "won", "lost", "goal_difference"))
+    daily_record = record("played", "won", "lost", "goal_difference")
+    days = scored_sides(played).groupBy("team_id", "match_date").agg(*daily_record)
     in_time_order = Window.partitionBy("team_id").orderBy(F.unix_date("match_date"))
 
     def per_match(value: Column, frame: WindowSpec) -> Column:
@@ -51,7 +52,8 @@ def match_examples(matches: DataFrame) -> DataFrame:
     }
     records = days.select("match_date", "team_id", F.struct(*(value.alias(name) for name, value in features.items())))
     for side in ("home", "away"):
-        played = skew_join(played, records.toDF("match_date", f"{side}_team_id", side), ["match_date", f"{side}_team_id"])
+        team_day = ["match_date", f"{side}_team_id"]
+        played = skew_join(played, records.toDF(*team_day, side), team_day)
     return played.select(
         "match_id",
         "match_date",
@@ -73,10 +75,11 @@ def predict_outcomes(examples: DataFrame, model: LogisticRegressionModel) -> Dat
     """Each match's actual outcome and the three predicted probabilities, which are positive and sum to 1."""
     scored = model.transform(examples.withColumn("features", array_to_vector("features")))
     rest = 1 - len(OUTCOMES) * _LEAST_PROBABILITY
+    chances = {name: _LEAST_PROBABILITY + rest * F.col("chances")[n] for n, name in enumerate(OUTCOMES.values())}
     return scored.withColumn("chances", vector_to_array("probability")).select(
         "match_id",
         F.get(F.lit(list(OUTCOMES)), "label").alias("actual"),
-        *((_LEAST_PROBABILITY + rest * F.col("chances")[label]).alias(name) for label, name in enumerate(OUTCOMES.values())),
+        *(chance.alias(name) for name, chance in chances.items()),
     )
 
 
@@ -116,5 +119,9 @@ def saved_outcome_model(warehouse: ParquetWarehouse) -> LogisticRegressionModel:
 
 
 def match_outcome_model(spark: SparkSession, data_dir: str, test_start: date = TEST_START) -> DataFrame:
-    """Train and save a model of match outcomes, and give its probabilities for the matches it has not seen."""
+    """Train and save a model of match outcomes, and give its probabilities for the matches it has not seen.
+
+    One row per played match from `test_start` on. The model's log loss on them is logged and written to the table
+    outcome_model_scores, beside that of always predicting the usual shares.
+    """
     return train_and_test(read_table(spark, data_dir, FACT_MATCHES), test_start, new_warehouse(spark))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.results import SEASON, TEAM_SEASON, results_by_team
-from touchline.sources.scratch import Scratch
+from touchline.sources.scratch import materialize_measured
 from touchline.sources.warehouse import read_table
 from touchline.tables import FACT_MATCHES
 
@@ -36,7 +36,7 @@ def team_styles(matches: DataFrame, least_matches: int = 5) -> DataFrame:
 def with_clusters(styles: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Add `cluster`, by k-means on the features in units of their standard deviations."""
     spreads = {name: F.stddev_pop(name) for name in _FEATURES}
-    styles, measured = Scratch(styles.sparkSession).save_measured(styles, **spreads)
+    styles, measured = materialize_measured(styles, **spreads)
     scaled = [F.col(name) / spread for name, spread in measured.items() if spread and spread > _LEAST_SPREAD]
     if not scaled:
         return styles.withColumn("cluster", F.lit(0))
@@ -46,5 +46,8 @@ def with_clusters(styles: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team seasons of all leagues in five clusters of playing style."""
+    """Team seasons of all leagues in five clusters of playing style.
+
+    One row per team and season with at least five played matches. Cluster numbers are arbitrary labels.
+    """
     return with_clusters(team_styles(read_table(spark, data_dir, FACT_MATCHES)))

@@ -1,4 +1,4 @@
-"""Checks of landed responses: the two load checkpoints, table constraints, kick-off texts and schema drift."""
+"""Checks of landed responses: the load's checkpoints, table constraints, freshness, kick-offs and schema drift."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.feeds import MATCHES, PULL, Feed
-from touchline.functions.dates import utc_day
+from touchline.functions.dates import MICROS_PER_HOUR, floor_div, utc_day
 from touchline.operators.documents import list_type, object_type, with_document
 from touchline.operators.flatten import all_entries, distinct_responses, place_columns, spread
-from touchline.operators.keyed import labelled_union, with_known
-from touchline.operators.validation import OK, checked_responses
+from touchline.operators.keyed import labelled_union, skew_join, with_known
+from touchline.operators.validation import OK, checked_pulls, checked_responses
 from touchline.session import concurrently
 from touchline.sources.responses import read_feeds
 from touchline.sources.scratch import materialize
@@ -32,6 +32,28 @@ def response_verdicts(responses: Mapping[Feed, DataFrame], *columns: str) -> Dat
     return labelled_union("dataset", checked).distinct()
 
 
+def pull_freshness(responses: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per code: its last pull that passed, how far that lies behind the feed's newest run, and what failed since."""
+    verdicts = {feed: checked_responses(spread(rows), feed.only()) for feed, rows in responses.items()}
+    pulls = materialize(checked_pulls(verdicts))
+    run_at, last_passed_at = F.col("run_at"), F.col("last_passed_at")
+    passed = pulls.where(F.isnull("reason")).groupBy("competition_code").agg(F.max(run_at).alias("last_passed_at"))
+    newest_run = pulls.select(F.max(F.unix_micros(run_at))).scalar()
+    return (
+        skew_join(pulls, passed, ["competition_code"], "left")
+        .groupBy("competition_code")
+        .agg(
+            F.count("*").alias("pulls"),
+            F.count("reason").alias("failed"),
+            F.max(run_at).alias("last_run_at"),
+            F.max_by("reason", run_at).alias("last_run_fault"),
+            F.max(last_passed_at).alias("last_passed_at"),
+            F.count_if(last_passed_at.isNull() | (run_at > last_passed_at)).alias("failed_since"),
+        )
+        .withColumn("hours_behind", floor_div(newest_run - F.unix_micros(last_passed_at), MICROS_PER_HOUR))
+    )
+
+
 def with_violations(entries: DataFrame, feed: Feed) -> DataFrame:
     """Add `violations`: why the table's length limits or primary key would reject the row; empty if they would not.
 
@@ -108,6 +130,7 @@ def key_presence(responses: Mapping[Feed, DataFrame]) -> DataFrame:
             F.max("run_at").alias("last_seen"),
         )
     )
+    # There are four datasets, so this is at most four rows.
     entries_per_dataset = counts.groupBy("dataset").agg(F.sum("first_in_entry").alias("entries"))
     absent = F.col("entries") - F.col("filled") - F.col("explicit_null")
     return (
@@ -130,13 +153,21 @@ def _entry_members(responses: DataFrame, feed: Feed) -> DataFrame:
 
 
 def extract_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each response is a JSON object with a non-empty list under its dataset's name."""
+    """Whether each response is a JSON object with a non-empty list under its dataset's name.
+
+    This is the first check of every load, shown for each distinct response. It catches silence, error pages, cut-off
+    bodies and empty answers. `checked_responses` lists the verdicts.
+    """
     verdicts = response_verdicts(read_feeds(spark, data_dir), "extract_verdict", "records")
     return verdicts.withColumnRenamed("extract_verdict", "verdict")
 
 
 def transform_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each response that passed extraction gives at least one row, and no row without its id."""
+    """Whether each response that passed extraction gives at least one row, and no row without its id.
+
+    This is the second check of every load. A row without an id would never match a stored key, and so be appended
+    again by every run. Repeated ids are no fault here, because a load keeps only the first.
+    """
     columns = ("extract_verdict", "row_count", "null_ids", "transform_verdict")
     return (
         response_verdicts(read_feeds(spark, data_dir), *columns)
@@ -151,16 +182,38 @@ def transform_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which competitions the dashboard shows stale because their latest pulls failed or never came.
+
+    One row per code. `failed_since` counts the pulls after its last passing one, and `last_run_fault` says what was
+    wrong with the latest. `hours_behind` is measured against the newest run of the whole feed, and is null for a
+    code that never passed.
+    """
+    return pull_freshness(read_feeds(spark, data_dir))
+
+
 def table_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the incoming rows that length limits or primary keys would reject, and count them."""
+    """Set aside the incoming rows that length limits or primary keys would reject, and count them.
+
+    The rows go, uncut, to a `_rejects` table beside their target. The result has one row per response, column and
+    broken rule: 'too_long', 'null_key' or 'repeated_key'. Lengths are in code points.
+    """
     return quarantine_violations(read_feeds(spark, data_dir), new_warehouse(spark))
 
 
 def match_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kick-off texts that are missing, unreadable or dated differently from their UTC instant."""
+    """Kick-off texts that are missing, unreadable or dated differently from their UTC instant.
+
+    One row per code. Loads turn an unreadable text into null dates instead of failing, so this is where a change of
+    the provider's format shows.
+    """
     return kickoff_quality(read_table(spark, data_dir, MATCHES.raw))
 
 
 def field_presence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift in the feed: how often each key is filled, null or absent, and when it first appeared."""
+    """Schema drift in the feed: how often each key is filled, null or absent, and when it first appeared.
+
+    One row per dataset and top-level key of its entries. The loads ignore unknown keys and give defaults for absent
+    ones, so a renamed key would otherwise go unnoticed.
+    """
     return key_presence(read_feeds(spark, data_dir))

@@ -57,5 +57,9 @@ def broken_links(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams and dates that facts refer to but the dimensions lack."""
+    """Teams and dates that facts refer to but the dimensions lack.
+
+    One row per referring column and missing key, with the number of rows that use it and their first load. A null
+    refers to nothing and is no orphan. `dimension_repair` fills the gaps.
+    """
     return broken_links({table: read_table(spark, data_dir, table) for table in STAR_SCHEMA})

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
-from touchline.operators.keyed import skew_join, with_known
+from touchline.operators.keyed import possible_repeats, skew_join, with_known
 from touchline.operators.ordered import OrderedGroups, running_min
 from touchline.operators.results import SEASON, implied_winner
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_table
 from touchline.tables import FACT_MATCHES
 
@@ -59,8 +60,11 @@ def twin_matches(matches: DataFrame, within_hours: int = 72) -> DataFrame:
 
     No pairs are formed, so a fixture with a million copies costs no more than a million different ones.
     """
-    timed = with_known(matches, *_FIXTURE, "match_timestamp").withColumn("at", F.unix_micros("match_timestamp"))
-    kickoffs = timed.groupBy(*_FIXTURE, "at").agg(F.min("match_id").alias("least_id"), F.max("match_id").alias("last_id"))
+    suspects = possible_repeats(with_known(matches, *_FIXTURE, "match_timestamp"), _FIXTURE)
+    timed = materialize(suspects.select(*_FIXTURE, "match_id", F.unix_micros("match_timestamp").alias("at")))
+    kickoffs = timed.groupBy(*_FIXTURE, "at").agg(
+        F.min("match_id").alias("least_id"), F.max("match_id").alias("last_id")
+    )
     originals = _with_least_nearby(kickoffs, OrderedGroups(_FIXTURE, sized_by=timed), within_hours * MICROS_PER_HOUR)
     repeated = originals.where(F.col("original.least_id") < F.col("last_id")).select(*_FIXTURE, "at", "original")
     return (
@@ -95,15 +99,26 @@ def _with_least_nearby(kickoffs: DataFrame, fixtures: OrderedGroups, reach: int)
 
 
 def match_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored matches whose status, teams, scores and winner contradict each other."""
+    """Stored matches whose status, teams, scores and winner contradict each other.
+
+    One row per match and broken rule. A shoot-out may have a winner although its score is level.
+    """
     return broken_match_rules(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def stale_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasons to fetch again because insert-only loading left past matches stored as unplayed."""
+    """Seasons to fetch again because insert-only loading left past matches stored as unplayed.
+
+    A match is stale if it is still open more than a day after its kick-off. Time is measured at the warehouse's last
+    load and not by the clock, so the answer only changes with the data. `season_backfill` is the cure.
+    """
     return seasons_to_refetch(read_table(spark, data_dir, FACT_MATCHES))
 
 
 def duplicate_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixtures stored under more than one match id, which a load by key cannot see."""
+    """Fixtures stored under more than one match id, which a load by key cannot see.
+
+    Two matches are the same fixture if they have the same season, home team and away team, and kick off within 72
+    hours. The result has one row per copy, with the least id among its twins as the original.
+    """
     return twin_matches(read_table(spark, data_dir, FACT_MATCHES))

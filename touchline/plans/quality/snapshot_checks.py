@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_day
 from touchline.operators.keyed import labelled_union, skew_join, with_known
+from touchline.operators.ordered import OrderedGroups, previous
 from touchline.operators.results import (
     POINTS_FOR_DRAW,
     POINTS_FOR_WIN,
@@ -18,9 +19,9 @@ from touchline.operators.results import (
     record,
     scored_sides,
 )
-from touchline.operators.snapshots import newest_lists, newest_loads, overall_tables
+from touchline.operators.snapshots import members_of_loads, newest_loads, overall_tables
 from touchline.sources.warehouse import read_table
-from touchline.tables import FACT_MATCHES, SNAPSHOT_TABLES, STANDINGS_SNAPSHOT
+from touchline.tables import DIM_SCORERS, FACT_MATCHES, SNAPSHOT_TABLES, STANDINGS_SNAPSHOT
 
 # The lines of a record that are reconciled, each with the standings column that states it.
 _RECONCILED = {"played": "played_games", "goal_difference": "goal_difference", "points": "points"}
@@ -34,28 +35,55 @@ def broken_sums(standings: DataFrame) -> DataFrame:
         "goal_difference": goals_for - F.col("goals_against"),
         "points": POINTS_FOR_WIN * won + POINTS_FOR_DRAW * F.col("draw"),
     }
-    cells = [cell for rule, expected in formulas.items() for cell in (F.lit(rule), F.col(rule).cast("bigint"), expected)]
+    checks = [
+        F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("bigint").alias("stated"), expected.alias("expected"))
+        for rule, expected in formulas.items()
+    ]
     return (
-        standings.select("*", F.stack(F.lit(len(formulas)), *cells).alias("rule", "stated", "expected"))
+        standings.select("*", F.inline(F.array(checks)))
         .where(F.coalesce(F.col("stated") != F.col("expected"), F.lit(True)))
         .select("id", "rule", "competition_id", "team_id", "stated", "expected")
     )
 
 
+def broken_scorer_rules(scorers: DataFrame) -> DataFrame:
+    """One row per listing and rule that it breaks, alone or beside the player's previous listing of the season."""
+    listings = with_known(scorers, *SEASON).select(
+        *SEASON, "player_id", "id", "loaded_at", "goals", "assists", "penalties", "played_matches"
+    )
+    compared = OrderedGroups([*SEASON, "player_id"], sized_by=listings).scan(
+        listings, ["loaded_at", "id"], before=previous(F.struct("loaded_at", "goals", "played_matches"))
+    )
+    goals, matches = F.col("goals"), F.col("played_matches")
+    is_later_load = F.col("loaded_at") > F.col("before.loaded_at")
+    rules = {
+        "missing_goals": goals.isNull(),
+        "negative_total": F.least(goals, "assists", "penalties", matches) < 0,
+        "penalties_above_goals": F.col("penalties") > goals,
+        "goals_without_matches": (goals > 0) & (matches == 0),
+        "listed_twice": ~is_later_load,
+        "total_fell": is_later_load & ((goals < F.col("before.goals")) | (matches < F.col("before.played_matches"))),
+    }
+    verdicts = F.array(*(F.when(broken, rule) for rule, broken in rules.items()))
+    return with_known(compared.select("id", F.explode(verdicts).alias("rule"), *SEASON, "player_id"), "rule")
+
+
 def table_disagreements(standings: DataFrame, matches: DataFrame) -> DataFrame:
     """Teams on which a season's newest stated table and the matches played before it was loaded disagree."""
     tables = overall_tables(standings)
-    stated = newest_lists(tables, SEASON, "team_id").select(
-        *TEAM_SEASON, "id", *(F.col(column).cast("bigint").alias(f"stated_{line}") for line, column in _RECONCILED.items())
-    )
-    dated = skew_join(played_matches(matches).drop("loaded_at"), newest_loads(tables, SEASON), SEASON)
+    loads = newest_loads(tables, SEASON)
+    statements = (F.col(column).cast("bigint").alias(f"stated_{line}") for line, column in _RECONCILED.items())
+    stated = members_of_loads(tables, loads, "team_id").select(*TEAM_SEASON, "id", *statements)
+    dated = skew_join(played_matches(matches).drop("loaded_at"), loads, SEASON)
     derived = (
         scored_sides(dated.where(F.col("match_timestamp") < F.col("loaded_at")))
         .groupBy(*TEAM_SEASON)
         .agg(*record(*_RECONCILED, prefix="derived_"))
     )
 
-    stated_lines, derived_lines = (F.array(*(f"{side}_{line}" for line in _RECONCILED)) for side in ("stated", "derived"))
+    # Arrays compare null like a value, so a stated null differs from every derived number.
+    stated_lines = F.array(*(f"stated_{line}" for line in _RECONCILED))
+    derived_lines = F.array(*(f"derived_{line}" for line in _RECONCILED))
     finding = (
         F.when(F.col("id").isNull(), "only_derived")
         .when(F.col("derived_played").isNotNull(), F.when(stated_lines != derived_lines, "differs"))
@@ -68,7 +96,8 @@ def table_disagreements(standings: DataFrame, matches: DataFrame) -> DataFrame:
 
 def missed_days(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     """Each stretch of UTC days without a load between two loads of a season. The window sees one row per day."""
-    days = {name: with_known(rows, *SEASON).select(*SEASON, utc_day("loaded_at").alias("day")) for name, rows in snapshots.items()}
+    day = utc_day("loaded_at").alias("day")
+    days = {name: with_known(rows, *SEASON).select(*SEASON, day) for name, rows in snapshots.items()}
     day_before = F.lag("day").over(Window.partitionBy("table_name", *SEASON).orderBy("day"))
     return (
         labelled_union("table_name", days)
@@ -85,15 +114,37 @@ def missed_days(snapshots: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def standings_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored standings rows whose games, goals or points do not add up."""
+    """Stored standings rows whose games, goals or points do not add up.
+
+    One row per standings row and doubtful column, with the stated and the expected value. A difference in points
+    need not be an error: leagues deduct points.
+    """
     return broken_sums(read_table(spark, data_dir, STANDINGS_SNAPSHOT))
 
 
+def scorer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scorer listings whose totals are impossible, have fallen, or come twice in one load.
+
+    One row per listing and broken rule; listings of an unknown competition or season are left out. A fallen total is
+    usually a goal that was later credited to someone else.
+    """
+    return broken_scorer_rules(read_table(spark, data_dir, DIM_SCORERS))
+
+
 def reconcile_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the provider's newest table of a season disagrees with the table that the stored matches imply."""
-    return table_disagreements(read_table(spark, data_dir, STANDINGS_SNAPSHOT), read_table(spark, data_dir, FACT_MATCHES))
+    """Where the provider's newest table of a season disagrees with the table that the stored matches imply.
+
+    Only matches that kicked off before the table was loaded count. One row per team that is 'only_stated', is
+    'only_derived', or 'differs' in games, goal difference or points. Missing and stale matches show up here.
+    """
+    standings, matches = read_table(spark, data_dir, STANDINGS_SNAPSHOT), read_table(spark, data_dir, FACT_MATCHES)
+    return table_disagreements(standings, matches)
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a daily standings or scorers snapshot was missed."""
+    """The days on which a daily standings or scorers snapshot was missed.
+
+    One row per table, season and unbroken stretch of missed UTC days. The service only tells the present, so such
+    days cannot be fetched later.
+    """
     return missed_days({table.name: read_table(spark, data_dir, table) for table in SNAPSHOT_TABLES})

@@ -12,20 +12,33 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these settings; speed does.
+# Results do not depend on these settings; speed and memory use do.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A response body may have 140 KB, so the default batch of 4096 rows could take half a gigabyte per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The default encoding carries no statistics, so filters on loaded_at could not skip any data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams accept responses however late they are, so their state never expires and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load generates more classes than the default cache holds, and a stream needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream has a session of its own. With one class loader for all, they share the generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without `master`, the launcher's choice applies."""
+    """A session with the recommended settings, which `settings` override. Without `master`, the launcher chooses."""
     builder = SparkSession.builder.appName("touchline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

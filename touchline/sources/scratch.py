@@ -1,15 +1,25 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor.
+
+Writing a table down cuts its lineage, lets several steps share it, and tells the optimizer its true size. The last
+point decides joins: Spark broadcasts a table that it knows to be small, and leaves the other side unshuffled.
+"""
 
 from __future__ import annotations
 
 import tempfile
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from touchline.sources.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folder that each application of this process has made for itself, by application id.
+_application_folders: dict[str, OwnFolder] = {}
+_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a single machine may do without one."""
@@ -24,14 +34,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_folder(spark)}/touchline/{spark.sparkContext.applicationId}", purpose)
+    """An unused path in this application's own part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = OwnFolder(spark, shared_folder(spark), f"touchline-{application}")
+        parent = _application_folders[application]
+    return OwnFolder(spark, str(parent), purpose)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove all that this application put into the shared folder. Call it once all results have been read."""
+    with _lock:
+        folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once for a result that is read lazily. The table stays in the shared folder."""
+    """Write `rows` down for a result that is read lazily. The table stays until `clear_scratch`."""
     return Scratch(rows.sparkSession).save(rows)
 
 
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and compute whole-table aggregates in the same pass."""
+    return Scratch(rows.sparkSession).save_measured(rows, **aggregates)
+
+
 class Scratch:
     """Tables that a job needs only while it runs. Leaving the `with` block removes them."""
 
@@ -46,7 +75,7 @@ class Scratch:
         self.keep_newest(0)
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them back, which cuts their lineage and tells the optimizer their size."""
+        """Write `rows` and read them back."""
         folder = new_folder(self._spark, "table")
         self._folders.append(folder)
         rows.write.parquet(str(folder))
@@ -58,6 +87,10 @@ class Scratch:
         saved = self.save(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
         return saved, observation.get
 
+    def read_all(self, schema: StructType) -> DataFrame:
+        """All saved tables as one, for loops whose steps each save a part of the result."""
+        return self._spark.read.schema(schema).parquet(*map(str, self._folders))
+
     def keep_newest(self, count: int) -> None:
         """Remove all but the tables saved last, for loops that only need their latest state."""
         while len(self._folders) > count:

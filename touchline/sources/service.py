@@ -81,7 +81,9 @@ def fetch_pulls(
             land_responses(responses.where(F.col("dataset") == feed.name), data_dir, feed.raw)
 
 
-def fetch_lookups(spark: SparkSession, service: Service, data_dir: str, endpoints: Sequence[str], run_at: datetime) -> None:
+def fetch_lookups(
+    spark: SparkSession, service: Service, data_dir: str, endpoints: Sequence[str], run_at: datetime
+) -> None:
     """Land the answers of endpoints such as 'competitions', 'competitions/<code>' and 'teams/<id>'."""
     wanted = [(endpoint, run_at) for endpoint in dict.fromkeys(endpoints)]
     requests = spark.createDataFrame(wanted, "endpoint string, run_at timestamp")

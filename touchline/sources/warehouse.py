@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from touchline.operators.keyed import union_all, with_keys_in, without_keys_in
+from touchline.operators.keyed import skew_join, union_all
 from touchline.sources.filesystem import Location, OwnFolder
 from touchline.sources.scratch import new_folder
 from touchline.tables import Table
@@ -118,14 +119,12 @@ class ParquetWarehouse:
         self._publish(table, current, paths, note)
         return written
 
-    def merge(
-        self, table: Table, rows: DataFrame, on: Sequence[Sequence[str]] = (), note: str | None = None
-    ) -> Merged:
+    def merge(self, table: Table, rows: DataFrame, on: Sequence[Sequence[str]] = (), note: str | None = None) -> Merged:
         """Add `rows` in place of the stored rows that share the table's key, or one of the keys in `on`."""
         current = self.version(table) or _NO_VERSION
         paths, written = self._write(table, rows)
         kept = self._rewrite_without(table, current, written, on or [table.key]) if paths else current.paths
-        if paths or note or current is _NO_VERSION:
+        if paths or note != current.note or current is _NO_VERSION:
             self._publish(table, current, kept + paths, note)
         return Merged(self._scan(table, kept), written)
 
@@ -166,20 +165,34 @@ class ParquetWarehouse:
         self, table: Table, current: Version, unwanted: DataFrame, on: Sequence[Sequence[str]]
     ) -> list[str]:
         """The paths that hold the table without the rows that share a key with `unwanted`."""
+
+        def compared(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+            listed = unwanted.select(*keys)
+            return skew_join(rows, listed if keys == table.key else listed.distinct(), keys, how)
+
         if not current.paths:
             return []
-        stored = self._scan(table, current.paths)
-        located = stored.withColumn("file", F.col("_metadata.file_path"))
-        hits = union_all(with_keys_in(located, unwanted, keys).select("file") for keys in on)
+        located = self._scan(table, current.paths).withColumn("file", F.col("_metadata.file_path"))
+        hits = union_all(compared(located, keys, "left_semi").select("file") for keys in on)
+        # These are file names, fewer than Spark itself holds to plan the scan.
         affected = {_plain_path(row.file) for row in hits.distinct().collect()}
         if not affected:
             return current.paths
 
+        untouched = self._paths_without(table, current.paths, affected)
         survivors = self._scan(table, sorted(affected))
         for keys in on:
-            survivors = without_keys_in(survivors, unwanted, keys)
+            survivors = compared(survivors, keys, "left_anti")
         rewritten, _ = self._write(table, survivors)
-        return sorted(set(map(_plain_path, stored.inputFiles())) - affected) + rewritten
+        return untouched + rewritten
+
+    def _paths_without(self, table: Table, paths: Sequence[str], files: set[str]) -> list[str]:
+        """Leave some files out of a list of paths. Only a folder that loses a file is then listed file by file."""
+        folders = {posixpath.dirname(file) for file in files.difference(paths)}
+        if not folders.issubset(paths):
+            raise ValueError(f"{table.name} is split into subfolders; compact it before changing its rows")
+        siblings = map(_plain_path, self._scan(table, sorted(folders)).inputFiles())
+        return sorted({*paths, *siblings} - folders - files)
 
     def _publish(self, table: Table, after: Version, paths: list[str], note: str | None = None) -> None:
         version = Version(after.number + 1, paths, note, table.schema.simpleString())
@@ -188,9 +201,10 @@ class ParquetWarehouse:
 
 
 def _plain_path(uri: str) -> str:
-    """One spelling for the file URIs that Spark reports, without percent escapes."""
+    """A file URI that Spark reports, spelled as Hadoop spells paths: without percent escapes or an empty host."""
     parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+    host = f"//{parts.netloc}" if parts.netloc else ""
+    return f"{parts.scheme}:{host}{unquote(parts.path)}"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,6 +1,9 @@
 """Tables that follow the feed as responses land.
 
-Responses may be late by any amount and must still count, so there are no watermarks, and a state store would grow
-for ever. Each stream keeps its state in the table that it maintains instead. Every batch step gives the same table
-when it is repeated and whatever the order of the batches, which makes a restart from the checkpoint exact.
+Responses may be late by any amount and must still count, so there are no watermarks and no state ever expires. The
+monitors need a few bytes per response, which they keep in Spark's state store. The other streams need whole matches
+or lists; rather than hold those twice, they read them from the table that they maintain.
+
+Every batch step gives the same table when it is repeated, and whatever the order of the batches. A restart from
+the saved progress therefore neither loses nor repeats anything.
 """

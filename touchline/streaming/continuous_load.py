@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.feeds import MATCHES, Feed
 from touchline.functions.dates import utc_day
-from touchline.operators.incremental import append_dates, append_offered, offers_of
+from touchline.operators.incremental import append_dates, append_offered, valid_offers
 from touchline.operators.keyed import labelled_union
-from touchline.operators.validation import is_valid
 from touchline.plans.loading.single_tables import load_table
 from touchline.sources.responses import stream_feeds
 from touchline.sources.scratch import Scratch
@@ -28,7 +27,7 @@ def load_batch(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
         load_table(responses, feed, warehouse)
         return
     with Scratch(warehouse.spark) as scratch:
-        offers = scratch.save(offers_of(responses, feed, with_dates=True).where(is_valid()))
+        offers = scratch.save(valid_offers(responses, feed, with_dates=True))
         append_offered(warehouse, feed, responses, offers)
         append_dates(warehouse, offers)
 
@@ -52,7 +51,11 @@ def added_keys(before: Warehouse, after: Warehouse) -> DataFrame:
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed responses into a copy of the warehouse, and list what they added."""
+    """Stream all landed responses into a copy of the warehouse, and list what they added.
+
+    The result has one row per new team, match and date, and one per new competition and day of the snapshot tables.
+    It does not depend on the order of arrival, though the values stored under a key do.
+    """
     warehouse = working_copy(spark, data_dir, *STAR_SCHEMA)
     await_all(start_loading(stream_feeds(spark, data_dir), StreamTarget(warehouse)))
     return added_keys(ParquetWarehouse(spark, data_dir), warehouse)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.feeds import MATCHES, SCORERS
-from touchline.operators.flatten import newest_entries, spread, valid_entries
-from touchline.operators.keyed import first_per_key
+from touchline.operators.flatten import spread, valid_entries
+from touchline.operators.keyed import first_per_key, look_up
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.results import SEASON, TEAM_SEASON, goal_margin, with_position
 from touchline.operators.snapshots import scorer_order
 from touchline.operators.validation import checked_responses, is_valid
 from touchline.plans.maintenance.league_totals import RESULT_COLUMNS, TOTALS, LeagueTotals
 from touchline.sources.responses import stream_feed
+from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import ParquetWarehouse, new_warehouse
 from touchline.streaming.runner import StreamTarget, await_all
 from touchline.tables import BIGINT, DIM_SCORERS, FACT_MATCHES, INT, TEXT, TIMESTAMP, Table
@@ -67,19 +68,14 @@ def merge_match_states(responses: DataFrame, warehouse: ParquetWarehouse) -> Non
         F.min("run_at").alias("new_seen"),
         F.min("first_finished").alias("new_finished"),
     )
-    merged = incoming.join(warehouse.read(MATCH_STATES), "match_id", "left").select(
-        "match_id",
-        F.greatest("new_state", state).alias("state"),
-        F.least("new_seen", "first_seen").alias("first_seen"),
-        F.least("new_finished", "first_finished").alias("first_finished"),
-    )
-    warehouse.merge(MATCH_STATES, merged.select("match_id", "state.*", "first_seen", "first_finished"))
-
-
-def merge_live_results(responses: DataFrame, warehouse: ParquetWarehouse) -> None:
-    """Add a batch's new results to the live totals, and take back the ones that it corrects."""
-    entries = valid_entries(spread(responses), MATCHES.only(*RESULT_COLUMNS))
-    LIVE_TOTALS.apply(warehouse, newest_entries(entries, "match_id"))
+    with Scratch(warehouse.spark) as scratch:
+        merged = look_up(scratch.save(incoming), warehouse.read(MATCH_STATES), ["match_id"]).select(
+            "match_id",
+            F.greatest("new_state", state).alias("state"),
+            F.least("new_seen", "first_seen").alias("first_seen"),
+            F.least("new_finished", "first_finished").alias("first_finished"),
+        )
+        warehouse.merge(MATCH_STATES, merged.select("match_id", "state.*", "first_seen", "first_finished"))
 
 
 def read_live_tables(warehouse: ParquetWarehouse) -> DataFrame:
@@ -110,7 +106,7 @@ def start_match_states(responses: DataFrame, target: StreamTarget) -> StreamingQ
 
 
 def start_live_tables(responses: DataFrame, target: StreamTarget) -> StreamingQuery:
-    return target.start(LIVE_TOTALS.name, responses, merge_live_results)
+    return target.start(LIVE_TOTALS.name, responses, LIVE_TOTALS.apply)
 
 
 def start_live_scorers(responses: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -118,21 +114,32 @@ def start_live_scorers(responses: DataFrame, target: StreamTarget) -> StreamingQ
 
 
 def stream_match_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the match feed into a table of each match's current state."""
+    """Stream the match feed into a table of each match's current state.
+
+    One row per match, from the newest run that listed it. `first_finished` tells when its result first reached us.
+    """
     warehouse = new_warehouse(spark)
     await_all([start_match_states(stream_feed(spark, data_dir, MATCHES), StreamTarget(warehouse))])
     return warehouse.read(MATCH_STATES).drop("competition_code")
 
 
 def stream_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the match feed into live league tables."""
+    """Stream the match feed into live league tables.
+
+    One row per team and season, ranked like `derive_standings`. A result that is corrected or annulled later is
+    taken back.
+    """
     warehouse = new_warehouse(spark)
     await_all([start_live_tables(stream_feed(spark, data_dir, MATCHES), StreamTarget(warehouse))])
     return read_live_tables(warehouse)
 
 
 def stream_live_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the scorer feed into each competition's live list."""
+    """Stream the scorer feed into each competition's live list.
+
+    One row per code and player. A newer valid list replaces the older one whole, so a player who drops off it
+    disappears.
+    """
     warehouse = new_warehouse(spark)
     await_all([start_live_scorers(stream_feed(spark, data_dir, SCORERS), StreamTarget(warehouse))])
     return warehouse.read(LIVE_SCORERS)

@@ -6,25 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.feeds import FEEDS, PULL, Feed
-from touchline.functions.dates import MICROS_PER_HOUR, utc_floor
-from touchline.operators.keyed import labelled_union, with_keys_in
-from touchline.operators.validation import OK, checked_responses
+from touchline.operators.keyed import labelled_union
+from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.responses import stream_feeds
-from touchline.sources.scratch import Scratch
-from touchline.sources.warehouse import ParquetWarehouse, new_warehouse
+from touchline.sources.warehouse import new_warehouse
 from touchline.streaming.runner import StreamTarget, await_all
 from touchline.tables import BIGINT, INT, TEXT, TIMESTAMP, Table
 
-SEEN_RESPONSES = Table(
-    "seen_responses",
-    key=("dataset", *PULL),
-    columns={"dataset": TEXT, "competition_code": TEXT, "run_at": TIMESTAMP, "answered": T.BooleanType(), "records": INT},
-)
-
 FEED_HEALTH = Table(
     "feed_health",
     key=("dataset", "window_start"),
@@ -38,19 +29,10 @@ FEED_HEALTH = Table(
     },
 )
 
-_VERDICT_COLUMNS = {feed.name: f"{feed.name}_verdict" for feed in FEEDS}
-
 PULL_STATES = Table(
     "pull_states",
     key=PULL,
-    columns={
-        "competition_code": TEXT,
-        "run_at": TIMESTAMP,
-        "received": INT,
-        "missing": TEXT,
-        "state": TEXT,
-        **dict.fromkeys(_VERDICT_COLUMNS.values(), TEXT),
-    },
+    columns={"competition_code": TEXT, "run_at": TIMESTAMP, "received": INT, "missing": TEXT, "state": TEXT},
 )
 
 
@@ -65,64 +47,59 @@ def arrivals(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     return labelled_union("dataset", checked)
 
 
-def count_arrivals(batch: DataFrame, warehouse: ParquetWarehouse) -> None:
-    """Record the batch's unseen responses, then recount the hours that it touches from that record."""
-    hour = utc_floor("run_at", MICROS_PER_HOUR)
-    with Scratch(warehouse.spark) as scratch:
-        arrived = scratch.save(batch.select(*SEEN_RESPONSES.columns).distinct())
-        is_recent = F.col("run_at") >= arrived.select(F.min(hour)).scalar()
-        seen = warehouse.read(SEEN_RESPONSES).where(is_recent)
-        added = warehouse.append(SEEN_RESPONSES, arrived.join(seen, list(SEEN_RESPONSES.key), "left_anti"))
-
-        touched = with_keys_in(
-            seen.unionByName(added).withColumn("window_start", hour),
-            arrived.withColumn("window_start", hour),
-            FEED_HEALTH.key,
-        )
-        counts = touched.groupBy(*FEED_HEALTH.key).agg(
+def hourly_health(arrived: DataFrame) -> DataFrame:
+    """The distinct `arrivals` per dataset and UTC hour. One without records has failed the extract checkpoint."""
+    return (
+        arrived.dropDuplicates(["dataset", *PULL])
+        .groupBy("dataset", F.window("run_at", "1 hour"))
+        .agg(
             F.count("*").alias("responses"),
             F.count_if(F.col("records") == 0).alias("failed"),
             F.count_if(~F.col("answered")).alias("no_answer"),
             F.sum("records").alias("records"),
         )
-        warehouse.merge(FEED_HEALTH, counts)
+        .withColumn("window_start", F.col("window.start"))
+        .select(*FEED_HEALTH.columns)
+    )
 
 
-def assemble_pulls(batch: DataFrame, warehouse: ParquetWarehouse) -> None:
-    """Add the batch's verdicts to their pulls, each of which is then 'incomplete', 'ready' or 'rejected'."""
-    incoming = batch.groupBy(*PULL).agg(
-        *(F.max(F.when(F.col("dataset") == name, F.col("verdict"))).alias(name) for name in _VERDICT_COLUMNS)
-    )
-    pulls = incoming.join(warehouse.read(PULL_STATES), list(PULL), "left").select(
-        *PULL, *(F.coalesce(stored, name).alias(stored) for name, stored in _VERDICT_COLUMNS.items())
+def pull_states(arrived: DataFrame) -> DataFrame:
+    """Each pull among the `arrivals` as 'incomplete', 'ready' or 'rejected'. Repeats change nothing."""
+    has = {feed.name: F.bool_or(F.col("dataset") == feed.name) for feed in FEEDS}
+    received = sum(is_there.cast("int") for is_there in has.values())
+    state = F.when(received < len(FEEDS), "incomplete").when(F.bool_and(is_valid()), "ready").otherwise("rejected")
+    return arrived.groupBy(*PULL).agg(
+        received.alias("received"),
+        F.concat_ws(",", *(F.when(~is_there, name) for name, is_there in has.items())).alias("missing"),
+        state.alias("state"),
     )
-    verdicts = F.array_compact(F.array(*_VERDICT_COLUMNS.values()))
-    state = (
-        F.when(F.array_size(verdicts) < len(FEEDS), "incomplete")
-        .when(F.forall(verdicts, lambda verdict: verdict == OK), "ready")
-        .otherwise("rejected")
-    )
-    missing = F.concat_ws(",", *(F.when(F.isnull(column), name) for name, column in _VERDICT_COLUMNS.items()))
-    warehouse.merge(PULL_STATES, pulls.withColumns({"received": F.array_size(verdicts), "missing": missing, "state": state}))
 
 
 def start_feed_health(responses: Mapping[Feed, DataFrame], target: StreamTarget) -> StreamingQuery:
-    return target.start(FEED_HEALTH.name, arrivals(responses), count_arrivals)
+    return target.mirror(FEED_HEALTH, hourly_health(arrivals(responses)))
 
 
 def start_pull_assembly(responses: Mapping[Feed, DataFrame], target: StreamTarget) -> StreamingQuery:
-    return target.start(PULL_STATES.name, arrivals(responses), assemble_pulls)
+    return target.mirror(PULL_STATES, pull_states(arrivals(responses)))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all datasets into counts of responses and extract failures per dataset and UTC hour."""
+    """Stream all datasets into counts of responses and extract failures per dataset and UTC hour.
+
+    A response that is delivered again, however much later, counts once. `no_answer` is the part of `failed` in which
+    the service stayed silent.
+    """
     warehouse = new_warehouse(spark)
     await_all([start_feed_health(stream_feeds(spark, data_dir), StreamTarget(warehouse))])
     return warehouse.read(FEED_HEALTH)
 
 
 def stream_pull_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match up each competition's four responses as they land separately, and tell which pulls are ready."""
+    """Match up each competition's four responses as they land separately, and tell which pulls are ready.
+
+    One row per pull. It is 'incomplete' while a dataset is `missing`, and then 'ready' if all four responses are
+    valid or else 'rejected'.
+    """
     warehouse = new_warehouse(spark)
     await_all([start_pull_assembly(stream_feeds(spark, data_dir), StreamTarget(warehouse))])
-    return warehouse.read(PULL_STATES).drop(*_VERDICT_COLUMNS.values())
+    return warehouse.read(PULL_STATES)

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.sources.warehouse import ParquetWarehouse
+from touchline.tables import Table
 
 BatchStep = Callable[[DataFrame, ParquetWarehouse], object]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -24,18 +27,30 @@ class StreamTarget:
     interval: str | None = None
 
     def start(self, name: str, stream: DataFrame, step: BatchStep) -> StreamingQuery:
-        """Apply `step` to each batch that the stream called `name` has not completed before."""
+        """Apply `step` to each batch that the stream called `name` has not completed before.
+
+        A batch of an aggregating stream holds the groups that have changed.
+        """
         root = self.warehouse.root
 
         def run_step(batch: DataFrame, batch_id: int) -> None:
-            # The batch belongs to the stream's private copy of the session, where adaptive execution may be off.
-            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-            step(batch, ParquetWarehouse(batch.sparkSession, root))
+            # A stream with state turns adaptive execution off in its session, but the step's joins rely on it.
+            settings = batch.sparkSession.conf
+            was_adaptive = settings.get(_ADAPTIVE)
+            settings.set(_ADAPTIVE, "true")
+            try:
+                step(batch, ParquetWarehouse(batch.sparkSession, root))
+            finally:
+                settings.set(_ADAPTIVE, was_adaptive)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(run_step).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(run_step).trigger(**trigger)
         return writer.option("checkpointLocation", f"{root}/progress/{name}").start()
 
+    def mirror(self, table: Table, aggregate: DataFrame) -> StreamingQuery:
+        """Keep `table` equal to a streaming aggregate by the table's key."""
+        return self.start(table.name, aggregate, lambda changed, warehouse: warehouse.merge(table, changed))
+
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""

@@ -19,11 +19,15 @@ VARCHAR = T.VarcharType
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's declaration. Length limits are there to be checked; text is always stored uncut."""
+    """A table's declaration. Length limits are there to be checked; text is always stored uncut.
+
+    `indexed` names the columns, besides the key, by which a dashboard looks rows up in a database.
+    """
 
     name: str
     key: tuple[str, ...]
     columns: dict[str, T.DataType]
+    indexed: tuple[str, ...] = ()
 
     @property
     def length_limits(self) -> dict[str, int]:
@@ -113,6 +117,7 @@ FACT_MATCHES = Table(
         "day_of_week": INT,
         "loaded_at": TIMESTAMP,
     },
+    indexed=("match_date", "home_team_id", "away_team_id"),
 )
 
 STANDINGS_SNAPSHOT = Table(
@@ -140,6 +145,7 @@ STANDINGS_SNAPSHOT = Table(
         "form": VARCHAR(20),
         "loaded_at": TIMESTAMP,
     },
+    indexed=("team_id",),
 )
 
 DIM_SCORERS = Table(
@@ -161,6 +167,7 @@ DIM_SCORERS = Table(
         "played_matches": INT,
         "loaded_at": TIMESTAMP,
     },
+    indexed=("competition_id", "team_id"),
 )
 
 STAR_SCHEMA = (DIM_TEAMS, DIM_DATES, FACT_MATCHES, STANDINGS_SNAPSHOT, DIM_SCORERS)
