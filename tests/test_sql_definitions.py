@@ -17,6 +17,7 @@ JOBS_WITH_ORDERED_GROUPS = [
     "fixture_congestion",
     "match_change_log",
     "scorer_consistency",
+    "season_over_season",
     "standings_before_match",
     "standings_compaction",
     "standings_head_to_head_tiebreak",

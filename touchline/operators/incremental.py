@@ -66,13 +66,13 @@ def append_offered(
         return _append_snapshots(warehouse, feed, responses, offers, turn)
     firsts = first_per_key(offers, table.key, ["run_at", turn, "entry_no"])
     with Scratch(warehouse.spark) as scratch:
-        entries = picked_entries(responses, feed, _unseen(firsts, warehouse, table), scratch)
+        entries = picked_entries(responses, feed, _unseen(firsts, warehouse.read(table), table), scratch)
         return warehouse.append(table, entries.select(*table.columns, *PULL))
 
 
 def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Append the rows, one per key, that the table lacks."""
-    return warehouse.append(table, _unseen(rows, warehouse, table))
+    return warehouse.append(table, _unseen(rows, warehouse.read(table), table))
 
 
 def calendar_rows(matches: DataFrame, *carried: str) -> DataFrame:
@@ -83,9 +83,9 @@ def calendar_rows(matches: DataFrame, *carried: str) -> DataFrame:
 
 def append_dates(warehouse: Warehouse, offers: DataFrame, turn: Column | str = "competition_code") -> DataFrame:
     """Load the dates of offered matches. A new date takes the matchday of the first entry that lists it."""
-    # The calendar bounds this table whatever the number of matches: 366 ids a year.
-    stored = F.broadcast(warehouse.read(DIM_DATES).select("date_id"))
-    unseen = calendar_rows(offers, *PULL, "entry_no").join(stored, "date_id", "left_anti")
+    # The calendar bounds this table whatever the number of matches: 366 rows a year.
+    stored = F.broadcast(warehouse.read(DIM_DATES))
+    unseen = _unseen(calendar_rows(offers, *PULL, "entry_no"), stored, DIM_DATES)
     firsts = first_per_key(unseen, DIM_DATES.key, ["run_at", turn, "entry_no"])
     return warehouse.append(DIM_DATES, firsts.drop("entry_no"))
 
@@ -102,11 +102,11 @@ def reservations_of(table: Table) -> Table:
     return Table(f"{table.name}_reservations", ("first_id",), columns)
 
 
-def _unseen(rows: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows whose key the table lacks. Only its key columns are read."""
+def _unseen(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """The rows whose key the `stored` table lacks. Only its key columns are read."""
     # An anti-join would be moved ahead of the step that made the keys unique, and meet every repeat of a hot key.
-    stored = warehouse.read(table).select(*table.key, F.lit(True).alias("is_stored"))
-    return rows.join(stored, list(table.key), "left").where(F.col("is_stored").isNull()).drop("is_stored")
+    keys = stored.select(*table.key, F.lit(True).alias("is_stored"))
+    return rows.join(keys, list(table.key), "left").where(F.col("is_stored").isNull()).drop("is_stored")
 
 
 def _append_snapshots(

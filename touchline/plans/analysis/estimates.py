@@ -28,20 +28,26 @@ SCORER_SKETCHES = Table(
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column, from a single scan: nulls, empty texts, the longest text and estimated distinct values."""
 
+    def digest(field: T.StructField) -> list[Column]:
+        """The sketch takes neither dates nor empty text, but it takes their hashes."""
+        value = F.col(field.name)
+        length = F.length(value) if field.dataType == TEXT else F.lit(None).cast("int")
+        return [F.when(value.isNotNull(), F.xxhash64(value)).alias(field.name), length.alias(f"{field.name}_length")]
+
     def profile(field: T.StructField) -> Column:
-        value, is_text = F.col(field.name), field.dataType == TEXT
-        # The sketch takes neither dates nor empty text, but it takes their hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+        hashed, length = F.col(field.name), F.col(f"{field.name}_length")
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            (F.count_if(value == "") if is_text else F.lit(None)).cast("bigint").alias("empty_count"),
-            (F.max(F.length(value)) if is_text else F.lit(None)).cast("int").alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            F.count_if(hashed.isNull()).alias("null_count"),
+            (F.count_if(length == 0) if field.dataType == TEXT else F.lit(None).cast("bigint")).alias("empty_count"),
+            F.max(length).alias("max_length"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS)).alias("approx_distinct"),
         )
 
-    return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+    # An aggregate with sketches is interpreted, so the work on the values goes into a compiled step before it.
+    digests = rows.select([column for field in rows.schema for column in digest(field)])
+    return digests.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
 def player_sketches(scorers: DataFrame) -> DataFrame:

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import skew_join, with_known
-from touchline.operators.ordered import OrderedGroups, Scan, row_number, running_sum
-from touchline.operators.results import (
-    POINTS_FOR_WIN,
-    SEASON,
-    TEAM_SEASON,
-    opposing,
-    own,
-    played_matches,
-    results_by_team,
-    sum_if,
-)
+from touchline.operators.ordered import OrderedGroups, Scan, previous, row_number, running_sum
+from touchline.operators.results import POINTS_FOR_WIN, SEASON, TEAM_SEASON, opposing, own, results_by_team, sum_if
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_table
 from touchline.tables import FACT_MATCHES
 
@@ -61,24 +53,31 @@ def _longest_runs(results: DataFrame, scan: Scan) -> DataFrame:
 
 def season_changes(matches: DataFrame) -> DataFrame:
     """Each team's points per match beside those of the competition's season just before, if it played in that."""
-    by_start = Window.partitionBy("competition_id").orderBy(F.asc_nulls_last("start"), "season_id")
-    seasons = (
-        played_matches(matches, *SEASON)
-        .groupBy(*SEASON)
-        .agg(F.min("match_date").alias("start"))
-        .select(*SEASON, F.row_number().over(by_start).alias("season_no"))
-    )
-    rates = (
+    rates = materialize(
         results_by_team(matches, *SEASON)
         .groupBy(*TEAM_SEASON)
-        .agg(F.count("*").alias("played"), F.avg("points").alias("points_per_match"))
+        .agg(
+            F.count("*").alias("played"),
+            F.avg("points").alias("points_per_match"),
+            F.min("match_date").alias("start"),
+        )
     )
-    season_before = Window.partitionBy("competition_id", "team_id").orderBy("season_no").rangeBetween(-1, -1)
-    return (
-        skew_join(rates, seasons, SEASON)
-        .select(*TEAM_SEASON, "season_no", "played", "points_per_match")
-        .withColumn("previous_points_per_match", F.max("points_per_match").over(season_before))
-        .withColumn("change", F.col("points_per_match") - F.col("previous_points_per_match"))
+    seasons = rates.groupBy(*SEASON).agg(F.min("start").alias("start"))
+    competitions = OrderedGroups(["competition_id"], sized_by=seasons)
+    numbers = competitions.scan(seasons, [F.asc_nulls_last("start"), "season_id"], season_no=row_number())
+    numbered = skew_join(rates, numbers.select(*SEASON, F.col("season_no").cast("int")), SEASON)
+
+    compared = competitions.subdivided("team_id").scan(
+        numbered, ["season_no"], before=previous(F.struct("season_no", "points_per_match"))
+    )
+    rate_before = F.when(F.col("before.season_no") == F.col("season_no") - 1, F.col("before.points_per_match"))
+    return compared.select(
+        *TEAM_SEASON,
+        "season_no",
+        "played",
+        "points_per_match",
+        rate_before.alias("previous_points_per_match"),
+        (F.col("points_per_match") - rate_before).alias("change"),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.text import comma_separated, occurrences
+from touchline.functions.text import occurrences
 from touchline.operators.keyed import top_per_key
 from touchline.operators.results import (
     POINTS_FOR_DRAW,
@@ -95,7 +95,7 @@ def stated_form(standings: DataFrame) -> DataFrame:
     pieces, wins, draws = F.col("pieces"), F.col("wins"), F.col("draws")
     return (
         standings.where(F.col("form") != "")
-        .withColumn("pieces", comma_separated(F.translate("form", "wdl", "WDL")))
+        .withColumn("pieces", F.split(F.translate("form", "wdl ", "WDL"), ","))
         .withColumns(
             {"wins": occurrences(pieces, "W"), "draws": occurrences(pieces, "D"), "losses": occurrences(pieces, "L")}
         )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INT = T.IntegerType()
@@ -46,13 +45,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put the declared columns first, matched by name and cast to their types. Other columns follow."""
-        declared = [F.col(name).cast(self.type_of(name)) for name in self.columns]
-        return rows.select(*declared, *(name for name in rows.columns if name not in self.columns))
+        others = [field for field in rows.schema if field.name not in self.columns]
+        return rows.to(T.StructType([*self.schema, *others]))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins against it."""
-        nulls = [F.lit(None).cast(self.type_of(name)).alias(name) for name in self.columns]
-        return spark.range(0).select(nulls).where(F.lit(False))
+        return spark.sql(f"SELECT inline(CAST(array() AS array<{self.schema.simpleString()}>))").where("false")
 
 
 DIM_TEAMS = Table(
