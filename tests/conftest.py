@@ -18,8 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny queries, for which the JVM's optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of queries generate more code than the JVM reserves room for by default.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("OFF")

@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-Every vertex merges into whichever of itself and its neighbours hashes lowest, with a new hash each time. That
+Every vertex merges into whichever vertex within two edges of it hashes lowest, with a new hash each time. That
 removes a constant share of the vertices whatever the graph's shape, so even a long chain takes only a logarithmic
-number of steps, each on a smaller graph. A step is made of aggregates and joins; no neighbourhood is ever gathered.
+number of steps, each on a smaller graph, and a league or a star collapses at once. A step is made of aggregates and
+joins; no neighbourhood is ever gathered.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     merges: list[DataFrame] = []
     while True:
-        merge = scratch.save(_lowest_neighbours(edges, seed=len(merges)))
+        merge = scratch.save(_lowest_nearby(edges, seed=len(merges)))
         merges.append(merge)
         edges, measured = scratch.save_measured(_contracted(edges, merge), edges=F.count("*"))
         if not measured["edges"]:
@@ -34,13 +35,19 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `vertex` with the lowest-hashing one at most two edges away as its `label`."""
+
     def rank(vertex: str) -> Column:
         return F.xxhash64(F.lit(seed), vertex)
 
-    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end.alias("label"))
-    return offers.groupBy("vertex").agg(F.min_by("label", rank("label")).alias("label"))
+    def lowest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("vertex").agg(F.min_by("label", rank("label")).alias("label"))
+
+    links = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("vertex", "neighbour"))
+    lower_end = F.when(rank("vertex") < rank("neighbour"), F.col("vertex")).otherwise(F.col("neighbour"))
+    next_door = lowest(links.withColumn("label", lower_end))
+    return lowest(skew_join(links, next_door.toDF("neighbour", "label"), ["neighbour"]))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

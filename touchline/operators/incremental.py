@@ -114,8 +114,9 @@ def _append_snapshots(
 ) -> DataFrame:
     """Append whole responses, at most one per competition and UTC day; one without a competition always counts.
 
-    Snapshot rows have no natural key. Accepted responses are therefore given their ids in a separate table first.
-    A restart finds there which responses it has dealt with, and by their first ids which of them did not arrive.
+    Snapshot rows have no natural key, so the table alone cannot tell whether it holds a response of the latter kind.
+    Accepted responses are therefore given their ids in a separate table first, and have arrived if their first id
+    has. The ids of an attempt that failed in between stay unused.
     """
     table, reservations = feed.table, reservations_of(feed.table)
     stored, reserved = warehouse.read(table), warehouse.read(reservations)
@@ -126,21 +127,22 @@ def _append_snapshots(
     first_day = utc_floor(F.timestamp_micros(F.lit(first_run)), MICROS_PER_DAY)
     stored, reserved = stored.where(F.col("loaded_at") >= first_day), reserved.where(F.col("run_at") >= first_day)
 
-    held = stored.select("competition_id", "loaded_at").union(reserved.select("competition_id", "run_at"))
-    accepted = _first_of_each_free_day(without_keys_in(offers, reserved, PULL), held, turn)
-    newly_reserved = warehouse.append(reservations, _with_id_range(accepted, highest_id).select(*reservations.columns))
-    unfinished = reserved.join(stored.select(F.col("id").alias("first_id")), "first_id", "left_anti")
-    pending = newly_reserved.unionByName(unfinished).select(*PULL, "first_id")
+    is_nameless = F.col("competition_id").isNull()
+    stored_ids = stored.where(is_nameless).select(F.col("id").alias("first_id"))
+    arrived = reserved.where(is_nameless).join(stored_ids, "first_id", "left_semi")
+    accepted = _first_of_each_free_day(without_keys_in(offers, arrived, PULL), stored, turn)
+    id_ranges = _with_id_range(accepted, highest_id).select(*reservations.columns)
+    pending = warehouse.append(reservations, id_ranges).select(*PULL, "first_id")
 
     place = F.row_number().over(Window.partitionBy(*PULL).orderBy(*place_columns(feed))).cast("bigint") - 1
     rows = all_entries(responses_of(responses, pending), feed).withColumn("id", F.col("first_id") + place * _ID_LANES)
     return warehouse.append(table, rows.select(*table.columns, *PULL))
 
 
-def _first_of_each_free_day(offers: DataFrame, held: DataFrame, turn: Column | str) -> DataFrame:
+def _first_of_each_free_day(offers: DataFrame, stored: DataFrame, turn: Column | str) -> DataFrame:
     slot = ["competition_id", "load_day"]
     free = without_keys_in(
-        offers.withColumn("load_day", utc_day("run_at")), held.withColumn("load_day", utc_day("loaded_at")), slot
+        offers.withColumn("load_day", utc_day("run_at")), stored.withColumn("load_day", utc_day("loaded_at")), slot
     )
     slot_of_its_own = F.when(F.col("competition_id").isNull(), F.struct(*PULL))
     return first_per_key(free, [*slot, slot_of_its_own], ["run_at", turn])

@@ -16,8 +16,8 @@ from touchline.sources.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# The folder that each application of this process has made for itself, by application id.
-_application_folders: dict[str, OwnFolder] = {}
+# The part that this process has made for itself in each shared folder.
+_own_parts: dict[str, OwnFolder] = {}
 _lock = Lock()
 
 
@@ -34,19 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """An unused path in this application's own part of the shared folder."""
-    application = spark.sparkContext.applicationId
+    """An unused path in this process's own part of the shared folder."""
     with _lock:
-        if application not in _application_folders:
-            _application_folders[application] = OwnFolder(spark, shared_folder(spark), f"touchline-{application}")
-        parent = _application_folders[application]
+        shared = shared_folder(spark)
+        if shared not in _own_parts:
+            _own_parts[shared] = OwnFolder(spark, shared, f"touchline-{spark.sparkContext.applicationId}")
+        parent = _own_parts[shared]
     return OwnFolder(spark, str(parent), purpose)
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove all that this application put into the shared folder. Call it once all results have been read."""
+    """Remove all that this process put into the shared folder. Call it once all results have been read."""
     with _lock:
-        folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+        folder = _own_parts.pop(shared_folder(spark), None)
     if folder:
         folder.remove()
 
