@@ -9,7 +9,7 @@ from tests.support import executed_plan, settings, values
 from touchline.feeds import FEEDS, MATCHES
 from touchline.operators.flatten import valid_entries
 from touchline.operators.incremental import valid_offers
-from touchline.operators.keyed import look_up, possible_repeats, skew_join
+from touchline.operators.keyed import look_up, possible_repeats, skew_join, within_range_of
 from touchline.plans.dashboard.fixtures import league_filter, match_star_join
 from touchline.plans.dashboard.standings import latest_standings
 from touchline.plans.dashboard.teams import head_to_head, home_away_performance, recent_form
@@ -101,6 +101,15 @@ def test_a_small_batch_cuts_a_large_table_down_before_they_are_joined(spark):
     assert re.search(r"BroadcastHashJoin .* LeftSemi", executed_plan(joined))
 
 
+def test_files_outside_the_range_of_a_batch_are_skipped(spark, tmp_path):
+    spark.range(4000, numPartitions=4).write.parquet(str(tmp_path / "table"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = spark.read.parquet(str(tmp_path / "table")).where(within_range_of(spark.range(1200, 1300), ["id"]))
+        assert len(rows.collect()) == 100
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+
+
 def test_possible_repeats_count_null_as_a_value(spark):
     rows = spark.createDataFrame(list(enumerate(["a", None, "", "a", None, "A"])), "id int, text string")
     assert values(possible_repeats(rows, ["text"]), "id") == [(0,), (1,), (3,), (4,)]

@@ -16,6 +16,7 @@ JOBS_WITH_ORDERED_GROUPS = [
     "duplicate_fixtures",
     "fixture_congestion",
     "match_change_log",
+    "player_careers",
     "scorer_consistency",
     "season_over_season",
     "standings_before_match",

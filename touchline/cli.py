@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from touchline.catalog import jobs
 from touchline.feeds import DEFAULT_COMPETITIONS, FEEDS, MATCHES, RAW_LOOKUPS, SCORERS
+from touchline.operators.incremental import reservations_of
 from touchline.plans.dashboard.refresh import refresh_extracts
 from touchline.plans.loading.setup import set_up
-from touchline.plans.loading.whole_load import OnFailure, all_runs_ok, load_warehouse, totals_by_outcome
+from touchline.plans.loading.whole_load import (
+    QUARANTINED_PULLS,
+    OnFailure,
+    all_runs_ok,
+    load_warehouse,
+    totals_by_outcome,
+)
 from touchline.plans.maintenance.inferred_members import repair_dimensions
 from touchline.plans.maintenance.layout import compact
 from touchline.plans.maintenance.league_totals import STORED_TOTALS
@@ -30,11 +37,9 @@ from touchline.sources.saved_documents import read_documents
 from touchline.sources.scratch import clear_scratch
 from touchline.sources.service import Service, fetch_lookups, fetch_pulls
 from touchline.sources.warehouse import ParquetWarehouse, Warehouse, read_table
-from touchline.streaming.continuous_load import start_loading
-from touchline.streaming.live_views import start_live_scorers, start_live_tables, start_match_states
-from touchline.streaming.monitoring import start_feed_health, start_pull_assembly
+from touchline.streaming import continuous_load, live_views, monitoring
 from touchline.streaming.runner import StreamTarget, await_all
-from touchline.tables import STAR_SCHEMA
+from touchline.tables import SNAPSHOT_TABLES, STAR_SCHEMA
 
 # Each way in which responses may lie in a source folder, with its reader.
 _LAYOUTS = {
@@ -52,14 +57,28 @@ _UPDATES = {
 }
 
 _STREAMS = {
-    "load": start_loading,
-    "match-states": lambda feeds, target: [start_match_states(feeds[MATCHES], target)],
-    "live-tables": lambda feeds, target: [start_live_tables(feeds[MATCHES], target)],
-    "live-scorers": lambda feeds, target: [start_live_scorers(feeds[SCORERS], target)],
-    "feed-health": lambda feeds, target: [start_feed_health(feeds, target)],
-    "pull-assembly": lambda feeds, target: [start_pull_assembly(feeds, target)],
+    "load": continuous_load.start_loading,
+    "match-states": lambda feeds, target: [live_views.start_match_states(feeds[MATCHES], target)],
+    "live-tables": lambda feeds, target: [live_views.start_live_tables(feeds[MATCHES], target)],
+    "live-scorers": lambda feeds, target: [live_views.start_live_scorers(feeds[SCORERS], target)],
+    "feed-health": lambda feeds, target: [monitoring.start_feed_health(feeds, target)],
+    "pull-assembly": lambda feeds, target: [monitoring.start_pull_assembly(feeds, target)],
 }
 
+# The tables to which every load, update or batch adds files.
+_GROWING_TABLES = (
+    *STAR_SCHEMA,
+    *map(reservations_of, SNAPSHOT_TABLES),
+    QUARANTINED_PULLS,
+    STORED_TOTALS.totals,
+    live_views.MATCH_STATES,
+    live_views.LIVE_RESULTS,
+    live_views.LIVE_TOTALS.totals,
+    live_views.LIVE_SCORERS,
+    monitoring.FEED_HEALTH,
+    monitoring.PULL_STATES,
+)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code. A session that it starts itself is cleared of intermediate tables."""
@@ -135,8 +154,8 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the star schema's tables as few, sorted files."""
-    compact(ParquetWarehouse(spark, args.target)).show()
+    """Rewrite a warehouse's tables as few, sorted files. Stop its streams first."""
+    compact(ParquetWarehouse(spark, args.target), _GROWING_TABLES).show(truncate=False)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def with_known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all `columns`, as a filter that reaches the scan (`dropna` does not)."""
-    return rows.where(reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in columns)))
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
 def top_per_key(rows: DataFrame, keys: Order, order: Order, count: int, place: str = "place") -> DataFrame:
@@ -60,13 +61,31 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def within_range_of(batch: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether all `keys` lie between their least and greatest value in a written `batch`.
+
+    The bounds are literals, so the scan of a large table skips the data that cannot join, such as all older runs.
+    """
+    # Instants travel as numbers, because Python would get them in local time, where one hour a year is ambiguous.
+    instants = {name for name, kind in batch.dtypes if kind == "timestamp"}
+    values = [F.unix_micros(key) if key in instants else F.col(key) for key in keys]
+    ranges = batch.select([F.array(F.min(value), F.max(value)) for value in values]).first()
+
+    def literal(key: str, bound: object) -> Column:
+        return F.timestamp_micros(F.lit(bound)) if key in instants else F.lit(bound)
+
+    checks = (F.col(key).between(literal(key, low), literal(key, high)) for key, (low, high) in zip(keys, ranges))
+    return reduce(and_, checks)
+
+
 def look_up(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join of a written `batch` to a `table` that may be far larger. Both have one row per key.
 
     Spark cannot broadcast the left side of a left join, and would shuffle the whole table. Cutting the table down
     to the batch's keys first puts the batch on the side that is broadcast while it is small.
     """
-    return batch.join(table.join(batch.select(*keys), list(keys), "left_semi"), list(keys), "left")
+    wanted = table.where(within_range_of(batch, keys)).join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(wanted, list(keys), "left")
 
 
 def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_day
 from touchline.operators.keyed import skew_join, with_known
+from touchline.operators.ordered import OrderedGroups, running_sum
 from touchline.operators.results import SEASON, TEAM_SEASON
 from touchline.operators.snapshots import daily_series, last_rows, members_of_loads, newest_loads, overall_tables
 from touchline.sources.scratch import materialize
@@ -75,10 +76,10 @@ def careers(scorers: DataFrame) -> DataFrame:
             *(F.sum(F.zeroifnull(name)).alias(name) for name in totals),
         )
     )
-    # The players are not sorted. The window sees each different total once, and n of them take n * n / 2 goals.
-    greater_totals = Window.orderBy(F.desc("goals")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = 1 + F.zeroifnull(F.sum("count").over(greater_totals))
-    ranks = players.groupBy("goals").count().select("goals", rank.alias("all_time_rank"))
+    # The players themselves are never sorted, only their far fewer different totals.
+    ties = players.groupBy("goals").count().withColumn("ranking", F.lit("all_time"))
+    counted = OrderedGroups(["ranking"], sized_by=ties).scan(ties, [F.desc("goals")], as_good=running_sum("count"))
+    ranks = counted.select("goals", (F.col("as_good") - F.col("count") + 1).alias("all_time_rank"))
     return skew_join(players, ranks, ["goals"]).select(*players.columns, "all_time_rank")
 
 

@@ -24,18 +24,21 @@ def sort_order(table: Table) -> list[Column | str]:
 
 
 def compact(warehouse: ParquetWarehouse, tables: Collection[Table] = STAR_SCHEMA) -> DataFrame:
-    """Rewrite each table in its sort order, with its rows unchanged, and report its rows and files."""
+    """Rewrite each table that exists in its sort order, with its rows unchanged, and report its rows and files."""
 
     def rewrite(table: Table) -> DataFrame:
         before = warehouse.read(table)
-        after = warehouse.replace(table, before.orderBy(sort_order(table)))
+        after = warehouse.replace(table, before.orderBy(sort_order(table)), note=warehouse.version(table).note)
         return after.select(
             F.count("*").alias("row_count"),
             F.lit(len(before.inputFiles())).alias("files_before"),
             F.lit(len(after.inputFiles())).alias("files_after"),
         )
 
-    reports = concurrently(warehouse.spark, rewrite, tables)
+    existing = [table for table in tables if warehouse.version(table)]
+    if not existing:
+        raise FileNotFoundError(f"There are no tables to compact in {warehouse.root}")
+    reports = concurrently(warehouse.spark, rewrite, existing)
     return labelled_union("table_name", {table.name: report for table, report in reports.items()})
 
 

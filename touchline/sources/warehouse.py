@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from touchline.operators.keyed import skew_join, union_all
+from touchline.operators.keyed import skew_join, union_all, within_range_of
 from touchline.sources.filesystem import Location, OwnFolder
 from touchline.sources.scratch import new_folder
 from touchline.tables import Table
@@ -173,7 +173,9 @@ class ParquetWarehouse:
         if not current.paths:
             return []
         located = self._scan(table, current.paths).withColumn("file", F.col("_metadata.file_path"))
-        hits = union_all(compared(located, keys, "left_semi").select("file") for keys in on)
+        hits = union_all(
+            compared(located.where(within_range_of(unwanted, keys)), keys, "left_semi").select("file") for keys in on
+        )
         # These are file names, fewer than Spark itself holds to plan the scan.
         affected = {_plain_path(row.file) for row in hits.distinct().collect()}
         if not affected:
