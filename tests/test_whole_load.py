@@ -83,8 +83,10 @@ def test_load_survives_a_failed_write_also_without_competition_ids(spark, wareho
     folder = write_tables(tmp_path / "raw", raw_tables(*pulls))
     with outage(monkeypatch, failing), pytest.raises(Outage):
         load_warehouse(read_feeds(spark, folder), warehouse)
+    # The calendar is written last, so the failed attempt has not reached it.
+    assert warehouse.read(DIM_DATES).isEmpty()
 
-    assert values(load_warehouse(read_feeds(spark, folder), warehouse), *ADDED) == [(0, 0, 0, 1, 0)] * 3
+    assert values(load_warehouse(read_feeds(spark, folder), warehouse), *ADDED) == [(0, 0, 0, 1, 1)] * 3
     assert values(load_warehouse(read_feeds(spark, folder), warehouse), *ADDED) == [(0, 0, 0, 0, 0)] * 3
     assert_same_tables(warehouse, load_pull_by_pull(folder, stop_run=True, start_empty=True)[1])
 

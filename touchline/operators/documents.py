@@ -44,7 +44,9 @@ def field_value(field: Field, table: Table, parent: Column) -> Column:
         value = value[key]
     if field.default is not None:
         kind = table.type_of(field.column)
-        value = F.when(value.isNull(), F.lit(field.default).cast(kind)).otherwise(value.try_cast(kind))
+        # Spark interprets a cast from VARIANT anew for each value. For numbers, the way through text is faster.
+        stated = value if kind == TEXT else F.to_json(value)
+        value = F.when(value.isNull(), field.default).otherwise(stated.try_cast(kind))
     return field.convert(value) if field.convert else value
 
 
