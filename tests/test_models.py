@@ -154,6 +154,15 @@ def test_predictions_need_no_history(spark, tmp_path, job):
     assert all(value > 0 and isfinite(value) for value in row.values() if isinstance(value, float))
 
 
+@pytest.mark.parametrize("job", [team_goals_model, outcomes.match_outcome_model])
+def test_a_mistyped_score_counts_no_more_than_a_rout(spark, tmp_path, job):
+    def predictions(goals):
+        matches = [stored_match(1, score=(goals, 0), kickoff="2023-01-01"), stored_match(2, kickoff="2023-02-01")]
+        return job(spark, write_tables(tmp_path / str(goals), {FACT_MATCHES: [*matches, stored_match(3)]}))
+
+    assert_same_rows(predictions(9999), predictions(10))
+
+
 def test_style_clusters_are_tight_and_settled(spark, sample_dir):
     teams = by_key(team_style_clusters(spark, sample_dir), *TEAM_SEASON)
     lines = by_key([row for row in defined_rows(sample_dir, "derive_standings") if row["played"] >= 5], *TEAM_SEASON)

@@ -108,8 +108,8 @@ class OrderedGroups:
         self._keys = list(keys)
         self._max_rows = int(sized_by.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         group = F.xxhash64(*keys)
-        sizes = sized_by.groupBy(group.alias("group")).count()
-        large = [row.group for row in sizes.where(F.col("count") > self._max_rows).take(_MAX_LISTED_GROUPS + 1)]
+        sizes = sized_by.groupBy(group.alias("group")).count().where(F.col("count") > self._max_rows)
+        large = [row.group for row in sizes.orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 1)]
         self._any_large = bool(large)
         self._is_large = group.isin(large) if len(large) <= _MAX_LISTED_GROUPS else F.lit(True)
 

@@ -36,6 +36,8 @@ MID_SEASON = date(2024, 1, 1)
 # Each team starts with this many goals scored and conceded exactly as expected, which tames short records.
 _PRIOR_GOALS = 15.0
 _SWEEPS = 2
+# A side's goals count up to this many in training, so that one mistyped score cannot ruin a model.
+_MOST_GOALS = 10
 # With this slope the logistic function stays within 0.01 of the normal distribution function.
 _NORMAL_SLOPE = 1.702
 
@@ -61,16 +63,20 @@ class GoalsModel:
         return fixtures.fillna(1.0, factors).withColumns(expected).drop(*factors)
 
 
+def plausible_goals(goals: Column | str) -> Column:
+    return F.least(F.greatest(goals, F.lit(0)), F.lit(_MOST_GOALS))
+
+
 def fit_goals_model(matches: DataFrame, before: date, warehouse: ParquetWarehouse) -> GoalsModel:
     """Learn from the matches played before a date, and write each team's strengths to the warehouse.
 
     Attack and defence are fitted in turns: each is the goals that fell over the goals that the opponents' other
     strength leads one to expect.
     """
-    at_home, goals = F.col("at_home"), F.greatest("goals_for", F.lit(0))
+    at_home = F.col("at_home")
     results = results_by_team(matches.where(F.col("match_date") < before))
     pairings = results.groupBy("team_id", "opponent_id", "at_home").agg(
-        F.count("*").alias("matches"), F.sum(goals).alias("goals")
+        F.count("*").alias("matches"), F.sum(plausible_goals("goals_for")).alias("goals")
     )
 
     def mean_goals(venue: Column) -> Column:

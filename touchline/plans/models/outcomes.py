@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.keyed import skew_join
 from touchline.operators.results import implied_winner, played_matches, record, scored_sides
-from touchline.plans.models.goals import TEST_START
+from touchline.plans.models.goals import TEST_START, plausible_goals
 from touchline.sources.scratch import Scratch, materialize
 from touchline.sources.warehouse import ParquetWarehouse, new_warehouse, read_table
 from touchline.tables import BIGINT, DOUBLE, FACT_MATCHES, Table
@@ -38,7 +38,8 @@ def match_examples(matches: DataFrame) -> DataFrame:
     days. They use earlier dates only. The windows see one row per team and day, which the calendar bounds.
     """
     played = played_matches(matches, "match_date")
-    daily_record = record("played", "won", "lost", "goal_difference")
+    margin = plausible_goals("goals_for") - plausible_goals("goals_against")
+    daily_record = [*record("played", "won", "lost"), F.sum(margin).alias("goal_difference")]
     days = scored_sides(played).groupBy("team_id", "match_date").agg(*daily_record)
     in_time_order = Window.partitionBy("team_id").orderBy(F.unix_date("match_date"))
 

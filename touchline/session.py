@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Bodies compress so well that even a megabyte of shuffled ones is worth sharing among several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark judges by file size whether a table may be broadcast, but these tables are far larger in memory.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A response body may have 140 KB, so the default batch of 4096 rows could take half a gigabyte per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The default encoding carries no statistics, so filters on loaded_at could not skip any data.
