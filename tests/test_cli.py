@@ -1,6 +1,17 @@
 import pytest
 
-from tests.support import by_key, match_entry, match_response, pull, raw_tables, save_files, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    match_entry,
+    match_response,
+    pull,
+    raw_tables,
+    save_files,
+    values,
+    write_tables,
+)
 from touchline.cli import main
 from touchline.feeds import MATCHES, SCORERS
 from touchline.plans.dashboard.refresh import read_extract
@@ -67,6 +78,22 @@ def test_sync_takes_a_run_from_the_service_to_an_indexed_database(spark, tmp_pat
         assert values(database.read(FACT_MATCHES), "match_id") == [(1,)]
 
 
+def test_run_keeps_what_a_job_derives_in_the_target(spark, odd_dir, warehouse):
+    folders = ["--data", odd_dir, "--target", warehouse.root]
+    assert main(["run", "team_history", *folders], spark) == 0
+    assert_same_rows(warehouse.read_as_published("team_history"), defined_rows(odd_dir, "team_history"))
+    with pytest.raises(SystemExit, match="--output"):
+        main(["run", "top_scorers", *folders], spark)
+
+
+def test_load_reads_saved_documents(spark, warehouse, tmp_path):
+    files = {f"{feed.name}/competition_code=A/20250301T060000Z.json": row["body"] for feed, row in pull(1, "A").items()}
+    save_files(tmp_path / "saved", files)
+    source = ["--layout", "documents", "--source", str(tmp_path / "saved")]
+    assert main(["load", *source, "--target", warehouse.root], spark) == 0
+    assert [warehouse.read(table).count() for table in STAR_SCHEMA] == [1, 1, 1, 2, 1]
+
+
 def test_stream_command(spark, folders, warehouse):
     assert main(["stream", "pull-assembly", *folders], spark) == 0
     states = values(warehouse.read(PULL_STATES), "competition_code", "state", "missing")

@@ -65,10 +65,12 @@ _STREAMS = {
     "pull-assembly": lambda feeds, target: [monitoring.start_pull_assembly(feeds, target)],
 }
 
+_RESERVATIONS = tuple(map(reservations_of, SNAPSHOT_TABLES))
+
 # The tables to which every load, update or batch adds files.
 _GROWING_TABLES = (
     *STAR_SCHEMA,
-    *map(reservations_of, SNAPSHOT_TABLES),
+    *_RESERVATIONS,
     QUARANTINED_PULLS,
     STORED_TOTALS.totals,
     live_views.MATCH_STATES,
@@ -108,8 +110,8 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the star schema's missing tables, and copy the rows of another warehouse if one is given."""
-    target = _warehouse(spark, args)
-    set_up(target, ParquetWarehouse(spark, args.copy_from) if args.copy_from else None)
+    target, source = _warehouse(spark, args), ParquetWarehouse(spark, args.copy_from) if args.copy_from else None
+    set_up(target, source, (*STAR_SCHEMA, *_RESERVATIONS))
     if isinstance(target, DatabaseWarehouse):
         for table in STAR_SCHEMA:
             target.create_indexes(table)
@@ -172,7 +174,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed jobs on a folder, which it leaves unchanged."""
-    result = jobs()[args.job](spark, args.data).where(args.where)
+    job, options = jobs()[args.job], {"target": args.target} if args.target else {}
+    if args.target and "target" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} derives no tables of its own; use --output to keep its result")
+    result = job(spark, args.data, **options).where(args.where)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -269,6 +274,7 @@ def _parser() -> ArgumentParser:
     run = command(_run)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the tables that the job reads")
+    run.add_argument("--target", help="keep the tables or the model that the job derives in this warehouse folder")
     run.add_argument("--where", default="true", help="a condition on the result, such as 'competition_id = 7'")
     run.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
 

@@ -1,5 +1,6 @@
 """Batch jobs and reports.
 
 Each comes as a function over DataFrames (and a warehouse, if it writes) and as a function of `(spark, data_dir)`
-that runs it on the tables of one folder. The second form never changes that folder: jobs that write work on a copy.
+that runs it on the tables of one folder. The second form never changes that folder. Jobs that would change its
+tables work on a copy, and jobs that derive tables of their own take a `target` folder for them.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from touchline.functions.dates import utc_day
 from touchline.operators.keyed import labelled_union, with_known
 from touchline.operators.snapshots import goals_per_match
-from touchline.sources.warehouse import new_warehouse, read_table
+from touchline.sources.warehouse import output_warehouse, read_table
 from touchline.tables import BIGINT, DIM_SCORERS, INT, STAR_SCHEMA, TEXT, Table
 
 # 2 ** 14 registers give distinct counts with a standard error of 0.8%.
@@ -100,14 +100,14 @@ def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("table_name", profiles)
 
 
-def approx_distinct_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_scorers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write summaries that later loads can be combined with, and estimate how many players reach the lists.
 
     One row per nationality and year of loading, with subtotals for each and a grand total, told apart by `level`.
     Distinct counts cannot be added up, but their sketches can be merged without reading the history again.
     """
     sketches = player_sketches(read_table(spark, data_dir, DIM_SCORERS))
-    return distinct_players(new_warehouse(spark).replace(SCORER_SKETCHES, sketches))
+    return distinct_players(output_warehouse(spark, target).replace(SCORER_SKETCHES, sketches))
 
 
 def approx_scoring_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from touchline.operators.star import with_team_attributes
 from touchline.plans.dashboard.standings import best_scorers, live_tables
 from touchline.plans.dashboard.teams import latest_results, pair_records, venue_records
 from touchline.session import concurrently
-from touchline.sources.warehouse import ParquetWarehouse, Warehouse, new_warehouse
+from touchline.sources.warehouse import ParquetWarehouse, Warehouse, output_warehouse
 from touchline.tables import DIM_SCORERS, DIM_TEAMS, FACT_MATCHES, STANDINGS_SNAPSHOT, Table
 
 # The extracts and their keys. Each is sorted by its key, so a filter on competitions skips most files.
@@ -81,10 +81,10 @@ def read_extract(target: ParquetWarehouse, name: str, competition_ids: Sequence[
     return rows if competition_ids is None else rows.where(F.col("competition_id").isin(*competition_ids))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard's extracts to a new folder, and return the team cards.
+def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the dashboard's extracts, and return the team cards.
 
     There is one extract per page, listed in `EXTRACT_KEYS`, and `read_extract` selects competitions from it. A card
     shows a team of a current table with its position, form, home and away points, and best listed scorer.
     """
-    return refresh_extracts(ParquetWarehouse(spark, data_dir), new_warehouse(spark))["team_cards"]
+    return refresh_extracts(ParquetWarehouse(spark, data_dir), output_warehouse(spark, target))["team_cards"]

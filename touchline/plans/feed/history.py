@@ -10,7 +10,7 @@ from touchline.operators.flatten import all_entries, spread
 from touchline.operators.keyed import first_per_key, with_known
 from touchline.operators.ordered import OrderedGroups, Scan, following, previous, row_number
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import new_warehouse, read_table
+from touchline.sources.warehouse import output_warehouse, read_table
 from touchline.tables import BIGINT, DIM_TEAMS, INT, TIMESTAMP, Table
 
 _TEAM_ATTRIBUTES = {name: kind for name, kind in DIM_TEAMS.columns.items() if name not in ("team_id", "loaded_at")}
@@ -69,13 +69,14 @@ def _changes(sightings: DataFrame, scan: Scan) -> DataFrame:
     return compared.where(~F.col("now").eqNullSafe(F.col("before.now")))
 
 
-def team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every version of each team's attributes with the period in which it held.
 
     This is a slowly changing dimension of type 2. Any change between two runs opens a version, also a change back or
     from null to ''. The current version has no `valid_to`.
     """
-    return new_warehouse(spark).replace(TEAM_HISTORY, team_versions(read_table(spark, data_dir, TEAMS.raw)))
+    versions = team_versions(read_table(spark, data_dir, TEAMS.raw))
+    return output_warehouse(spark, target).replace(TEAM_HISTORY, versions)
 
 
 def match_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from touchline.operators.keyed import labelled_union, possible_repeats, skew_joi
 from touchline.operators.ordered import OrderedGroups, Scan, following, previous, row_number
 from touchline.session import concurrently
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import ParquetWarehouse, new_warehouse, read_table, working_copy
+from touchline.sources.warehouse import ParquetWarehouse, output_warehouse, read_table, working_copy
 from touchline.tables import BIGINT, SNAPSHOT_TABLES, STANDINGS_SNAPSHOT, TIMESTAMP, Table
 
 _SERIES = ("competition_id", "season_id", "standing_type", "team_id")
@@ -105,11 +105,11 @@ def snapshot_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_surplus_rows(working_copy(spark, data_dir, *SNAPSHOT_TABLES))
 
 
-def standings_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the standings history as periods in which a team's line did not change.
 
     Most snapshots repeat the one before, since teams play about once a week. Each period has the id and time of its
     first row, the number of rows that it stands for, and the start of the next period as `valid_to`.
     """
     periods = unchanged_periods(read_table(spark, data_dir, STANDINGS_SNAPSHOT))
-    return new_warehouse(spark).replace(STANDINGS_PERIODS, periods)
+    return output_warehouse(spark, target).replace(STANDINGS_PERIODS, periods)

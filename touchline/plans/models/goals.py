@@ -27,7 +27,7 @@ from touchline.operators.results import (
     team_sides,
 )
 from touchline.sources.scratch import Scratch
-from touchline.sources.warehouse import ParquetWarehouse, new_warehouse, read_table
+from touchline.sources.warehouse import ParquetWarehouse, new_warehouse, output_warehouse, read_table
 from touchline.tables import BIGINT, DOUBLE, FACT_MATCHES, Table
 
 TEST_START = date(2024, 7, 1)
@@ -145,14 +145,16 @@ def forecast_points(matches: DataFrame, model: GoalsModel, cutoff: date) -> Data
     return forecast.withColumn("forecast_points", F.col("points_before") + F.col("gain")).drop("gain")
 
 
-def team_goals_model(spark: SparkSession, data_dir: str, test_start: date = TEST_START) -> DataFrame:
+def team_goals_model(
+    spark: SparkSession, data_dir: str, test_start: date = TEST_START, target: str | None = None
+) -> DataFrame:
     """Learn each team's attack and defence before `test_start`, and predict the goals of all later matches.
 
     One row per match with two teams from that day on; `is_played` marks those on which the model can be scored. The
     strengths are written to the table team_strengths.
     """
     matches = read_table(spark, data_dir, FACT_MATCHES)
-    return predicted_goals(matches, fit_goals_model(matches, test_start, new_warehouse(spark)), test_start)
+    return predicted_goals(matches, fit_goals_model(matches, test_start, output_warehouse(spark, target)), test_start)
 
 
 def season_points_forecast(spark: SparkSession, data_dir: str, cutoff: date = MID_SEASON) -> DataFrame:

@@ -14,7 +14,7 @@ from touchline.operators.keyed import skew_join
 from touchline.operators.results import implied_winner, played_matches, record, scored_sides
 from touchline.plans.models.goals import TEST_START, plausible_goals
 from touchline.sources.scratch import Scratch, materialize
-from touchline.sources.warehouse import ParquetWarehouse, new_warehouse, read_table
+from touchline.sources.warehouse import ParquetWarehouse, output_warehouse, read_table
 from touchline.tables import BIGINT, DOUBLE, FACT_MATCHES, Table
 
 log = logging.getLogger(__name__)
@@ -119,10 +119,12 @@ def saved_outcome_model(warehouse: ParquetWarehouse) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(f"{warehouse.root}/{MODEL_FOLDER}/{warehouse.version(OUTCOME_SCORES).note}")
 
 
-def match_outcome_model(spark: SparkSession, data_dir: str, test_start: date = TEST_START) -> DataFrame:
+def match_outcome_model(
+    spark: SparkSession, data_dir: str, test_start: date = TEST_START, target: str | None = None
+) -> DataFrame:
     """Train and save a model of match outcomes, and give its probabilities for the matches it has not seen.
 
     One row per played match from `test_start` on. The model's log loss on them is logged and written to the table
     outcome_model_scores, beside that of always predicting the usual shares.
     """
-    return train_and_test(read_table(spark, data_dir, FACT_MATCHES), test_start, new_warehouse(spark))
+    return train_and_test(read_table(spark, data_dir, FACT_MATCHES), test_start, output_warehouse(spark, target))

@@ -17,7 +17,7 @@ from touchline.operators.validation import OK, checked_pulls, checked_responses
 from touchline.session import concurrently
 from touchline.sources.responses import read_feeds
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import ParquetWarehouse, new_warehouse, read_table
+from touchline.sources.warehouse import ParquetWarehouse, output_warehouse, read_table
 from touchline.tables import INT, TEXT, Table
 
 _VIOLATIONS = list_type({"column_name": TEXT, "rule": TEXT, "length": INT})
@@ -103,18 +103,29 @@ def quarantine_violations(responses: Mapping[Feed, DataFrame], warehouse: Parque
 def kickoff_quality(responses: DataFrame) -> DataFrame:
     """Per code: missing, valid and invalid kick-off texts, and those that an offset shifts to another UTC day."""
     text, date = F.col("utc_date"), F.col("match_date")
+    counts = {
+        "entries": F.count("*"),
+        "missing": F.count_if(text.isNull()),
+        "valid": F.count(date),
+        "invalid": F.count_if(text.isNotNull() & date.isNull()),
+        "shifted": F.count_if(date != utc_day("match_timestamp")),
+    }
+    # Every delivery of a response adds the same counts. Dividing by their number spares the bodies a shuffle.
+    deliveries = F.count_if(F.col("entry_no") == 1)
     return (
-        all_entries(distinct_responses(responses), MATCHES.only("utc_date"))
-        .groupBy("competition_code")
+        all_entries(spread(responses), MATCHES.only("utc_date"))
+        .groupBy(*PULL)
         .agg(
-            F.count("*").alias("entries"),
-            F.count_if(text.isNull()).alias("missing"),
-            F.count(date).alias("valid"),
-            F.count_if(text.isNotNull() & date.isNull()).alias("invalid"),
-            F.count_if(date != utc_day("match_timestamp")).alias("shifted"),
+            *(F.call_function("div", count, deliveries).alias(name) for name, count in counts.items()),
             F.min(date).alias("first_date"),
             F.max(date).alias("last_date"),
         )
+        .groupBy("competition_code")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
 
 
@@ -192,13 +203,13 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull_freshness(read_feeds(spark, data_dir))
 
 
-def table_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_constraint_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the incoming rows that length limits or primary keys would reject, and count them.
 
-    The rows go, uncut, to a `_rejects` table beside their target. The result has one row per response, column and
+    The rows go, uncut, to tables such as dim_teams_rejects. The result has one row per response, column and
     broken rule: 'too_long', 'null_key' or 'repeated_key'. Lengths are in code points.
     """
-    return quarantine_violations(read_feeds(spark, data_dir), new_warehouse(spark))
+    return quarantine_violations(read_feeds(spark, data_dir), output_warehouse(spark, target))
 
 
 def match_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,6 +219,11 @@ def new_warehouse(spark: SparkSession) -> ParquetWarehouse:
     return ParquetWarehouse(spark, str(new_folder(spark, "warehouse")))
 
 
+def output_warehouse(spark: SparkSession, target: str | None) -> ParquetWarehouse:
+    """Where a job puts the tables that it derives: under `target`, or else in a new warehouse in the shared folder."""
+    return ParquetWarehouse(spark, target) if target else new_warehouse(spark)
+
+
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> ParquetWarehouse:
     """A warehouse in the shared folder that starts as a copy of `tables`, for runs that must not change them."""
     copy = new_warehouse(spark)
