@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -99,6 +100,13 @@ def test_changing_a_copy_leaves_the_original_alone(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_warehouse_that_is_copied_elsewhere_reads_its_own_files(spark, warehouse, tmp_path):
+    warehouse.append(NOTES, notes(spark, a=1))
+    moved = ParquetWarehouse(spark, shutil.copytree(warehouse.root, tmp_path / "elsewhere"))
+    assert stored(moved) == [(1, "a")]
+    assert all("/elsewhere/" in file for file in moved.read(NOTES).inputFiles())
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), NOTES)

@@ -24,7 +24,7 @@ from touchline.operators.flatten import (
     responses_of,
     spread,
 )
-from touchline.operators.keyed import first_per_key, with_known, without_keys_in
+from touchline.operators.keyed import first_per_key, narrowed_to, with_known, without_keys_in
 from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import Warehouse
@@ -58,15 +58,24 @@ def valid_offers(responses: DataFrame, feed: Feed, with_dates: bool = False) ->
 
 
 def append_offered(
-    warehouse: Warehouse, feed: Feed, responses: DataFrame, offers: DataFrame, turn: Column | str = "competition_code"
+    warehouse: Warehouse,
+    feed: Feed,
+    responses: DataFrame,
+    offers: DataFrame,
+    turn: Column | str = "competition_code",
+    small_batch: bool = False,
 ) -> DataFrame:
-    """Load what is new among the `offers` of valid responses. Of several entries with one key, the first counts."""
+    """Load what is new among the `offers` of valid responses. Of several entries with one key, the first counts.
+
+    With `small_batch`, the offers are expected to be written down and far fewer than the stored rows.
+    """
     table = feed.table
     if table in SNAPSHOT_TABLES:
         return _append_snapshots(warehouse, feed, responses, offers, turn)
+    stored = narrowed_to(warehouse.read(table), offers, table.key) if small_batch else warehouse.read(table)
     firsts = first_per_key(offers, table.key, ["run_at", turn, "entry_no"])
     with Scratch(warehouse.spark) as scratch:
-        entries = picked_entries(responses, feed, _unseen(firsts, warehouse.read(table), table), scratch)
+        entries = picked_entries(responses, feed, _unseen(firsts, stored, table), scratch)
         return warehouse.append(table, entries.select(*table.columns, *PULL))
 
 
@@ -120,10 +129,13 @@ def _append_snapshots(
     """
     table, reservations = feed.table, reservations_of(feed.table)
     stored, reserved = warehouse.read(table), warehouse.read(reservations)
-    highest_id = stored.select("id").union(reserved.select("last_id")).select(F.zeroifnull(F.max("id"))).scalar()
 
-    # Only the days on offer matter. As a literal, their start lets files and databases skip the older history.
-    (first_run,) = offers.select(F.unix_micros(F.min("run_at"))).first()
+    # Only the days on offer matter, and ids that were not handed out here. As literals, both bounds let files and
+    # databases skip the rest of the history.
+    highest_reserved = reserved.select(F.zeroifnull(F.max("last_id"))).scalar()
+    first_run, reserved_up_to = offers.select(F.unix_micros(F.min("run_at")), highest_reserved).first()
+    foreign_ids = stored.where(F.col("id") > reserved_up_to)
+    highest_id = foreign_ids.select(F.coalesce(F.max("id"), F.lit(reserved_up_to))).scalar()
     first_day = utc_floor(F.timestamp_micros(F.lit(first_run)), MICROS_PER_DAY)
     stored, reserved = stored.where(F.col("loaded_at") >= first_day), reserved.where(F.col("run_at") >= first_day)
 

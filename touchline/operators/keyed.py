@@ -78,14 +78,18 @@ def within_range_of(batch: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(and_, checks)
 
 
-def look_up(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join of a written `batch` to a `table` that may be far larger. Both have one row per key.
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a `table` whose keys occur in a written `batch`, which may be far smaller.
 
-    Spark cannot broadcast the left side of a left join, and would shuffle the whole table. Cutting the table down
-    to the batch's keys first puts the batch on the side that is broadcast while it is small.
+    Spark cannot broadcast the left side of a left or anti-join, and would shuffle the whole table to meet the batch.
+    Here the batch is on the side that is broadcast while it is small.
     """
-    wanted = table.where(within_range_of(batch, keys)).join(batch.select(*keys), list(keys), "left_semi")
-    return batch.join(wanted, list(keys), "left")
+    return table.where(within_range_of(batch, keys)).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def look_up(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of a written `batch` to a `table` that may be far larger. Both have one row per key."""
+    return batch.join(narrowed_to(table, batch, keys), list(keys), "left")
 
 
 def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

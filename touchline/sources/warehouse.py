@@ -17,7 +17,7 @@ import json
 import logging
 import posixpath
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
@@ -144,7 +144,10 @@ class ParquetWarehouse:
 
     def _published(self, name: str) -> Version | None:
         newest = Location(self.spark, f"{self.root}/{name}/versions/*.json").last_match()
-        return Version(**json.loads(newest.read_text())) if newest else None
+        if not newest:
+            return None
+        version, root = Version(**json.loads(newest.read_text())), str(Location(self.spark, self.root))
+        return replace(version, paths=[path if urlsplit(path).scheme else f"{root}/{path}" for path in version.paths])
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
@@ -197,7 +200,10 @@ class ParquetWarehouse:
         return sorted({*paths, *siblings} - folders - files)
 
     def _publish(self, table: Table, after: Version, paths: list[str], note: str | None = None) -> None:
-        version = Version(after.number + 1, paths, note, table.schema.simpleString())
+        # Paths within the root are noted relative to it, so that a warehouse can be moved as a whole.
+        root = str(Location(self.spark, self.root))
+        relative = [path.removeprefix(f"{root}/") for path in paths]
+        version = Version(after.number + 1, relative, note, table.schema.simpleString())
         file = Location(self.spark, f"{self.root}/{table.name}/versions/{version.number:010d}.json")
         file.create_text(json.dumps(asdict(version), indent=1))
 

@@ -13,7 +13,6 @@ from touchline.feeds import MATCHES, Feed
 from touchline.functions.dates import utc_day
 from touchline.operators.incremental import append_dates, append_offered, valid_offers
 from touchline.operators.keyed import labelled_union
-from touchline.plans.loading.single_tables import load_table
 from touchline.sources.responses import stream_feeds
 from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import ParquetWarehouse, Warehouse, working_copy
@@ -23,13 +22,11 @@ from touchline.tables import SNAPSHOT_TABLES, STAR_SCHEMA, Table
 
 def load_batch(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
     """Load a batch into the feed's table. What matches offer is read once for their table and the calendar."""
-    if feed is not MATCHES:
-        load_table(responses, feed, warehouse)
-        return
     with Scratch(warehouse.spark) as scratch:
         offers = scratch.save(valid_offers(responses, feed, with_dates=True))
-        append_offered(warehouse, feed, responses, offers)
-        append_dates(warehouse, offers)
+        append_offered(warehouse, feed, responses, offers, small_batch=True)
+        if feed is MATCHES:
+            append_dates(warehouse, offers)
 
 
 def start_loading(responses: Mapping[Feed, DataFrame], target: StreamTarget) -> list[StreamingQuery]:
