@@ -93,6 +93,7 @@ def test_load_survives_a_failed_write_also_without_competition_ids(spark, wareho
 
 def test_quarantine_keeps_each_body_of_a_failing_pull_once_with_the_reason(spark, warehouse, tmp_path):
     bad = pull(2, "B")
+    # The broken body is made up for the test.
     bad[TEAMS]["body"] = "<html>"
     del bad[SCORERS]
     folder = write_tables(tmp_path / "raw", raw_tables(pull(1, "A"), bad, bad))
