@@ -113,3 +113,16 @@ def margin_ratings(results):
         system[team, opponent] -= 1
         totals[team] += row["goals_for"] - row["goals_against"]
     return dict(zip(index, np.linalg.solve(system, totals)))
+
+
+def goal_strengths(results):
+    """Attack and defence by team, after far more plain sweeps than they need."""
+    teams = sorted({row["team_id"] for row in results})
+    team, opponent = (np.searchsorted(teams, [row[side] for row in results]) for side in ("team_id", "opponent_id"))
+    goals, away = np.array([(row["goals_for"], row["venue"] == "AWAY") for row in results]).T
+    par = ((np.bincount(away, goals) + 1) / (np.bincount(away) + 1))[away]
+    defence = np.ones(len(teams))
+    for _ in range(2000):
+        attack = (np.bincount(team, goals) + 15) / (np.bincount(team, par * defence[opponent]) + 15)
+        defence = (np.bincount(opponent, goals) + 15) / (np.bincount(opponent, par * attack[team]) + 15)
+    return dict(zip(teams, attack)), dict(zip(teams, defence))

@@ -21,7 +21,13 @@ from tests.support import (
 from touchline.plans.models import outcomes
 from touchline.plans.models.connections import linked_teams, team_components
 from touchline.plans.models.elo import elo_ratings
-from touchline.plans.models.goals import MID_SEASON, TEST_START, season_points_forecast, team_goals_model
+from touchline.plans.models.goals import (
+    MID_SEASON,
+    TEST_START,
+    fit_goals_model,
+    season_points_forecast,
+    team_goals_model,
+)
 from touchline.plans.models.margin_ratings import adjusted_team_ratings
 from touchline.plans.models.styles import team_style_clusters
 from touchline.sources.warehouse import read_table
@@ -154,13 +160,29 @@ def test_predictions_need_no_history(spark, tmp_path, job):
     assert all(value > 0 and isfinite(value) for value in row.values() if isinstance(value, float))
 
 
-@pytest.mark.parametrize("job", [team_goals_model, outcomes.match_outcome_model])
-def test_a_mistyped_score_counts_no_more_than_a_rout(spark, tmp_path, job):
-    def predictions(goals):
-        matches = [stored_match(1, score=(goals, 0), kickoff="2023-01-01"), stored_match(2, kickoff="2023-02-01")]
-        return job(spark, write_tables(tmp_path / str(goals), {FACT_MATCHES: [*matches, stored_match(3)]}))
+def test_twelve_goals_count_for_more_than_ten(spark, warehouse):
+    def learnt(goals):
+        earlier = [stored_match(1, score=(goals, 0), kickoff="2023-01-01"), stored_match(2, 3, 4, kickoff="2023-02-01")]
+        matches = frame(spark, FACT_MATCHES, [*earlier, stored_match(3)])
+        attack = by_key(fit_goals_model(matches, TEST_START, warehouse).strengths, "team_id")[1]["attack"]
+        return attack, by_key(outcomes.match_examples(matches), "match_id")[3]["features"][0]
+
+    (attack_by_ten, margin_by_ten), (attack_by_twelve, margin_by_twelve) = learnt(10), learnt(12)
+    assert attack_by_twelve > attack_by_ten
+    assert (margin_by_ten, margin_by_twelve) == pytest.approx((2 * 10 / 11, 2 * 12 / 11))
+
+
+def test_strengths_are_the_fixed_point_of_plain_sweeps(spark, data_dir, warehouse):
+    model = fit_goals_model(read_table(spark, data_dir, FACT_MATCHES), TEST_START, warehouse)
+    sides = [row for row in defined_rows(data_dir, "results_by_team") if (row["match_date"] or TEST_START) < TEST_START]
+    for name, expected in zip(("attack", "defence"), brute_force.goal_strengths(sides)):
+        assert dict(values(model.strengths, "team_id", name)) == pytest.approx(expected, rel=5e-4)
+
 
-    assert_same_rows(predictions(9999), predictions(10))
+def test_a_fit_that_does_not_settle_is_an_error(spark, odd_dir, warehouse, monkeypatch):
+    monkeypatch.setattr("touchline.plans.models.goals._MAX_SWEEPS", 1)
+    with pytest.raises(ArithmeticError):
+        fit_goals_model(read_table(spark, odd_dir, FACT_MATCHES), TEST_START, warehouse)
 
 
 def test_style_clusters_are_tight_and_settled(spark, sample_dir):

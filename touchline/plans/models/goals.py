@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +36,10 @@ MID_SEASON = date(2024, 1, 1)
 
 # Each team starts with this many goals scored and conceded exactly as expected, which tames short records.
 _PRIOR_GOALS = 15.0
-_SWEEPS = 2
-# A side's goals count up to this many in training, so that one mistyped score cannot ruin a model.
-_MOST_GOALS = 10
+# The fit ends when a further sweep would change no strength by more than this share.
+TOLERANCE = 1e-5
+_MAX_SWEEPS = 500
+_REMEMBERED_SWEEPS = 8
 # With this slope the logistic function stays within 0.01 of the normal distribution function.
 _NORMAL_SLOPE = 1.702
 
@@ -63,20 +65,18 @@ class GoalsModel:
         return fixtures.fillna(1.0, factors).withColumns(expected).drop(*factors)
 
 
-def plausible_goals(goals: Column | str) -> Column:
-    return F.least(F.greatest(goals, F.lit(0)), F.lit(_MOST_GOALS))
-
-
-def fit_goals_model(matches: DataFrame, before: date, warehouse: ParquetWarehouse) -> GoalsModel:
+def fit_goals_model(
+    matches: DataFrame, before: date, warehouse: ParquetWarehouse, tolerance: float = TOLERANCE
+) -> GoalsModel:
     """Learn from the matches played before a date, and write each team's strengths to the warehouse.
 
-    Attack and defence are fitted in turns: each is the goals that fell over the goals that the opponents' other
-    strength leads one to expect.
+    Each strength is the goals that fell over the goals that the opponents' other strength leads one to expect. Every
+    goal counts, however high the score. A negative score is no number of goals and teaches nothing.
     """
     at_home = F.col("at_home")
-    results = results_by_team(matches.where(F.col("match_date") < before))
+    results = results_by_team(matches.where(F.col("match_date") < before)).where(F.col("goals_for") >= 0)
     pairings = results.groupBy("team_id", "opponent_id", "at_home").agg(
-        F.count("*").alias("matches"), F.sum(plausible_goals("goals_for")).alias("goals")
+        F.count("*").alias("matches"), F.sum("goals_for").alias("goals")
     )
 
     def mean_goals(venue: Column) -> Column:
@@ -84,22 +84,54 @@ def fit_goals_model(matches: DataFrame, before: date, warehouse: ParquetWarehous
         goals, matches = (F.zeroifnull(F.sum(F.when(venue, F.col(name)))) + 1 for name in ("goals", "matches"))
         return goals / matches
 
-    with Scratch(matches.sparkSession) as scratch:
+    with Scratch(matches.sparkSession) as scratch, Scratch(matches.sparkSession) as sweeps:
         pairings, means = scratch.save_measured(pairings, home=mean_goals(at_home), away=mean_goals(~at_home))
         venue_mean = F.when(at_home, means["home"]).otherwise(means["away"])
         pairings = pairings.withColumn("par", F.col("matches") * venue_mean)
-        defence = _strength(pairings.withColumn("strength", F.lit(1.0)), "opponent_id")
-        for _ in range(_SWEEPS):
-            attack = _strength(skew_join(pairings, defence, ["opponent_id"], "left"), "team_id")
-            defence = _strength(skew_join(pairings, attack, ["team_id"], "left"), "opponent_id")
-        strengths = attack.toDF("team_id", "attack").join(defence.toDF("team_id", "defence"), "team_id")
-        return GoalsModel(means["home"], means["away"], warehouse.replace(TEAM_STRENGTHS, strengths))
+        defence = _settled_defence(pairings, tolerance, sweeps)
+        attack = _strength(pairings, "team_id", defence)
+        strengths = attack.toDF("team_id", "attack").join(defence.toDF("team_id", "defence"), "team_id", "full")
+        return GoalsModel(means["home"], means["away"], warehouse.replace(TEAM_STRENGTHS, strengths.fillna(1.0)))
+
+
+def _settled_defence(pairings: DataFrame, tolerance: float, sweeps: Scratch) -> DataFrame:
+    """The defence that comes out again when a sweep fits the attack to it, and then the defence to that attack.
+
+    Plain sweeps settle slowly. Each one therefore starts from the blend of the last results that would have changed
+    least (Anderson, 1965). Results and changes are logarithms, newest first, and stay in a table.
+    """
+    nothing_yet = F.array().cast("array<double>")
+    state = pairings.select("opponent_id").distinct().withColumns({"results": nothing_yet, "changes": nothing_yet})
+    blend, products = [], np.zeros((0, 0))
+    for _ in range(_MAX_SWEEPS):
+        terms = F.zip_with("results", F.lit(blend).cast("array<double>"), lambda result, share: result * share)
+        state = state.withColumn("start", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        attack = _strength(pairings, "team_id", state.select("opponent_id", F.exp("start").alias("strength")))
+        newest = {"results": F.ln("strength"), "changes": F.ln("strength") - F.col("start")}
+        recent = {name: F.slice(F.array_prepend(name, value), 1, _REMEMBERED_SWEEPS) for name, value in newest.items()}
+        swept = state.join(_strength(pairings, "opponent_id", attack), "opponent_id").withColumns(recent)
+        change = [F.get("changes", age) for age in range(_REMEMBERED_SWEEPS)]
+        state, sums = sweeps.save_measured(
+            swept.select("opponent_id", *recent),
+            largest=F.zeroifnull(F.max(F.abs(change[0]))),
+            products=F.array(*(F.sum(change[0] * earlier) for earlier in change)),
+        )
+        sweeps.keep_newest(1)
+        if sums["largest"] <= tolerance:
+            return state.select("opponent_id", F.exp(F.get("results", 0)).alias("strength"))
+
+        products = np.pad(products, (1, 0))[:_REMEMBERED_SWEEPS, :_REMEMBERED_SWEEPS]
+        products[0] = products[:, 0] = sums["products"][: len(products)]
+        shares = np.linalg.solve(products + 1e-9 * np.diag(products.diagonal()), np.ones(len(products)))
+        blend = (shares / shares.sum()).tolist()
+    raise ArithmeticError(f"The strengths did not settle in {_MAX_SWEEPS} sweeps")
 
 
-def _strength(pairings: DataFrame, side: str) -> DataFrame:
-    """The strength of one `side` of the pairings, given the other side's in the column `strength`."""
+def _strength(pairings: DataFrame, side: str, other: DataFrame) -> DataFrame:
+    """The strength of one `side` of the pairings, given the id and `strength` of the `other`."""
     expected = F.sum(F.col("par") * F.col("strength"))
-    return pairings.groupBy(side).agg(((F.sum("goals") + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)).alias("strength"))
+    strength = (F.sum("goals") + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)
+    return skew_join(pairings, other, other.columns[:1]).groupBy(side).agg(strength.alias("strength"))
 
 
 def predicted_goals(matches: DataFrame, model: GoalsModel, start: date) -> DataFrame:
