@@ -26,8 +26,8 @@ def scanned_one_by_one(rows):
             }
 
 
-@pytest.mark.parametrize(("max_rows", "max_listed"), [(1000, 1000), (20, 1000), (1, 1000), (3, 2)])
-def test_scan_gives_the_same_rows_however_groups_are_sliced(spark, monkeypatch, max_rows, max_listed):
+@pytest.mark.parametrize("max_rows", [1000, 20, 1, 3])
+def test_scan_gives_the_same_rows_however_groups_are_sliced(spark, max_rows):
     draw = random.Random(2)
     keys = ["hot"] * 150 + [None] * 40 + [""] * 21 + ["edge"] * 20 + ["single"]
     rows = [
@@ -35,7 +35,6 @@ def test_scan_gives_the_same_rows_however_groups_are_sliced(spark, monkeypatch,
         for id_, key in enumerate(draw.sample(keys, len(keys)))
     ]
     frame = spark.createDataFrame(rows, "key string, at int, id int, sparse int")
-    monkeypatch.setattr(ordered, "_MAX_LISTED_GROUPS", max_listed)
     with settings(spark, {MAX_GROUP_ROWS: max_rows, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         scanned = OrderedGroups(["key"], sized_by=frame).scan(
             frame,
@@ -58,3 +57,11 @@ def test_a_large_group_is_shared_among_tasks(spark):
         tasks = by_task.agg(F.count("*").alias("rows"), F.max("number").alias("last")).collect()
     assert max(task.last for task in tasks) == 15_001
     assert max(task.rows for task in tasks) < 4_000
+
+
+def test_only_large_groups_are_sliced_however_many_they_are(spark, monkeypatch):
+    rows = spark.range(7000).withColumn("key", F.expr("if(id < 6000, id % 2000, id)"))
+    monkeypatch.setattr(OrderedGroups, "_scan_in_slices", lambda _, part, *__, **___: part.withColumn("n", F.lit(-1)))
+    with settings(spark, {MAX_GROUP_ROWS: 2}):
+        scanned = OrderedGroups(["key"], sized_by=rows).scan(rows, ["id"], n=ordered.row_number())
+    assert dict(scanned.groupBy("n").count().collect()) == {-1: 6000, 1: 1000}

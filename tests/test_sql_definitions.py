@@ -14,7 +14,6 @@ JOBS_WITH_ORDERED_GROUPS = [
     "cumulative_goals",
     "derive_standings",
     "duplicate_fixtures",
-    "fixture_congestion",
     "match_change_log",
     "player_careers",
     "scorer_consistency",

@@ -17,13 +17,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import floor_div
-from touchline.operators.keyed import Order
+from touchline.operators.keyed import Order, skew_join
 from touchline.sources.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
-# With more large groups than this it no longer pays to single them out, and all groups are sliced.
-_MAX_LISTED_GROUPS = 1000
 
 
 @dataclass(frozen=True)
@@ -107,11 +105,10 @@ class OrderedGroups:
     def __init__(self, keys: Sequence[str], sized_by: DataFrame):
         self._keys = list(keys)
         self._max_rows = int(sized_by.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-        group = F.xxhash64(*keys)
-        sizes = sized_by.groupBy(group.alias("group")).count().where(F.col("count") > self._max_rows)
-        large = [row.group for row in sizes.orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 1)]
-        self._any_large = bool(large)
-        self._is_large = group.isin(large) if len(large) <= _MAX_LISTED_GROUPS else F.lit(True)
+        self._hash = F.xxhash64(*keys)
+        sizes = sized_by.groupBy(self._hash.alias("_hash")).count()
+        large = sizes.where(F.col("count") > self._max_rows).select("_hash")
+        self._large = materialize(large) if large.orderBy("_hash").take(1) else None
 
     def subdivided(self, *keys: str) -> OrderedGroups:
         """The same groups, split further by `keys`. The parts of a large group count as large."""
@@ -119,27 +116,18 @@ class OrderedGroups:
         finer._keys = [*self._keys, *keys]
         return finer
 
-    def route(
-        self,
-        rows: DataFrame,
-        ordinary: Callable[[DataFrame], DataFrame],
-        large: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Apply one function to the rows of ordinary groups and another to those of large groups."""
-        if not self._any_large:
-            return ordinary(rows)
-        return ordinary(rows.where(~self._is_large)).unionByName(large(rows.where(self._is_large)))
-
     def apply(self, rows: DataFrame, steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
         """Run `steps` on both kinds of groups, each with the scan that suits it.
 
         Ordinary groups are then shuffled only once, however many scans and aggregates per group follow each other.
         """
-        return self.route(
-            rows,
-            ordinary=lambda part: steps(part, self._scan_whole),
-            large=lambda part: steps(part, self._scan_in_slices),
+        if self._large is None:
+            return steps(rows, self._scan_whole)
+        ordinary, large = (
+            skew_join(rows.withColumn("_hash", self._hash), self._large, ["_hash"], how).drop("_hash")
+            for how in ("left_anti", "left_semi")
         )
+        return steps(ordinary, self._scan_whole).unionByName(steps(large, self._scan_in_slices))
 
     def scan(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
         """A single `Scan` of all groups."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import skew_join, with_known
-from touchline.operators.ordered import OrderedGroups
 from touchline.operators.results import (
     POINTS_FOR_WIN,
     SEASON,
@@ -123,33 +122,21 @@ def shared_opponent_records(matches: DataFrame) -> DataFrame:
 
 
 def workload(matches: DataFrame) -> DataFrame:
-    """Each team's days of rest before each of its matches, and its matches of the two weeks before that day."""
-    results = results_by_team(matches, "match_date").select("match_id", "team_id", "match_date", "points")
-    return OrderedGroups(["team_id"], sized_by=results).route(
-        results,
-        ordinary=lambda rows: _with_workload(rows.withColumn("matches", F.lit(1))),
-        large=_with_workload_by_day,
-    )
-
+    """Each team's days of rest before each of its matches, and its matches of the two weeks before that day.
 
-def _with_workload(rows: DataFrame) -> DataFrame:
-    """Add both measures to rows that each stand for a number of `matches`."""
-    team = Window.partitionBy("team_id")
-    recent = team.orderBy("day").rangeBetween(-_WORKLOAD_DAYS, -1)
+    The window sees one row per team and day, which the calendar bounds, and a join spreads it over the matches.
+    """
+    day = ["team_id", "match_date"]
+    results = results_by_team(matches, "match_date").select("match_id", *day, "points")
+    counted = results.groupBy(day).agg(F.count("*").alias("matches"), F.min("match_id").alias("first_id"))
+    in_time_order = Window.partitionBy("team_id").orderBy(F.unix_date("match_date"))
     measures = {
-        "rest_days": F.col("day") - F.lag("day").over(team.orderBy("day", "match_id")),
-        "matches_last_14_days": F.zeroifnull(F.sum("matches").over(recent)),
+        "rest_days": F.date_diff("match_date", F.lag("match_date").over(in_time_order)),
+        "matches_last_14_days": F.zeroifnull(F.sum("matches").over(in_time_order.rangeBetween(-_WORKLOAD_DAYS, -1))),
     }
-    return rows.withColumn("day", F.unix_date("match_date")).withColumns(measures).drop("day", "matches")
-
-
-def _with_workload_by_day(results: DataFrame) -> DataFrame:
-    """The same measures for teams with very many matches: the window sees one row a day, and a join spreads it."""
-    day = ["team_id", "match_date"]
-    counted = results.groupBy(day).agg(F.count("*").alias("matches"), F.min("match_id").alias("match_id"))
-    days = _with_workload(counted).withColumnRenamed("match_id", "first_id")
     rest = F.when(F.col("match_id") == F.col("first_id"), F.col("rest_days")).otherwise(0)
-    return skew_join(results, days, day).withColumn("rest_days", rest).drop("first_id")
+    measured = skew_join(results, counted.withColumns(measures), day).withColumn("rest_days", rest)
+    return measured.select(*results.columns, *measures)
 
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
