@@ -54,12 +54,31 @@ def test_files_of_one_folder_can_be_changed_one_after_the_other(spark, tmp_path)
     assert stored(warehouse) == [(1, "a"), (2, "b"), (3, "old")]
 
 
-def test_a_merge_refuses_to_lose_columns_that_lie_in_folder_names(spark, tmp_path):
-    notes(spark, a=1, b=2).write.partitionBy("text").parquet(str(tmp_path / "notes.parquet"))
+def test_a_partitioned_table_keeps_the_columns_that_lie_in_folder_names(spark, tmp_path):
+    notes(spark, a=1, b=2, c=3).write.partitionBy("id").parquet(str(tmp_path / "notes.parquet"))
     warehouse = ParquetWarehouse(spark, tmp_path)
-    with pytest.raises(ValueError, match="subfolders"):
-        warehouse.merge(NOTES, notes(spark, c=1))
-    assert stored(warehouse) == [(1, "a"), (2, "b")]
+    warehouse.append(NOTES, notes(spark, d=4))
+    warehouse.merge(NOTES, notes(spark, e=1))
+    warehouse.delete(NOTES, notes(spark, b=2))
+    assert warehouse.read(NOTES).schema == NOTES.schema
+    assert stored(warehouse) == [(1, "e"), (3, "c"), (4, "d")]
+
+
+def test_a_job_that_knows_fewer_columns_may_not_write(spark, warehouse):
+    warehouse.append(NOTES, notes(spark, a=1))
+    with pytest.raises(ValueError, match="would lose: text"):
+        warehouse.replace(Table("notes", ("id",), {"id": BIGINT}), spark.range(1))
+    assert stored(warehouse) == [(1, "a")]
+
+
+def test_the_newest_version_is_found_with_few_requests(warehouse, monkeypatch):
+    warehouse.create(NOTES)
+    for number in range(1, 70):
+        assert warehouse.version(NOTES).number == number
+        warehouse._publish(NOTES, warehouse.version(NOTES), [])
+    asked, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda location: asked.append(location) or exists(location))
+    assert warehouse.version(NOTES).number == 70 and len(asked) <= 14
 
 
 def test_delete_and_replace_may_empty_a_table(spark, warehouse):

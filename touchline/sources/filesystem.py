@@ -11,7 +11,6 @@ class Location:
     """A file or folder, reached through Hadoop's FileSystem API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._java = spark.sparkContext._jvm
         unqualified = self._java.org.apache.hadoop.fs.Path(str(path))
         self._fs = unqualified.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,10 +23,11 @@ class Location:
         """False only if the file system says so; an outage raises."""
         return self._fs.exists(self._path)
 
-    def last_match(self) -> Location | None:
-        """Read this path as a glob pattern, and give the last of its matches by name."""
-        matches = self._fs.globStatus(self._path)
-        return Location(self._spark, matches[len(matches) - 1].getPath().toString()) if matches else None
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a name that is not in use."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -54,5 +54,5 @@ class OwnFolder(Location):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def remove(self, subfolder: str | None = None) -> None:
+        self._fs.delete(self._path.suffix(f"/{subfolder}") if subfolder else self._path, True)

@@ -7,21 +7,22 @@ write goes to a new folder and is published by a small version file that lists t
     <root>/<table>/versions/0000000007.json
 
 Published files never change. A merge therefore rewrites only the files that hold a changed row, and a copy of the
-warehouse shares its files with the original. A plain `<root>/<table>.parquet` counts as the table's version 0.
-Each table has one writer at a time.
+warehouse shares its files with the original. A plain `<root>/<table>.parquet` counts as the table's version 0,
+whether it is partitioned or not. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import posixpath
+import re
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -41,8 +42,8 @@ class Warehouse(Protocol):
     def create(self, table: Table) -> None:
         """Create the table unless it exists."""
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A missing table is empty; any other failure raises."""
+    def read(self, table: Table, must_exist: bool = False) -> DataFrame:
+        """The table's rows. A missing table is empty unless it `must_exist`; any other failure raises."""
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return them as written.
@@ -142,20 +143,44 @@ class ParquetWarehouse:
             if current:
                 target._publish(table, _NO_VERSION, current.paths, current.note)
 
+    def _version_file(self, name: str, number: int) -> Location:
+        return Location(self.spark, f"{self.root}/{name}/versions/{number:010d}.json")
+
     def _published(self, name: str) -> Version | None:
-        newest = Location(self.spark, f"{self.root}/{name}/versions/*.json").last_match()
+        """Versions are numbered without gaps, so bisection finds the newest without listing the others."""
+
+        def is_missing(number: int) -> bool:
+            return not self._version_file(name, number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
         if not newest:
             return None
-        version, root = Version(**json.loads(newest.read_text())), str(Location(self.spark, self.root))
+        version = Version(**json.loads(self._version_file(name, newest).read_text()))
+        root = str(Location(self.spark, self.root))
         return replace(version, paths=[path if urlsplit(path).scheme else f"{root}/{path}" for path in version.paths])
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
+    def _scan(self, table: Table, paths: Sequence[str], *more: Column) -> DataFrame:
+        """The files of an adopted table are read on their own, as the names of their folders may hold columns."""
+        by_base: dict[str | None, list[str]] = {}
+        for path in paths:
+            folder = _folder_of(table, path)
+            by_base.setdefault(folder if folder.endswith(".parquet") else None, []).append(path)
+        scans = [
+            self.spark.read.schema(table.schema)
+            .options(**({"basePath": base} if base and base not in parts else {}))
+            .parquet(*parts)
+            .select(*table.columns, *more)
+            for base, parts in by_base.items()
+        ]
+        return union_all(scans) if scans else table.empty(self.spark)
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], DataFrame]:
         """Write rows to a new, unpublished folder. Gives its path, or none for an empty batch, and the rows."""
         folder = OwnFolder(self.spark, f"{self.root}/{table.name}", "rows")
-        rows, observation = table.conform(rows), Observation()
+        rows, observation = table.conform(rows.orderBy(*table.key) if table.clustered else rows), Observation()
         rows.observe(observation, F.count("*").alias("rows")).write.parquet(str(folder))
         count = observation.get["rows"]
         log.info("Wrote %d rows for %s", count, table.name)
@@ -175,7 +200,7 @@ class ParquetWarehouse:
 
         if not current.paths:
             return []
-        located = self._scan(table, current.paths).withColumn("file", F.col("_metadata.file_path"))
+        located = self._scan(table, current.paths, F.col("_metadata.file_path").alias("file"))
         hits = union_all(
             compared(located.where(within_range_of(unwanted, keys)), keys, "left_semi").select("file") for keys in on
         )
@@ -193,19 +218,24 @@ class ParquetWarehouse:
 
     def _paths_without(self, table: Table, paths: Sequence[str], files: set[str]) -> list[str]:
         """Leave some files out of a list of paths. Only a folder that loses a file is then listed file by file."""
-        folders = {posixpath.dirname(file) for file in files.difference(paths)}
-        if not folders.issubset(paths):
-            raise ValueError(f"{table.name} is split into subfolders; compact it before changing its rows")
+        folders = {_folder_of(table, file) for file in files.difference(paths)}
         siblings = map(_plain_path, self._scan(table, sorted(folders)).inputFiles())
         return sorted({*paths, *siblings} - folders - files)
 
     def _publish(self, table: Table, after: Version, paths: list[str], note: str | None = None) -> None:
+        if after.columns and (unknown := set(DataType.fromDDL(after.columns).names) - table.columns.keys()):
+            raise ValueError(f"{table.name} has columns that this job would lose: {', '.join(sorted(unknown))}")
         # Paths within the root are noted relative to it, so that a warehouse can be moved as a whole.
         root = str(Location(self.spark, self.root))
         relative = [path.removeprefix(f"{root}/") for path in paths]
         version = Version(after.number + 1, relative, note, table.schema.simpleString())
-        file = Location(self.spark, f"{self.root}/{table.name}/versions/{version.number:010d}.json")
-        file.create_text(json.dumps(asdict(version), indent=1))
+        self._version_file(table.name, version.number).create_text(json.dumps(asdict(version), indent=1))
+
+
+def _folder_of(table: Table, path: str) -> str:
+    """The folder that a path of the table was written as a part of, above any partition folders."""
+    written = re.fullmatch(rf"(.*/(?:rows-\w+|{re.escape(table.name)}\.parquet))(?:/[^/]+=[^/]*)*(?:/[^/]+)?", path)
+    return written[1] if written else path
 
 
 def _plain_path(uri: str) -> str:

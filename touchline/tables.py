@@ -20,13 +20,15 @@ VARCHAR = T.VarcharType
 class Table:
     """A table's declaration. Length limits are there to be checked; text is always stored uncut.
 
-    `indexed` names the columns, besides the key, by which a dashboard looks rows up in a database.
+    `indexed` names the columns, besides the key, by which a dashboard looks rows up in a database. A `clustered`
+    table is written in the order of its key, so that a small change touches few files.
     """
 
     name: str
     key: tuple[str, ...]
     columns: dict[str, T.DataType]
     indexed: tuple[str, ...] = ()
+    clustered: bool = False
 
     @property
     def length_limits(self) -> dict[str, int]:
