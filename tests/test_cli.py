@@ -94,6 +94,19 @@ def test_load_reads_saved_documents(spark, warehouse, tmp_path):
     assert [warehouse.read(table).count() for table in STAR_SCHEMA] == [1, 1, 1, 2, 1]
 
 
+def test_two_seasons_of_one_run_load_each_match_once(spark, warehouse, tmp_path):
+    run = "competition_code=A/20250301T060000Z"
+    files = {f"{feed.name}/{run}.json": row["body"] for feed, row in pull(21, "A").items()}
+    for season, ids in ((2022, (1, 2)), (2023, (11, 12, 2))):
+        files[f"matches/{run}_{season}.json"] = match_response(*(match_entry(n, home=season) for n in ids))["body"]
+    save_files(tmp_path / "saved", files)
+    for _ in range(2):
+        source = ["--layout", "documents", "--source", str(tmp_path / "saved")]
+        assert main(["load", *source, "--target", warehouse.root], spark) == 0
+        stored = values(warehouse.read(FACT_MATCHES), "match_id", "home_team_id")
+        assert sorted(stored) == [(1, 2022), (2, 2022), (11, 2023), (12, 2023), (21, 1)]
+
+
 def test_stream_command(spark, folders, warehouse):
     assert main(["stream", "pull-assembly", *folders], spark) == 0
     states = values(warehouse.read(PULL_STATES), "competition_code", "state", "missing")

@@ -17,9 +17,19 @@ from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.scratch import Scratch
 
 
+def response_key(rows: DataFrame) -> list[str]:
+    """What tells the responses of a dataset apart: their pull and, for matches, the `season` that was asked for."""
+    return [*PULL, "season"] if "season" in rows.columns else [*PULL]
+
+
+def place_in_pull(entries: DataFrame) -> list[str]:
+    """The columns that order the entries of a pull. The current season, which is null, comes before past ones."""
+    return [*response_key(entries)[len(PULL) :], "entry_no"]
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Drop repeated deliveries. This shuffles the bodies, so jobs that repeats cannot affect use `spread`."""
-    return responses.dropDuplicates(list(PULL))
+    return responses.dropDuplicates(response_key(responses))
 
 
 def responses_of(responses: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -66,13 +76,17 @@ def valid_entries(responses: DataFrame, feed: Feed) -> DataFrame:
 
 
 def picked_entries(responses: DataFrame, feed: Feed, picks: DataFrame, scratch: Scratch, *carried: str) -> DataFrame:
-    """The entries that `picks` names, once each, by pull and `entry_no`, with the pick's `carried` columns.
+    """The entries that `picks` names, once each, by response and `entry_no`, with the pick's `carried` columns.
 
     Responses without a pick are never parsed. The result reads a table of `scratch`.
     """
-    # A response has no more picks than entries, so its list of picks is smaller than its body.
-    listed = scratch.save(picks.groupBy(*PULL).agg(F.collect_list(F.struct("entry_no", *carried)).alias("picks")))
-    entries = all_entries(responses_of(responses, listed).withColumn("picked", F.col("picks.entry_no")), feed)
+    # A pull has no more picks than entries, so its list of picks is smaller than its bodies.
+    listed = picks.groupBy(*PULL).agg(F.collect_list(F.struct(*place_in_pull(picks), *carried)).alias("picks"))
+    wanted = responses_of(responses, scratch.save(listed))
+    if "season" in picks.columns:
+        own_picks = F.filter("picks", lambda pick: pick["season"].eqNullSafe(F.col("season")))
+        wanted = wanted.withColumn("picks", own_picks).where(F.size("picks") > 0)
+    entries = all_entries(wanted.withColumn("picked", F.col("picks.entry_no")), feed)
     pick = F.get("picks", F.array_position("picked", F.col("entry_no")).cast("int") - 1)
     return (
         entries.where(F.array_contains("picked", F.col("entry_no")))
@@ -83,7 +97,7 @@ def picked_entries(responses: DataFrame, feed: Feed, picks: DataFrame, scratch:
 
 def newest_entries(entries: DataFrame, key: str) -> DataFrame:
     """The last word on each key: from the latest run, then the greatest code, then the first in its list."""
-    return first_per_key(entries, [key], [F.desc("run_at"), F.desc("competition_code"), "entry_no"])
+    return first_per_key(entries, [key], [F.desc("run_at"), F.desc("competition_code"), *place_in_pull(entries)])
 
 
 def _unnest(rows: DataFrame, number: str) -> DataFrame:

@@ -5,7 +5,7 @@ first reads from each body only what the response offers, such as its ids, and d
 that turn out to add a row are then parsed in full.
 
 Each function handles any number of competitions and runs at once, returns the rows it appended, and can be repeated
-or restarted without adding a row twice. Responses count in the order of `run_at` and then `turn`.
+or restarted without adding a row twice. Responses count in some `order`, by default that of runs and then codes.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from touchline.operators.flatten import (
     checked_entries,
     picked_entries,
     place_columns,
+    place_in_pull,
+    response_key,
     responses_of,
     spread,
 )
-from touchline.operators.keyed import first_per_key, narrowed_to, with_known, without_keys_in
+from touchline.operators.keyed import Order, first_per_key, narrowed_to, skew_join, with_known, without_keys_in
 from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import Warehouse
@@ -32,6 +34,10 @@ from touchline.tables import BIGINT, DIM_DATES, SNAPSHOT_TABLES, TEXT, TIMESTAMP
 
 # Snapshot ids are handed out in this many independent lanes, so that numbering needs no global order.
 _ID_LANES = 1024
+# What may have one snapshot only.
+_SLOT = ("competition_id", "load_day", "part")
+
+RUN_ORDER = ("run_at", "competition_code")
 
 
 def offers_of(responses: DataFrame, feed: Feed, with_dates: bool = False) -> DataFrame:
@@ -46,7 +52,7 @@ def offers_of(responses: DataFrame, feed: Feed, with_dates: bool = False) -> Dat
         envelope = field_values(outline.envelope, feed.table, F.col("document"))
         checked = checked_responses(responses, outline).withColumns(envelope)
         return checked.select(*PULL, "verdict", *envelope, "row_count")
-    columns = [*PULL, "verdict", "entry_no", feed.checked_id]
+    columns = [*response_key(responses), "verdict", "entry_no", feed.checked_id]
     if with_dates and feed is MATCHES:
         return checked_entries(responses, feed.only("utc_date", "matchday")).select(*columns, "match_date", "matchday")
     return checked_entries(responses, feed.only()).select(columns)
@@ -62,7 +68,7 @@ def append_offered(
     feed: Feed,
     responses: DataFrame,
     offers: DataFrame,
-    turn: Column | str = "competition_code",
+    order: Order = RUN_ORDER,
     small_batch: bool = False,
 ) -> DataFrame:
     """Load what is new among the `offers` of valid responses. Of several entries with one key, the first counts.
@@ -71,9 +77,9 @@ def append_offered(
     """
     table = feed.table
     if table in SNAPSHOT_TABLES:
-        return _append_snapshots(warehouse, feed, responses, offers, turn)
+        return append_snapshots(warehouse, feed, responses, offers, order)
     stored = narrowed_to(warehouse.read(table), offers, table.key) if small_batch else warehouse.read(table)
-    firsts = first_per_key(offers, table.key, ["run_at", turn, "entry_no"])
+    firsts = first_per_key(offers, table.key, [*order, *place_in_pull(offers)])
     with Scratch(warehouse.spark) as scratch:
         entries = picked_entries(responses, feed, _unseen(firsts, stored, table), scratch)
         return warehouse.append(table, entries.select(*table.columns, *PULL))
@@ -90,13 +96,13 @@ def calendar_rows(matches: DataFrame, *carried: str) -> DataFrame:
     return with_known(matches, "match_date").withColumns(attributes).select(*carried, *DIM_DATES.columns)
 
 
-def append_dates(warehouse: Warehouse, offers: DataFrame, turn: Column | str = "competition_code") -> DataFrame:
+def append_dates(warehouse: Warehouse, offers: DataFrame, order: Order = RUN_ORDER) -> DataFrame:
     """Load the dates of offered matches. A new date takes the matchday of the first entry that lists it."""
     # The calendar bounds this table whatever the number of matches: 366 rows a year.
     stored = F.broadcast(warehouse.read(DIM_DATES))
-    unseen = _unseen(calendar_rows(offers, *PULL, "entry_no"), stored, DIM_DATES)
-    firsts = first_per_key(unseen, DIM_DATES.key, ["run_at", turn, "entry_no"])
-    return warehouse.append(DIM_DATES, firsts.drop("entry_no"))
+    unseen = _unseen(calendar_rows(offers, *offers.drop(*DIM_DATES.columns).columns), stored, DIM_DATES)
+    firsts = first_per_key(unseen, DIM_DATES.key, [*order, *place_in_pull(offers)])
+    return warehouse.append(DIM_DATES, firsts.select(*DIM_DATES.columns, *PULL))
 
 
 def reservations_of(table: Table) -> Table:
@@ -118,49 +124,75 @@ def _unseen(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     return rows.join(keys, list(table.key), "left").where(F.col("is_stored").isNull()).drop("is_stored")
 
 
-def _append_snapshots(
-    warehouse: Warehouse, feed: Feed, responses: DataFrame, offers: DataFrame, turn: Column | str
+def append_snapshots(
+    warehouse: Warehouse,
+    feed: Feed,
+    responses: DataFrame,
+    offers: DataFrame,
+    order: Order = RUN_ORDER,
+    per: str | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """Append whole responses, at most one per competition and UTC day; one without a competition always counts.
 
-    Snapshot rows have no natural key, so the table alone cannot tell whether it holds a response of the latter kind.
+    With `per`, each value of that column makes a snapshot, and an offer, of its own. With `only`, the entries that
+    fail this condition are left out, and `row_count` must not include them.
+
+    Snapshot rows have no natural key, so the table alone cannot tell whether it holds a response without competition.
     Accepted responses are therefore given their ids in a separate table first, and have arrived if their first id
     has. The ids of an attempt that failed in between stay unused.
     """
     table, reservations = feed.table, reservations_of(feed.table)
-    stored, reserved = warehouse.read(table), warehouse.read(reservations)
-
-    # Only the days on offer matter, and ids that were not handed out here. As literals, both bounds let files and
-    # databases skip the rest of the history.
+    reserved, part = warehouse.read(reservations), F.struct(per) if per else F.lit(0)
     highest_reserved = reserved.select(F.zeroifnull(F.max("last_id"))).scalar()
     first_run, reserved_up_to = offers.select(F.unix_micros(F.min("run_at")), highest_reserved).first()
-    foreign_ids = stored.where(F.col("id") > reserved_up_to)
-    highest_id = foreign_ids.select(F.coalesce(F.max("id"), F.lit(reserved_up_to))).scalar()
     first_day = utc_floor(F.timestamp_micros(F.lit(first_run)), MICROS_PER_DAY)
-    stored, reserved = stored.where(F.col("loaded_at") >= first_day), reserved.where(F.col("run_at") >= first_day)
-
-    is_nameless = F.col("competition_id").isNull()
-    stored_ids = stored.where(is_nameless).select(F.col("id").alias("first_id"))
-    arrived = reserved.where(is_nameless).join(stored_ids, "first_id", "left_semi")
-    accepted = _first_of_each_free_day(without_keys_in(offers, arrived, PULL), stored, turn)
-    id_ranges = _with_id_range(accepted, highest_id).select(*reservations.columns)
-    pending = warehouse.append(reservations, id_ranges).select(*PULL, "first_id")
 
-    place = F.row_number().over(Window.partitionBy(*PULL).orderBy(*place_columns(feed))).cast("bigint") - 1
-    rows = all_entries(responses_of(responses, pending), feed).withColumn("id", F.col("first_id") + place * _ID_LANES)
-    return warehouse.append(table, rows.select(*table.columns, *PULL))
+    with Scratch(warehouse.spark) as scratch:
+        held = _held_snapshots(warehouse.read(table).withColumn("part", part), first_day, reserved_up_to)
+        held, measured = scratch.save_measured(held, highest_id=F.greatest(F.max("highest_id"), F.lit(reserved_up_to)))
+        nameless = reserved.where((F.col("run_at") >= first_day) & F.col("competition_id").isNull())
+        awaited = without_keys_in(offers, nameless.join(held, "first_id", "left_semi"), PULL)
+        accepted = _first_of_each_free_slot(awaited.withColumn("part", part), held, order)
+        if per:
+            accepted = accepted.groupBy(*PULL, "competition_id").agg(
+                F.sum("row_count").alias("row_count"), F.collect_list("part").alias("parts")
+            )
+        carried = ["parts"] if per else []
+        id_ranges = _with_id_range(accepted, measured["highest_id"]).select(*reservations.columns, *carried)
+        pending = warehouse.append(reservations, id_ranges).select(*PULL, "first_id", *carried)
+
+        rows = all_entries(responses_of(responses, pending), feed)
+        if per:
+            rows = rows.where(F.array_contains("parts", part))
+        if only is not None:
+            rows = rows.where(only)
+        place = F.row_number().over(Window.partitionBy(*PULL).orderBy(*place_columns(feed))).cast("bigint") - 1
+        numbered = rows.withColumn("id", F.col("first_id") + place * _ID_LANES)
+        return warehouse.append(table, numbered.select(*table.columns, *PULL))
+
+
+def _held_snapshots(stored: DataFrame, first_day: Column, reserved_up_to: int) -> DataFrame:
+    """All that a load has to know of its table, from one scan: the taken slots, and the ids that matter.
+
+    Those are each possible `first_id` of a response without competition, and the highest one that was not handed out
+    here. As literals, the two bounds let files and databases skip the rest of the history.
+    """
+    is_recent = F.col("loaded_at") >= first_day
+    rows = stored.where(is_recent | (F.col("id") > reserved_up_to)).withColumns(
+        {"load_day": utc_day("loaded_at"), "first_id": F.when(F.col("competition_id").isNull(), F.col("id"))}
+    )
+    keys = [F.when(is_recent, F.col(name)).alias(name) for name in (*_SLOT, "first_id")]
+    return rows.groupBy(keys).agg(F.max("id").alias("highest_id"))
 
 
-def _first_of_each_free_day(offers: DataFrame, stored: DataFrame, turn: Column | str) -> DataFrame:
-    slot = ["competition_id", "load_day"]
-    free = without_keys_in(
-        offers.withColumn("load_day", utc_day("run_at")), stored.withColumn("load_day", utc_day("loaded_at")), slot
-    )
+def _first_of_each_free_slot(offers: DataFrame, held: DataFrame, order: Order) -> DataFrame:
+    free = skew_join(offers.withColumn("load_day", utc_day("run_at")), held, _SLOT, "left_anti")
     slot_of_its_own = F.when(F.col("competition_id").isNull(), F.struct(*PULL))
-    return first_per_key(free, [*slot, slot_of_its_own], ["run_at", turn])
+    return first_per_key(free, [*_SLOT, slot_of_its_own], order)
 
 
-def _with_id_range(offers: DataFrame, highest_id: Column) -> DataFrame:
+def _with_id_range(offers: DataFrame, highest_id: int) -> DataFrame:
     """Give each offer `row_count` unused ids: from `first_id` to `last_id`, in steps of the number of lanes."""
     lane = F.pmod(F.xxhash64(*PULL), F.lit(_ID_LANES))
     end = F.sum("row_count").over(Window.partitionBy(lane).orderBy(*PULL))

@@ -56,8 +56,9 @@ def checked_pulls(verdicts: Mapping[Feed, DataFrame]) -> DataFrame:
     responses = labelled_union("dataset", {feed.name: verdicts[feed].select(*PULL, "verdict") for feed in FEEDS})
     faults = []
     for feed in FEEDS:
-        verdict = F.coalesce(F.max(F.when(F.col("dataset") == feed.name, F.col("verdict"))), F.lit("no_response"))
-        faults.append(F.when(verdict != OK, F.concat(F.lit(f"{feed.name}: "), verdict)))
+        is_its_own = F.col("dataset") == feed.name
+        fault = F.when(F.bool_or(is_its_own), F.min(F.when(is_its_own & ~is_valid(), F.col("verdict"))))
+        faults.append(F.concat(F.lit(f"{feed.name}: "), fault.otherwise("no_response")))
     return responses.groupBy(*PULL).agg(F.nullif(F.concat_ws(", ", *faults), F.lit("")).alias("reason"))
 
 

@@ -8,6 +8,7 @@ the number of Spark jobs is the same for three competitions as for a million.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,23 +17,23 @@ from pyspark.sql import functions as F
 from touchline.feeds import DEFAULT_COMPETITIONS, FEEDS, MATCHES, PULL, Feed
 from touchline.functions.dates import utc_day
 from touchline.operators.flatten import responses_of
-from touchline.operators.incremental import append_dates, append_offered, append_unseen, offers_of
-from touchline.operators.keyed import labelled_union, skew_join
+from touchline.operators.incremental import append_dates, append_offered, append_snapshots, append_unseen, offers_of
+from touchline.operators.keyed import Order, labelled_union, skew_join
 from touchline.operators.validation import checked_pulls
 from touchline.session import concurrently
 from touchline.sources.responses import read_feeds
 from touchline.sources.scratch import Scratch, materialize
 from touchline.sources.warehouse import Warehouse, new_warehouse, working_copy
-from touchline.tables import DIM_DATES, DIM_SCORERS, STAR_SCHEMA, TEXT, TIMESTAMP, Table
+from touchline.tables import DIM_DATES, DIM_SCORERS, INT, SNAPSHOT_TABLES, STAR_SCHEMA, TEXT, Table
 
+# `season` is the past season that matches were asked for, and otherwise 0.
 QUARANTINED_PULLS = Table(
     "quarantined_pulls",
-    key=(*PULL, "dataset"),
-    columns={"competition_code": TEXT, "run_at": TIMESTAMP, "dataset": TEXT, "reason": TEXT, "body": TEXT},
+    key=(*PULL, "dataset", "season"),
+    columns={**MATCHES.raw.types_of(*PULL), "dataset": TEXT, "season": INT, "reason": TEXT, "body": TEXT},
 )
 
-_FEED_OF = {feed.table: feed for feed in FEEDS}
-_ADDED_COLUMNS = {**{feed.table: f"{feed.name}_added" for feed in FEEDS}, DIM_DATES: "dates_added"}
+ADDED_COLUMNS = {**{feed.table: f"{feed.name}_added" for feed in FEEDS}, DIM_DATES: "dates_added"}
 
 
 class OnFailure(Enum):
@@ -43,6 +44,20 @@ class OnFailure(Enum):
     QUARANTINE = "quarantine"  # Likewise, and the pull's bodies are kept with the reason.
 
 
+@dataclass(frozen=True)
+class Admission:
+    """What the checkpoints decided: the outcome of all `pulls`, and the `offers` of those that load, in `order`.
+
+    Offers have the flag `adds_dates`. Where `only` has a condition for a feed, they cover just the entries that meet it.
+    """
+
+    responses: Mapping[Feed, DataFrame]
+    pulls: DataFrame
+    offers: Mapping[Feed, DataFrame]
+    order: Order
+    only: Mapping[Feed, Column] = field(default_factory=dict)
+
+
 def load_warehouse(
     responses: Mapping[Feed, DataFrame],
     warehouse: Warehouse,
@@ -55,35 +70,56 @@ def load_warehouse(
     A run takes the listed `competitions` in list order, or else all of them in the order of their codes. Stored
     rows never change, and running the same load again adds only what an interrupted attempt left out.
     """
+    with Scratch(warehouse.spark) as scratch:
+        admission = admit(responses, warehouse, scratch, competitions, on_failure, with_dates=DIM_DATES in tables)
+        return with_added_rows(admission.pulls, append_admitted(admission, warehouse, tables))
+
+
+def admit(
+    responses: Mapping[Feed, DataFrame],
+    warehouse: Warehouse,
+    scratch: Scratch,
+    competitions: Sequence[str] | None,
+    on_failure: OnFailure,
+    with_dates: bool,
+) -> Admission:
+    """Check every pull, and quarantine the failing ones if that is asked for. The offers read tables of `scratch`."""
     turn = F.col("competition_code")
     if competitions is not None:
         responses = {feed: rows.where(turn.isin(*competitions)) for feed, rows in responses.items()}
         turn = F.array_position(F.lit(list(competitions)).cast("array<string>"), turn)
 
     def read_offers(feed: Feed) -> DataFrame:
-        return scratch.save(offers_of(responses[feed], feed, with_dates=DIM_DATES in tables))
+        return scratch.save(offers_of(responses[feed], feed, with_dates))
 
-    def load(table: Table) -> DataFrame:
-        if table is QUARANTINED_PULLS:
-            return _quarantine(responses, pulls, warehouse)
-        feed = _FEED_OF[table]
-        admitted = skew_join(offers[feed], loaded, PULL, "left_semi")
-        return append_offered(warehouse, feed, responses[feed], admitted, turn)
-
-    side_by_side = [table for table in tables if table is not DIM_DATES]
+    offers = concurrently(warehouse.spark, read_offers, FEEDS)
+    checked = checked_pulls({feed: _response_verdicts(rows) for feed, rows in offers.items()})
+    pulls = materialize(_decide_outcomes(checked, turn, on_failure))
     if on_failure is OnFailure.QUARANTINE:
-        side_by_side.append(QUARANTINED_PULLS)
-    with Scratch(warehouse.spark) as scratch:
-        offers = concurrently(warehouse.spark, read_offers, FEEDS)
-        checked = checked_pulls({feed: _response_verdicts(rows) for feed, rows in offers.items()})
-        pulls = materialize(_decide_outcomes(checked, turn, on_failure))
-        loaded = pulls.where(F.col("outcome") == "loaded").select(*PULL, "run_ok")
-        written = concurrently(warehouse.spark, load, side_by_side)
-        # The calendar comes last, so that it never shows the dates of matches that failed to load.
-        if DIM_DATES in tables:
-            dated = loaded.where("run_ok") if on_failure is OnFailure.STOP_RUN else loaded
-            written[DIM_DATES] = append_dates(warehouse, skew_join(offers[MATCHES], dated, PULL, "left_semi"), turn)
-    return _report(pulls, written)
+        _quarantine(responses, pulls, warehouse)
+    adds_dates = F.col("run_ok") | F.lit(on_failure is not OnFailure.STOP_RUN)
+    loaded = pulls.where(F.col("outcome") == "loaded").select(*PULL, adds_dates.alias("adds_dates"))
+    admitted = {feed: skew_join(rows, loaded, PULL) for feed, rows in offers.items()}
+    return Admission(responses, pulls, admitted, order=["run_at", turn])
+
+
+def append_admitted(
+    admission: Admission, warehouse: Warehouse, tables: Collection[Table] = STAR_SCHEMA
+) -> dict[Table, DataFrame]:
+    """Load the admitted offers into `tables`, and give the rows that each one gained, with their pulls."""
+
+    def load(feed: Feed) -> DataFrame:
+        source = (warehouse, feed, admission.responses[feed], admission.offers[feed], admission.order)
+        if feed.table in SNAPSHOT_TABLES:
+            return append_snapshots(*source, only=admission.only.get(feed))
+        return append_offered(*source)
+
+    loaded = concurrently(warehouse.spark, load, [feed for feed in FEEDS if feed.table in tables])
+    written = {feed.table: rows for feed, rows in loaded.items()}
+    # The calendar comes last, so that it never shows the dates of matches that failed to load.
+    if DIM_DATES in tables:
+        written[DIM_DATES] = append_dates(warehouse, admission.offers[MATCHES].where("adds_dates"), admission.order)
+    return written
 
 
 def all_runs_ok(report: DataFrame) -> bool:
@@ -110,25 +146,27 @@ def _decide_outcomes(pulls: DataFrame, turn: Column, on_failure: OnFailure) -> D
 
 def _quarantine(responses: Mapping[Feed, DataFrame], pulls: DataFrame, warehouse: Warehouse) -> DataFrame:
     failed = pulls.where(F.col("outcome") == "failed").select(*PULL, "reason")
-    bodies = {feed.name: responses_of(rows.select(*PULL, "body"), failed) for feed, rows in responses.items()}
-    return append_unseen(warehouse, QUARANTINED_PULLS, labelled_union("dataset", bodies))
+
+    def bodies(feed: Feed) -> DataFrame:
+        season = F.zeroifnull("season") if feed is MATCHES else F.lit(0)
+        return responses_of(responses[feed].select(*PULL, season.alias("season"), "body"), failed)
+
+    rows = labelled_union("dataset", {feed.name: bodies(feed) for feed in responses})
+    return append_unseen(warehouse, QUARANTINED_PULLS, rows)
 
 
-def _report(pulls: DataFrame, written: Mapping[Table, DataFrame]) -> DataFrame:
+def with_added_rows(pulls: DataFrame, written: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add to each pull the number of rows that it supplied to each table."""
     added = labelled_union("table", {table.name: rows.select(*PULL) for table, rows in written.items()})
     counts = added.groupBy(*PULL).agg(
-        *(F.count_if(F.col("table") == table.name).alias(column) for table, column in _ADDED_COLUMNS.items())
-    )
-    return (
-        pulls.join(counts, list(PULL), "left")
-        .fillna(0, list(_ADDED_COLUMNS.values()))
-        .select("run_at", "competition_code", "outcome", "reason", "run_ok", *_ADDED_COLUMNS.values())
+        *(F.count_if(F.col("table") == table.name).alias(column) for table, column in ADDED_COLUMNS.items())
     )
+    return pulls.join(counts, ["run_at", "competition_code"], "left").fillna(0, list(ADDED_COLUMNS.values()))
 
 
 def totals_by_outcome(report: DataFrame) -> DataFrame:
     """A load's report in up to three rows: the loaded, failed and skipped pulls, and the rows they added."""
-    added = (F.sum(column).alias(column) for column in _ADDED_COLUMNS.values())
+    added = (F.sum(column).alias(column) for column in ADDED_COLUMNS.values())
     return report.groupBy("outcome").agg(F.count("*").alias("pulls"), *added)
 
 
@@ -138,7 +176,7 @@ def totals_by_competition(report: DataFrame) -> DataFrame:
         F.count("*").alias("pulls"),
         F.count_if(F.col("outcome") == "loaded").alias("passed"),
         F.count_if(F.col("outcome") == "failed").alias("failed"),
-        *(F.sum(column).alias(column) for column in _ADDED_COLUMNS.values()),
+        *(F.sum(column).alias(column) for column in ADDED_COLUMNS.values()),
     )
 
 
