@@ -7,6 +7,7 @@ point decides joins: Spark broadcasts a table that it knows to be small, and lea
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,10 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
