@@ -95,6 +95,18 @@ def test_repair_leaves_no_orphans_but_the_placeholder_and_then_finds_nothing(spa
     assert repair_dimensions(warehouse).isEmpty()
 
 
+def test_repair_prefers_the_feed_and_later_replaces_what_it_inferred(spark, warehouse):
+    def repair(*team_ids):
+        teams = [{"id": team_id, "name": "Listed", "venue": f"Ground {team_id}"} for team_id in team_ids]
+        added = repair_dimensions(warehouse, frame(spark, TEAMS.raw, [response({"teams": teams})]))
+        return values(added.where("table_name = 'dim_teams'"), "key_id", "label", "origin")
+
+    warehouse.append(FACT_MATCHES, frame(spark, FACT_MATCHES, [stored_match(1, away_team_name="Visitors")]))
+    assert repair(1, 9) == [(1, "Listed", "feed"), (2, "Visitors", "facts")]
+    assert repair(1, 2) == [(2, "Listed", "feed")]
+    assert values(warehouse.read(DIM_TEAMS), "team_id", "stadium") == [(1, "Ground 1"), (2, "Ground 2")]
+
+
 def test_compaction_keeps_every_row(spark, data_dir):
     warehouse = working_copy(spark, data_dir, *STAR_SCHEMA)
     report = by_key(compact(warehouse), "table_name")

@@ -6,11 +6,11 @@ from tests.support import frame, pull, raw_tables, rows_of, stored_match, utc, v
 from touchline.feeds import SCORERS
 from touchline.plans.analysis.schedules import title_chances
 from touchline.plans.analysis.scorers import careers, team_changes
-from touchline.plans.analysis.seasons import season_balance
+from touchline.plans.analysis.seasons import known_seasons, season_balance
 from touchline.plans.analysis.tables_over_time import matchday_tables
 from touchline.plans.quality.feed_checks import feed_freshness
 from touchline.plans.quality.snapshot_checks import broken_scorer_rules
-from touchline.tables import DIM_SCORERS, FACT_MATCHES
+from touchline.tables import DIM_SCORERS, FACT_MATCHES, STANDINGS_SNAPSHOT
 
 
 def fixture(match_id, home, away):
@@ -37,6 +37,34 @@ def test_a_title_is_open_while_a_rival_can_draw_level(spark):
     assert states(two_wins) == {}
 
 
+@pytest.mark.parametrize("status", ["IN_PLAY", "PAUSED", "SUSPENDED"])
+def test_a_match_that_has_begun_decides_no_title(spark, status):
+    begun = stored_match(4, home=2, away=1, score=(0, 0), status=status)
+    matches = frame(spark, FACT_MATCHES, [stored_match(1), stored_match(2, away=3), fixture(3, 2, 3), begun])
+    assert values(title_chances(matches), "team_id", "remaining", "state") == [
+        (1, 1, "contender"),
+        (2, 2, "contender"),
+        (3, 1, "out"),
+    ]
+
+
+def test_placeholders_are_no_seasons_to_choose(spark):
+    ids = [(9, 5), (0, 5), (9, 0), (None, 5)]
+    matches = [stored_match(n, competition_id=league, season_id=season) for n, (league, season) in enumerate(ids)]
+    standings = frame(spark, STANDINGS_SNAPSHOT, [{"id": 1, "competition_id": 0, "season_id": 0}])
+    seasons = known_seasons(frame(spark, FACT_MATCHES, matches), standings)
+    assert values(seasons, "competition_id", "season_id") == [(9, 5)]
+
+
+def test_every_total_is_held_against_its_last_known_value_and_every_listing_is_judged(spark):
+    totals = [{"assists": 7, "penalties": 3}, {}, {"assists": 1}, {"penalties": 0}, {"assists": 1, "penalties": 0}]
+    seasonless = [{"season_id": None}, {"season_id": None, "goals": -1}]
+    usual = {"competition_id": 9, "season_id": 5, "player_id": 1, "goals": 9}
+    rows = [{"id": n, "loaded_at": utc(f"2025-03-1{n}"), **usual, **own} for n, own in enumerate(totals + seasonless)]
+    broken = values(broken_scorer_rules(frame(spark, DIM_SCORERS, rows)), "id", "rule")
+    assert broken == [(2, "total_fell"), (3, "total_fell"), (6, "negative_total")]
+
+
 @pytest.mark.parametrize(("score", "imbalance"), [((1, 0), 2.0), ((1, 1), 0.0)])
 def test_balance_of_four_equal_results(spark, score, imbalance):
     matches = frame(spark, FACT_MATCHES, [stored_match(number, score=score) for number in range(4)])

@@ -77,10 +77,10 @@ def following(value: Column | str) -> Measure:
     )
 
 
-def last_known(value: Column | str) -> Measure:
-    """The latest non-null value up to and including the row."""
+def last_known(value: Column | str, before: bool = False) -> Measure:
+    """The latest non-null value up to and including the row, or only `before` it."""
     return Measure(
-        within=lambda rows: F.last(value, ignorenulls=True).over(_up_to(rows, 0)),
+        within=lambda rows: F.last(value, ignorenulls=True).over(_up_to(rows, -1 if before else 0)),
         slice_summary=F.max_by(value, F.when(F.isnotnull(value), F.col("_sequence"))),
         carried=lambda last, slices: F.last(last, ignorenulls=True).over(_up_to(slices, -1)),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ from touchline.tables import FACT_MATCHES
 # The statuses of a match that has a date ahead of it, and of any match that is still to be played.
 COMING_STATUSES = ("SCHEDULED", "TIMED")
 REMAINING_STATUSES = (*COMING_STATUSES, "POSTPONED")
+# Points are also still to be had from a match that has begun.
+UNDECIDED_STATUSES = (*REMAINING_STATUSES, "IN_PLAY", "PAUSED", "SUSPENDED")
 
 _WORKLOAD_DAYS = 14
 
 
 def schedule_strength(matches: DataFrame) -> DataFrame:
     """Per team and season: its opponents' mean points per match, played and remaining, and its reachable points."""
-    sides = _played_or_to_come(matches)
+    sides = played_or_to_come(matches, REMAINING_STATUSES)
     strengths = (
         results_by_team(matches, *SEASON)
         .groupBy(*SEASON, F.col("team_id").alias("opponent_id"))
@@ -56,7 +60,7 @@ def title_chances(matches: DataFrame) -> DataFrame:
     """Whether each team of an unfinished season has won its league on points, may still win it, or cannot."""
     to_come = F.col("to_come")
     teams = materialize(
-        _played_or_to_come(matches)
+        played_or_to_come(matches, UNDECIDED_STATUSES)
         .groupBy(*TEAM_SEASON)
         .agg(sum_if(~to_come, "points").alias("points"), F.count_if(to_come).alias("remaining"))
         .withColumn("max_points", F.col("points") + POINTS_FOR_WIN * F.col("remaining"))
@@ -78,9 +82,9 @@ def title_chances(matches: DataFrame) -> DataFrame:
     )
 
 
-def _played_or_to_come(matches: DataFrame) -> DataFrame:
-    """The `scored_sides` of each season's played matches, and of those that are still `to_come`."""
-    to_come = F.col("status").isin(*REMAINING_STATUSES) & has_two_teams()
+def played_or_to_come(matches: DataFrame, statuses: Sequence[str]) -> DataFrame:
+    """The `scored_sides` of each season's played matches, and of those that by their status are `to_come`."""
+    to_come = F.col("status").isin(*statuses) & has_two_teams()
     return scored_sides(with_known(matches, *SEASON).where(is_played() | to_come).withColumn("to_come", to_come))
 
 
@@ -153,7 +157,8 @@ def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per team of such a season. A team is 'out' if winning all its remaining matches would leave it below the
     leader's present points, 'champion' if all others are out, and otherwise a 'contender'. Rivals that must take
-    points off each other are not allowed for, so a contender's chance may be gone in fact.
+    points off each other are not allowed for, so a contender's chance may be gone in fact. A match that is in play,
+    paused or suspended counts as remaining.
     """
     return title_chances(read_table(spark, data_dir, FACT_MATCHES))
 

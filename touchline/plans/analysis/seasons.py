@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import with_known
 from touchline.operators.results import SEASON, TEAM_SEASON, is_played, record, results_by_team
 from touchline.sources.warehouse import read_table
 from touchline.tables import FACT_MATCHES, STANDINGS_SNAPSHOT
@@ -17,10 +16,12 @@ _COIN_VARIANCE = 0.25
 def known_seasons(matches: DataFrame, standings: DataFrame) -> DataFrame:
     """Each season with matches or tables: its newest name and stated dates, and how much of it is stored.
 
+    Rows whose competition or season is null, or the placeholder 0, belong to no season that a user could choose.
     Both tables are first added up per distinct text, so that picking the newest text only sorts those few rows.
     """
+    is_identified = (F.col("competition_id") != 0) & (F.col("season_id") != 0)
     played = (
-        with_known(matches, *SEASON)
+        matches.where(is_identified)
         .groupBy(*SEASON, "competition_name")
         .agg(
             F.max("loaded_at").alias("loaded_at"),
@@ -40,7 +41,7 @@ def known_seasons(matches: DataFrame, standings: DataFrame) -> DataFrame:
     )
     heading = ("competition_name", "season_start", "season_end")
     stated = (
-        with_known(standings, *SEASON)
+        standings.where(is_identified)
         .groupBy(*SEASON, *heading)
         .agg(F.max("loaded_at").alias("loaded_at"))
         .groupBy(*SEASON)

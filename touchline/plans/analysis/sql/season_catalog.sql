@@ -16,4 +16,4 @@ SELECT competition_id, season_id, coalesce(nullif(competition_name, ''), nullif(
        season_start, season_end, coalesce(matches, 0) AS matches, coalesce(played, 0) AS played,
        first_match_date, last_match_date, loaded_at AS last_table_at
 FROM counted FULL JOIN stated USING (competition_id, season_id)
-WHERE competition_id IS NOT NULL AND season_id IS NOT NULL
+WHERE competition_id <> 0 AND season_id <> 0

@@ -1,6 +1,6 @@
 WITH compared AS (
-    SELECT *, max(points) OVER season AS top_points
-    FROM {{strength_of_schedule}}
+    SELECT *, points + 3 * remaining AS max_points, max(points) OVER season AS top_points
+    FROM {{season_progress}}
     WINDOW season AS (PARTITION BY competition_id, season_id)
     QUALIFY max(remaining) OVER season > 0
 )

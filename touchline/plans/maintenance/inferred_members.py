@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.incremental import append_unseen, calendar_rows
+from touchline.feeds import TEAMS
+from touchline.operators.flatten import picked_entries
+from touchline.operators.incremental import RUN_ORDER, append_unseen, calendar_rows, valid_offers
 from touchline.operators.keyed import first_per_key, labelled_union, union_all
 from touchline.operators.results import own, team_sides
-from touchline.session import concurrently
-from touchline.sources.warehouse import Warehouse, working_copy
+from touchline.sources.scratch import Scratch
+from touchline.sources.warehouse import Warehouse, read_table, working_copy
 from touchline.tables import DIM_DATES, DIM_TEAMS, FACT_MATCHES, SNAPSHOT_TABLES, STAR_SCHEMA
 
 
+def is_inferred() -> Column:
+    """Whether a row of dim_teams has nothing but a name. The feed's rows have at least empty texts."""
+    details = [name for name in DIM_TEAMS.columns if name not in ("team_id", "team_name", "loaded_at")]
+    return F.least(*map(F.isnull, details))
+
+
 def mentioned_teams(matches: DataFrame, *snapshots: DataFrame) -> DataFrame:
     """A row of dim_teams for every team but the placeholder 0, with the first name given to it and nothing else."""
     sides = team_sides(matches).withColumn("team_name", own("team_name"))
@@ -31,26 +39,41 @@ def mentioned_dates(matches: DataFrame) -> DataFrame:
     return calendar_rows(matches.groupBy("match_date").agg(F.min("matchday").alias("matchday")))
 
 
-def repair_dimensions(warehouse: Warehouse) -> DataFrame:
-    """Append the teams and dates that the dimensions lack, and list them. Safe to repeat."""
-    matches = warehouse.read(FACT_MATCHES)
-    mentioned = {
-        DIM_TEAMS: mentioned_teams(matches, *map(warehouse.read, SNAPSHOT_TABLES)),
-        DIM_DATES: mentioned_dates(matches),
-    }
-    added = concurrently(warehouse.spark, lambda table: append_unseen(warehouse, table, mentioned[table]), mentioned)
+def repair_dimensions(warehouse: Warehouse, team_responses: DataFrame | None = None) -> DataFrame:
+    """Append the teams and dates that the dimensions lack, and list them. Safe to repeat.
+
+    A team that a valid response lists gets the row that a load would give it, also in place of one inferred earlier.
+    """
+    matches, *snapshots = (warehouse.read(table) for table in (FACT_MATCHES, *SNAPSHOT_TABLES))
+    responses = TEAMS.raw.empty(warehouse.spark) if team_responses is None else team_responses
+    teams = _repair_teams(warehouse, mentioned_teams(matches, *snapshots), responses)
+    dates = append_unseen(warehouse, DIM_DATES, mentioned_dates(matches))
     members = {
-        DIM_TEAMS.name: added[DIM_TEAMS].select("team_id", "team_name").toDF("key_id", "label"),
-        DIM_DATES.name: added[DIM_DATES].select("date_id", F.col("full_date").cast("string")).toDF("key_id", "label"),
+        DIM_TEAMS: teams.select("team_id", "team_name", "origin"),
+        DIM_DATES: dates.select("date_id", F.col("full_date").cast("string"), F.lit("facts")),
     }
-    return labelled_union("table_name", members)
+    return labelled_union("table_name", {t.name: rows.toDF("key_id", "label", "origin") for t, rows in members.items()})
+
+
+def _repair_teams(warehouse: Warehouse, mentioned: DataFrame, responses: DataFrame) -> DataFrame:
+    stored = warehouse.read(DIM_TEAMS).select("team_id", is_inferred().alias("was_inferred"))
+    with Scratch(warehouse.spark) as scratch:
+        gaps = scratch.save(mentioned.join(stored, "team_id", "left").where(F.coalesce("was_inferred", F.lit(True))))
+        firsts = first_per_key(valid_offers(responses, TEAMS), ["team_id"], [*RUN_ORDER, "entry_no"])
+        picks = firsts.join(gaps.select("team_id", "was_inferred"), "team_id")
+        entries = picked_entries(responses, TEAMS, picks, scratch, "was_inferred").where(~is_inferred())
+        listed = scratch.save(entries.select(*gaps.columns))
+        warehouse.delete(DIM_TEAMS, listed.where("was_inferred"))
+        rows = labelled_union("origin", {"feed": listed, "facts": gaps.join(listed, "team_id", "left_anti")})
+        return append_unseen(warehouse, DIM_TEAMS, rows)
 
 
 def dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the teams and dates that facts refer to but the dimensions lack, on a copy of the warehouse.
 
     A run that fails halfway stores matches without their dates, and cup opponents need not be in any list of teams.
-    The result has one row per added member, labelled with its name or date. An added team has only its name. The
-    insert-only loads leave it so, until `upsert_team_details` brings its other attributes.
+    The result has one row per added member, labelled with its name or date. Its `origin` is the 'feed' for a team
+    that a valid response lists. A team that is known from the 'facts' alone has only its name, until a later repair
+    finds it in the feed.
     """
-    return repair_dimensions(working_copy(spark, data_dir, *STAR_SCHEMA))
+    return repair_dimensions(working_copy(spark, data_dir, *STAR_SCHEMA), read_table(spark, data_dir, TEAMS.raw))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_day
 from touchline.operators.keyed import labelled_union, skew_join, with_known
-from touchline.operators.ordered import OrderedGroups, previous
+from touchline.operators.ordered import OrderedGroups, last_known
 from touchline.operators.results import (
     POINTS_FOR_DRAW,
     POINTS_FOR_WIN,
@@ -47,22 +47,25 @@ def broken_sums(standings: DataFrame) -> DataFrame:
 
 
 def broken_scorer_rules(scorers: DataFrame) -> DataFrame:
-    """One row per listing and rule that it breaks, alone or beside the player's previous listing of the season."""
-    listings = with_known(scorers, *SEASON).select(
-        *SEASON, "player_id", "id", "loaded_at", "goals", "assists", "penalties", "played_matches"
-    )
-    compared = OrderedGroups([*SEASON, "player_id"], sized_by=listings).scan(
-        listings, ["loaded_at", "id"], before=previous(F.struct("loaded_at", "goals", "played_matches"))
-    )
+    """One row per listing and rule that it breaks, alone or beside the player's earlier listings of the season.
+
+    Each total is compared with its last known value. A listing without competition or season is judged alone.
+    """
+    totals = ("goals", "assists", "penalties", "played_matches")
+    apart = F.when(F.col("competition_id").isNull() | F.col("season_id").isNull(), F.col("id"))
+    listings = scorers.select(*SEASON, "player_id", apart.alias("apart"), "id", "loaded_at", *totals)
+    earlier = {f"earlier_{name}": last_known(name, before=True) for name in ("loaded_at", *totals)}
+    players = OrderedGroups([*SEASON, "player_id", "apart"], sized_by=listings)
+    compared = players.scan(listings, ["loaded_at", "id"], **earlier)
     goals, matches = F.col("goals"), F.col("played_matches")
-    is_later_load = F.col("loaded_at") > F.col("before.loaded_at")
+    is_later_load = F.col("loaded_at") > F.col("earlier_loaded_at")
     rules = {
         "missing_goals": goals.isNull(),
-        "negative_total": F.least(goals, "assists", "penalties", matches) < 0,
+        "negative_total": F.least(*totals) < 0,
         "penalties_above_goals": F.col("penalties") > goals,
         "goals_without_matches": (goals > 0) & (matches == 0),
         "listed_twice": ~is_later_load,
-        "total_fell": is_later_load & ((goals < F.col("before.goals")) | (matches < F.col("before.played_matches"))),
+        "total_fell": is_later_load & F.greatest(*(F.col(name) < F.col(f"earlier_{name}") for name in totals)),
     }
     verdicts = F.array(*(F.when(broken, rule) for rule, broken in rules.items()))
     return with_known(compared.select("id", F.explode(verdicts).alias("rule"), *SEASON, "player_id"), "rule")

@@ -51,6 +51,9 @@ class Warehouse(Protocol):
         A missing table is created. Undeclared columns are not part of the table, but stay in the result.
         """
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows that have one of `keys`."""
+
 
 @dataclass(frozen=True)
 class Version:
