@@ -4,14 +4,17 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
     by_key,
     defined_rows,
+    frame,
     outage,
     pull,
     raw_tables,
+    settings,
     table_rows,
     utc,
     values,
@@ -73,6 +76,31 @@ def test_live_scorers(run_with_crash, warehouse, odd_dir):
     assert_defined(warehouse.read(table), odd_dir, "stream_live_scorers")
 
 
+@pytest.mark.parametrize(
+    ("step", "feed", "table"),
+    [
+        (live_views.merge_match_states, MATCHES, live_views.MATCH_STATES),
+        (live_views.LIVE_TOTALS.apply, MATCHES, live_views.LIVE_TOTALS.totals),
+        (live_views.replace_scorer_lists, SCORERS, live_views.LIVE_SCORERS),
+    ],
+    ids=["match states", "live tables", "live scorers"],
+)
+def test_a_batch_writes_only_where_it_changes_something(spark, warehouse, step, feed, table):
+    def batch(numbers, run_at):
+        return frame(spark, feed.raw, [pull(number, f"C{number}", run_at)[feed] for number in numbers])
+
+    # Without this setting, tables as small as these are a single file.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        step(batch(range(1, 9), "2025-03-01"), warehouse)
+        version, files = warehouse.version(table), set(warehouse.read(table).inputFiles())
+        step(batch(range(1, 9), "2025-03-01"), warehouse)
+        assert warehouse.version(table) == version
+
+        corrected = F.replace("body", F.lit('"away": 0'), F.lit('"away": 2'))
+        step(batch([4], "2025-03-02").withColumn("body", corrected), warehouse)
+    assert len(files) == 8 and len(files - set(warehouse.read(table).inputFiles())) == 1
+
+
 def test_feed_health(run_with_crash, warehouse, odd_dir):
     table = monitoring.FEED_HEALTH
     run_with_crash(lambda feeds, target: [monitoring.start_feed_health(feeds, target)], warehouse, table)

@@ -37,7 +37,7 @@ class LeagueTotals:
 
     @property
     def totals(self) -> Table:
-        return Table(self.name, TEAM_SEASON, dict.fromkeys((*TEAM_SEASON, *TOTALS), BIGINT))
+        return Table(self.name, TEAM_SEASON, dict.fromkeys((*TEAM_SEASON, *TOTALS), BIGINT), clustered=True)
 
     def current(self, warehouse: ParquetWarehouse) -> DataFrame:
         """The totals of the stored matches, recounted first if they are missing or behind."""
@@ -54,9 +54,11 @@ class LeagueTotals:
     def apply(self, responses: DataFrame, warehouse: ParquetWarehouse) -> None:
         """Store the new and superseding matches of the valid responses, and adjust the totals by just those."""
         totals = self.current(warehouse)
-        adjusted = _net_effect(self._merge_matches(responses, warehouse)).join(totals, list(TEAM_SEASON), "left")
         lines = [(F.zeroifnull(name) + F.col(f"{name}_change")).alias(name) for name in TOTALS]
-        warehouse.merge(self.totals, adjusted.select(*TEAM_SEASON, *lines), note=self._note(warehouse))
+        with Scratch(warehouse.spark) as scratch:
+            effect = scratch.save(_net_effect(self._merge_matches(responses, warehouse)))
+            adjusted = look_up(effect, totals, TEAM_SEASON).select(*TEAM_SEASON, *lines)
+            warehouse.merge(self.totals, adjusted, note=self._note(warehouse))
 
     def _merge_matches(self, responses: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
         """Gives the written matches, each with the result that it `superseded`, if any."""

@@ -1,4 +1,8 @@
-"""Live match states, league tables and scorer lists. A late, older response never undoes a newer one."""
+"""Live match states, league tables and scorer lists. A late, older response never undoes a newer one.
+
+A batch looks up only its own keys and writes only the rows that it changes. The tables are laid out by key, so the
+files of other keys are neither read nor rewritten.
+"""
 
 from __future__ import annotations
 
@@ -33,12 +37,14 @@ MATCH_STATES = Table(
         "first_seen": TIMESTAMP,
         "first_finished": TIMESTAMP,
     },
+    clustered=True,
 )
 
 LIVE_RESULTS = Table(
     "live_results",
     key=("match_id",),
     columns={**FACT_MATCHES.types_of("match_id", *RESULT_COLUMNS), "run_at": TIMESTAMP, "competition_code": TEXT},
+    clustered=True,
 )
 LIVE_TOTALS = LeagueTotals("live_totals", LIVE_RESULTS, recency=("run_at", "competition_code"))
 
@@ -52,6 +58,7 @@ LIVE_SCORERS = Table(
         **DIM_SCORERS.types_of(*_SCORER_VALUES),
         "run_at": TIMESTAMP,
     },
+    clustered=True,
 )
 
 
@@ -68,14 +75,16 @@ def merge_match_states(responses: DataFrame, warehouse: ParquetWarehouse) -> Non
         F.min("run_at").alias("new_seen"),
         F.min("first_finished").alias("new_finished"),
     )
+    stored = F.struct(state.alias("state"), "first_seen", "first_finished")
+    folded = F.struct(
+        F.greatest("new_state", state).alias("state"),
+        F.least("new_seen", "first_seen").alias("first_seen"),
+        F.least("new_finished", "first_finished").alias("first_finished"),
+    )
     with Scratch(warehouse.spark) as scratch:
-        merged = look_up(scratch.save(incoming), warehouse.read(MATCH_STATES), ["match_id"]).select(
-            "match_id",
-            F.greatest("new_state", state).alias("state"),
-            F.least("new_seen", "first_seen").alias("first_seen"),
-            F.least("new_finished", "first_finished").alias("first_finished"),
-        )
-        warehouse.merge(MATCH_STATES, merged.select("match_id", "state.*", "first_seen", "first_finished"))
+        compared = look_up(scratch.save(incoming), warehouse.read(MATCH_STATES), ["match_id"])
+        changed = compared.withColumn("new", folded).where(F.col("new") != stored)
+        warehouse.merge(MATCH_STATES, changed.select("match_id", "new.state.*", "new.first_seen", "new.first_finished"))
 
 
 def read_live_tables(warehouse: ParquetWarehouse) -> DataFrame:
@@ -89,16 +98,13 @@ def replace_scorer_lists(responses: DataFrame, warehouse: ParquetWarehouse) -> N
     code = ["competition_code"]
     valid = checked_responses(spread(responses), SCORERS.only()).where(is_valid())
     stored = warehouse.read(LIVE_SCORERS).where(F.col("place") == 1).select(*code, F.col("run_at").alias("stored_at"))
-    newer = (
-        first_per_key(valid, code, [F.desc("run_at")])
-        .join(stored, code, "left")
-        .where(F.col("stored_at").isNull() | (F.col("stored_at") < F.col("run_at")))
-        .select(*responses.columns)
-    )
-    # From here on a code has a single response, which bounds the windows.
-    players = first_per_key(valid_entries(newer, SCORERS.only(*_SCORER_VALUES)), LIVE_SCORERS.key, ["entry_no"])
-    ranked = players.withColumn("place", F.row_number().over(Window.partitionBy(code).orderBy(scorer_order())))
-    warehouse.merge(LIVE_SCORERS, ranked.select(*LIVE_SCORERS.columns), on=[code])
+    with Scratch(warehouse.spark) as scratch:
+        newest = scratch.save(first_per_key(valid, code, [F.desc("run_at")]).select(*responses.columns))
+        newer = look_up(newest, stored, code).where(F.coalesce(F.col("stored_at") < F.col("run_at"), F.lit(True)))
+        # From here on a code has a single response, which bounds the windows.
+        players = first_per_key(valid_entries(newer, SCORERS.only(*_SCORER_VALUES)), LIVE_SCORERS.key, ["entry_no"])
+        ranked = players.withColumn("place", F.row_number().over(Window.partitionBy(code).orderBy(scorer_order())))
+        warehouse.merge(LIVE_SCORERS, ranked.select(*LIVE_SCORERS.columns), on=[code])
 
 
 def start_match_states(responses: DataFrame, target: StreamTarget) -> StreamingQuery:
