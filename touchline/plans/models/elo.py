@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.results import goal_margin, results_by_team
-from touchline.sources.scratch import Scratch, materialize
+from touchline.sources.scratch import Scratch, new_folder
 from touchline.sources.warehouse import read_table
 from touchline.tables import BIGINT, DATE, DOUBLE, FACT_MATCHES, Table
 
@@ -56,15 +56,23 @@ def monthly_ratings(matches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("matches"), F.sum((F.signum(goal_margin()) + 1) / 2).alias("score"))
         .orderBy("month_start", "team_id", "opponent_id")
     )
-    with Scratch(spark) as scratch, Scratch(spark) as history:
+    standing, folders = _STANDING.empty(spark), []
+    with Scratch(spark) as scratch:
         # The meetings are sorted by month, so each step skips the data of all other months.
         meetings, measured = scratch.save_measured(meetings, months=F.collect_set("month_start"))
-        standing = _STANDING.empty(spark)
         for month in sorted(measured["months"]):
             parameters = {"month": month, "k_factor": K_FACTOR, "scale": RATING_SCALE}
-            standing = history.save(spark.sql(_RATE_MONTH, parameters, meetings=meetings, standing=standing))
-        active = history.read_all(_STANDING.schema).where(F.col("matches") > 0)
-        return materialize(active.withColumn("rating", START_RATING + F.col("gained")).drop("gained"))
+            rated = spark.sql(_RATE_MONTH, parameters, meetings=meetings, standing=standing)
+            # The teams that played are this month's part of the result. The idle ones last only until the next step.
+            folder = new_folder(spark, "ratings")
+            rated.withColumn("idle", F.isnull("month_start")).write.partitionBy("idle").parquet(str(folder))
+            standing = spark.read.schema(_STANDING.schema).parquet(str(folder))
+            if folders:
+                folders[-1].remove("idle=true")
+            folders.append(folder)
+    if folders:
+        standing = spark.read.schema(_STANDING.schema).parquet(*(f"{folder}/idle=false" for folder in folders))
+    return standing.withColumn("rating", START_RATING + F.col("gained")).drop("gained")
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
