@@ -98,6 +98,11 @@ def test_kickoff_texts(spark):
         "2024-02-29T18:30:15,25Z": utc("2024-02-29 18:30:15.250"),
         "2024-02-29T01:00:00+10:00": utc("2024-02-28 15:00"),
         "2024-02-29T23:00-0330": utc("2024-03-01 02:30"),
+        "2024-02-29 18:30:00Z": utc("2024-02-29 18:30"),
+        "2024-02-29T24:00": utc("2024-03-01 00:00"),
+        "2024-02-29T24:00:00+01:00": utc("2024-02-29 23:00"),
+        "2016-12-31T23:59:60Z": utc("2017-01-01 00:00"),
+        **dict.fromkeys(["2024-02-29T24:00:01Z", "2024-02-29T24:00:00.5Z", "2024-02-29T18:30:60Z"]),
         "1969-12-31T23:59:59+00": utc("1969-12-31 23:59:59"),
         **dict.fromkeys(["2023-02-29", "2024-13-01", "0000-01-01", "2024-2-9", "2024", "18:30", "2024-02-29T", ""]),
         **dict.fromkeys(["2024-02-29T18:61:00Z", "2024-02-29T18:30:00 CET", "2024-02-29\n", "29/02/2024", None]),

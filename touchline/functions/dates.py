@@ -12,11 +12,12 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
+_END_OF_DAY = r"T24:00:00(?:\.0+)?(?=[Z+-])"
 _ISO_8601 = rf"\A({_DATE})(?:[T ]({_CLOCK})({_OFFSET})?)?\z"
 _ISO_8601_COMPLETE = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:{_OFFSET})\z"
 
 
-def floor_div(value: Column, divisor: int) -> Column:
+def floor_div(value: Column, divisor: Column | int) -> Column:
     """Whole-number division that goes towards minus infinity and is exact for all 64-bit values."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
@@ -34,12 +35,16 @@ def iso_instant(text: Column) -> Column:
     """The instant of a real YYYY-MM-DD date with an optional ISO 8601 time and offset; otherwise null.
 
     A missing time is midnight and a missing offset is UTC. A plain cast would use the session's zone instead,
-    and would accept fragments such as '2024' or '19:30'.
+    and would accept fragments such as '2024' or '19:30'. A space may stand for the T, as RFC 3339 allows. 24:00 is
+    the end of its day, and a leap second counts as the second after it.
     """
     date, clock, offset = (F.regexp_extract(text, _ISO_8601, group) for group in (1, 2, 3))
     full_clock = F.overlay(F.lit("00:00:00"), F.translate(clock, ",", "."), 1)
     completed = F.concat(date, F.lit("T"), full_clock, F.when(offset == "", "Z").otherwise(offset))
-    return F.when(text.rlike(_ISO_8601_COMPLETE), text).when(date != "", completed).try_cast("timestamp")
+    second_before = F.regexp_replace(F.regexp_replace(completed, _END_OF_DAY, "T23:59:59"), ":59:60", ":59:59")
+    overrun = F.when(text.rlike(r"[T ]24|:59:60"), MICROS_PER_SECOND).otherwise(0)
+    unusual = F.timestamp_micros(F.unix_micros(F.when(date != "", second_before).try_cast("timestamp")) + overrun)
+    return F.coalesce(F.when(text.rlike(_ISO_8601_COMPLETE), text).try_cast("timestamp"), unusual)
 
 
 def written_date(text: Column, instant: Column) -> Column:

@@ -1,12 +1,14 @@
 WITH dissected AS (
     SELECT *, regexp_extract(
         e ->> 'utcDate',
-        '^(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d(?:[.,]\d+)?))?)?(?:Z|([+-])(\d\d):?(\d\d)?)?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-4])(?::([0-5]\d)(?::((?:[0-5]\d|60)(?:[.,]\d+)?))?)?'
+        || '(?:Z|([+-])(\d\d):?(\d\d)?)?)?$',
         ['d', 'h', 'm', 's', 'sign', 'oh', 'om']) AS p
     FROM {{raw_entries}}
     WHERE dataset = 'matches'
 ), dated AS (
-    SELECT *, try_cast(p.d AS DATE) AS match_date,
+    SELECT *, if(p.h = '24' AND regexp_matches(p.m || p.s, '[1-9]') OR p.s LIKE '60%' AND p.m <> '59',
+                 NULL, try_cast(p.d AS DATE)) AS match_date,
            ('0' || p.h)::INT * 3600 + ('0' || p.m)::INT * 60 + ('0' || replace(p.s, ',', '.'))::DOUBLE
            - if(p.sign = '-', -1, 1) * (('0' || p.oh)::INT * 3600 + ('0' || p.om)::INT * 60) AS seconds
     FROM dissected
