@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,11 @@ _PADDING = b"\n" * 8
 class Words:
     """Word `i` is `buffer[starts[i]:ends[i]]`. Text `j` begins at byte `text_starts[j]` and at word `bounds[j]`.
 
-    In the buffer, a line break follows every text.
+    In the buffer, a line break follows every text. `unfolded` is the buffer with as many characters as the texts have.
     """
 
     buffer: bytes
+    unfolded: bytes
     text_starts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -57,9 +58,10 @@ class Words:
 
     def code_point_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the runs from word `first` to word `last` start and end in their texts, in code points."""
-        trailing = np.flatnonzero(np.frombuffer(self.buffer, np.int8) < -64)
+        trailing = np.flatnonzero(np.frombuffer(self.unfolded, np.int8) < -64)
         origins = self.text_starts[np.searchsorted(self.bounds, first, "right") - 1]
-        origin, start, end = (at - np.searchsorted(trailing, at) for at in (origins, self.starts[first], self.ends[last]))
+        in_bytes = np.stack([origins, self.starts[first], self.ends[last]])
+        origin, start, end = in_bytes - np.searchsorted(trailing, in_bytes)
         return start - origin, end - origin
 
     def _load(self, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -91,7 +93,7 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case."""
+    """The runs of letters and digits, in a lower case that a detour through upper case does not change."""
     buffer, text_starts = _lines(pc.utf8_lower(texts))
     data = np.frombuffer(buffer, np.uint8)
     in_word = ~is_among(buffer, _NOT_ALPHANUMERIC)
@@ -100,7 +102,8 @@ def plain_words(texts: pa.Array) -> Words:
             at = np.flatnonzero(data == lead[0])
             at = at[data[at + len(lead) - 1] == lead[-1]]
             in_word[at[:, None] + np.arange(len(lead) + 1)] = False
-    return _runs(buffer, text_starts, in_word)
+    folded = buffer.replace("ß".encode(), b"ss").replace("ς".encode(), "σ".encode())
+    return replace(_runs(buffer, text_starts, in_word), buffer=folded)
 
 
 def _lines(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -110,4 +113,4 @@ def _lines(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 def _runs(buffer: bytes, text_starts: np.ndarray, in_word: np.ndarray) -> Words:
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
-    return Words(buffer, text_starts, starts, ends, np.searchsorted(starts, text_starts))
+    return Words(buffer, buffer, text_starts, starts, ends, np.searchsorted(starts, text_starts))
