@@ -108,6 +108,11 @@ def filler(span: Candidate) -> int:
     return -int(repeats or stands_in or len(set("".join(span.words))) <= 1)
 
 
+def mere_words(span: Candidate) -> int:
+    """After `secret:` or `token:`, lower-case words alone are more often prose than a credential."""
+    return -int(span.kind == "secret" and span.value.islower() and not digits_of(span.value))
+
+
 def given_name(span: Candidate) -> int:
     return int(span.kind in ("name", "mailbox") and not _GIVEN_NAMES.isdisjoint(span.words[:-1]))
 
@@ -143,7 +148,7 @@ def unannounced(span: Candidate) -> int:
     return -int(commonplace and not supported)
 
 
-PATTERN_LABELERS = (strict_format, checksum, filler)
+PATTERN_LABELERS = (strict_format, checksum, filler, mere_words)
 GAZETTEER_LABELERS = (given_name, surname, impersonal_name, mail_host)
 CONTEXT_LABELERS = (title_before, cue_before, impersonal_cue, unannounced)
 LABELERS: tuple[Labeler, ...] = PATTERN_LABELERS + GAZETTEER_LABELERS + CONTEXT_LABELERS
