@@ -1,9 +1,31 @@
-from tests.support import assert_same_rows, by_key, defined_rows, executed_plan, frame, stored_match, values
+import pyarrow.parquet as pq
+import pytest
+
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    stored_match,
+    table_rows,
+    values,
+    write_tables,
+)
+from touchline.catalog import jobs
 from touchline.plans.dashboard.fixtures import league_filter, league_fixtures
-from touchline.plans.dashboard.refresh import EXTRACT_KEYS, read_extract, refresh_extracts
+from touchline.plans.dashboard.league_pages import PAGES, dashboard_league_pages
+from touchline.plans.dashboard.refresh import EXTRACT_KEYS, dashboard_refresh, read_extract, refresh_extracts
+from touchline.plans.dashboard.selection import selected_ids
+from touchline.plans.dashboard.star_export import warehouse_publish
 from touchline.plans.dashboard.teams import head_to_head
-from touchline.sources.warehouse import ParquetWarehouse, new_warehouse
-from touchline.tables import FACT_MATCHES
+from touchline.plans.loading.setup import set_up
+from touchline.sources.publishing import Publication
+from touchline.sources.scratch import Scratch
+from touchline.sources.warehouse import ParquetWarehouse
+from touchline.tables import FACT_MATCHES, STAR_SCHEMA
 
 EXTRACT_DEFINITIONS = {
     "live_standings": "latest_standings",
@@ -14,18 +36,81 @@ EXTRACT_DEFINITIONS = {
 }
 
 
-def test_extracts_are_selectable_by_competition_and_replaced_by_a_refresh(spark, odd_dir, warehouse):
-    refresh_extracts(ParquetWarehouse(spark, odd_dir), warehouse)
+def test_extracts_are_selectable_by_competition_and_replaced_by_a_refresh(spark, odd_dir, warehouse, tmp_path):
+    root = str(tmp_path / "extracts")
+    refresh_extracts(ParquetWarehouse(spark, odd_dir), root)
+    with pytest.raises(FileNotFoundError):
+        dashboard_refresh(spark, str(tmp_path / "mistyped"), root)
     for name, definition in EXTRACT_DEFINITIONS.items():
         expected = [row for row in defined_rows(odd_dir, definition) if row["competition_id"] in (7, 8)]
-        assert_same_rows(read_extract(warehouse, name, [7, 8]), expected)
-    assert "EqualTo(competition_id,7)" in executed_plan(read_extract(warehouse, "head_to_head", [7]))
-
-    source = new_warehouse(spark)
-    source.append(FACT_MATCHES, frame(spark, FACT_MATCHES, [stored_match(1), stored_match(2, competition_id=10)]))
-    refresh_extracts(source, warehouse)
-    assert all(read_extract(warehouse, name, [7, 8]).isEmpty() for name in EXTRACT_KEYS)
-    assert values(read_extract(warehouse, "head_to_head"), "competition_id", "meetings") == [(10, 1), (9, 1)]
+        assert_same_rows(read_extract(spark, root, name, [7, 8]), expected)
+    assert "EqualTo(competition_id,7)" in executed_plan(read_extract(spark, root, "head_to_head", [7]))
+
+    set_up(warehouse)
+    warehouse.append(FACT_MATCHES, frame(spark, FACT_MATCHES, [stored_match(1), stored_match(2, competition_id=10)]))
+    refresh_extracts(warehouse, root)
+    assert all(read_extract(spark, root, name, [7, 8]).isEmpty() for name in EXTRACT_KEYS)
+    pairs = pq.read_table(f"{root}/head_to_head.parquet").to_pylist()
+    assert values(pairs, "competition_id", "meetings") == [(10, 1), (9, 1)]
+
+
+def test_pages_are_those_of_a_warehouse_with_nothing_but_the_selected_leagues(spark, odd_dir, tmp_path):
+    root, ids = str(tmp_path / "pages"), {row["competition_id"] for row in defined_rows(odd_dir, "league_filter")}
+    kept = {
+        table: [row for row in table_rows(odd_dir, table) if row.get("competition_id", min(ids)) in ids]
+        for table in STAR_SCHEMA
+    }
+    selection = write_tables(tmp_path / "selection", kept)
+    assert dashboard_league_pages(spark, odd_dir, ["NONE"], root).isEmpty()
+    overview = rows_of(dashboard_league_pages(spark, odd_dir, target=root))
+    with pytest.raises(FileNotFoundError):
+        dashboard_league_pages(spark, str(tmp_path / "mistyped"), [7], root)
+
+    for name, page in PAGES.items():
+        expected = defined_rows(selection, name)
+        assert expected
+        assert_same_rows(pq.read_table(f"{root}/{name}.parquet").to_pylist(), expected)
+        listed = [row for row in overview if row["page"] == name]
+        with_ids = [{"competition_id": None, "season_id": None, **row} for row in expected]
+        shown = values(with_ids, "competition_id", "season_id", *page.shown)
+        assert values(listed, "competition_id", "season_id", "value_1", "value_2", "value_3") == shown
+
+
+@pytest.mark.parametrize("name", [*PAGES, "team_results", "form_points"])
+def test_a_selection_reaches_every_scan_of_a_page(spark, odd_dir, monkeypatch, name):
+    steps, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda scratch, rows: steps.append(rows) or save(scratch, rows))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        steps.append(jobs()[name](spark, odd_dir, competitions=[7]))
+        plans = "\n".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    tables = [f"{table.name}.parquet" for table in STAR_SCHEMA if "competition_id" in table.columns]
+    scans = [line for line in plans.splitlines() if any(table in line for table in tables)]
+    assert scans and all("EqualTo(competition_id,7)" in scan for scan in scans)
+
+
+def test_codes_and_ids_may_be_mixed(spark, odd_dir):
+    known = dict(values(defined_rows(odd_dir, "league_filter"), "competition_code", "competition_id"))
+    assert selected_ids(spark, odd_dir, ["PL", "NONE", 123, 123]) == sorted([known["PL"], 123])
+
+
+def test_a_plain_reader_finds_each_merged_match_once_also_after_a_second_run(spark, odd_dir, tmp_path):
+    expected = values(defined_rows(odd_dir, "upsert_matches"), *FACT_MATCHES.columns)
+    for _ in range(2):
+        warehouse_publish(spark, odd_dir, str(tmp_path))
+        with pytest.raises(FileNotFoundError):
+            warehouse_publish(spark, str(tmp_path / "mistyped"), str(tmp_path))
+        assert values(table_rows(tmp_path, FACT_MATCHES), *FACT_MATCHES.columns) == expected
+    assert (tmp_path / "fact_matches.parquet" / "year=2025").is_dir()
+
+
+def test_a_failed_publication_changes_nothing_and_foreign_folders_are_never_replaced(spark, tmp_path):
+    with Publication(spark, tmp_path) as first:
+        first.write("numbers", spark.range(1))
+    (tmp_path / "foreign.parquet").mkdir()
+    with pytest.raises(FileExistsError), Publication(spark, tmp_path) as second:
+        second.write("numbers", spark.range(5))
+        second.write("foreign", spark.range(5))
+    assert values(first.read("numbers"), "id") == [(0,)]
 
 
 def test_two_codes_may_select_one_competition(spark):

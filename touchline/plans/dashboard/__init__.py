@@ -1 +1,4 @@
-"""The dashboard's pages: standings, scorers, home and away, head-to-head, form and scoring trends."""
+"""The dashboard's pages: standings, scorers, home and away, head-to-head, form and scoring trends.
+
+Every page takes `competitions`, a list of codes or ids, and then reads nothing of the others.
+"""

@@ -8,23 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.feeds import DEFAULT_COMPETITIONS, STANDINGS
-from touchline.operators.documents import object_type, with_document
-from touchline.operators.keyed import with_known
 from touchline.operators.star import with_calendar, with_team_attributes
+from touchline.plans.dashboard.selection import Competitions, competition_ids, read_selected
 from touchline.sources.warehouse import read_table
-from touchline.tables import BIGINT, DIM_DATES, DIM_TEAMS, FACT_MATCHES
+from touchline.tables import DIM_DATES, DIM_TEAMS, FACT_MATCHES
 
 _SCORES = ("home_score_fulltime", "away_score_fulltime")
 
 
-def competition_ids(standings_responses: DataFrame, codes: Sequence[str]) -> dict[str, int]:
-    """The id that each of the `codes` last stood for. The warehouse itself does not store codes."""
-    responses = standings_responses.where(F.col("competition_code").isin(*codes))
-    stated = with_document(responses, object_type({"competition.id": BIGINT}))
-    newest = with_known(stated, "document.competition.id").groupBy("competition_code")
-    return dict(newest.agg(F.max_by("document.competition.id", "run_at")).collect())
-
-
 def league_fixtures(matches: DataFrame, leagues: dict[str, int]) -> DataFrame:
     """The matches of the `leagues`, given as ids by code. The ids are literals, so the scan skips other data."""
     competition = F.col("competition_id")
@@ -54,20 +45,21 @@ def wide_matches(matches: DataFrame, teams: DataFrame, dates: DataFrame) -> Data
     return wide.select("match_id", "competition_id", "status", *_SCORES, *home, *away, *calendar)
 
 
-def league_filter(spark: SparkSession, data_dir: str, codes: Sequence[str] = DEFAULT_COMPETITIONS) -> DataFrame:
+def league_filter(spark: SparkSession, data_dir: str, competitions: Sequence[str] = DEFAULT_COMPETITIONS) -> DataFrame:
     """The results and fixtures of the leagues that a user selects by code.
 
     One row per code and stored match, of any season and status. A code that the standings feed has never answered
     selects nothing.
     """
-    leagues = competition_ids(read_table(spark, data_dir, STANDINGS.raw), codes)
+    leagues = competition_ids(read_table(spark, data_dir, STANDINGS.raw), competitions)
     return league_fixtures(read_table(spark, data_dir, FACT_MATCHES), leagues)
 
 
-def match_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_star_join(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Every match with both teams' attributes and its calendar row, as one wide table.
 
     The names are those of dim_teams, not those stored with the match. A match whose team or date is missing from a
     dimension stays, with nulls.
     """
-    return wide_matches(*(read_table(spark, data_dir, table) for table in (FACT_MATCHES, DIM_TEAMS, DIM_DATES)))
+    dimensions = (read_table(spark, data_dir, table) for table in (DIM_TEAMS, DIM_DATES))
+    return wide_matches(read_selected(spark, data_dir, FACT_MATCHES, competitions), *dimensions)

@@ -11,11 +11,13 @@ from touchline.operators.keyed import first_per_key, with_known
 from touchline.operators.results import SEASON, TEAM_SEASON
 from touchline.operators.snapshots import last_rows, newest_loads, overall_tables, rows_of_loads
 from touchline.operators.star import with_team_attributes
+from touchline.plans.dashboard.selection import Competitions, of_competitions, selected_ids
 from touchline.plans.dashboard.standings import best_scorers, live_tables
 from touchline.plans.dashboard.teams import latest_results, pair_records, venue_records
 from touchline.session import concurrently
+from touchline.sources.publishing import Publication
 from touchline.sources.warehouse import ParquetWarehouse, Warehouse, output_warehouse
-from touchline.tables import DIM_SCORERS, DIM_TEAMS, FACT_MATCHES, STANDINGS_SNAPSHOT, Table
+from touchline.tables import DIM_SCORERS, DIM_TEAMS, FACT_MATCHES, STANDINGS_SNAPSHOT
 
 # The extracts and their keys. Each is sorted by its key, so a filter on competitions skips most files.
 EXTRACT_KEYS = {
@@ -55,36 +57,42 @@ def team_cards(live_standings: DataFrame, home_and_away: DataFrame, scorers: Dat
     )
 
 
-def refresh_extracts(source: Warehouse, target: ParquetWarehouse) -> dict[str, DataFrame]:
-    """Replace all extracts in `target`, and return them as written. Readers see an old or a new one, never a part."""
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(name, EXTRACT_KEYS[name], {field.name: field.dataType for field in rows.schema})
-        return target.replace(table, rows.orderBy(*table.key))
-
-    matches, scorers = source.read(FACT_MATCHES), source.read(DIM_SCORERS)
+def refresh_extracts(source: Warehouse, root: str, competition_ids: Sequence[int] | None = None) -> Publication:
+    """Publish all extracts as `<root>/<name>.parquet`. If a source table is missing, the old ones stay."""
+    teams = source.read(DIM_TEAMS, must_exist=True)
+    matches, standings, scorers = (
+        of_competitions(source.read(table, must_exist=True), competition_ids)
+        for table in (FACT_MATCHES, STANDINGS_SNAPSHOT, DIM_SCORERS)
+    )
     pages = {
-        "live_standings": lambda: live_tables(source.read(STANDINGS_SNAPSHOT)),
+        "live_standings": lambda: live_tables(standings),
         "top_scorers": lambda: best_scorers(scorers),
         "home_and_away": lambda: venue_records(matches),
         "head_to_head": lambda: pair_records(matches, per=["competition_id"]),
         "recent_form": lambda: latest_results(matches),
     }
-    written = concurrently(target.spark, lambda name: publish(name, pages[name]()), pages)
-    cards = team_cards(written["live_standings"], written["home_and_away"], scorers, source.read(DIM_TEAMS))
-    return {**written, "team_cards": publish("team_cards", cards)}
+
+    def write(name: str, rows: DataFrame) -> None:
+        extracts.write(name, rows.orderBy(*EXTRACT_KEYS[name]))
+
+    with Publication(source.spark, root) as extracts:
+        concurrently(source.spark, lambda name: write(name, pages[name]()), pages)
+        write("team_cards", team_cards(extracts.read("live_standings"), extracts.read("home_and_away"), scorers, teams))
+    return extracts
 
 
-def read_extract(target: ParquetWarehouse, name: str, competition_ids: Sequence[int] | None = None) -> DataFrame:
+def read_extract(spark: SparkSession, root: str, name: str, competition_ids: Sequence[int] | None = None) -> DataFrame:
     """A published extract, whole or for some competitions."""
-    rows = target.read_as_published(name)
-    return rows if competition_ids is None else rows.where(F.col("competition_id").isin(*competition_ids))
+    return of_competitions(spark.read.parquet(f"{root}/{name}.parquet"), competition_ids)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, competitions: Competitions = None
+) -> DataFrame:
     """Publish the dashboard's extracts, and return the team cards.
 
     There is one extract per page, listed in `EXTRACT_KEYS`, and `read_extract` selects competitions from it. A card
     shows a team of a current table with its position, form, home and away points, and best listed scorer.
     """
-    return refresh_extracts(ParquetWarehouse(spark, data_dir), output_warehouse(spark, target))["team_cards"]
+    root, ids = output_warehouse(spark, target).root, selected_ids(spark, data_dir, competitions)
+    return refresh_extracts(ParquetWarehouse(spark, data_dir), root, ids).read("team_cards")

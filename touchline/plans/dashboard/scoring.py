@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ordered import OrderedGroups, row_number, running_sum
 from touchline.operators.results import SEASON, TEAM_SEASON, match_goals, played_matches, record, results_by_team
-from touchline.sources.warehouse import read_table
+from touchline.plans.dashboard.selection import Competitions, read_selected
 from touchline.tables import FACT_MATCHES
 
 
@@ -71,27 +71,27 @@ def scoring_by_league(matches: DataFrame) -> DataFrame:
     )
 
 
-def scoring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_trend(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Goals per matchday of each season, with a moving and a season-to-date average.
 
     The moving average spans five matchday numbers, played or not. Both averages weigh every match alike, so a thin
     matchday does not distort them.
     """
-    return goals_by_matchday(read_table(spark, data_dir, FACT_MATCHES))
+    return goals_by_matchday(read_selected(spark, data_dir, FACT_MATCHES, competitions))
 
 
-def cumulative_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_goals(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Each team's running goals and points through a season.
 
     Two rows per played match, one for each team, numbered by `game_no` in the order of kick-off.
     """
-    return running_totals(read_table(spark, data_dir, FACT_MATCHES))
+    return running_totals(read_selected(spark, data_dir, FACT_MATCHES, competitions))
 
 
-def league_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_summary(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Scoring and home advantage across seasons and competitions, with subtotals and a grand total.
 
     `level` is 'season', 'competition' or 'all'. Each row has the played matches, the different teams in them, their
     goals, and the shares of home wins, draws and away wins.
     """
-    return scoring_by_league(read_table(spark, data_dir, FACT_MATCHES))
+    return scoring_by_league(read_selected(spark, data_dir, FACT_MATCHES, competitions))

@@ -10,8 +10,8 @@ from touchline.operators.keyed import top_per_key
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.results import SEASON, TEAM_SEASON, record, results_by_team, with_position
 from touchline.operators.snapshots import goals_per_match, members_of_loads, newest_loads, rows_of_loads, scorer_order
+from touchline.plans.dashboard.selection import Competitions, read_selected
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import read_table
 from touchline.tables import DIM_SCORERS, FACT_MATCHES, STANDINGS_SNAPSHOT
 
 _TABLE_LINE = ("played", "won", "draw", "lost", "goals_for", "goals_against", "goal_difference", "points")
@@ -50,28 +50,28 @@ def league_tables(matches: DataFrame) -> DataFrame:
     return with_position(lines, OrderedGroups(SEASON, sized_by=lines)).select(*TEAM_SEASON, "position", *_TABLE_LINE)
 
 
-def latest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_standings(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Each competition's live league tables.
 
     These are the stored rows of the newest overall, home and away snapshot, as the provider stated them. A team that
     is missing from a snapshot is not filled in from an older one.
     """
-    return live_tables(read_table(spark, data_dir, STANDINGS_SNAPSHOT))
+    return live_tables(read_selected(spark, data_dir, STANDINGS_SNAPSHOT, competitions))
 
 
-def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_scorers(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Each competition's ten best scorers, with goals, assists and penalties.
 
     Only the competition's newest list counts. Ties on goals go to assists and then to the smaller player id, so
     places are never shared.
     """
-    return best_scorers(read_table(spark, data_dir, DIM_SCORERS), count=10)
+    return best_scorers(read_selected(spark, data_dir, DIM_SCORERS, competitions), count=10)
 
 
-def derive_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_standings(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Every season's league table, computed from its results.
 
     Teams rank by points, goal difference, goals scored and then id. This also covers seasons of which no snapshot
     was taken, but knows nothing of deducted points.
     """
-    return league_tables(read_table(spark, data_dir, FACT_MATCHES))
+    return league_tables(read_selected(spark, data_dir, FACT_MATCHES, competitions))

@@ -17,7 +17,7 @@ from touchline.operators.results import (
     record,
     results_by_team,
 )
-from touchline.sources.warehouse import read_table
+from touchline.plans.dashboard.selection import Competitions, read_selected
 from touchline.tables import FACT_MATCHES, STANDINGS_SNAPSHOT
 
 _VENUE_RECORD = ("played", "won", "draw", "lost", "goals_for", "goals_against", "points")
@@ -113,44 +113,46 @@ def stated_form(standings: DataFrame) -> DataFrame:
     )
 
 
-def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_results(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Every played match from each team's side: the base table for performance analysis.
 
     Each match gives a 'HOME' and an 'AWAY' row, with the opponent, both scores, the result and the points.
     """
-    return result_sheet(read_table(spark, data_dir, FACT_MATCHES))
+    return result_sheet(read_selected(spark, data_dir, FACT_MATCHES, competitions))
 
 
-def home_away_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_away_performance(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Each team's home record beside its away record, per season.
 
     `home_advantage` is the difference in points per match, and is null until the team has played at both venues.
     """
-    return venue_records(read_table(spark, data_dir, FACT_MATCHES))
+    return venue_records(read_selected(spark, data_dir, FACT_MATCHES, competitions))
 
 
-def head_to_head(spark: SparkSession, data_dir: str, pair: tuple[int, int] | None = None) -> DataFrame:
+def head_to_head(
+    spark: SparkSession, data_dir: str, pair: tuple[int, int] | None = None, competitions: Competitions = None
+) -> DataFrame:
     """The all-time record of every two teams that have met, or of one chosen `pair` of team ids.
 
     All competitions and both grounds count. Team a is the one with the smaller id, and a match that went to a
     shoot-out is a draw.
     """
-    matches = read_table(spark, data_dir, FACT_MATCHES)
+    matches = read_selected(spark, data_dir, FACT_MATCHES, competitions)
     return pair_records(meetings_of(matches, *pair) if pair else matches)
 
 
-def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_form(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Each team's last five results of a season.
 
     `form` reads like 'W,D,L,W,W', newest first, beside the points and goals of those matches. It comes from the
     stored matches; `form_points` reads the provider's own strings.
     """
-    return latest_results(read_table(spark, data_dir, FACT_MATCHES), count=5)
+    return latest_results(read_selected(spark, data_dir, FACT_MATCHES, competitions), count=5)
 
 
-def form_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_points(spark: SparkSession, data_dir: str, competitions: Competitions = None) -> DataFrame:
     """Wins, draws, losses and points of every stated form, to track form over time.
 
     One row per standings row that has a form. `unreadable` counts the pieces that are none of W, D and L.
     """
-    return stated_form(read_table(spark, data_dir, STANDINGS_SNAPSHOT))
+    return stated_form(read_selected(spark, data_dir, STANDINGS_SNAPSHOT, competitions))
