@@ -5,20 +5,30 @@ from itertools import groupby
 
 import numpy as np
 
-from tests.support import defined_rows, table_rows
-from touchline.feeds import FEEDS, MATCHES
+from tests.support import defined_rows, table_rows, write_tables
+from touchline.feeds import FEEDS, MATCHES, REDELIVERIES
 from touchline.tables import DIM_DATES, SNAPSHOT_TABLES, STAR_SCHEMA
 
 
-def load_pull_by_pull(folder, stop_run, competitions=None, start_empty=False):
-    """The report of a load, and the tables after it. New snapshot rows have no id."""
-    tables = {table: [] if start_empty else table_rows(folder, table) for table in STAR_SCHEMA}
+def entries_by_response(folder):
+    """The mapped rows of each feed, run and code, in the order of their list."""
     entries = defaultdict(list)
     for feed in FEEDS:
         rows = defined_rows(folder, f"flatten_{feed.name}")
         for row in sorted(rows, key=lambda row: (row.get("table_no", 1), row["entry_no"])):
             mapped = {name: row.get(name) for name in feed.table.columns}
             entries[feed, row["loaded_at"], row["competition_code"]].append(mapped)
+    return entries
+
+
+def is_valid(rows, feed):
+    return bool(rows) and None not in [row[feed.checked_id] for row in rows]
+
+
+def load_pull_by_pull(folder, stop_run, competitions=None, start_empty=False):
+    """The report of a load, and the tables after it. New snapshot rows have no id."""
+    tables = {table: [] if start_empty else table_rows(folder, table) for table in STAR_SCHEMA}
+    entries = entries_by_response(folder)
     runs = defaultdict(set)
     for feed in FEEDS:
         for row in table_rows(folder, feed.raw):
@@ -29,7 +39,7 @@ def load_pull_by_pull(folder, stop_run, competitions=None, start_empty=False):
         lines, run_ok = [], True
         for code in sorted(codes) if competitions is None else [code for code in competitions if code in codes]:
             rows = {feed: entries[feed, run_at, code] for feed in FEEDS}
-            passes = all(rows[feed] and None not in [row[feed.checked_id] for row in rows[feed]] for feed in FEEDS)
+            passes = all(is_valid(rows[feed], feed) for feed in FEEDS)
             outcome = "skipped" if stop_run and not run_ok else "loaded" if passes else "failed"
             run_ok = run_ok and passes
             added = {
@@ -44,6 +54,65 @@ def load_pull_by_pull(folder, stop_run, competitions=None, start_empty=False):
     return report, tables
 
 
+def _pulls(folder):
+    entries = entries_by_response(folder)
+    pulls = {(row["run_at"], row["competition_code"]) for feed in FEEDS for row in table_rows(folder, feed.raw)}
+    return {pull: {feed: entries[feed, *pull] for feed in FEEDS} for pull in sorted(pulls)}
+
+
+def load_within_limits(folder):
+    """The report of a load that rejects over-long text, and the tables after it."""
+    report, tables = [], {table: table_rows(folder, table) for table in STAR_SCHEMA}
+
+    def fitting(table, rows):
+        return [row for row in rows if all(len(row[name] or "") <= most for name, most in table.length_limits.items())]
+
+    for (run_at, code), entries in _pulls(folder).items():
+        if all(is_valid(rows, feed) for feed, rows in entries.items()):
+            dates = {row["date_id"]: row for row in reversed(_dates(fitting(MATCHES.table, entries[MATCHES])))}
+            offers = {feed.table: rows for feed, rows in entries.items()} | {DIM_DATES: list(dates.values())}
+            for table, rows in offers.items():
+                rest = fitting(table, rows)
+                added = _add(tables, table, rest) if rest else 0
+                counts = {"offered": len(rows), "rejected": len(rows) - len(rest), "skipped": len(rest) - added}
+                report.append(dict(counts, run_at=run_at, competition_code=code, table_name=table.name, added=added))
+    return report, tables
+
+
+def replay_pull_by_pull(folder, spare_folder):
+    """The report of a load and a replay of its quarantine, and the tables after both."""
+    deliveries = sorted(table_rows(folder, REDELIVERIES), key=lambda row: row["delivered_at"])
+    # Under a code of its own, each delivery is flattened like any other response.
+    numbered = [row | {"competition_code": str(number)} for number, row in enumerate(deliveries)]
+    raw = {feed.raw: [row for row in numbered if row["dataset"] == feed.name] for feed in FEEDS}
+    corrections = {}
+    flattened = entries_by_response(write_tables(spare_folder, raw))
+    for (feed, run_at, number), rows in sorted(flattened.items(), key=lambda item: int(item[0][2])):
+        if is_valid(rows, feed):
+            delivery = deliveries[int(number)]
+            corrections.setdefault((feed, run_at, delivery["competition_code"]), (delivery["delivered_at"], rows))
+
+    def load(entries):
+        added = {f"{feed.name}_added": _add(tables, feed.table, entries[feed]) if entries else 0 for feed in FEEDS}
+        return added | {"dates_added": _add(tables, DIM_DATES, _dates(entries[MATCHES])) if entries else 0}
+
+    report, released, tables = {}, [], {table: table_rows(folder, table) for table in STAR_SCHEMA}
+    for pull, entries in _pulls(folder).items():
+        faulty = [feed for feed in FEEDS if not is_valid(entries[feed], feed)]
+        if not faulty:
+            load(entries)
+            continue
+        found = {feed: corrections[feed, *pull] for feed in faulty if (feed, *pull) in corrections}
+        at = max(at for at, _ in found.values()) if len(found) == len(faulty) else None
+        counts = {"faults": len(faulty), "corrected": len(found), **load(None)}
+        report[pull] = {"run_at": pull[0], "competition_code": pull[1], "released_at": at, **counts}
+        if at:
+            released.append((at, pull, entries | {feed: rows for feed, (_, rows) in found.items()}))
+    for _, pull, entries in sorted(released):
+        report[pull] |= load(entries)
+    return list(report.values()), tables
+
+
 def _dates(matches):
     return [
         {"date_id": int(f"{match['match_date']:%Y%m%d}"), "full_date": match["match_date"]}

@@ -8,7 +8,7 @@ import random
 from datetime import timedelta
 
 from tests.support import utc
-from touchline.feeds import MATCHES, RAW_LOOKUPS, SCORERS, STANDINGS, TEAMS
+from touchline.feeds import MATCHES, RAW_LOOKUPS, REDELIVERIES, SCORERS, STANDINGS, TEAMS
 from touchline.tables import DIM_DATES, DIM_SCORERS, DIM_TEAMS, FACT_MATCHES, STANDINGS_SNAPSHOT
 
 TEAM_IDS = [1, 1, 1, 1, 0, -3, 2, 3, 4, 5, 6, 2**40]
@@ -19,6 +19,7 @@ CODES = ["PL", "PD", "BL1", "pl", "Å/1", ""]
 NAMES = ["Ash", "ash", " Ash ", "", "Åsh", "Åsh", "灰", "x" * 20, "\U0001f3c6" * 11, "y" * 201]
 COUNTRIES = ["Norland", "Norland", "norland", "Sudland", "Sudland ", ""]
 STATUSES = [*["FINISHED"] * 12, "SCHEDULED", "TIMED", "POSTPONED", "IN_PLAY", "finished", "FINISHED ", "AWARDED"]
+GROUPS = [{}, {"group": None}, {"group": 7}, {"group": ""}, *[{"group": "GROUP_A"}, {"group": "GROUP_B"}] * 2]
 FORMS = ["", "W,W,D", "w, d ,L", "WDL", ",", "W,,?", " ", "\tW"]
 REFEREES = ["", "Ash", "Ash, Elm", " Ash ,Ash,, ash", "Åsh, Åsh", " , ", "\tElm"]
 KICKOFF_TEXTS = [
@@ -56,9 +57,15 @@ def odd_tables(seed):
         FACT_MATCHES: [draw.match(match_id) for match_id in draw.sample(range(-5, 900), 600)],
         STANDINGS_SNAPSHOT: draw.snapshots(draw.standing, 700),
         DIM_SCORERS: draw.snapshots(draw.scorer, 700),
+        REDELIVERIES: draw.redeliveries(runs),
     }
 
 
+def _with_group(item):
+    """A group label, or something in its place, that depends on nothing but the item."""
+    return item | random.Random(json.dumps(item)).choice(GROUPS)
+
+
 class _Draw(random.Random):
     def instant(self, days=DAYS):
         return self.choice(days) + self.choice(MOMENTS)
@@ -167,7 +174,7 @@ class _Draw(random.Random):
         )
 
     def matches_body(self):
-        return {**self.envelope(), "matches": self.several(self.match_entry, 7)}
+        return {**self.envelope(), "matches": self.several(lambda: _with_group(self.match_entry()), 7)}
 
     def standings_body(self):
         def line():
@@ -176,7 +183,7 @@ class _Draw(random.Random):
         def table():
             return self.object(type=["TOTAL", "HOME"], table=[[], *[self.several(line, 7)] * 9])
 
-        return {**self.envelope(), "standings": [table(), table()]}
+        return {**self.envelope(), "standings": [_with_group(table()), _with_group(table())]}
 
     def scorers_body(self):
         def listing():
@@ -211,6 +218,19 @@ class _Draw(random.Random):
             ]
         )
 
+    def redeliveries(self, runs):
+        bodies = {name: getattr(self, f"{name}_body") for name in ("teams", "matches", "standings", "scorers")}
+        return self.repeated(
+            [
+                {"competition_code": code, "run_at": run_at, "dataset": name, "body": self.text(make_body(), name)}
+                | {"delivered_at": DAYS[-1] + timedelta(days=days)}
+                for code in [*CODES, "NEVER ASKED"]
+                for run_at in runs
+                for name, make_body in bodies.items()
+                for days in self.sample(range(1, 4), self.choice([0, 1, 2, 2]))
+            ]
+        )
+
     def lookups(self, runs):
         def competition():
             return self.object(id=COMPETITION_IDS, code=CODES, name=NAMES, area=[self.object(name=COUNTRIES)])

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.catalog import jobs
-from touchline.feeds import FEEDS, MATCHES, RAW_LOOKUPS, SCORERS, STANDINGS, TEAMS
+from touchline.feeds import FEEDS, MATCHES, RAW_LOOKUPS, REDELIVERIES, SCORERS, STANDINGS, TEAMS
 from touchline.sources.warehouse import ParquetWarehouse
 from touchline.sql_definitions import sql_definitions
 from touchline.tables import STAR_SCHEMA
 
-ALL_TABLES = (*(feed.raw for feed in FEEDS), RAW_LOOKUPS, *STAR_SCHEMA)
+ALL_TABLES = (*(feed.raw for feed in FEEDS), RAW_LOOKUPS, REDELIVERIES, *STAR_SCHEMA)
 
 
 def utc(text):
@@ -166,6 +166,17 @@ def assert_same_rows(actual, expected):
     assert not surplus and not lacking, f"unexpected: {surplus}\nmissing: {lacking}"
 
 
+def without_ids(rows):
+    return [{**row, "id": None} for row in rows]
+
+
+def assert_same_tables(warehouse, expected):
+    for table in STAR_SCHEMA:
+        stored = by_key(warehouse.read(table), *table.key)
+        assert_same_rows(without_ids(stored.values()), without_ids(expected[table]))
+        assert all(stored[row["id"]] == row for row in expected[table] if row.get("id") is not None)
+
+
 def executed_plan(result):
     """The physical plan after running it, so that adaptive execution has made its choices."""
     result.collect()

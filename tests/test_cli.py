@@ -16,7 +16,6 @@ from touchline.cli import main
 from touchline.feeds import MATCHES, SCORERS
 from touchline.plans.dashboard.refresh import read_extract
 from touchline.sources.database import embedded_database
-from touchline.sources.warehouse import ParquetWarehouse
 from touchline.streaming.monitoring import PULL_STATES
 from touchline.tables import DIM_DATES, DIM_TEAMS, FACT_MATCHES, STAR_SCHEMA
 
@@ -53,13 +52,18 @@ def test_from_set_up_to_dashboard(spark, folders, warehouse, tmp_path):
     assert by_key(warehouse.read(DIM_TEAMS), "team_id").keys() == {1, 2, 3, 101, 103}
 
     assert main(["refresh", "--target", warehouse.root, "--extracts", str(tmp_path / "extracts")], spark) == 0
-    pairs = read_extract(ParquetWarehouse(spark, tmp_path / "extracts"), "head_to_head")
+    pairs = read_extract(spark, str(tmp_path / "extracts"), "head_to_head")
     assert values(pairs, "competition_id", "a_goals", "b_goals") == [(1, 0, 4), (3, 1, 0)]
 
     only_leaders = ["--where", "position = 1", "--output", str(tmp_path / "out")]
     assert main(["run", "derive_standings", "--data", warehouse.root, *only_leaders], spark) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "competition_id", "team_id") == [(1, 2), (3, 1)]
 
+    assert main(["publish", "--target", warehouse.root, "--to", str(tmp_path / "star")], spark) == 0
+    one_league = ["--competitions", "3", "--output", str(tmp_path / "league")]
+    assert main(["run", "derive_standings", "--data", str(tmp_path / "star"), *one_league], spark) == 0
+    assert values(spark.read.parquet(str(tmp_path / "league")), "competition_id", "team_id") == [(3, 1), (3, 2)]
+
 
 def test_sync_takes_a_run_from_the_service_to_an_indexed_database(spark, tmp_path, monkeypatch):
     # Files stand in for the service, and the token is made up.

@@ -3,7 +3,17 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.brute_force import load_pull_by_pull
-from tests.support import Outage, assert_same_rows, by_key, outage, pull, raw_tables, values, write_tables
+from tests.support import (
+    Outage,
+    assert_same_rows,
+    assert_same_tables,
+    by_key,
+    outage,
+    pull,
+    raw_tables,
+    values,
+    write_tables,
+)
 from touchline.feeds import MATCHES, SCORERS, TEAMS
 from touchline.operators.incremental import reservations_of
 from touchline.plans.loading import whole_load
@@ -15,17 +25,6 @@ from touchline.tables import DIM_DATES, DIM_SCORERS, STAR_SCHEMA
 ADDED = ["teams_added", "matches_added", "standings_added", "scorers_added", "dates_added"]
 
 
-def without_ids(rows):
-    return [{**row, "id": None} for row in rows]
-
-
-def assert_same_tables(warehouse, expected):
-    for table in STAR_SCHEMA:
-        stored = by_key(warehouse.read(table), *table.key)
-        assert_same_rows(without_ids(stored.values()), without_ids(expected[table]))
-        assert all(stored[row["id"]] == row for row in expected[table] if row.get("id") is not None)
-
-
 def totals(report, counted, outcome, codes=()):
     lines = defaultdict(list, {code: [] for code in codes})
     for line in report:

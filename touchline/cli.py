@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.catalog import jobs
-from touchline.feeds import DEFAULT_COMPETITIONS, FEEDS, MATCHES, RAW_LOOKUPS, SCORERS
+from touchline.feeds import DEFAULT_COMPETITIONS, FEEDS, MATCHES, RAW_LOOKUPS, REDELIVERIES, SCORERS, TEAMS
 from touchline.operators.incremental import reservations_of
 from touchline.plans.dashboard.refresh import refresh_extracts
+from touchline.plans.dashboard.selection import selected_ids
+from touchline.plans.dashboard.star_export import publish_star
+from touchline.plans.loading.rejects import REJECTED_ROWS, load_with_rejects
+from touchline.plans.loading.replay import replay_quarantine
 from touchline.plans.loading.setup import set_up
 from touchline.plans.loading.whole_load import (
     QUARANTINED_PULLS,
@@ -65,6 +69,9 @@ _STREAMS = {
     "pull-assembly": lambda feeds, target: [monitoring.start_pull_assembly(feeds, target)],
 }
 
+# The options that only some jobs take, each with what serves in its place for the others.
+_STAND_INS = {"target": "--output", "competitions": "--where"}
+
 _RESERVATIONS = tuple(map(reservations_of, SNAPSHOT_TABLES))
 
 # The tables to which every load, update or batch adds files.
@@ -72,6 +79,7 @@ _GROWING_TABLES = (
     *STAR_SCHEMA,
     *_RESERVATIONS,
     QUARANTINED_PULLS,
+    REJECTED_ROWS,
     STORED_TOTALS.totals,
     live_views.MATCH_STATES,
     live_views.LIVE_RESULTS,
@@ -111,6 +119,11 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the star schema's missing tables, and copy the rows of another warehouse if one is given."""
     target, source = _warehouse(spark, args), ParquetWarehouse(spark, args.copy_from) if args.copy_from else None
+    if args.with_limits:
+        if not args.database:
+            raise SystemExit("Only a database has columns of limited length; use load --reject-long-text")
+        for table in STAR_SCHEMA:
+            target.create(table, with_limits=True)
     set_up(target, source, (*STAR_SCHEMA, *_RESERVATIONS))
     if isinstance(target, DatabaseWarehouse):
         for table in STAR_SCHEMA:
@@ -121,7 +134,8 @@ def _load(spark: SparkSession, args: Namespace) -> int:
     """Check and load landed responses. The exit code is 1 if a run had a failing pull."""
     read = _LAYOUTS[args.layout]
     responses = {feed: _since(read(spark, args.source, feed, args.competitions), args.since) for feed in FEEDS}
-    report = load_warehouse(responses, _warehouse(spark, args), args.competitions, OnFailure(args.on_failure))
+    load = (responses, _warehouse(spark, args), args.competitions, OnFailure(args.on_failure))
+    report = load_with_rejects(*load).by_pull if args.reject_long_text else load_warehouse(*load)
     if args.report:
         report.write.parquet(args.report, mode="append")
     totals_by_outcome(report).show()
@@ -139,6 +153,12 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
     return _load(spark, Namespace(**vars(args), layout="tables", since=now))
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined pulls that redelivered responses have made whole."""
+    report = replay_quarantine(read_table(spark, args.source, REDELIVERIES), _warehouse(spark, args))
+    report.groupBy(F.isnotnull("released_at").alias("released")).count().show()
+
+
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Correct stored matches or teams from newer responses."""
     update, raw_table = _UPDATES[args.kind]
@@ -152,7 +172,8 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Add the teams and dates that facts refer to but the dimensions lack."""
-    repair_dimensions(_warehouse(spark, args)).groupBy("table_name").count().show()
+    responses = read_table(spark, args.source, TEAMS.raw) if args.source else None
+    repair_dimensions(_warehouse(spark, args), responses).groupBy("table_name", "origin").count().show()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -169,14 +190,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's extracts from a warehouse."""
-    refresh_extracts(_warehouse(spark, args), ParquetWarehouse(spark, args.extracts))
+    ids = selected_ids(spark, args.source or args.target, args.competitions)
+    refresh_extracts(_warehouse(spark, args), args.extracts, ids)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the star schema as plain Parquet tables at fixed paths."""
+    publish_star(_warehouse(spark, args), args.to)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed jobs on a folder, which it leaves unchanged."""
-    job, options = jobs()[args.job], {"target": args.target} if args.target else {}
-    if args.target and "target" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} derives no tables of its own; use --output to keep its result")
+    job = jobs()[args.job]
+    options = {name: getattr(args, name) for name in _STAND_INS if getattr(args, name)}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no --{name}; use {_STAND_INS[name]} on its result")
     result = job(spark, args.data, **options).where(args.where)
     if args.output:
         result.write.parquet(args.output)
@@ -219,6 +247,10 @@ def _utc_instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def _code_or_id(text: str) -> str | int:
+    return int(text) if text.isdigit() else text
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -232,6 +264,9 @@ def _parser() -> ArgumentParser:
     service.add_argument("--connections", type=int, default=1, help="requests at a time")
     loading.add_argument("--on-failure", choices=[way.value for way in OnFailure], default=OnFailure.STOP_RUN.value)
     loading.add_argument("--report", metavar="FOLDER", help="append one row per pull here")
+    loading.add_argument("--reject-long-text", action="store_true", help="set rows over the length limits aside")
+    leagues = ArgumentParser(add_help=False)
+    leagues.add_argument("--competitions", nargs="+", type=_code_or_id, metavar="CODE_OR_ID", help="only these leagues")
     since.add_argument("--since", type=_utc_instant, help="skip runs before this ISO 8601 time (default zone: UTC)")
     folder.add_argument("--target", required=True, help="folder of the warehouse")
     either = folder_or_database.add_mutually_exclusive_group(required=True)
@@ -248,7 +283,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    command(_setup, folder_or_database).add_argument("--copy-from", metavar="FOLDER")
+    setup = command(_setup, folder_or_database)
+    setup.add_argument("--copy-from", metavar="FOLDER")
+    setup.add_argument("--with-limits", action="store_true", help="create text columns as VARCHAR(n)")
     command(_sync, service, source, folder_or_database, loading)
 
     fetch = command(_fetch, service, source)
@@ -259,9 +296,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("--competitions", nargs="+", metavar="CODE", help="codes in loading order (default: all)")
     load.add_argument("--layout", choices=_LAYOUTS, default="tables", help="how the responses lie in the source")
 
+    command(_replay, source, folder_or_database)
     command(_update, source, folder, since).add_argument("kind", choices=_UPDATES)
     command(_deduplicate, folder)
-    command(_repair, folder_or_database)
+    command(_repair, folder_or_database).add_argument("--source", help="take teams from these responses if possible")
     command(_compact, folder)
 
     stream = command(_stream, source, folder)
@@ -269,9 +307,12 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="keep running with this pause, such as '1 minute' (default: catch up, end)")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
-    command(_refresh, folder_or_database).add_argument("--extracts", required=True, metavar="FOLDER")
+    refresh = command(_refresh, folder_or_database, leagues)
+    refresh.add_argument("--extracts", required=True, metavar="FOLDER")
+    refresh.add_argument("--source", help="folder of the landed responses, in which codes are looked up")
+    command(_publish, folder_or_database).add_argument("--to", required=True, metavar="FOLDER")
 
-    run = command(_run)
+    run = command(_run, leagues)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the tables that the job reads")
     run.add_argument("--target", help="keep the tables or the model that the job derives in this warehouse folder")

@@ -173,3 +173,8 @@ FEEDS = (TEAMS, MATCHES, STANDINGS, SCORERS)
 
 # Answers of the endpoints that describe competitions and single teams.
 RAW_LOOKUPS = Table("raw_lookups", ("endpoint", "run_at"), {"endpoint": TEXT, "run_at": TIMESTAMP, "body": TEXT})
+
+# Responses that were sent again after their run. They answer a pull, but make none.
+REDELIVERIES = Table(
+    "redeliveries", (*PULL, "dataset", "delivered_at"), {**_RESPONSE, "dataset": TEXT, "delivered_at": TIMESTAMP}
+)

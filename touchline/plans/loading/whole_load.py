@@ -46,13 +46,15 @@ class OnFailure(Enum):
 
 @dataclass(frozen=True)
 class Admission:
-    """What the checkpoints decided: the outcome of all `pulls`, and the `offers` of those that load, in `order`.
+    """What the checkpoints decided: the outcome of all `pulls`, those to be `loaded`, and their `offers`.
 
-    Offers have the flag `adds_dates`. Where `only` has a condition for a feed, they cover just the entries that meet it.
+    The last two have the flag `adds_dates`. Offers count in `order`. Where `only` has a condition for a feed, its
+    offers cover just the entries that meet it.
     """
 
     responses: Mapping[Feed, DataFrame]
     pulls: DataFrame
+    loaded: DataFrame
     offers: Mapping[Feed, DataFrame]
     order: Order
     only: Mapping[Feed, Column] = field(default_factory=dict)
@@ -100,7 +102,7 @@ def admit(
     adds_dates = F.col("run_ok") | F.lit(on_failure is not OnFailure.STOP_RUN)
     loaded = pulls.where(F.col("outcome") == "loaded").select(*PULL, adds_dates.alias("adds_dates"))
     admitted = {feed: skew_join(rows, loaded, PULL) for feed, rows in offers.items()}
-    return Admission(responses, pulls, admitted, order=["run_at", turn])
+    return Admission(responses, pulls, loaded, admitted, order=["run_at", turn])
 
 
 def append_admitted(
