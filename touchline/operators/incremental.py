@@ -156,15 +156,15 @@ def append_snapshots(
         accepted = _first_of_each_free_slot(awaited.withColumn("part", part), held, order)
         if per:
             accepted = accepted.groupBy(*PULL, "competition_id").agg(
-                F.sum("row_count").alias("row_count"), F.collect_list("part").alias("parts")
+                F.sum("row_count").alias("row_count"), F.collect_list("part").alias("accepted_parts")
             )
-        carried = ["parts"] if per else []
+        carried = ["accepted_parts"] if per else []
         id_ranges = _with_id_range(accepted, measured["highest_id"]).select(*reservations.columns, *carried)
         pending = warehouse.append(reservations, id_ranges).select(*PULL, "first_id", *carried)
 
         rows = all_entries(responses_of(responses, pending), feed)
         if per:
-            rows = rows.where(F.array_contains("parts", part))
+            rows = rows.where(F.array_contains("accepted_parts", part))
         if only is not None:
             rows = rows.where(only)
         place = F.row_number().over(Window.partitionBy(*PULL).orderBy(*place_columns(feed))).cast("bigint") - 1
