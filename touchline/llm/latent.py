@@ -2,7 +2,7 @@
 
 The matrix `A` has a row for every document or passage, and is never stored. Tasks rebuild their own rows from the
 texts and multiply them with a thin matrix, and Spark adds up the products. Only matrices of a fixed size, terms by
-rank, are sent to tasks or reach the driver.
+rank, are ever sent to tasks or collected.
 """
 
 from __future__ import annotations

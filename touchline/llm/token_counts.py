@@ -1,6 +1,6 @@
 """Token counts by rank-synchronous array merging, for SentencePiece BPE vocabularies.
 
-The distinct pre-tokens of a slice of texts lie in one ragged array of symbols. In each round, every sequence merges
+The distinct pre-tokens of a slice of texts lie in one ragged array of symbols. In each step, every sequence merges
 its leftmost pair of lowest rank, all at the same time, and sequences with nothing left to merge leave the array. The
 symbols that survive are the tokens. No list of token ids is ever built.
 """
@@ -32,7 +32,7 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     """Add `n_tokens`: as many as SentencePiece gives for the whole text, without begin and end tokens.
 
     Null and empty texts have 0. Strings such as `<s>` are ordinary text. Rows are counted one by one, without a
-    shuffle, and only the driver needs to see `model_file`.
+    shuffle, and executors need not see `model_file`.
     """
     return docs.withColumn("n_tokens", per_text(load_merges(model_file).count, "bigint", max_bytes=4 << 20))
 
@@ -100,7 +100,7 @@ class Merges:
         return survives
 
     def _count_in_windows(self, symbols: np.ndarray, window: int) -> int:
-        """Count a long sequence in linear time, where merging it whole would take a round per merge.
+        """Count a long sequence in linear time, where merging it whole would take a step per merge.
 
         Tokens are right if every two neighbours come out of some window side by side. So each window begins with a
         token of the one before, and has to find that token again. If one does not, wider windows start over.

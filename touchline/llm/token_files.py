@@ -60,7 +60,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, l
     """Encode every whole text without special tokens, append `end_id`, and write a new folder at `path`.
 
     A null or empty text is `end_id` alone. Rows with the same id are all written, in an order that their texts fix,
-    and null ids come last. Other columns are not stored. No rows give empty tables. Only the driver needs to see
+    and null ids come last. Other columns are not stored. No rows give empty tables. Executors need not see
     `tokenizer_file`; any truncation or padding that it asks for is turned off.
     """
     spark = docs.sparkSession

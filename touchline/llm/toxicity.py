@@ -75,7 +75,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of at most `rows_per_class` whole documents of each class, and `max_bytes` of text in all.
 
-    The sample is fitted on the driver. Without toxic examples the model finds nothing toxic.
+    The sample is collected for the fit. Without toxic examples the model finds nothing toxic.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_sample(docs, labels, label, rows_per_class, scratch)

@@ -12,7 +12,7 @@ _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 # Labelers are taken to beat chance. They are never quite independent, so agreement cannot make them infallible.
 _ACCURACY_RANGE = (0.55, 0.98)
 _TOLERANCE = 1e-7
-_MAX_ROUNDS = 100_000
+_MAX_ITERATIONS = 100_000
 
 _STEPS = 400
 _SHRINKAGE = 0.3
@@ -29,10 +29,10 @@ def vote_weights(accuracies: np.ndarray) -> np.ndarray:
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler's vote is right, by expectation-maximisation over rows of votes and their counts."""
-    # A lone vote says nothing about its labeler, and would only slow the rounds down.
+    # A lone vote says nothing about its labeler, and would only slow the estimate down.
     counts = counts * (np.count_nonzero(patterns, axis=1) > 1)
     accuracies = np.full(patterns.shape[1], _PRIOR_ACCURACY)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         truth = sigmoid(patterns @ vote_weights(accuracies))
         right = (counts * truth) @ (patterns > 0) + (counts * (1 - truth)) @ (patterns < 0)
         estimate = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (patterns != 0) + _PRIOR_VOTES)
