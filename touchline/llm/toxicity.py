@@ -3,7 +3,7 @@
 A logistic model scores each sentence from its words and their stems. A document is toxic unless all of its sentences
 are harmless: `1 - (1 - p1)(1 - p2)...`. Only documents carry labels, so training has to work out which sentences
 explain them, and the model can then point at those sentences. Words can only raise a score, which keeps any amount of
-harmless text from hiding an insult.
+harmless text from hiding an insult. Ambiguous words weigh more where the rest of the document is dense with them.
 """
 
 from __future__ import annotations
@@ -30,20 +30,29 @@ _LEARNING_RATE = 0.3
 _SPARSITY = 0.3
 # As if this many toxic sentences had gone unexplained. It keeps the bias finite when words explain every label.
 _UNEXPLAINED = 0.5
+_CONTEXT_GAINS = (0, 0.5, 1, 1.5, 2, 3, 4, 6, 8, 12, 16)
+# The chance of a wrong label, which limits how much one document can speak against a gain.
+_MISLABELLED = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the `features` that count, their `weights`, and the log-odds of a sentence without any."""
+    """The sorted hashes of the `features` that count, their `weights`, and the log-odds of a sentence without any.
+
+    A sentence's weights grow by `context_gain` times the weight per word that its document has in other sentences.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    context_gain: float = 0.0
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         sentences = _Sentences.of(texts)
         sentence, feature = sentences.occurrences(self.features)
-        hazards = np.logaddexp(0, self.bias + np.bincount(sentence, self.weights[feature], len(sentences.text)))
+        evidence = np.bincount(sentence, self.weights[feature], len(sentences.text))
+        context = _context(evidence, sentences.text, np.diff(sentences.words.bounds))
+        hazards = np.logaddexp(0, self.bias + evidence * (1 + self.context_gain * context))
         scores = -np.expm1(-np.bincount(sentences.text, hazards, len(texts)).astype(float))
 
         worst = np.zeros(len(texts))
@@ -98,7 +107,7 @@ def fit_noisy_or(examples: pa.Table, max_features: int = 5000) -> ToxicityModel:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
     importance = examples["weight_max"].to_numpy() / examples["weight_max"].to_numpy().min()
     features = _suspects(texts, is_toxic, max_features)
-    text, sentence, feature = _design(texts, features)
+    words, text, sentence, feature = _design(texts, features)
 
     # The last parameter is the bias.
     parameters = np.append(np.zeros(len(features)), np.log(is_toxic.sum() / (1 + importance[text].sum())))
@@ -117,8 +126,22 @@ def fit_noisy_or(examples: pa.Table, max_features: int = 5000) -> ToxicityModel:
         direction = momentum / np.sqrt(scale + 0.1 * scale.max() + 1e-12)
         parameters += _LEARNING_RATE * min(1, 3 - 3 * step / _STEPS) * direction
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    counts = parameters[:-1] > 0
-    return ToxicityModel(features[counts], parameters[:-1][counts], float(parameters[-1]))
+
+    # The gain is fitted last, so that words which are toxic by themselves have the weight to show it.
+    weights, bias = parameters[:-1], float(parameters[-1])
+    evidence = np.bincount(sentence, weights[feature], len(text))
+    context = _context(evidence, text, words)
+
+    def likelihood(gain: float) -> float:
+        total = np.bincount(text, np.logaddexp(0, bias + evidence * (1 + gain * context)), len(texts))
+        return importance @ np.log(_MISLABELLED + np.where(is_toxic, -np.expm1(-total), np.exp(-total))) - gain / 10
+
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, max(_CONTEXT_GAINS, key=likelihood))
+
+
+def _context(evidence: np.ndarray, text: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each sentence, the evidence of the other sentences of its `text`, over that text's number of `words`."""
+    return (np.bincount(text, evidence, len(words))[text] - evidence) / words[text]
 
 
 @dataclass(frozen=True)
@@ -138,9 +161,11 @@ class _Sentences:
         return cls(words, bounds, np.searchsorted(words.bounds, bounds[:-1], "right") - 1)
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the hash of every word, and of every stem that it is long enough to have."""
-        sentence, lengths, heads = owners(self.bounds), self.words.lengths, self.words.heads(max(_STEM_BYTES))
-        sentences, hashes = [sentence], [self.words.hashes()]
+        """The sentence and the hash of every word and of its stems. A word that is said over and over counts once."""
+        sentence, whole, heads = owners(self.bounds), self.words.hashes(), self.words.heads(max(_STEM_BYTES))
+        counts = whole != np.roll(whole, 1)
+        counts[self.bounds[:-1]] = True
+        lengths, sentences, hashes = self.words.lengths * counts, [sentence[counts]], [whole[counts]]
         for size in _STEM_BYTES:
             long_enough = np.flatnonzero(lengths >= size)
             sentences.append(sentence[long_enough])
@@ -179,11 +204,11 @@ def _text_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _design(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text of each sentence, and the sentence and feature of each occurrence."""
+    """The words in each text, the text of each sentence, and the sentence and feature of each occurrence."""
     parts, earlier = [], 0
     for part in slices(texts):
         sentences = _Sentences.of(texts[part])
         sentence, feature = sentences.occurrences(vocabulary)
-        parts.append((sentences.text + part.start, sentence + earlier, feature))
+        parts.append((np.diff(sentences.words.bounds), sentences.text + part.start, sentence + earlier, feature))
         earlier += len(sentences.text)
     return tuple(np.concatenate(column) for column in zip(*parts))
