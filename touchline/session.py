@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # A response body may have 140 KB, so the default batch of 4096 rows could take half a gigabyte per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Python tasks hold a few batches at a time, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
     # The default encoding carries no statistics, so filters on loaded_at could not skip any data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams accept responses however late they are, so their state never expires and belongs on disk.
