@@ -14,7 +14,7 @@ from touchline.functions.dates import calendar_parts, iso_instant, written_date
 from touchline.operators.documents import field_values
 from touchline.operators.keyed import first_per_key, skew_join
 from touchline.operators.validation import checked_responses, is_valid
-from touchline.sources.scratch import Scratch, materialize
+from touchline.sources.scratch import Scratch
 
 
 def response_key(rows: DataFrame) -> list[str]:
@@ -28,15 +28,9 @@ def place_in_pull(entries: DataFrame) -> list[str]:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. They are found from the key columns, and only their bodies are sorted.
-
-    Jobs that repeats cannot affect need just `spread`.
-    """
-    key = response_key(responses)
-    hashed = responses.withColumn("_digest", F.xxhash64(*key))
-    repeated = materialize(hashed.groupBy("_digest").count().where(F.col("count") > 1).select("_digest"))
-    single, again = (hashed.join(repeated, "_digest", how).drop("_digest") for how in ("left_anti", "left_semi"))
-    return spread(single.unionByName(again.dropDuplicates(key)), read_like=responses)
+    """Drop repeated deliveries. This shuffles the bodies, so jobs that repeats cannot affect use `spread`."""
+    # Repeats are rare, so sorting the bodies to drop some ahead of the shuffle would cost more than it saves.
+    return responses.repartition(*response_key(responses)).dropDuplicates(response_key(responses))
 
 
 def responses_of(responses: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -44,11 +38,10 @@ def responses_of(responses: DataFrame, pulls: DataFrame) -> DataFrame:
     return skew_join(responses, pulls, PULL).dropDuplicates(response_key(responses))
 
 
-def spread(responses: DataFrame, read_like: DataFrame | None = None) -> DataFrame:
+def spread(responses: DataFrame) -> DataFrame:
     """Give every core bodies to parse. Bodies compress so well that a day's feed may be a single scan task."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    tasks = (responses if read_like is None else read_like).rdd.getNumPartitions()
-    return responses.repartition(cores) if 2 * tasks <= cores else responses
+    return responses.repartition(cores) if 2 * responses.rdd.getNumPartitions() <= cores else responses
 
 
 def place_columns(feed: Feed) -> list[str]:
