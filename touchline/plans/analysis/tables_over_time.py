@@ -34,8 +34,10 @@ def positions_at_kickoff(matches: DataFrame, standings: DataFrame) -> DataFrame:
         *TEAM_SEASON, F.col("loaded_at").alias("at"), "id", state.alias("state")
     )
     sides = team_sides(matches).select(*TEAM_SEASON, F.col("match_timestamp").alias("at"), "match_id", "at_home")
-    timeline = snapshots.unionByName(sides, allowMissingColumns=True)
-    # Nulls sort first: a match precedes the snapshots of its own instant, and all of them if it has no kick-off.
+    # A side without a team, a season or a kick-off has no table, and is not sorted.
+    is_placed = F.least(*map(F.isnotnull, (*TEAM_SEASON, "at")))
+    timeline = snapshots.unionByName(sides.where(is_placed), allowMissingColumns=True)
+    # Nulls sort first, so a match precedes the snapshots of its own instant.
     order = ["at", "id", "match_id", "at_home"]
     known = OrderedGroups(TEAM_SEASON, sized_by=timeline).scan(timeline, order, known=last_known("state"))
 
@@ -45,7 +47,8 @@ def positions_at_kickoff(matches: DataFrame, standings: DataFrame) -> DataFrame:
         for venue, is_venue in venues.items()
         for value in ("position", "points", "as_of")
     ]
-    return with_known(known, "match_id").groupBy("match_id").agg(*columns)
+    all_sides = with_known(known, "match_id").unionByName(sides.where(~is_placed), allowMissingColumns=True)
+    return all_sides.groupBy("match_id").agg(*columns)
 
 
 def daily_movement(standings: DataFrame) -> DataFrame:
