@@ -56,3 +56,7 @@ class OwnFolder(Location):
 
     def remove(self, subfolder: str | None = None) -> None:
         self._fs.delete(self._path.suffix(f"/{subfolder}") if subfolder else self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

@@ -34,11 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """An unused path in this process's own part of the shared folder."""
+    """An unused path in this process's own part of the shared folder, which goes when the application ends."""
     with _lock:
         shared = shared_folder(spark)
         if shared not in _own_parts:
             _own_parts[shared] = OwnFolder(spark, shared, f"touchline-{spark.sparkContext.applicationId}")
+            _own_parts[shared].remove_at_exit()
         parent = _own_parts[shared]
     return OwnFolder(spark, str(parent), purpose)
 
