@@ -8,6 +8,7 @@ harmless text from hiding an insult. Ambiguous words weigh more where the rest o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,24 +89,24 @@ def train_toxicity(
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_sample(docs, labels, label, rows_per_class, scratch)
+        # Copies count once, or a much-copied toxic text would make all of its words look toxic.
+        sample = sample.groupBy("text", "label", "weight").agg(F.min("draw").alias("draw"))
         room, fitting = max_bytes, []
         for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
             if size <= room:
                 room -= size
                 fitting.append(draw)
         chosen = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
-        examples = sample.join(F.broadcast(chosen), "draw").toArrow().sort_by("draw")
+        examples = sample.join(F.broadcast(chosen), "draw").orderBy("draw").toArrow()
     return fit_noisy_or(examples, max_features)
 
 
 def fit_noisy_or(examples: pa.Table, max_features: int = 5000) -> ToxicityModel:
     """Maximise the likelihood of each `text`'s `label`, by projected gradient steps under a penalty for sparsity."""
-    # Copies count once, or a much-copied toxic text would make all of its words look toxic.
-    examples = examples.group_by(["text", "label"], use_threads=False).aggregate([("weight", "max")])
-    texts, is_toxic = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
+    texts, is_toxic = examples["text"], examples["label"].to_numpy() == 1
     if not is_toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    importance = examples["weight_max"].to_numpy() / examples["weight_max"].to_numpy().min()
+    importance = examples["weight"].to_numpy() / examples["weight"].to_numpy().min()
     features = _suspects(texts, is_toxic, max_features)
     words, text, sentence, feature = _design(texts, features)
 
@@ -182,32 +183,37 @@ class _Sentences:
         return sentence[likely[places >= 0]], places[places >= 0]
 
 
-def _suspects(texts: pa.Array, is_toxic: np.ndarray, count: int) -> np.ndarray:
+def _suspects(texts: pa.ChunkedArray, is_toxic: np.ndarray, count: int) -> np.ndarray:
     """The sorted features that lean most towards the toxic texts."""
-    features, in_toxic = _text_counts(texts.filter(pa.array(is_toxic)))
-    others, in_others = _text_counts(texts.filter(pa.array(~is_toxic)))
-    in_any = in_toxic + np.append(in_others, 0)[find(features, others)]
-    share = is_toxic.sum() / (len(texts) + 1)
+    features, in_toxic = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for found, counts in _text_counts(texts, is_toxic):
+        new = found[find(found, features) < 0]
+        places = np.searchsorted(features, new)
+        features, in_toxic = np.insert(features, places, new), np.insert(in_toxic, places, 0)
+        in_toxic[np.searchsorted(features, found)] += counts
+    recurs = in_toxic >= min(2, is_toxic.sum())
+    features, in_toxic = features[recurs], in_toxic[recurs]
+    harmless = (np.append(counts, 0)[find(features, found)] for found, counts in _text_counts(texts, ~is_toxic))
+    in_any, share = sum(harmless, in_toxic), is_toxic.sum() / (len(texts) + 1)
     leaning = (in_toxic - share * in_any) / np.sqrt((in_any + 2) * share * (1 - share))
-    eligible = np.flatnonzero((in_toxic >= min(2, is_toxic.sum())) & (leaning > 0))
-    return np.sort(features[eligible[np.argsort(-leaning[eligible], kind="stable")[:count]]])
+    strongest = np.argsort(-leaning, kind="stable")[:count]
+    return np.sort(features[strongest[leaning[strongest] > 0]])
 
 
-def _text_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features of the texts, and in how many texts each occurs."""
-    found = [np.empty(0, np.uint64)]
+def _text_counts(texts: pa.ChunkedArray, among: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one slice after the other: the sorted features of the texts marked in `among`, and how many have each."""
     for part in slices(texts):
-        sentences = _Sentences.of(texts[part])
+        sentences = _Sentences.of(texts[part].combine_chunks().filter(pa.array(among[part])))
         sentence, hashes = sentences.features()
-        found.append(hashes[np.unique(hashes ^ mix(sentences.text[sentence]), return_index=True)[1]])
-    return np.unique(np.concatenate(found), return_counts=True)
+        once_per_text = np.unique(hashes ^ mix(sentences.text[sentence]), return_index=True)[1]
+        yield np.unique(hashes[once_per_text], return_counts=True)
 
 
-def _design(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+def _design(texts: pa.ChunkedArray, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
     """The words in each text, the text of each sentence, and the sentence and feature of each occurrence."""
     parts, earlier = [], 0
     for part in slices(texts):
-        sentences = _Sentences.of(texts[part])
+        sentences = _Sentences.of(texts[part].combine_chunks())
         sentence, feature = sentences.occurrences(vocabulary)
         parts.append((np.diff(sentences.words.bounds), sentences.text + part.start, sentence + earlier, feature))
         earlier += len(sentences.text)
