@@ -22,7 +22,6 @@ from touchline.llm.frames import as_structs, per_text, with_fields
 from touchline.llm.pii_labelers import LABELERS, Candidate, Labeler
 from touchline.llm.pii_patterns import CERTAIN, DOUBTFUL, matches
 from touchline.llm.weak_supervision import estimate_accuracies, fit_logistic, sigmoid, vote_weights
-from touchline.operators.keyed import top_per_key
 from touchline.sources.scratch import Scratch
 
 CERTAIN_KINDS = tuple(pattern.kind for pattern in CERTAIN)
@@ -93,7 +92,7 @@ def train_span_classifier(
 ) -> SpanClassifier:
     """Estimate the labelers' accuracies from every doubtful span of `docs`, and fit the classifier to a sample.
 
-    The sample has up to `per_pattern` different spans for each kind and pattern of votes, so that rare patterns are
+    The sample has about `per_pattern` different spans for each kind and pattern of votes, so that rare patterns are
     not drowned, and `max_examples` in all. Without any spans, the classifier is a majority vote.
     """
 
@@ -108,11 +107,13 @@ def train_span_classifier(
     voted = docs.select(found.alias("spans")).select(F.inline("spans")).where(F.exists("votes", lambda vote: vote != 0))
     with Scratch(docs.sparkSession) as scratch:
         spans = scratch.save(voted.groupBy("kind", "votes", "traits").count())
-        # There are at most 3 to the power of the labelers.
-        patterns = sorted(spans.groupBy("votes").agg(F.sum("count")).collect())
-        draw = F.xxhash64("kind", "votes", "traits")
-        examples = top_per_key(spans, ["kind", "votes"], [draw], per_pattern).orderBy("place", draw).limit(max_examples)
-        examples = examples.toArrow()
+        # The number of labelers bounds this table, whatever the size of the corpus.
+        strata = spans.groupBy("kind", "votes").agg(F.sum("count").alias("spans"), F.count("*").alias("different"))
+        patterns = sorted(strata.select("votes", "spans").collect())
+        # About the place that a span would have if those of its kind and votes were shuffled.
+        place = (F.xxhash64("kind", "votes", "traits") / 2.0**64 + 0.5) * F.col("different")
+        drawn = spans.join(F.broadcast(strata), ["kind", "votes"]).where(place < per_pattern)
+        examples = drawn.orderBy(place).limit(max_examples).toArrow()
     votes = np.array([pattern for pattern, _ in patterns]).reshape(-1, len(labelers))
     return _fit(examples, labelers, estimate_accuracies(votes, np.array([count for _, count in patterns])))
 
