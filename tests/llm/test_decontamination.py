@@ -49,6 +49,12 @@ def test_a_leak_at_the_end_of_a_long_text_is_located_without_a_shuffle(spark):
     assert "Exchange" not in executed_plan(found)
 
 
+def test_a_quoted_part_of_an_item_is_a_leak(spark):
+    long_items = [number for number, item in enumerate(ITEMS) if item.count(" ") > 45]
+    quoting = [" ".join([prose(n, 40 + n), *ITEMS[n].split()[n % 20 :][:18], prose(-n - 1000)]) for n in long_items]
+    assert leaked_items(with_leaks(documents(spark, quoting), benchmark(spark, ITEMS))) == [[n] for n in long_items]
+
+
 def test_a_rearranged_question_leaks_only_beside_its_answer(spark):
     words = prose("question", 30).split()
     rearranged = " ".join(words[20:] + words[10:20] + words[:10])

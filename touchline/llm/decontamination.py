@@ -37,13 +37,14 @@ _LEAKS = "array<struct<overlap: double, item_id: {}, cosine: double, has_answer:
 class LeakRules:
     """When a passage of a document gives away a passage of an item.
 
-    It is a candidate if their cosine is `min_cosine` of what a literal copy would reach. It then has to hold words
-    that make up `min_coverage` of the item passage's weight, in any order. Of the item passage's words, the common
-    subsequence has to cover `min_overlap`, or `min_overlap_with_answer` if the answer stands nearby. Items of fewer
-    than `min_words` words prove nothing and are ignored.
+    It is a candidate if their cosine is `min_cosine` of what a literal copy would reach. A candidate leaks if it quotes
+    `min_quotation` words in a row. Otherwise it has to hold words that make up `min_coverage` of the item passage's
+    weight, in any order, and the common subsequence has to cover `min_overlap` of that passage's words, or
+    `min_overlap_with_answer` if the answer stands nearby. Items of fewer than `min_words` words prove nothing.
     """
 
-    min_cosine: float = 0.4
+    min_cosine: float = 0.3
+    min_quotation: int = 13
     min_coverage: float = 0.5
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.3
@@ -175,16 +176,16 @@ class _Index:
         text, item = passages.text[passage], self.passages.text[wanted]
         starts = np.maximum(passages.starts[passage] - _STRIDE, words.bounds[text])
         ends = np.minimum(passages.ends[passage] + _STRIDE, words.bounds[text + 1])
-        overlap, coverage = self._compare(passages.hashes, starts, ends, wanted)
+        overlap, coverage, quotes = self._compare(passages.hashes, starts, ends, wanted)
 
         plausible = (coverage >= self.rules.min_coverage) & (overlap >= self.rules.min_overlap_with_answer)
         has_answer = np.zeros(len(passage), bool)
-        for at in np.flatnonzero(plausible):
+        for at in np.flatnonzero(plausible | (quotes > 0)):
             around, (first, last) = self.item_lengths[item[at]] + _STRIDE, words.bounds[text[at] : text[at] + 2]
             nearby = passages.hashes[max(starts[at] - around, first) : min(ends[at] + around, last)]
             has_answer[at] = self.answers[item[at]] in nearby.tobytes()
 
-        leaks = np.flatnonzero(plausible & (has_answer | (overlap >= self.rules.min_overlap)))
+        leaks = np.flatnonzero((quotes > 0) | plausible & (has_answer | (overlap >= self.rules.min_overlap)))
         leaks = leaks[np.lexsort((-cosine[leaks].round(4), -overlap[leaks]))]
         best = leaks[np.unique(text[leaks] << 32 | item[leaks], return_index=True)[1]]
         start, end = words.code_point_spans(starts[best], ends[best] - 1)
@@ -210,8 +211,8 @@ class _Index:
         return *np.divmod(np.concatenate(cells), len(self.vectors)), np.concatenate(values)
 
     def _compare(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The overlap and the coverage that each run of a document's words has with a passage of the benchmark."""
-        measures = np.zeros((2, len(wanted)))
+        """For runs of a document's words: the overlap and coverage of an item's passage, and 1 if they quote it."""
+        measures = np.zeros((3, len(wanted)))
         for start in range(0, len(wanted), _CHECKS_AT_ONCE):
             part = slice(start, start + _CHECKS_AT_ONCE)
             own_starts, own_ends = self.passages.starts[wanted[part]], self.passages.ends[wanted[part]]
@@ -223,6 +224,9 @@ class _Index:
             weights = self.vocabulary.idf[_term(own)] * (own != 0)
             measures[0, part] = common_subsequence(matches) / (own_ends - own_starts)
             measures[1, part] = (weights * present).sum(axis=1) / weights.sum(axis=1)
+            for _ in range(self.rules.min_quotation - 1):
+                matches = matches[:, :-1] << 1 & matches[:, 1:]
+            measures[2, part] = matches.any(axis=1)
         return measures
 
 
