@@ -53,10 +53,10 @@ def test_classes_and_links_are_those_of_all_pairs(spark, width, threshold):
     assert_same_rows(classes, compared_pair_by_pair(texts, width, threshold))
 
 
-def test_nothing_is_lost_when_lists_families_and_batches_are_split_and_nothing_is_broadcast(spark, monkeypatch):
+def test_nothing_is_lost_when_lists_families_and_batches_are_split_and_the_sieves_are_full(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "search_lists", partial(search_lists, tile_entries=7))
     monkeypatch.setattr(jaccard_join, "_PACK_WEIGHT", 1500)
-    monkeypatch.setattr("touchline.llm.frames._MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr("touchline.llm.sieve._MAX_BLOCKS", 1)
     cramped = {"spark.sql.execution.arrow.maxRecordsPerBatch": 23, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, cramped):
         classes = jaccard_classes(documents(spark, crowded_texts()), 2, 0.7)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_lists, bounds_of, owners, paired
 from touchline.llm.fingerprints import fingerprint
-from touchline.llm.frames import broadcast_if_few, per_text, whole_text
+from touchline.llm.frames import per_text, whole_text
+from touchline.llm.sieve import Sieve
 from touchline.llm.tiles import flagged, search_lists
 from touchline.llm.words import code_points, utf8_of
 from touchline.operators.components import connected_components
@@ -51,9 +52,10 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) ->
         def verified(candidates: DataFrame) -> DataFrame:
             pairs, measured = scratch.save_measured(candidates, count=F.count("*"))
             named = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
-            keys = broadcast_if_few(distinct.select("member", "digest").join(named, "member"), 2 * measured["count"])
-            copies = texts.join(keys, "digest").select("member", "text")
-            found = scratch.save(first_per_key(copies, ["member"], ["member"]))
+            keys = distinct.select("member", "digest").join(named, "member")
+            likely = Sieve(keys.select("digest"), 2 * measured["count"]).passing(texts, F.col("digest"))
+            found = first_per_key(likely, ["digest"], ["doc_id"]).join(keys, "digest")
+            found = scratch.save(found.select("member", "text"))
             for side in "ab":
                 pairs = skew_join(pairs, found.toDF(side, f"text_{side}"), [side])
             edits = edit_distance(F.col("text_a"), F.col("text_b"), max_edits)

@@ -14,7 +14,6 @@ from touchline.llm.arrays import chunks
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its texts, so that a slice of tiny texts has a bounded number of rows.
 _ROW_BYTES = 64
-_MAX_BROADCAST_KEYS = 2_000_000
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -76,8 +75,3 @@ def row_key() -> Column:
     """128 bits that tell documents apart even where ids are null or repeated."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return F.struct(F.xxhash64(text).alias("of_text"), F.xxhash64("doc_id", F.lit(0), text).alias("of_both"))
-
-
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Broadcast `count` keys of fixed width if they are few enough, which spares the texts that they join a shuffle."""
-    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys

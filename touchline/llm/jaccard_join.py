@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import floor_div
 from touchline.llm import shingle_sets
-from touchline.llm.frames import broadcast_if_few, map_slices, per_text, row_key, unused_name, whole_text
+from touchline.llm.frames import map_slices, per_text, row_key, unused_name, whole_text
 from touchline.llm.shingle_sets import Similarity
+from touchline.llm.sieve import Sieve
 from touchline.llm.tiles import search_lists
 from touchline.operators.components import connected_components
 from touchline.operators.keyed import first_per_key, skew_join, top_per_key
@@ -60,20 +61,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     with Scratch(docs.sparkSession) as scratch:
         classes = _Join(docs, words, threshold, scratch).classes(within_families=False).where(F.col("n_shingles") > 0)
         rows = classes.groupBy("row_key", "is_first").count()
-        special, counts = materialize_measured(
-            rows.where(~F.col("is_first") | (F.col("count") > 1)), keys=F.count("*"), repeated=F.count_if("is_first")
-        )
-
-    def matched(keys: DataFrame, how: str) -> DataFrame:
-        keys = broadcast_if_few(keys.select("row_key"), counts["keys"])
-        return docs.join(keys, row_key() == keys["row_key"], how)
+        in_question = rows.where(~F.col("is_first") | (F.col("count") > 1))
+        in_question, measured = materialize_measured(in_question, count=F.count("*"))
 
-    kept = matched(special, "left_anti")
-    if not counts["repeated"]:
-        return kept
-    place = unused_name(docs, "place")
-    once = top_per_key(matched(special.where("is_first"), "left_semi"), [row_key()], ["doc_id"], 1, place)
-    return kept.unionByName(once.drop(place))
+    sieve, place = Sieve(in_question.select("row_key"), measured["count"]), unused_name(docs, "place")
+    likely = sieve.passing(docs, row_key())
+    cleared = likely.join(in_question, row_key() == in_question["row_key"], "left_anti")
+    repeated = likely.join(in_question, (row_key() == in_question["row_key"]) & in_question["is_first"], "left_semi")
+    once = top_per_key(repeated, [row_key()], ["doc_id"], 1, place).drop(place)
+    return sieve.held_back(docs, row_key()).union(cleared).union(once)
 
 
 class _Join:
@@ -164,7 +160,7 @@ class _Join:
         return self._scratch.save(totals.join(members.select(F.col("set_id").alias("family"), "histogram"), "family"))
 
     def _index(self, profiles: DataFrame, members: DataFrame, families: DataFrame) -> DataFrame:
-        """One entry per family and prefix shingle that another family has too. It stands for the best-placed member."""
+        """One entry per family and prefix shingle that others may have too. It stands for the best-placed member."""
         prefixes = profiles.select("set_id", "size", "prefix").join(members.select("set_id", "family"), "set_id")
         shingles = F.posexplode("prefix").alias("position", "list")
         postings = self._scratch.save(prefixes).select("family", "size", shingles)
@@ -173,7 +169,7 @@ class _Join:
 
         part, whole = self._similarity.threshold.as_integer_ratio()
         reach = floor_div((F.col("size") - F.col("position")) * (part + whole), part) - F.col("size")
-        wanted = postings.join(broadcast_if_few(shared, measured["count"]), "list", "left_semi")
+        wanted = Sieve(shared, measured["count"]).passing(postings, F.col("list"))
         entries = wanted.groupBy("list", "family").agg(
             F.min("size").alias("size"), F.least(F.max(reach), F.lit(1 << 31)).alias("reach")
         )
@@ -208,8 +204,8 @@ class _Join:
     def _texts_of(self, sets: DataFrame, pairs: DataFrame, at_most: int) -> DataFrame:
         """The `set_id` and `text` of each of the `at_most` sets that `pairs` name."""
         keys = sets.select("set_id", "row_key").join(_ids_in(pairs), "set_id", "left_semi")
-        found = self._texts.join(broadcast_if_few(keys, at_most), "row_key").select("set_id", "text")
-        return first_per_key(found, ["set_id"], ["set_id"])
+        likely = Sieve(keys.select("row_key"), at_most).passing(self._texts, F.col("row_key"))
+        return first_per_key(likely, ["row_key"], ["doc_id"]).join(keys, "row_key").select("set_id", "text")
 
 
 def _proposed_leaders(sets: DataFrame) -> DataFrame:
