@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import as_lists, bounds_of, owners, paired
+from touchline.llm.arrays import as_lists, bounds_of, mix, owners, paired
 from touchline.llm.fingerprints import fingerprint
 from touchline.llm.frames import per_text, whole_text
 from touchline.llm.sieve import Sieve
@@ -27,7 +27,8 @@ from touchline.sources.scratch import Scratch, materialize
 
 MAX_EDITS = 8
 _CHARACTERS_PER_EDIT = 10
-_HISTOGRAM_CELLS = 61
+# How many cells count the runs of each length. An edit changes the counts of runs of length `n` by `2 * n` at most.
+_HISTOGRAM_CELLS = {1: 64, 2: 192}
 
 
 def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) -> DataFrame:
@@ -47,9 +48,12 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) ->
             "bands": fingerprint("text", seed),
         }
         rows = scratch.save(texts.withColumns(described).drop("text"))
-        distinct = scratch.save(first_per_key(rows, ["digest"], [F.asc_nulls_last("doc_id"), "member"]))
+        firsts = first_per_key(rows, ["digest"], [F.asc_nulls_last("doc_id"), "member"])
+        distinct = scratch.save(firsts.join(rows.groupBy("digest").agg(F.count("*").alias("copies")), "digest"))
 
-        def verified(candidates: DataFrame) -> DataFrame:
+        def verified(entries: DataFrame) -> DataFrame:
+            entries = scratch.save(entries).join(distinct.select("member", "length", "histogram"), "member")
+            candidates = search_lists(entries, partial(_near, max_edits=max_edits))
             pairs, measured = scratch.save_measured(candidates, count=F.count("*"))
             named = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
             keys = distinct.select("member", "digest").join(named, "member")
@@ -66,8 +70,8 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) ->
             joined = distinct.join(connected_components(links, scratch).toDF("member", "label"), "member", "left")
             return scratch.save(joined.withColumn("label", F.coalesce("label", "member")))
 
-        with_heads = verified(search_lists(_entries_for_heads(distinct), partial(_near, max_edits=max_edits)))
-        others = verified(search_lists(_entries_for_others(labelled(with_heads)), partial(_near, max_edits=max_edits)))
+        with_heads = verified(_entries_for_heads(distinct))
+        others = verified(_entries_for_others(labelled(with_heads)))
         classes = labelled(with_heads.union(others))
         named = skew_join(classes, classes.groupBy("label").agg(F.min("doc_id").alias("class_id")), ["label"])
         return materialize(skew_join(rows, named.select("digest", "class_id"), ["digest"]).select("doc_id", "class_id"))
@@ -112,21 +116,27 @@ def _slide(a: str, b: str, row: int, diagonal: int) -> int:
 
 
 def _histograms(texts: pa.Array) -> pa.ListArray:
-    """Counts of characters by remainder, modulo 256. An edit changes them by 2 at most."""
+    """Counts of characters and of pairs of them, by hash and modulo 256. A text's last pair ends with its end."""
+    characters = code_points(utf8_of(texts)[0].decode()).astype(np.int64)
     text = owners(bounds_of(pc.utf8_length(texts).to_numpy()))
-    cells = text * _HISTOGRAM_CELLS + code_points(utf8_of(texts)[0].decode()) % _HISTOGRAM_CELLS
-    counts = np.bincount(cells, minlength=len(texts) * _HISTOGRAM_CELLS).astype(np.int8)
-    return as_lists(counts, np.arange(len(texts) + 1) * _HISTOGRAM_CELLS)
+    following = np.where(np.diff(text, append=-1) == 0, np.roll(characters, -1), 0)
+    hashes = {1: characters, 2: mix(characters << 32 | following).view(np.int64)}
+    counts = [
+        np.bincount(text * cells + hashes[length] % cells, minlength=len(texts) * cells).reshape(-1, cells)
+        for length, cells in _HISTOGRAM_CELLS.items()
+    ]
+    histograms = np.hstack(counts).astype(np.int8)
+    return as_lists(histograms.reshape(-1), np.arange(len(texts) + 1) * histograms.shape[1])
 
 
 def _banded(texts: DataFrame) -> DataFrame:
-    bands = texts.select("member", "label", "length", "histogram", F.posexplode("bands").alias("band", "value"))
+    bands = texts.select("member", "label", "copies", F.posexplode("bands").alias("band", "value"))
     return bands.withColumn("list", F.xxhash64("band", "value")).drop("band", "value")
 
 
 def _with_bucket_heads(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that hold several classes, with the label of the largest as `head`."""
-    sizes = entries.groupBy("list", "label").count()
+    sizes = entries.groupBy("list", "label").agg(F.sum("copies").alias("count"))
     heads = sizes.groupBy("list").agg(F.max(F.struct("count", "label"))["label"].alias("head"), F.count("*").alias("n"))
     return skew_join(entries, heads.where(F.col("n") > 1).drop("n"), ["list"])
 
@@ -143,12 +153,14 @@ def _entries_for_others(texts: DataFrame) -> DataFrame:
 def _near(tiles: pa.RecordBatch, tile: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs from different classes whose lengths and histograms allow so few edits."""
     keys, labels = (tile << 33) + tiles["length"].to_numpy(), tiles["label"].to_numpy()
-    histograms = tiles["histogram"].flatten().to_numpy().reshape(-1, _HISTOGRAM_CELLS)
+    histograms = tiles["histogram"].flatten().to_numpy().reshape(len(tiles), -1)
     probes, indexed = flagged(tiles, "probes"), flagged(tiles, "indexed")
     by_length = indexed[np.argsort(keys[indexed])]
     first, beyond = (np.searchsorted(keys[by_length], keys[probes] + gap) for gap in (-max_edits, max_edits + 1))
     for probe, place in paired(probes, first, beyond - first):
         entry = by_length[place]
-        changes = np.abs(histograms[probe] - histograms[entry]).view(np.uint8).sum(axis=1)
-        close = (changes <= 2 * max_edits) & (labels[probe] != labels[entry])
+        changes, close = np.abs(histograms[probe] - histograms[entry]).view(np.uint8), labels[probe] != labels[entry]
+        for length, cells in _HISTOGRAM_CELLS.items():
+            close &= changes[:, :cells].sum(axis=1) <= 2 * length * max_edits
+            changes = changes[:, cells:]
         yield probe[close], entry[close]
