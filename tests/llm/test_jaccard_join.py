@@ -91,6 +91,12 @@ def test_a_crowd_of_near_copies_is_one_entry_of_the_index(spark, monkeypatch):
     assert values(drop_near_duplicates(documents(spark, crowd)), "doc_id") == [(0,)]
 
 
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_members(spark, monkeypatch):
+    monkeypatch.setattr("touchline.llm.shingle_sets.derived_answers", lambda *_, **__: pytest.fail("compared"))
+    crowd = [f"{prose(1)} visit {number // 2}" for number in range(2000)]
+    assert set(values(jaccard_classes(documents(spark, crowd)), "component_id", "n_links")) == {(0, 1999)}
+
+
 def test_one_row_of_each_class_stays_as_it_was(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, prose(4) + " more", "c")]))
     expected = with_clashing_columns(documents(spark, ODD_ROWS[:4] + ODD_ROWS[5:6] + ODD_ROWS[7:]))

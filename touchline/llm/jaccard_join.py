@@ -6,7 +6,8 @@
 3. The rarest shingles of each family go into an inverted index. Its lists are searched in blocks by size and
    position, most of which are skipped (`shingle_sets.unskipped`).
 4. For two families that may link, only the leaders' overlap is computed. The followers' answers are derived from it
-   and from their differences (`shingle_sets.derived_answers`).
+   and from their differences (`shingle_sets.derived_answers`). The same goes for links inside a family, except in
+   its core: members so close to the leader that any two of them must link.
 
 Frequencies and the choice of leaders only decide how much work this takes, never what is found. Long lists are cut
 into tiles and large families into packs, so no task holds either whole, and links are counted instead of listed.
@@ -90,22 +91,23 @@ class _Join:
         families = self._families(members)
         pairs = search_lists(self._index(profiles, members, families), shingle_sets.skip_search)
         if within_families:
-            pairs = pairs.union(families.where(F.col("sets") > 1).select("family", "family"))
+            pairs = pairs.union(families.where(~F.col("is_all_core")).select("family", "family"))
         answers = self._answers(pairs, members, families)
 
         components = connected_components(answers.where(F.col("a") != F.col("b")).select("a", "b"), self._scratch)
-        labelled = skew_join(members, components.toDF("family", "label"), ["family"], "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "family"))
+        labels = families.select("family", "core_copies").join(components.toDF("family", "label"), "family", "left")
+        labelled = skew_join(members, labels.withColumn("label", F.coalesce("label", "family")), ["family"])
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
         classes = skew_join(labelled, labelled.groupBy("label").agg(first), ["label"])
         classes = classes.join(answers.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        rows = skew_join(profiles, classes.select("digest", "copies", "links", "first"), ["digest"], "left")
+        alike = F.when(F.col("is_core"), F.col("core_copies")).otherwise(F.col("copies")).alias("alike")
+        rows = skew_join(profiles, classes.select("digest", alike, "links", "first"), ["digest"], "left")
         return rows.select(
             "doc_id",
             "row_key",
             F.col("size").alias("n_shingles"),
             F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-            F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+            F.zeroifnull(F.col("alike") - 1 + F.zeroifnull("links")).alias("n_links"),
             (F.col("row_key") == F.col("first.row_key")).alias("is_first"),
         )
 
@@ -147,7 +149,11 @@ class _Join:
         )
         changes = {name: F.coalesce(name, F.array()) for name in ("added", "removed")}
         members = sets.drop("anchors", "centrality").join(followers, "set_id", "left")
-        return self._scratch.save(members.withColumns({"family": F.coalesce("family", "set_id"), **changes}))
+        members = members.withColumns({"family": F.coalesce("family", "set_id"), **changes})
+        # A member of the core would link with one like itself even if they had no change in common.
+        size = F.col("size")
+        is_core = self._similarity.links(size - F.size("added") - F.size("removed"), size, size)
+        return self._scratch.save(members.withColumn("is_core", is_core))
 
     def _families(self, members: DataFrame) -> DataFrame:
         """If members of two families link, their leaders differ in no more shingles than their two `slack`s."""
@@ -156,6 +162,8 @@ class _Join:
             F.count("*").alias("sets"),
             F.max(distance + F.col("allowance")).alias("slack"),
             F.ceil(F.sum(distance + _MEMBER_WEIGHT) / _PACK_WEIGHT).alias("packs"),
+            F.sum(F.when(F.col("is_core"), F.col("copies"))).alias("core_copies"),
+            F.every("is_core").alias("is_all_core"),
         )
         return self._scratch.save(totals.join(members.select(F.col("set_id").alias("family"), "histogram"), "family"))
 
@@ -181,7 +189,8 @@ class _Join:
         pairs, measured = self._scratch.save_measured(pairs, count=F.count("*"))
         leaders = self._texts_of(members, pairs, 2 * measured["count"]).toDF("family", "text")
         sized = families.select("family", "sets", "packs").join(_ids_in(pairs).toDF("family"), "family")
-        pack = F.pmod(F.xxhash64("set_id"), "packs").alias("pack")
+        # The packs of the core have negative numbers.
+        pack = (F.pmod(F.xxhash64("set_id"), "packs") - F.col("is_core").cast("int") * F.col("packs")).alias("pack")
         packed = skew_join(members, sized, ["family"]).groupBy("family", "sets", pack)
         packs = packed.agg(F.collect_list(F.struct("set_id", "size", "copies", "added", "removed")).alias("members"))
         packs = self._scratch.save(skew_join(packs, leaders, ["family"]))
@@ -191,7 +200,7 @@ class _Join:
             return skew_join(rows, named, keys)
 
         tiles = with_packs(with_packs(pairs, "a", ["a"], "sets", "pack"), "b", ["b"], "sets", "pack")
-        tiles = tiles.where((F.col("a") != F.col("b")) | (F.col("pack_a") <= F.col("pack_b")))
+        tiles = tiles.where((F.col("a") != F.col("b")) | (F.greatest("pack_a", F.lit(0)) <= F.col("pack_b")))
         # The larger family is attached last, so that its packs are not shuffled once for every partner.
         sides = [F.array(f"sets_{side}", side, f"pack_{side}") for side in "ab"]
         smaller, larger = F.least(*sides), F.greatest(*sides)
