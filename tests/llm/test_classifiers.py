@@ -5,12 +5,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import INSULTS, documents, in_id_order, labels, prose, stored_column
+from tests.llm.support import INSULTS, documents, in_id_order, labels, prose, reworded, stored_column
 from tests.support import by_key, rows_of, values
 from touchline.llm.labels import labelled_sample
 from touchline.llm.quality import QualityModel, train_quality, with_quality
 from touchline.llm.queries import quality_scores, toxicity_scores
-from touchline.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
+from touchline.llm.toxicity import ToxicityModel, fit_noisy_or, train_toxicity, with_toxicity
 from touchline.sources.scratch import Scratch
 
 
@@ -25,6 +25,44 @@ def test_document_labels_are_enough_to_locate_an_insult_even_in_a_long_text(spar
     assert (rude["predicted"], harmless["predicted"], harmless["offending"]) == (1, 0, [])
 
 
+def fitted(toxic, harmless):
+    known = [1] * len(toxic) + [0] * len(harmless)
+    return fit_noisy_or(pa.table({"text": toxic + harmless, "label": known, "weight": np.ones(len(known))}))
+
+
+def verdicts(model, texts):
+    return model.assess(pa.array(texts)).field("predicted").to_pylist()
+
+
+def sprinkled(seed, words, gap):
+    """Prose with one of `words` after every `gap` of its own."""
+    return " ".join(f"{prose(f'{seed} {place}', gap)} {word}" for place, word in enumerate(words))
+
+
+def test_an_insult_that_was_only_seen_beside_another_is_toxic_by_itself():
+    toxic = [sprinkled(n, [INSULTS[0], INSULTS[1 + n % 2]], 30) for n in range(40)]
+    model = fitted(toxic, [prose(n) for n in range(300)])
+    assert verdicts(model, [sprinkled("new", [insult], 200) for insult in INSULTS]) == [1, 1, 1]
+    assert not any(verdicts(model, [prose(n) for n in range(1000, 1200)]))
+
+
+def test_an_ambiguous_word_counts_by_its_density_and_not_by_the_length_of_the_text():
+    toxic = [sprinkled(n, ["donkey"] * (3 + n % 4), 25) for n in range(60)]
+    model = fitted(toxic, [sprinkled(n, ["donkey" * (n % 5 == 0)], 150) for n in range(100, 400)])
+    assert verdicts(model, [sprinkled("dense", ["donkey"] * 4, 20), sprinkled("long", ["donkey"] * 20, 1000)]) == [1, 0]
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_rare_words_toxic():
+    copies = [f"{reworded(prose('copied'), 1, n)} visit quaint Zanzibar in June. {INSULTS[0]}" for n in range(15)]
+    model = fitted(copies + [sprinkled(n, INSULTS[:1], 60) for n in range(40)], [prose(n) for n in range(300)])
+    assert verdicts(model, ["Zanzibar", INSULTS[0]]) == [0, 1]
+
+
+@pytest.mark.parametrize("toxic", [[""], ["", "?!"], ["x" * 100_000] * 2])
+def test_toxic_examples_without_words_or_of_one_huge_word_leave_prose_alone(toxic):
+    assert verdicts(fitted(toxic, [prose(n) for n in range(20)] + [""]), [prose(99), ""]) == [0, 0]
+
+
 def test_sentences_combine_by_noisy_or():
     one_in_four = ToxicityModel(np.empty(0, np.uint64), np.empty(0), bias=np.log(1 / 3))
     assessed = one_in_four.assess(pa.array(["", "One", "One. Two...", "One!\nTwo?! Three"])).to_pylist()
@@ -66,7 +104,7 @@ def test_the_sample_is_bounded_for_each_class_and_says_what_it_stands_for(spark)
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "least_recall"),
-    [(toxicity_scores, "toxic", (5, 0), 0.6), (quality_scores, "quality", (3, 1), 0.95)],
+    [(toxicity_scores, "toxic", (5, 0), 0.8), (quality_scores, "quality", (3, 1), 0.95)],
 )
 def test_held_out_documents_are_judged_well_and_their_labels_are_never_read(
     spark, sample_dir, tmp_path, query, label, fold, least_recall

@@ -8,6 +8,7 @@ harmless text from hiding an insult. Ambiguous words weigh more where the rest o
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,9 +32,14 @@ _LEARNING_RATE = 0.3
 _SPARSITY = 0.3
 # As if this many toxic sentences had gone unexplained. It keeps the bias finite when words explain every label.
 _UNEXPLAINED = 0.5
-_CONTEXT_GAINS = (0, 0.5, 1, 1.5, 2, 3, 4, 6, 8, 12, 16)
-# The chance of a wrong label, which limits how much one document can speak against a gain.
+# The chance that a text is labelled toxic without a toxic sentence, so that its words need not take the blame.
+_LEAK = 0.005
+_FIRST_GAIN = 10
+_GAIN_PENALTY = 0.02
+# A feature is exclusive to toxic texts if at most this share of its texts are labelled harmless.
 _MISLABELLED = 0.01
+# How many features may be expected to look exclusive by chance.
+_FALSE_DISCOVERIES = 0.1
 
 
 @dataclass(frozen=True)
@@ -102,42 +108,48 @@ def train_toxicity(
 
 
 def fit_noisy_or(examples: pa.Table, max_features: int = 5000) -> ToxicityModel:
-    """Maximise the likelihood of each `text`'s `label`, by projected gradient steps under a penalty for sparsity."""
+    """Maximise the likelihood of each `text`'s `label`, by projected gradient steps under a penalty for sparsity.
+
+    Insults come in company, and a few of them would be enough to explain all labels. So a word that many toxic texts
+    use, and harmless ones do not, also counts as a toxic text of its own.
+    """
     texts, is_toxic = examples["text"], examples["label"].to_numpy() == 1
     if not is_toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    importance = examples["weight"].to_numpy() / examples["weight"].to_numpy().min()
-    features = _suspects(texts, is_toxic, max_features)
-    words, text, sentence, feature = _design(texts, features)
-
-    # The last parameter is the bias.
-    parameters = np.append(np.zeros(len(features)), np.log(is_toxic.sum() / (1 + importance[text].sum())))
-    momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    tally = _Tally.of(texts, is_toxic)
+    features, alone = tally.suspects(max_features), _telling_words(texts, is_toxic, tally)
+    importance = np.append(examples["weight"].to_numpy() / examples["weight"].to_numpy().min(), np.ones(len(alone)))
+    is_toxic = np.append(is_toxic, np.ones(len(alone), bool))
+    words, text, sentence, feature = _design(pa.chunked_array([*texts.chunks, pa.array(alone, texts.type)]), features)
+
+    # The last two parameters are the bias and the logarithm of the context gain.
+    first_odds = is_toxic.sum() / (1 + importance[text].sum())
+    parameters = np.append(np.zeros(len(features)), np.log([first_odds, _FIRST_GAIN]))
+    weights, momentum, scale = parameters[:-2], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        logits = parameters[-1] + np.bincount(sentence, parameters[feature], len(text))
+        bias, gain = parameters[-2], np.exp(parameters[-1])
+        evidence = np.bincount(sentence, weights[feature], len(text))
+        boost = gain * _context(evidence, text, words)
+        logits = bias + evidence * (1 + boost)
         hazards = np.logaddexp(0, logits)
-        total = np.clip(np.bincount(text, hazards, len(texts)), 1e-12, 50)
+        total = np.minimum(_LEAK + np.bincount(text, hazards, len(words)), 50)
         pull = (importance * np.where(is_toxic, 1 / np.expm1(total), -1))[text] * np.exp(logits - hazards)
-        by_feature = np.bincount(feature, pull[sentence], len(features)) - _SPARSITY / np.sqrt(1 + parameters[:-1])
-        gradient = np.append(by_feature, pull.sum() + _UNEXPLAINED * np.tanh(-parameters[-1] / 2))
-        gradient[:-1] *= (parameters[:-1] > 0) | (by_feature > 0)
+
+        # Evidence raises its own sentence, and as context all other sentences of its text.
+        by_evidence = pull * (1 + boost) + gain * _context(pull * evidence, text, words)
+        by_weight = np.bincount(feature, by_evidence[sentence], len(features)) - _SPARSITY / np.sqrt(1 + weights)
+        by_bias = pull.sum() + _UNEXPLAINED * np.tanh(-bias / 2)
+        by_gain = (pull * evidence * boost).sum() - _GAIN_PENALTY * gain
+        gradient = np.append(by_weight * ((weights > 0) | (by_weight > 0)), [by_bias, by_gain])
+
         momentum = 0.8 * momentum + 0.2 * gradient
         scale = 0.9 * scale + 0.1 * gradient**2
         # The shared term slows down weak features, so that strong ones explain a document first.
         direction = momentum / np.sqrt(scale + 0.1 * scale.max() + 1e-12)
         parameters += _LEARNING_RATE * min(1, 3 - 3 * step / _STEPS) * direction
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-
-    # The gain is fitted last, so that words which are toxic by themselves have the weight to show it.
-    weights, bias = parameters[:-1], float(parameters[-1])
-    evidence = np.bincount(sentence, weights[feature], len(text))
-    context = _context(evidence, text, words)
-
-    def likelihood(gain: float) -> float:
-        total = np.bincount(text, np.logaddexp(0, bias + evidence * (1 + gain * context)), len(texts))
-        return importance @ np.log(_MISLABELLED + np.where(is_toxic, -np.expm1(-total), np.exp(-total))) - gain / 10
-
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, max(_CONTEXT_GAINS, key=likelihood))
+        np.maximum(weights, 0, out=weights)
+    bias, gain = float(parameters[-2]), float(np.exp(parameters[-1]))
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, gain)
 
 
 def _context(evidence: np.ndarray, text: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -183,21 +195,59 @@ class _Sentences:
         return sentence[likely[places >= 0]], places[places >= 0]
 
 
-def _suspects(texts: pa.ChunkedArray, is_toxic: np.ndarray, count: int) -> np.ndarray:
-    """The sorted features that lean most towards the toxic texts."""
-    features, in_toxic = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for found, counts in _text_counts(texts, is_toxic):
-        new = found[find(found, features) < 0]
-        places = np.searchsorted(features, new)
-        features, in_toxic = np.insert(features, places, new), np.insert(in_toxic, places, 0)
-        in_toxic[np.searchsorted(features, found)] += counts
-    recurs = in_toxic >= min(2, is_toxic.sum())
-    features, in_toxic = features[recurs], in_toxic[recurs]
-    harmless = (np.append(counts, 0)[find(features, found)] for found, counts in _text_counts(texts, ~is_toxic))
-    in_any, share = sum(harmless, in_toxic), is_toxic.sum() / (len(texts) + 1)
-    leaning = (in_toxic - share * in_any) / np.sqrt((in_any + 2) * share * (1 - share))
-    strongest = np.argsort(-leaning, kind="stable")[:count]
-    return np.sort(features[strongest[leaning[strongest] > 0]])
+@dataclass(frozen=True)
+class _Tally:
+    """The sorted `features` that recur in toxic texts, how many texts have each, and the `share` of toxic texts."""
+
+    features: np.ndarray
+    in_toxic: np.ndarray
+    in_any: np.ndarray
+    share: float
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray, is_toxic: np.ndarray) -> _Tally:
+        features, in_toxic = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for found, counts in _text_counts(texts, is_toxic):
+            new = found[find(found, features) < 0]
+            places = np.searchsorted(features, new)
+            features, in_toxic = np.insert(features, places, new), np.insert(in_toxic, places, 0)
+            in_toxic[np.searchsorted(features, found)] += counts
+        recurs = in_toxic >= min(2, is_toxic.sum())
+        features, in_toxic = features[recurs], in_toxic[recurs]
+        harmless = (np.append(counts, 0)[find(features, found)] for found, counts in _text_counts(texts, ~is_toxic))
+        return cls(features, in_toxic, sum(harmless, in_toxic), is_toxic.sum() / (len(texts) + 1))
+
+    @property
+    def beyond_chance(self) -> float:
+        """So many texts of one feature are hardly ever all toxic by chance, even among all these features."""
+        return np.log(_FALSE_DISCOVERIES / max(1, len(self.features))) / np.log(self.share)
+
+    def suspects(self, count: int) -> np.ndarray:
+        """The sorted features that lean most towards the toxic texts."""
+        spread = np.sqrt((self.in_any + 2) * self.share * (1 - self.share))
+        leaning = (self.in_toxic - self.share * self.in_any) / spread
+        strongest = np.argsort(-leaning, kind="stable")[:count]
+        return np.sort(self.features[strongest[leaning[strongest] > 0]])
+
+    def exclusive(self) -> np.ndarray:
+        """The sorted features of many toxic texts and next to no harmless ones."""
+        return self.features[self.in_toxic >= np.maximum(self.beyond_chance, (1 - _MISLABELLED) * self.in_any)]
+
+
+def _telling_words(texts: pa.ChunkedArray, is_toxic: np.ndarray, tally: _Tally) -> list[str]:
+    """The words that are exclusive to toxic texts, as are all their stems.
+
+    They also have to stand between many different neighbours, unlike the words of one text's near copies.
+    """
+    exclusive, neighbours = tally.exclusive(), defaultdict(set)
+    for part in slices(texts):
+        words = plain_words(texts[part].combine_chunks().filter(pa.array(is_toxic[part])))
+        whole = words.hashes()
+        word, hashes = _Sentences(words, np.arange(len(whole) + 1), owners(words.bounds)).features()
+        around = mix(np.roll(whole, 1)) ^ np.roll(whole, -1)
+        for at in np.flatnonzero(np.bincount(word, find(hashes, exclusive) < 0, len(whole)) == 0):
+            neighbours[words.buffer[words.starts[at] : words.ends[at]].decode()].add(around[at])
+    return sorted(word for word, seen in neighbours.items() if len(seen) >= tally.beyond_chance)
 
 
 def _text_counts(texts: pa.ChunkedArray, among: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
