@@ -120,28 +120,18 @@ def fit_noisy_or(examples: pa.Table, max_features: int = 5000) -> ToxicityModel:
     features, alone = tally.suspects(max_features), _telling_words(texts, is_toxic, tally)
     importance = np.append(examples["weight"].to_numpy() / examples["weight"].to_numpy().min(), np.ones(len(alone)))
     is_toxic = np.append(is_toxic, np.ones(len(alone), bool))
-    words, text, sentence, feature = _design(pa.chunked_array([*texts.chunks, pa.array(alone, texts.type)]), features)
+    bags = _Bags.of(pa.chunked_array([*texts.chunks, pa.array(alone, texts.type)]), features, is_toxic, importance)
 
     # The last two parameters are the bias and the logarithm of the context gain.
-    first_odds = is_toxic.sum() / (1 + importance[text].sum())
+    first_odds = is_toxic.sum() / (1 + importance @ bags.sentences)
     parameters = np.append(np.zeros(len(features)), np.log([first_odds, _FIRST_GAIN]))
     weights, momentum, scale = parameters[:-2], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         bias, gain = parameters[-2], np.exp(parameters[-1])
-        evidence = np.bincount(sentence, weights[feature], len(text))
-        boost = gain * _context(evidence, text, words)
-        logits = bias + evidence * (1 + boost)
-        hazards = np.logaddexp(0, logits)
-        total = np.minimum(_LEAK + np.bincount(text, hazards, len(words)), 50)
-        pull = (importance * np.where(is_toxic, 1 / np.expm1(total), -1))[text] * np.exp(logits - hazards)
-
-        # Evidence raises its own sentence, and as context all other sentences of its text.
-        by_evidence = pull * (1 + boost) + gain * _context(pull * evidence, text, words)
-        by_weight = np.bincount(feature, by_evidence[sentence], len(features)) - _SPARSITY / np.sqrt(1 + weights)
-        by_bias = pull.sum() + _UNEXPLAINED * np.tanh(-bias / 2)
-        by_gain = (pull * evidence * boost).sum() - _GAIN_PENALTY * gain
-        gradient = np.append(by_weight * ((weights > 0) | (by_weight > 0)), [by_bias, by_gain])
-
+        by_weight, by_bias, by_gain = bags.gradient(weights, bias, gain)
+        by_weight = by_weight - _SPARSITY / np.sqrt(1 + weights)
+        by_others = by_bias + _UNEXPLAINED * np.tanh(-bias / 2), by_gain - _GAIN_PENALTY * gain
+        gradient = np.append(by_weight * ((weights > 0) | (by_weight > 0)), by_others)
         momentum = 0.8 * momentum + 0.2 * gradient
         scale = 0.9 * scale + 0.1 * gradient**2
         # The shared term slows down weak features, so that strong ones explain a document first.
@@ -259,12 +249,55 @@ def _text_counts(texts: pa.ChunkedArray, among: np.ndarray) -> Iterator[tuple[np
         yield np.unique(hashes[once_per_text], return_counts=True)
 
 
-def _design(texts: pa.ChunkedArray, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The words in each text, the text of each sentence, and the sentence and feature of each occurrence."""
-    parts, earlier = [], 0
-    for part in slices(texts):
-        sentences = _Sentences.of(texts[part].combine_chunks())
-        sentence, feature = sentences.occurrences(vocabulary)
-        parts.append((np.diff(sentences.words.bounds), sentences.text + part.start, sentence + earlier, feature))
-        earlier += len(sentences.text)
-    return tuple(np.concatenate(column) for column in zip(*parts))
+@dataclass(frozen=True)
+class _Bags:
+    """Labelled texts with their numbers of `words` and `sentences`.
+
+    Sentence `i` belongs to `text[i]`, and occurrence `j` is that of `feature[j]` in `sentence[j]`.
+    """
+
+    is_toxic: np.ndarray
+    importance: np.ndarray
+    words: np.ndarray
+    sentences: np.ndarray
+    text: np.ndarray
+    sentence: np.ndarray
+    feature: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray, vocabulary: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray) -> _Bags:
+        parts, earlier = [], 0
+        for part in slices(texts):
+            sentences = _Sentences.of(texts[part].combine_chunks())
+            sentence, feature = sentences.occurrences(vocabulary)
+            parts.append((np.diff(sentences.words.bounds), sentences.text + part.start, sentence + earlier, feature))
+            earlier += len(sentences.text)
+        words, text, sentence, feature = (np.concatenate(column) for column in zip(*parts))
+        return cls(is_toxic, importance, words, np.bincount(text, minlength=len(texts)), text, sentence, feature)
+
+    def gradient(self, weights: np.ndarray, bias: float, gain: float) -> tuple[np.ndarray, float, float]:
+        """How the labels' log-likelihood changes with the weights, the bias and the logarithm of the gain.
+
+        Most sentences have no evidence. Those of one text are all alike, and are worked out once.
+        """
+        weighted = np.flatnonzero((weights > 0)[self.feature])
+        marked, place = np.unique(self.sentence[weighted], return_inverse=True)
+        text, evidence = self.text[marked], np.bincount(place, weights[self.feature[weighted]])
+        boost = gain * _context(evidence, text, self.words)
+        logits = bias + evidence * (1 + boost)
+        hazards, plain_hazard = np.logaddexp(0, logits), np.logaddexp(0, bias)
+
+        def by_text(values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(text, values, len(self.words))
+
+        plain = self.sentences - by_text()
+        total = np.minimum(_LEAK + by_text(hazards) + plain * plain_hazard, 50)
+        by_hazard = self.importance * np.where(self.is_toxic, 1 / np.expm1(total), -1)
+        pull, plain_pull = by_hazard[text] * np.exp(logits - hazards), by_hazard * np.exp(bias - plain_hazard)
+
+        # Evidence raises its own sentence, and as context all other sentences of its text.
+        as_context = gain * (plain_pull * by_text(evidence) + by_text(pull * evidence)) / np.maximum(self.words, 1)
+        by_evidence = (plain_pull + as_context)[self.text]
+        by_evidence[marked] = pull * (1 + boost) + gain * _context(pull * evidence, text, self.words)
+        by_weight = np.bincount(self.feature, by_evidence[self.sentence], len(weights))
+        return by_weight, pull.sum() + (plain * plain_pull).sum(), (pull * evidence * boost).sum()
