@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from heapq import heappop, heappush
 from math import ceil, floor
 
 import pytest
@@ -58,6 +59,45 @@ def test_by_default_only_a_dominant_source_is_cut(spark):
     assert kept == {"hot": 200, "a": 150, "b": 100, "c": 49, "d": 1} | {"hot": pytest.approx(200, abs=1)}
 
 
+def served_from_a_queue(blocks, shares):
+    coming = sorted((floor(block / shares[source]), source, block) for source, block in blocks)
+    slot, released = 0, []
+    while coming or released:
+        slot = slot if released else coming[0][0]
+        while coming and coming[0][0] <= slot:
+            release, source, block = heappop(coming)
+            heappush(released, (ceil((block + 1) / shares[source]), source, block, release))
+        deadline, source, block, release = heappop(released)
+        yield (source, block), (release, slot, deadline)
+        slot += 1
+
+
+@pytest.mark.parametrize("unit, block_size", [(1, 1), (1, 16), (10**13, 10**13)])
+def test_each_of_thousands_of_sources_gets_its_exact_share(spark, unit, block_size):
+    counts = {f"site {rank}": max(1, 3000 // rank) for rank in range(1, 5001)}
+    average = round(sum(counts.values()) * unit / len(counts))
+    capped = {source: min(count * unit, average) for source, count in counts.items()}
+    total = sum(capped.values())
+    shares = {source: Fraction(size, total) for source, size in capped.items()}
+
+    rows = rows_of(mix_sources(corpus(spark, counts), size=F.lit(unit), block_size=block_size))
+    expected = dict(served_from_a_queue({(row["source"], row["block"]) for row in rows}, shares))
+    assert Counter(row["source"] for row in rows) == counts
+    assert {row["source"] for row in rows if row["in_mixture"]} == counts.keys()
+    for row in rows:
+        assert (row["release"], row["slot"], row["deadline"]) == expected[row["source"], row["block"]]
+        assert row["release"] <= row["slot"] < row["deadline"]
+        assert row["target_share"] == pytest.approx(float(shares[row["source"]]))
+        assert row["in_mixture"] == (row["block"] * block_size < capped[row["source"]])
+
+
+def test_a_source_far_smaller_than_a_block_stays_in_the_mixture(spark):
+    large = [(number, "x" * 9999, "ab"[number % 2]) for number in range(40)]
+    rows = rows_of(mix_sources(documents(spark, [*large, (40, "x", "tiny"), (41, "x", None)])))
+    assert {row["source"] for row in rows if row["in_mixture"]} == {"a", "b", "tiny", None}
+    assert all(row["target_share"] > 0 and row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
 def test_documents_fill_their_source_s_stream_and_no_python_runs(spark):
     mixed, ends = mix_sources(corpus(spark, {"a": 300, "b": 100}), {"a": 2, "b": 1}, block_size=16), Counter()
     for row in rows_of(mixed.orderBy("slot", "source_offset")):

@@ -3,10 +3,10 @@
 Each source is shuffled into one stream, which is cut into blocks of equal size. If the source has the share `w`, its
 block `k`, counted from 0, is released at slot `floor(k / w)` and is due before slot `ceil((k + 1) / w)`. Every slot
 goes to the released block with the earliest deadline. After any number of slots, each source is then less than one
-block ahead of or behind its share.
+block ahead of or behind its share, for as long as it has blocks.
 
-With whole numbers as weights, the schedule repeats after as many slots as they add up to. One such period is worked
-out, and every document looks up its slot in it. All of this is Spark SQL; no Python runs on the executors.
+With the default weights, every block of every source is scheduled. With given ones, the schedule repeats after as many
+slots as they add up to, and one such period is enough. All of this is Spark SQL; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import floor_div
+from touchline.llm.deadlines import earliest_deadline_first
 from touchline.llm.frames import unused_name
 from touchline.llm.offsets import shuffled_order, with_offset
-from touchline.sources.scratch import Scratch
+from touchline.sources.scratch import Scratch, materialize_measured
 
 MAX_PERIOD = 20_000
-_BALANCED_PERIOD = 4_000
+_TURNS_PER_ROW = 1024
 
 Weights = Mapping[str | None, int]
-Lane = tuple[str | None, int, int]
 
 
 def mix_sources(
@@ -38,10 +38,11 @@ def mix_sources(
 ) -> DataFrame:
     """Give every document its place in a mixture of the sources. Its order is by `slot`, then `source_offset`.
 
-    `weights` are whole numbers by source that add up to at most `MAX_PERIOD`. By default, sources weigh by their
-    size, but none more than the average source; one too small for a block in 4,000 gets no weight. `size` measures
-    a document, by default in UTF-8 bytes plus 1; null or less than 1 counts as 1. The mixture ends at the first slot
-    whose source has been read `max_epochs` times. The columns added are:
+    `weights` are whole numbers by source that add up to at most `MAX_PERIOD`. The mixture then ends at the first
+    slot whose source has been read `max_epochs` times. By default, any number of sources weigh by their exact size,
+    but none more than the average source. The mixture then holds `max_epochs` times that much of each, rounded up to
+    whole blocks, so only sources above the average lose documents. `size` measures a document, by default in UTF-8
+    bytes plus 1; null or less than 1 counts as 1. The columns added are:
 
     - `size`, and `source_offset`, at which the document begins in its source's stream;
     - `block`, the one in which it begins, with that block's `release`, `deadline` and `slot`;
@@ -57,95 +58,98 @@ def mix_sources(
     source = F.col("source").cast("string")
     measure = F.octet_length("text") + 1 if size is None else size
     sized = docs.withColumn("size", F.greatest(measure.cast("bigint"), F.lit(1)))
-    lanes = _lanes(sized.groupBy(source.alias("source")).agg(F.sum("size").alias("supply")), weights)
-    period = sum(weight for _, weight, _ in lanes)
-    schedule = period_schedule(docs.sparkSession, [weight for _, weight, _ in lanes])
+    supplies = sized.groupBy(source.alias("source")).agg(F.sum("size").alias("supply"))
+    if weights is None:
+        lanes, total = _balanced_lanes(supplies, block_size, max_epochs)
+        schedule = _schedule(lanes, total)
+    else:
+        lanes, quotas = _weighted_lanes(supplies, weights)
+        schedule, total = period_schedule(docs.sparkSession, quotas), sum(quotas)
+
+    lane_name, turn_name = (unused_name(docs, wish) for wish in ("lane", "turn"))
+    lanes, schedule = lanes.select(F.struct("*").alias(lane_name)), schedule.select(F.struct("*").alias(turn_name))
+    lane, turn, block = F.col(lane_name), F.col(turn_name), F.col("block")
+
+    def with_slot(blocks: DataFrame) -> DataFrame:
+        is_its_turn = turn["lane"].eqNullSafe(lane["lane"]) & (turn["turn"] == block % lane["turns"])
+        slot = floor_div(block, lane["turns"]) * total + turn["slot"]
+        return blocks.join(schedule, is_its_turn, "left").withColumn("slot", slot).drop(turn_name)
+
+    if weights is None:
+        in_mixture = block < _ceil_div(lane["weight"] * max_epochs, block_size)
+    else:
+        lacking = lanes.withColumn("block", _ceil_div(lane["supply"] * max_epochs, block_size))
+        in_mixture = F.col("slot") < (with_slot(lacking).agg(F.min("slot")).first()[0] or 0)
 
-    names, quotas, supplies = (
-        F.lit([lane[field] for lane in lanes]).cast(f"array<{kind}>")
-        for field, kind in enumerate(("string", "bigint", "bigint"))
-    )
-
-    def with_slot(blocks: DataFrame, lane: Column) -> DataFrame:
-        turn, quota = unused_name(blocks, "turn"), F.get(quotas, lane)
-        is_its_turn = (F.col(turn)["lane"] == lane) & (F.col(turn)["turn"] == F.col("block") % quota)
-        joined = blocks.join(F.broadcast(schedule.select(F.struct("*").alias(turn))), is_its_turn, "left")
-        return joined.withColumn("slot", floor_div(F.col("block"), quota) * period + F.col(turn)["slot"]).drop(turn)
-
-    stocks = docs.sparkSession.range(1).select(F.posexplode(supplies).alias("lane", "supply"))
-    lacking = stocks.withColumn("block", _ceil_div(F.col("supply") * max_epochs, F.lit(block_size)))
-    end = with_slot(lacking, F.col("lane")).agg(F.min("slot")).first()[0] or 0
-
-    lane = unused_name(docs, "lane")
-    quota, supply, block = F.get(quotas, F.col(lane)), F.get(supplies, F.col(lane)), F.col("block")
-    place = F.array_position(F.transform(names, lambda name: F.array(name)), F.array(source))
     blocks = (
         with_offset(sized, "source_offset", source, shuffled_order(docs, seed), F.col("size"))
-        .withColumn(lane, place.cast("int") - 1)
+        .join(lanes, source.eqNullSafe(lane["source"]), "left")
         .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-        .withColumn("source_offset", F.col("source_offset") + F.col("epoch") * F.zeroifnull(supply))
+        .withColumn("source_offset", F.col("source_offset") + F.col("epoch") * F.zeroifnull(lane["supply"]))
         .withColumn("block", floor_div(F.col("source_offset"), block_size))
-        .withColumns({"release": floor_div(block * period, quota), "deadline": _ceil_div((block + 1) * period, quota)})
+        .withColumns(_release_and_deadline(block, lane["weight"], total))
     )
-    mixed = with_slot(blocks, F.col(lane)).withColumns(
+    mixed = with_slot(blocks).withColumns(
         {
-            "target_share": F.zeroifnull(F.try_divide(quota, F.lit(period))),
-            "in_mixture": F.coalesce(F.col("slot") < end, F.lit(False)),
+            "target_share": F.zeroifnull(F.try_divide(lane["weight"], F.lit(total))),
+            "in_mixture": F.coalesce(in_mixture, F.lit(False)),
         }
     )
-    return mixed.where(F.col("in_mixture") | (F.col("epoch") == 0)).drop(lane)
+    return mixed.where(F.col("in_mixture") | (F.col("epoch") == 0)).drop(lane_name)
 
 
 def period_schedule(spark: SparkSession, weights: list[int]) -> DataFrame:
     """One period of earliest deadline first: the `slot` of each `turn` of each `lane`, an index into `weights`."""
-    period = sum(weights)
-    quotas = F.lit(weights).cast("array<bigint>")
+    return _schedule(_period_lanes(spark, weights), sum(weights))
 
-    def serve(state: Column, slot: Column) -> Column:
-        def offer(turn: Column, lane: Column) -> Column:
-            waiting = floor_div(turn * period, quotas[lane]) > slot
-            deadline = _ceil_div((turn + 1) * period, quotas[lane])
-            return F.struct(waiting, deadline, lane.alias("lane"), turn.alias("turn"))
 
-        def record(winner: Column) -> Column:
-            turns = F.transform(state["turns"], lambda turn, lane: turn + (lane == winner["lane"]).cast("bigint"))
-            block = F.struct(winner["lane"].alias("lane"), winner["turn"].alias("turn"))
-            return F.struct(turns.alias("turns"), F.array_append(state["served"], block).alias("served"))
+def _schedule(lanes: DataFrame, total: int) -> DataFrame:
+    """The slots of the first `turns` blocks of each `lane`, whose share is its `weight` out of `total`."""
+    first, last = F.col("first"), F.col("turns") - 1
+    runs = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_TURNS_PER_ROW))))
+    turn = F.explode(F.sequence(first, F.least(first + _TURNS_PER_ROW - 1, last)))
+    tasks = lanes.sparkSession.sparkContext.defaultParallelism
+    turns = runs.repartition(tasks, "lane", "first").select("lane", "weight", turn.alias("turn"))
+    jobs = turns.withColumns(_release_and_deadline(F.col("turn"), F.col("weight"), total))
+    return earliest_deadline_first(jobs.drop("weight"))
 
-        return F.transform(F.array(F.array_min(F.transform(state["turns"], offer))), record)[0]
 
-    idle = F.struct(F.array_repeat(F.lit(0), len(weights)), F.array())
-    state_type = "struct<turns: array<bigint>, served: array<struct<lane: int, turn: bigint>>>"
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    served = F.aggregate(slots, idle.cast(state_type), serve)["served"]
-    return spark.range(0, 1, 1, 1).select(F.posexplode(served).alias("slot", "served")).select("served.*", "slot")
+def _release_and_deadline(block: Column, weight: Column, total: int) -> dict[str, Column]:
+    # A block's number times the bytes of a corpus can exceed 64 bits.
+    start = block.cast("decimal(19, 0)") * total
+    return {"release": floor_div(start, weight), "deadline": _ceil_div(start + total, weight)}
 
 
-def _lanes(supplies: DataFrame, weights: Weights | None) -> list[Lane]:
-    """The name, weight and supply of each source that takes part. There are at most `MAX_PERIOD`."""
-    lanes = _balanced_lanes(supplies) if weights is None else _weighted_lanes(supplies, weights)
-    return sorted(lanes, key=lambda lane: (lane[0] is None, lane[0]))
+def _period_lanes(spark: SparkSession, weights: list[int]) -> DataFrame:
+    lanes = spark.range(1).select(F.posexplode(F.lit(weights).cast("array<bigint>")).alias("lane", "weight"))
+    return lanes.withColumn("turns", F.col("weight"))
 
 
-def _weighted_lanes(supplies: DataFrame, weights: Weights) -> list[Lane]:
+def _weighted_lanes(supplies: DataFrame, weights: Weights) -> tuple[DataFrame, list[int]]:
+    """A lane for each source that has documents and a weight, and those weights in the order of the lanes."""
     if any(weight < 0 or weight != int(weight) for weight in weights.values()) or sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"Weights must be whole numbers from 0 that add up to at most {MAX_PERIOD}")
     named = supplies.where(F.col("source").isNull() | F.col("source").isin([name for name in weights if weights[name]]))
-    return [(name, int(weights[name]), supply) for name, supply in named.collect() if weights.get(name)]
-
-
-def _balanced_lanes(supplies: DataFrame) -> list[Lane]:
+    supply_of = {name: supply for name, supply in named.collect() if weights.get(name)}
+    names = sorted(supply_of, key=lambda name: (name is None, name))
+    quotas = [int(weights[name]) for name in names]
+    described = {
+        "source": F.lit(names).cast("array<string>")[F.col("lane")],
+        "supply": F.lit([supply_of[name] for name in names]).cast("array<bigint>")[F.col("lane")],
+    }
+    return _period_lanes(supplies.sparkSession, quotas).withColumns(described), quotas
+
+
+def _balanced_lanes(supplies: DataFrame, block_size: int, max_epochs: int) -> tuple[DataFrame, int]:
+    """A lane for every source, with a turn for each of its blocks, and the sum of their weights."""
     with Scratch(supplies.sparkSession) as scratch:
         supplies, measured = scratch.save_measured(supplies, average=F.avg("supply"))
-        if measured["average"] is None:
-            return []
-        capped = F.least("supply", F.lit(round(measured["average"])))
-        weight = floor_div(capped * _BALANCED_PERIOD, supplies.agg(F.sum(capped)).first()[0])
-        lanes = [tuple(lane) for lane in supplies.where(weight > 0).select("source", weight, "supply").collect()]
-    if not lanes:
-        raise ValueError(f"Over {_BALANCED_PERIOD} sources of similar size: group them, or give weights")
-    return lanes
+        weight = F.least("supply", F.lit(round(measured["average"] or 0)))
+        turns = _ceil_div(F.greatest("supply", weight * max_epochs), block_size)
+        lanes = supplies.withColumns({"lane": F.col("source"), "weight": weight, "turns": turns})
+        lanes, measured = materialize_measured(lanes, total=F.sum("weight"))
+    return lanes, measured["total"] or 0
 
 
-def _ceil_div(dividend: Column, divisor: Column) -> Column:
+def _ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return floor_div(dividend + divisor - 1, divisor)
