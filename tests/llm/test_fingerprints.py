@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, in_id_order, prose
+from tests.llm.support import documents, in_id_order, prose, reworded
 from touchline.llm import fingerprints
 from touchline.llm.edit_join import bounded_distance, edit_classes
 from touchline.llm.fingerprints import as_hex, embed, fingerprint, likeness, shared_bands
@@ -93,6 +93,18 @@ def test_classes_hold_the_mistyped_copies_and_nothing_else(spark):
     copies = [mistyped(text, 1 + seed % 3, seed) for seed, text in enumerate(originals)]
     crowd = [mistyped(originals[0], 1, seed) for seed in range(700)]
     chain = [originals[1] + "#" * 8, originals[1] + "#" * 16]
-    too_far = [originals[2] + "#" * 12, "short", "shirt"]
-    classes = in_id_order(edit_classes(documents(spark, originals + copies + crowd + chain + too_far)), "class_id")
-    assert classes == [*range(60), *range(60), *[0] * 700, 1, 1, 822, 823, 824]
+    others = [originals[2] + "#" * 12, "short", "shirt"]
+    docs, linked = documents(spark, originals + copies + crowd + chain + others), [*range(60), *range(60), *[0] * 700]
+    assert in_id_order(edit_classes(docs, percent=0), "class_id") == [*linked, 1, 1, 822, 823, 824]
+    assert in_id_order(edit_classes(docs), "class_id") == [*linked, 1, 1, 2, 823, 824]
+
+
+def test_the_allowed_edits_grow_with_the_text(spark):
+    # The texts and their corrupted copies are made up for this test.
+    originals = [prose(seed, words) for seed, words in enumerate([200, 1000, 8000] * 2)]
+    copies = [mistyped(text, len(text) // 40, 0) for text in originals[:3]]
+    copies += [reworded(text, len(text) // 450, 0) for text in originals[3:]]
+    a, b, c = (prose(seed, 400)[:1940] for seed in "abc")
+    edges = [a, a + "#" * 60, b, b + "#" * 61, c, "#" * 59 + c[59:]]
+    classes = in_id_order(edit_classes(documents(spark, originals + copies + edges)), "class_id")
+    assert classes == [*range(6), *range(6), 12, 12, 14, 15, 16, 17]

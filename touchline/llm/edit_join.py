@@ -1,4 +1,8 @@
-"""Classes of texts that are a few edits apart: equal bands of their fingerprints propose, and edit distance decides.
+"""Classes of texts that are few edits apart for their length: equal bands propose, and edit distance decides.
+
+A fingerprint's bands survive a small number of edits, even in a short text. A long text may have so many that its
+walks fall out of step, so each text also gets bands of its least-hashed runs of characters (Li, Owen and Zhang, 2012).
+Whether those survive depends only on the share of the text that is edited.
 
 Every text is first verified against the head of each of its buckets, which unites a crowd of near copies in linear
 work. The buckets that still hold several classes are then searched in tiles, for pairs from different classes.
@@ -25,27 +29,36 @@ from touchline.operators.components import connected_components
 from touchline.operators.keyed import first_per_key, skew_join
 from touchline.sources.scratch import Scratch, materialize
 
-MAX_EDITS = 8
+BASE_EDITS = 8
+EDIT_PERCENT = 3
 _CHARACTERS_PER_EDIT = 10
+# Scattered edits in 3% of a text leave 69% of its runs and 15% of its bands, so one of 32 is equal in 99% of cases.
+_RUN_LENGTH = 12
+_RUNS_PER_BAND = 3
+_RUN_BANDS = 32
+_SHARED_SLIDES = 4
 # How many cells count the runs of each length. An edit changes the counts of runs of length `n` by `2 * n` at most.
 _HISTOGRAM_CELLS = {1: 64, 2: 192}
 
 
-def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) -> DataFrame:
+def edit_classes(docs: DataFrame, max_edits: int = BASE_EDITS, seed: int = 0, percent: int = EDIT_PERCENT) -> DataFrame:
     """One row per document: `doc_id`, and as `class_id` the least id that a chain of links reaches.
 
-    Texts link if they have an equal band and are at most `max_edits` apart, and at most one edit for every ten
-    characters. So every link is true, while a true pair is found with a probability that falls as its edits grow.
+    Texts link if they have an equal band and their edits are at most `percent` of the longer one's length. Where that
+    is more, `max_edits` are allowed instead, but never more than one edit for every ten characters. So every link is
+    true, while a true pair is found with a high probability, which falls for a `percent` above the default.
     Equal texts always link, also null and empty ones and repeated rows. A null id is never the least. Other columns
     are ignored, and no rows give no rows.
     """
+    if not 0 <= percent < 100:
+        raise ValueError("percent must be from 0 to 99")
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", F.unhex(F.md5("text")))
     with Scratch(docs.sparkSession) as scratch:
         described = {
             "member": F.monotonically_increasing_id(),
             "length": F.length("text").cast("bigint"),
             "histogram": per_text(_histograms, "array<tinyint>"),
-            "bands": fingerprint("text", seed),
+            "bands": F.concat(fingerprint("text", seed), per_text(partial(_run_bands, seed=seed), "array<bigint>")),
         }
         rows = scratch.save(texts.withColumns(described).drop("text"))
         firsts = first_per_key(rows, ["digest"], [F.asc_nulls_last("doc_id"), "member"])
@@ -53,7 +66,7 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) ->
 
         def verified(entries: DataFrame) -> DataFrame:
             entries = scratch.save(entries).join(distinct.select("member", "length", "histogram"), "member")
-            candidates = search_lists(entries, partial(_near, max_edits=max_edits))
+            candidates = search_lists(entries, partial(_near, max_edits=max_edits, percent=percent))
             pairs, measured = scratch.save_measured(candidates, count=F.count("*"))
             named = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
             keys = distinct.select("member", "digest").join(named, "member")
@@ -62,7 +75,7 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) ->
             found = scratch.save(found.select("member", "text"))
             for side in "ab":
                 pairs = skew_join(pairs, found.toDF(side, f"text_{side}"), [side])
-            edits = edit_distance(F.col("text_a"), F.col("text_b"), max_edits)
+            edits = edit_distance(F.col("text_a"), F.col("text_b"), max_edits, percent)
             longer = F.greatest(F.length("text_a"), F.length("text_b"))
             return scratch.save(pairs.where(edits * _CHARACTERS_PER_EDIT <= longer).select("a", "b"))
 
@@ -77,30 +90,52 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) ->
         return materialize(skew_join(rows, named.select("digest", "class_id"), ["digest"]).select("doc_id", "class_id"))
 
 
-def edit_distance(a: Column, b: Column, limit: int = MAX_EDITS) -> Column:
-    """The Levenshtein distance in code points, or null if it is over `limit` or a text is null.
+def edit_distance(a: Column, b: Column, limit: int = BASE_EDITS, percent: int = EDIT_PERCENT) -> Column:
+    """The Levenshtein distance in code points, or null if it is over both `limit` and `percent` of the longer text.
 
-    Unlike the built-in function, this takes time in proportion to the length, so it suits texts of any size.
+    It is also null if a text is. Unlike the built-in function, this takes time in proportion to the length plus the
+    square of the distance, so it suits long texts. Texts whose lengths are too far apart do not travel to Python.
     """
 
+    def distance(x: str, y: str) -> int | None:
+        return bounded_distance(x, y, max(limit, max(len(x), len(y)) * percent // 100))
+
     def distances(left: pa.Array, right: pa.Array) -> pa.Array:
         pairs = ((x.as_py(), y.as_py()) for x, y in zip(left, right))
-        return pa.array([None if None in pair else bounded_distance(*pair, limit) for pair in pairs], pa.int32())
+        return pa.array([None if None in pair else distance(*pair) for pair in pairs], pa.int32())
 
-    return F.arrow_udf(distances, "int").asNondeterministic()(a, b)
+    length_a, length_b = (F.length(text).cast("bigint") for text in (a, b))
+    gap = F.abs(length_a - length_b)
+    possible = (gap <= limit) | (gap * 100 <= F.greatest(length_a, length_b) * percent)
+    return F.arrow_udf(distances, "int").asNondeterministic()(F.when(possible, a), F.when(possible, b))
 
 
 def bounded_distance(a: str, b: str, limit: int) -> int | None:
     """Follow the furthest point that each number of edits reaches on each diagonal (Ukkonen, 1985)."""
-    furthest = {0: _slide(a, b, 0, 0)}
+    goal = len(b) - len(a)
+    if a == b:
+        return 0
+    if abs(goal) > limit:
+        return None
+    # Each text ends in a mark that equals nothing in the other.
+    left, right = (np.append(code_points(text).astype(np.int32), np.int32(end)) for text, end in ((a, -1), (b, -2)))
+    furthest, middle = np.full(2 * limit + 3, -1), limit + 1
     for edits in range(limit + 1):
-        if furthest.get(len(b) - len(a)) == len(a):
+        spare = limit - edits
+        low, high = max(-edits, -len(a), goal - spare), min(edits, len(b), goal + spare)
+        diagonals, before = np.arange(low, high + 1), furthest[middle + low - 1 : middle + high + 2]
+        rows = np.maximum(before[:-2], np.maximum(before[1:-1], before[2:]) + 1)
+        rows = np.minimum(np.minimum(rows, len(a)), len(b) - diagonals)
+        sliding = np.flatnonzero(left[rows] == right[rows + diagonals])
+        for _ in range(_SHARED_SLIDES):
+            if len(sliding) > 2:
+                rows[sliding] += 1
+                sliding = sliding[left[rows[sliding]] == right[rows[sliding] + diagonals[sliding]]]
+        for place in sliding.tolist():
+            rows[place] = _slide(a, b, int(rows[place]), low + place)
+        before[1:-1] = rows
+        if furthest[middle + goal] == len(a):
             return edits
-        reached = {}
-        for diagonal in range(max(-edits - 1, -len(a)), min(edits + 1, len(b)) + 1):
-            row = max(furthest.get(diagonal + shift, -2) + (shift >= 0) for shift in (-1, 0, 1))
-            reached[diagonal] = _slide(a, b, min(row, len(a), len(b) - diagonal), diagonal)
-        furthest = reached
     return None
 
 
@@ -129,9 +164,29 @@ def _histograms(texts: pa.Array) -> pa.ListArray:
     return as_lists(histograms.reshape(-1), np.arange(len(texts) + 1) * histograms.shape[1])
 
 
+def _run_bands(texts: pa.Array, seed: int) -> pa.ListArray:
+    """Runs are dealt into bins by hash, and a band joins the least of some bins. It is null if all those are empty."""
+    characters = code_points(utf8_of(texts)[0].decode()).astype(np.uint64)
+    text = owners(bounds_of(pc.utf8_length(texts).to_numpy()))
+    runs = np.full(max(0, len(characters) - _RUN_LENGTH + 1), mix(np.array([seed]))[0])
+    for shift in range(_RUN_LENGTH):
+        runs *= np.uint64(0x9E3779B97F4A7C15)
+        runs += characters[shift : shift + len(runs)]
+    whole = text[: len(runs)] == text[_RUN_LENGTH - 1 :]
+    hashes = mix(runs[whole]).view(np.int64)
+
+    bins, empty = _RUN_BANDS * _RUNS_PER_BAND, np.iinfo(np.int64).max
+    least = np.full(len(texts) * bins, empty)
+    np.minimum.at(least, text[: len(runs)][whole] * bins + ((hashes & 0xFFFF) * bins >> 16), hashes)
+    least, bands = least.reshape(-1, _RUNS_PER_BAND), 0
+    for part in least.T:
+        bands = mix(bands ^ part).view(np.int64)
+    return as_lists(pa.array(bands, mask=(least == empty).all(axis=1)), np.arange(len(texts) + 1) * _RUN_BANDS)
+
+
 def _banded(texts: DataFrame) -> DataFrame:
     bands = texts.select("member", "label", "copies", F.posexplode("bands").alias("band", "value"))
-    return bands.withColumn("list", F.xxhash64("band", "value")).drop("band", "value")
+    return bands.where(F.col("value").isNotNull()).withColumn("list", F.xxhash64("band", "value")).drop("band", "value")
 
 
 def _with_bucket_heads(entries: DataFrame) -> DataFrame:
@@ -150,17 +205,23 @@ def _entries_for_others(texts: DataFrame) -> DataFrame:
     return _with_bucket_heads(_banded(texts)).withColumn("indexed", F.col("label") != F.col("head")).drop("head")
 
 
-def _near(tiles: pa.RecordBatch, tile: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _near(
+    tiles: pa.RecordBatch, tile: np.ndarray, max_edits: int, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs from different classes whose lengths and histograms allow so few edits."""
-    keys, labels = (tile << 33) + tiles["length"].to_numpy(), tiles["label"].to_numpy()
+    lengths, labels = tiles["length"].to_numpy(), tiles["label"].to_numpy()
+    keys, budgets = (tile << 40) + lengths, np.maximum(max_edits, lengths * percent // 100)
     histograms = tiles["histogram"].flatten().to_numpy().reshape(len(tiles), -1)
     probes, indexed = flagged(tiles, "probes"), flagged(tiles, "indexed")
     by_length = indexed[np.argsort(keys[indexed])]
-    first, beyond = (np.searchsorted(keys[by_length], keys[probes] + gap) for gap in (-max_edits, max_edits + 1))
+    # The longer text sets the budget, so the window reaches further up than down.
+    gaps = -budgets[probes], np.maximum(max_edits, lengths[probes] * percent // (100 - percent)) + 1
+    first, beyond = (np.searchsorted(keys[by_length], keys[probes] + gap) for gap in gaps)
     for probe, place in paired(probes, first, beyond - first):
         entry = by_length[place]
         changes, close = np.abs(histograms[probe] - histograms[entry]).view(np.uint8), labels[probe] != labels[entry]
+        budget = np.maximum(budgets[probe], budgets[entry])
         for length, cells in _HISTOGRAM_CELLS.items():
-            close &= changes[:, :cells].sum(axis=1) <= 2 * length * max_edits
+            close &= changes[:, :cells].sum(axis=1) <= 2 * length * budget
             changes = changes[:, cells:]
         yield probe[close], entry[close]
