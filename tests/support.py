@@ -11,7 +11,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.catalog import jobs
@@ -183,6 +183,18 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_of_writes(monkeypatch):
+    """A list that gains the physical plan of every Parquet write from now on."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    return plans
+
+
 @contextmanager
 def settings(spark, changed):
     before = {name: spark.conf.get(name, None) for name in changed}

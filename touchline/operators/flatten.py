@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.feeds import PULL, Feed
 from touchline.functions.dates import calendar_parts, iso_instant, written_date
 from touchline.operators.documents import field_values
-from touchline.operators.keyed import first_per_key, skew_join
+from touchline.operators.keyed import first_per_key, shuffled_if_many, skew_join
 from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.scratch import Scratch
 
@@ -33,8 +33,12 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.repartition(*response_key(responses)).dropDuplicates(response_key(responses))
 
 
-def responses_of(responses: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The distinct responses of some `pulls`, with the other columns of that table, which has one row per pull."""
+def responses_of(responses: DataFrame, pulls: DataFrame, size: int | None = None) -> DataFrame:
+    """The distinct responses of some written `pulls`, with the other columns of that table, which has a row per pull.
+
+    Where those columns hold lists, `size` is the number of all their elements.
+    """
+    pulls = shuffled_if_many(pulls, pulls.count() if size is None else size, "shuffle_hash")
     return skew_join(responses, pulls, PULL).dropDuplicates(response_key(responses))
 
 
@@ -83,7 +87,8 @@ def picked_entries(responses: DataFrame, feed: Feed, picks: DataFrame, scratch:
     """
     # A pull has no more picks than entries, so its list of picks is smaller than its bodies.
     listed = picks.groupBy(*PULL).agg(F.collect_list(F.struct(*place_in_pull(picks), *carried)).alias("picks"))
-    wanted = responses_of(responses, scratch.save(listed))
+    listed, measured = scratch.save_measured(listed, picks=F.zeroifnull(F.sum(F.size("picks"))))
+    wanted = responses_of(responses, listed, measured["picks"])
     if "season" in picks.columns:
         own_picks = F.filter("picks", lambda pick: pick["season"].eqNullSafe(F.col("season")))
         wanted = wanted.withColumn("picks", own_picks).where(F.size("picks") > 0)

@@ -26,7 +26,15 @@ from touchline.operators.flatten import (
     responses_of,
     spread,
 )
-from touchline.operators.keyed import Order, first_per_key, narrowed_to, skew_join, with_known, without_keys_in
+from touchline.operators.keyed import (
+    Order,
+    first_per_key,
+    narrowed_to,
+    shuffled_if_many,
+    skew_join,
+    with_known,
+    without_keys_in,
+)
 from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.scratch import Scratch
 from touchline.sources.warehouse import Warehouse
@@ -98,9 +106,9 @@ def calendar_rows(matches: DataFrame, *carried: str) -> DataFrame:
 
 def append_dates(warehouse: Warehouse, offers: DataFrame, order: Order = RUN_ORDER) -> DataFrame:
     """Load the dates of offered matches. A new date takes the matchday of the first entry that lists it."""
+    dates = calendar_rows(offers, *offers.drop(*DIM_DATES.columns).columns)
     # The calendar bounds this table whatever the number of matches: 366 rows a year.
-    stored = F.broadcast(warehouse.read(DIM_DATES))
-    unseen = _unseen(calendar_rows(offers, *offers.drop(*DIM_DATES.columns).columns), stored, DIM_DATES)
+    unseen = _unseen(dates, warehouse.read(DIM_DATES), DIM_DATES, "broadcast")
     firsts = first_per_key(unseen, DIM_DATES.key, [*order, *place_in_pull(offers)])
     return warehouse.append(DIM_DATES, firsts.select(*DIM_DATES.columns, *PULL))
 
@@ -117,10 +125,13 @@ def reservations_of(table: Table) -> Table:
     return Table(f"{table.name}_reservations", ("first_id",), columns)
 
 
-def _unseen(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The rows whose key the `stored` table lacks. Only its key columns are read."""
+def _unseen(rows: DataFrame, stored: DataFrame, table: Table, strategy: str = "merge") -> DataFrame:
+    """The rows whose key the `stored` table lacks.
+
+    Only its key columns are read. Left to choose the join's `strategy`, Spark would broadcast millions of them.
+    """
     # An anti-join would be moved ahead of the step that made the keys unique, and meet every repeat of a hot key.
-    keys = stored.select(*table.key, F.lit(True).alias("is_stored"))
+    keys = stored.select(*table.key, F.lit(True).alias("is_stored")).hint(strategy)
     return rows.join(keys, list(table.key), "left").where(F.col("is_stored").isNull()).drop("is_stored")
 
 
@@ -150,7 +161,9 @@ def append_snapshots(
 
     with Scratch(warehouse.spark) as scratch:
         held = _held_snapshots(warehouse.read(table).withColumn("part", part), first_day, reserved_up_to)
-        held, measured = scratch.save_measured(held, highest_id=F.greatest(F.max("highest_id"), F.lit(reserved_up_to)))
+        highest_id = F.greatest(F.max("highest_id"), F.lit(reserved_up_to))
+        held, measured = scratch.save_measured(held, highest_id=highest_id, rows=F.count("*"))
+        held = shuffled_if_many(held, measured["rows"])
         nameless = reserved.where((F.col("run_at") >= first_day) & F.col("competition_id").isNull())
         awaited = without_keys_in(offers, nameless.join(held, "first_id", "left_semi"), PULL)
         accepted = _first_of_each_free_slot(awaited.withColumn("part", part), held, order)

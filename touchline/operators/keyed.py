@@ -13,6 +13,9 @@ from touchline.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# A hash table of this many narrow rows takes some tens of megabytes.
+BROADCAST_ROWS = 250_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -56,6 +59,14 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_route")
 
 
+def shuffled_if_many(rows: DataFrame, count: int, strategy: str = "merge") -> DataFrame:
+    """`rows` as a side of a join that may only be a broadcast join while their `count` is small.
+
+    Spark judges by compressed bytes. Keys compress so well that millions of them pass for a small table.
+    """
+    return rows.hint(strategy) if count > BROADCAST_ROWS else rows
+
+
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`. A key with a null never does."""
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
@@ -84,7 +95,9 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     Spark cannot broadcast the left side of a left or anti-join, and would shuffle the whole table to meet the batch.
     Here the batch is on the side that is broadcast while it is small.
     """
-    return table.where(within_range_of(batch, keys)).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    count = batch.count()
+    wanted = shuffled_if_many(batch.select(*keys).distinct(), count)
+    return shuffled_if_many(table.where(within_range_of(batch, keys)).join(wanted, list(keys), "left_semi"), count)
 
 
 def look_up(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

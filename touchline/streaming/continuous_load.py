@@ -38,7 +38,8 @@ def added_keys(before: Warehouse, after: Warehouse) -> DataFrame:
     """What a warehouse has gained: its new keys, and for the snapshot tables the new competitions and days."""
 
     def gained(table: Table) -> DataFrame:
-        rows = after.read(table).join(before.read(table), list(table.key), "left_anti")
+        # By their share of the files' size, the keys of millions of rows would pass for a table to broadcast.
+        rows = after.read(table).join(before.read(table).hint("merge"), list(table.key), "left_anti")
         if table in SNAPSHOT_TABLES:
             return rows.select("competition_id", utc_day("loaded_at")).distinct()
         return rows.select(*table.key, F.lit(None).cast("date"))
