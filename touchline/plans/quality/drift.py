@@ -18,6 +18,7 @@ def drift(stored: DataFrame, responses: DataFrame, feed: Feed) -> DataFrame:
     """The feed's ids that are 'missing' from the table, and each stored value that 'differs' from a newer entry.
 
     The ids decide first which entries are newer than their rows, and only the responses with those are parsed in full.
+    No join with the table is a broadcast: both ids and entries are many times larger than their files suggest.
     """
     (key,) = feed.table.key
     compared = [field.column for field in (*feed.envelope, *feed.entry) if field.column != key]
@@ -31,12 +32,13 @@ def drift(stored: DataFrame, responses: DataFrame, feed: Feed) -> DataFrame:
 
     with Scratch(stored.sparkSession) as scratch:
         newest = newest_entries(valid_offers(responses, feed), key)
-        offers = scratch.save(newest.join(stored.select(key, F.col("loaded_at").alias("stored_at")), key, "left"))
+        load_times = stored.select(key, F.col("loaded_at").alias("stored_at")).hint("merge")
+        offers = scratch.save(newest.join(load_times, key, "left"))
         no_details = dict.fromkeys(("column_name", "stored_value", "feed_value"), F.lit(None).cast("string"))
         missing = offers.where(F.isnull("stored_at")).withColumns(no_details)
 
         entries = picked_entries(responses, feed, offers.where(F.col("stored_at") < F.col("run_at")), scratch)
-        old_values = stored.select(key, as_texts("stored_value"))
+        old_values = stored.select(key, as_texts("stored_value")).hint("merge")
         both = entries.select(key, "run_at", as_texts("feed_value")).join(old_values, key)
         columns = F.inline(F.arrays_zip(F.lit(compared).alias("column_name"), "stored_value", "feed_value"))
         changed = both.select(key, "run_at", columns).where(~F.col("stored_value").eqNullSafe(F.col("feed_value")))
