@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import skew_join
+from touchline.operators.resident import Resident
 from touchline.operators.results import (
     POINTS_FOR_DRAW,
     POINTS_FOR_WIN,
@@ -87,29 +88,32 @@ def fit_goals_model(
     with Scratch(matches.sparkSession) as scratch, Scratch(matches.sparkSession) as sweeps:
         pairings, means = scratch.save_measured(pairings, home=mean_goals(at_home), away=mean_goals(~at_home))
         venue_mean = F.when(at_home, means["home"]).otherwise(means["away"])
-        pairings = pairings.withColumn("par", F.col("matches") * venue_mean)
-        defence = _settled_defence(pairings, tolerance, sweeps)
-        attack = _strength(pairings, "team_id", defence)
-        strengths = attack.toDF("team_id", "attack").join(defence.toDF("team_id", "defence"), "team_id", "full")
-        return GoalsModel(means["home"], means["away"], warehouse.replace(TEAM_STRENGTHS, strengths.fillna(1.0)))
+        pairings = pairings.select("team_id", "opponent_id", "goals", (F.col("matches") * venue_mean).alias("par"))
+        with Resident(pairings, "team_id") as by_team, Resident(pairings, "opponent_id") as by_opponent:
+            defence = _settled_defence(by_team, by_opponent, tolerance, sweeps)
+            attack = _strength(by_opponent, "team_id", defence)
+            strengths = attack.toDF("team_id", "attack").join(defence.toDF("team_id", "defence"), "team_id", "full")
+            return GoalsModel(means["home"], means["away"], warehouse.replace(TEAM_STRENGTHS, strengths.fillna(1.0)))
 
 
-def _settled_defence(pairings: DataFrame, tolerance: float, sweeps: Scratch) -> DataFrame:
+def _settled_defence(by_team: Resident, by_opponent: Resident, tolerance: float, sweeps: Scratch) -> DataFrame:
     """The defence that comes out again when a sweep fits the attack to it, and then the defence to that attack.
 
     Plain sweeps settle slowly. Each one therefore starts from the blend of the last results that would have changed
     least (Anderson, 1965). Results and changes are logarithms, newest first, and stay in a table.
     """
     nothing_yet = F.array().cast("array<double>")
-    state = pairings.select("opponent_id").distinct().withColumns({"results": nothing_yet, "changes": nothing_yet})
+    opponents = by_opponent.rows.select("opponent_id").distinct()
+    state = opponents.withColumns({"results": nothing_yet, "changes": nothing_yet})
     blend, products = [], np.zeros((0, 0))
     for _ in range(_MAX_SWEEPS):
         terms = F.zip_with("results", F.lit(blend).cast("array<double>"), lambda result, share: result * share)
         state = state.withColumn("start", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-        attack = _strength(pairings, "team_id", state.select("opponent_id", F.exp("start").alias("strength")))
+        attack = _strength(by_opponent, "team_id", state.select("opponent_id", F.exp("start").alias("strength")))
         newest = {"results": F.ln("strength"), "changes": F.ln("strength") - F.col("start")}
         recent = {name: F.slice(F.array_prepend(name, value), 1, _REMEMBERED_SWEEPS) for name, value in newest.items()}
-        swept = state.join(_strength(pairings, "opponent_id", attack), "opponent_id").withColumns(recent)
+        defence = _strength(by_team, "opponent_id", attack)
+        swept = state.join(defence.hint("shuffle_hash"), "opponent_id").withColumns(recent)
         change = [F.get("changes", age) for age in range(_REMEMBERED_SWEEPS)]
         state, sums = sweeps.save_measured(
             swept.select("opponent_id", *recent),
@@ -127,11 +131,11 @@ def _settled_defence(pairings: DataFrame, tolerance: float, sweeps: Scratch) ->
     raise ArithmeticError(f"The strengths did not settle in {_MAX_SWEEPS} sweeps")
 
 
-def _strength(pairings: DataFrame, side: str, other: DataFrame) -> DataFrame:
+def _strength(pairings: Resident, side: str, other: DataFrame) -> DataFrame:
     """The strength of one `side` of the pairings, given the id and `strength` of the `other`."""
     expected = F.sum(F.col("par") * F.col("strength"))
     strength = (F.sum("goals") + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)
-    return skew_join(pairings, other, other.columns[:1]).groupBy(side).agg(strength.alias("strength"))
+    return pairings.join(other).groupBy(side).agg(strength.alias("strength"))
 
 
 def predicted_goals(matches: DataFrame, model: GoalsModel, start: date) -> DataFrame:
