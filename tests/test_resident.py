@@ -2,8 +2,8 @@
 
 import re
 
-from tests.support import frame, plans_of_writes, stored_match
-from touchline.plans.models.goals import TEST_START, fit_goals_model
+from tests.support import frame, plans_of_writes, stored_match, values, write_tables
+from touchline.plans.models.goals import TEST_START, fit_goals_model, season_points_forecast
 from touchline.tables import FACT_MATCHES
 
 
@@ -24,3 +24,11 @@ def test_the_goals_model_shuffles_its_pairings_once(spark, warehouse, monkeypatc
     plans = plans_of_writes(monkeypatch)
     fit_goals_model(frame(spark, FACT_MATCHES, round_robin("2023-09-02 15:00")), TEST_START, warehouse)
     assert_pairs_stay_in_place(plans)
+
+
+def test_the_points_forecast_shuffles_its_pairings_once(spark, tmp_path, monkeypatch):
+    matches = round_robin("2023-09-02 15:00") + round_robin("2024-03-02 15:00", first_id=100)
+    folder, plans = write_tables(tmp_path, {FACT_MATCHES: matches}), plans_of_writes(monkeypatch)
+    forecast = season_points_forecast(spark, folder)
+    assert values(forecast, "team_id", "played_before", "remaining") == [(team, 6, 6) for team in range(4)]
+    assert_pairs_stay_in_place(plans)
