@@ -2,6 +2,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -10,11 +11,13 @@ from tests.support import (
     executed_plan,
     pull,
     save_files,
+    settings,
     table_rows,
     utc,
     values,
 )
 from touchline.feeds import FEEDS, MATCHES, RAW_LOOKUPS, TEAMS
+from touchline.operators.flatten import distinct_responses
 from touchline.plans.loading.landing_ingest import UNUSABLE_DOCUMENTS, ingest_landing
 from touchline.sources.landing import read_landing, write_landing
 from touchline.sources.saved_documents import read_documents
@@ -91,3 +94,14 @@ def test_fetching_lands_answers_and_silence(spark, tmp_path):
     ]
     assert values(read_table(spark, folder, MATCHES.raw), "season", "body") == [(2021, "past"), (2021, None)]
     assert values(read_table(spark, folder, RAW_LOOKUPS), "endpoint", "body") == [("teams/1", answers["teams/1"])]
+
+
+def test_bodies_are_dealt_to_tasks_by_their_plain_size(spark):
+    # These bodies are made up: 800 MB that compress to almost nothing.
+    responses = spark.range(8000, numPartitions=8).selectExpr(
+        "string(id) AS competition_code", "timestamp_seconds(id) AS run_at", "rpad(id, 100000, ' ') AS body"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        sizes = distinct_responses(responses).select(F.spark_partition_id().alias("task"), F.length("body").alias("n"))
+        by_task = [size for _, size in sizes.groupBy("task").sum("n").collect()]
+    assert sum(by_task) == 800_000_000 and max(by_task) < 80_000_000

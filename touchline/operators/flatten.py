@@ -16,6 +16,8 @@ from touchline.operators.keyed import first_per_key, shuffled_if_many, skew_join
 from touchline.operators.validation import checked_responses, is_valid
 from touchline.sources.scratch import Scratch
 
+_BODY_BYTES_PER_TASK = 64 << 20
+
 
 def response_key(rows: DataFrame) -> list[str]:
     """What tells the responses of a dataset apart: their pull and, for matches, the `season` that was asked for."""
@@ -28,9 +30,15 @@ def place_in_pull(entries: DataFrame) -> list[str]:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. This shuffles the bodies, so jobs that repeats cannot affect use `spread`."""
+    """Drop repeated deliveries. This shuffles the bodies, so jobs that repeats cannot affect use `spread`.
+
+    A task sorts its bodies as plain text, many times the size that Spark sees in the shuffle. Their true size
+    therefore sets the number of tasks.
+    """
+    (size,) = responses.select(F.zeroifnull(F.sum(F.octet_length("body")))).first()
+    tasks = max(responses.sparkSession.sparkContext.defaultParallelism, 1 + size // _BODY_BYTES_PER_TASK)
     # Repeats are rare, so sorting the bodies to drop some ahead of the shuffle would cost more than it saves.
-    return responses.repartition(*response_key(responses)).dropDuplicates(response_key(responses))
+    return responses.repartition(tasks, *response_key(responses)).dropDuplicates(response_key(responses))
 
 
 def responses_of(responses: DataFrame, pulls: DataFrame, size: int | None = None) -> DataFrame:
