@@ -4,6 +4,7 @@ import re
 
 from tests.support import frame, plans_of_writes, stored_match, values, write_tables
 from touchline.plans.models.goals import TEST_START, fit_goals_model, season_points_forecast
+from touchline.plans.models.margin_ratings import margin_ratings
 from touchline.tables import FACT_MATCHES
 
 
@@ -32,3 +33,10 @@ def test_the_points_forecast_shuffles_its_pairings_once(spark, tmp_path, monkeyp
     forecast = season_points_forecast(spark, folder)
     assert values(forecast, "team_id", "played_before", "remaining") == [(team, 6, 6) for team in range(4)]
     assert_pairs_stay_in_place(plans)
+
+
+def test_the_ratings_are_never_broadcast(spark, monkeypatch):
+    plans = plans_of_writes(monkeypatch)
+    margin_ratings(frame(spark, FACT_MATCHES, round_robin("2023-09-02 15:00")))
+    assert "Broadcast" not in "".join(plans)
+    assert_pairs_stay_in_place(plans)

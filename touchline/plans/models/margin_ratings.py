@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.resident import Resident
 from touchline.operators.results import record, results_by_team
 from touchline.sources.scratch import Scratch, materialize
 from touchline.sources.warehouse import read_table
@@ -22,31 +23,6 @@ AVERAGE_RATING = 100.0
 PRIOR_MATCHES = 10
 _MAX_STEPS = 1000
 
-# `residual` is what a team's equation is still off by, and `weight` its diagonal. The `image` of a vector is the
-# system's matrix times that vector; without a prefix, it is the image of residual / weight.
-_STEP = """
-    WITH turned AS (
-        SELECT team_id, weight, rating, residual,
-               residual / weight + :momentum * direction AS direction,
-               image + :momentum * direction_image AS direction_image
-        FROM {state}
-    ), moved AS (
-        SELECT team_id, weight, direction, direction_image,
-               rating + :step_size * direction AS rating,
-               residual - :step_size * direction_image AS residual
-        FROM turned
-    ), terms AS (
-        SELECT team_id, residual AS term, weight, rating, residual, direction, direction_image FROM moved
-        UNION ALL
-        SELECT pair.team_id, -meetings * residual / weight, NULL, NULL, NULL, NULL, NULL
-        FROM {pairs} AS pair JOIN moved ON moved.team_id = pair.opponent_id
-    )
-    SELECT team_id, sum(term) AS image, max(weight) AS weight, max(rating) AS rating, max(residual) AS residual,
-           max(direction) AS direction, max(direction_image) AS direction_image
-    FROM terms
-    GROUP BY team_id
-"""
-
 
 def margin_ratings(matches: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Each team's matches, goal difference and rating, which is within `tolerance` of the exact solution."""
@@ -57,13 +33,14 @@ def margin_ratings(matches: DataFrame, tolerance: float = 1e-7) -> DataFrame:
             .groupBy("team_id", "opponent_id")
             .agg(F.count("*").alias("meetings"), *record("goal_difference"))
         )
-        teams = pairs.groupBy("team_id").agg(
-            F.sum("meetings").alias("matches"), F.sum("goal_difference").alias("goal_difference")
-        )
-        return materialize(teams.join(_solve(teams, pairs, tolerance, steps), "team_id"))
+        totals = F.sum("meetings").alias("matches"), F.sum("goal_difference").alias("goal_difference")
+        teams = scratch.save(pairs.groupBy("team_id").agg(*totals))
+        with Resident(pairs.drop("goal_difference"), "opponent_id") as by_opponent:
+            ratings = _solve(teams, by_opponent, tolerance, steps)
+        return materialize(teams.join(ratings.hint("shuffle_hash"), "team_id"))
 
 
-def _solve(teams: DataFrame, pairs: DataFrame, tolerance: float, steps: Scratch) -> DataFrame:
+def _solve(teams: DataFrame, pairs: Resident, tolerance: float, steps: Scratch) -> DataFrame:
     """Each team's `rating`. All vectors stay in tables; a step hands back just three sums."""
     state = teams.select(
         "team_id",
@@ -81,8 +58,7 @@ def _solve(teams: DataFrame, pairs: DataFrame, tolerance: float, steps: Scratch)
     }
     momentum = step_size = last_norm = 0.0
     for _ in range(_MAX_STEPS):
-        moved = teams.sparkSession.sql(_STEP, {"momentum": momentum, "step_size": step_size}, state=state, pairs=pairs)
-        state, sums = steps.save_measured(moved, **measures)
+        state, sums = steps.save_measured(_step(state, pairs, momentum, step_size), **measures)
         steps.keep_newest(1)
         if sums["error_bound"] <= tolerance:
             return state.select("team_id", "rating")
@@ -95,6 +71,28 @@ def _solve(teams: DataFrame, pairs: DataFrame, tolerance: float, steps: Scratch)
     raise ArithmeticError(f"The ratings did not converge in {_MAX_STEPS} steps")
 
 
+def _step(state: DataFrame, pairs: Resident, momentum: float, step_size: float) -> DataFrame:
+    """Turn the direction, move the ratings along it, and multiply the new residuals by the system's matrix.
+
+    `residual` is what a team's equation is still off by, and `weight` its diagonal. The `image` of a vector is the
+    matrix times that vector; without a prefix, it is the image of residual / weight.
+    """
+    scaled = F.col("residual") / F.col("weight")
+    turn = {
+        "direction": scaled + momentum * F.col("direction"),
+        "direction_image": F.col("image") + momentum * F.col("direction_image"),
+    }
+    move = {
+        "rating": F.col("rating") + step_size * F.col("direction"),
+        "residual": F.col("residual") - step_size * F.col("direction_image"),
+    }
+    moved = state.withColumns(turn).withColumns(move).drop("image")
+    met = pairs.join(moved.select(F.col("team_id").alias("opponent_id"), scaled.alias("scaled")))
+    pulls = met.groupBy("team_id").agg(F.sum(F.col("meetings") * F.col("scaled")).alias("pull"))
+    pulled = moved.join(pulls.hint("shuffle_hash"), "team_id")
+    return pulled.withColumn("image", F.col("residual") - F.col("pull")).drop("pull")
+
+
 def adjusted_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams rated by goal margin and the strength of their opponents, so that leagues can be compared.
 
