@@ -5,7 +5,8 @@ walks fall out of step, so each text also gets bands of its least-hashed runs of
 Whether those survive depends only on the share of the text that is edited.
 
 Every text is first verified against the head of each of its buckets, which unites a crowd of near copies in linear
-work. The buckets that still hold several classes are then searched in tiles, for pairs from different classes.
+work. The buckets that still hold several classes are then searched in tiles, for pairs from different classes. A
+loose family has far more such pairs than texts, so pairs are verified in packs that share their texts.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_lists, bounds_of, mix, owners, paired
+from touchline.llm.edit_pairs import pair_distances
 from touchline.llm.fingerprints import fingerprint
 from touchline.llm.frames import per_text, whole_text
 from touchline.llm.sieve import Sieve
-from touchline.llm.tiles import flagged, search_lists
+from touchline.llm.tiles import TILE_ENTRIES, flagged, search_lists
 from touchline.llm.words import code_points, utf8_of
 from touchline.operators.components import connected_components
-from touchline.operators.keyed import first_per_key, skew_join
+from touchline.operators.keyed import first_per_key, shuffled_if_many, skew_join
 from touchline.sources.scratch import Scratch, materialize
 
 BASE_EDITS = 8
@@ -39,6 +41,12 @@ _RUN_BANDS = 32
 _SHARED_SLIDES = 4
 # How many cells count the runs of each length. An edit changes the counts of runs of length `n` by `2 * n` at most.
 _HISTOGRAM_CELLS = {1: 64, 2: 192}
+# Hashing takes many passes over a slice, which are fastest while its arrays fit the processor's cache.
+_HASHED_BYTES = 1 << 17
+_PACK_CHARACTERS = 1 << 22
+_PACKS_PER_CORE = 2
+# A pair takes about as much of a pack's memory as this many characters.
+_PAIR_CHARACTERS = 16
 
 
 def edit_classes(docs: DataFrame, max_edits: int = BASE_EDITS, seed: int = 0, percent: int = EDIT_PERCENT) -> DataFrame:
@@ -54,37 +62,34 @@ def edit_classes(docs: DataFrame, max_edits: int = BASE_EDITS, seed: int = 0, pe
         raise ValueError("percent must be from 0 to 99")
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", F.unhex(F.md5("text")))
     with Scratch(docs.sparkSession) as scratch:
+        run_bands = per_text(partial(_run_bands, seed=seed), "array<bigint>", max_bytes=_HASHED_BYTES)
         described = {
             "member": F.monotonically_increasing_id(),
             "length": F.length("text").cast("bigint"),
-            "histogram": per_text(_histograms, "array<tinyint>"),
-            "bands": F.concat(fingerprint("text", seed), per_text(partial(_run_bands, seed=seed), "array<bigint>")),
+            "histogram": per_text(_histograms, "binary", max_bytes=_HASHED_BYTES),
+            "bands": F.concat(fingerprint("text", seed), run_bands),
         }
         rows = scratch.save(texts.withColumns(described).drop("text"))
         firsts = first_per_key(rows, ["digest"], [F.asc_nulls_last("doc_id"), "member"])
         distinct = scratch.save(firsts.join(rows.groupBy("digest").agg(F.count("*").alias("copies")), "digest"))
 
+        def links_of_pack(pairs: pa.Table, compared: pa.Table) -> pa.Table:
+            return _links(pairs, compared, max_edits, percent)
+
         def verified(entries: DataFrame) -> DataFrame:
             entries = scratch.save(entries).join(distinct.select("member", "length", "histogram"), "member")
-            candidates = search_lists(entries, partial(_near, max_edits=max_edits, percent=percent))
-            pairs, measured = scratch.save_measured(candidates, count=F.count("*"))
-            named = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
-            keys = distinct.select("member", "digest").join(named, "member")
-            likely = Sieve(keys.select("digest"), 2 * measured["count"]).passing(texts, F.col("digest"))
-            found = first_per_key(likely, ["digest"], ["doc_id"]).join(keys, "digest")
-            found = scratch.save(found.select("member", "text"))
-            for side in "ab":
-                pairs = skew_join(pairs, found.toDF(side, f"text_{side}"), [side])
-            edits = edit_distance(F.col("text_a"), F.col("text_b"), max_edits, percent)
-            longer = F.greatest(F.length("text_a"), F.length("text_b"))
-            return scratch.save(pairs.where(edits * _CHARACTERS_PER_EDIT <= longer).select("a", "b"))
+            candidates = search_lists(entries, partial(_near, max_edits=max_edits, percent=percent), with_tile=True)
+            pairs, compared = (part.groupBy("pack") for part in _packs(candidates, distinct, texts, scratch))
+            return scratch.save(pairs.cogroup(compared).applyInArrow(links_of_pack, "a bigint, b bigint"))
 
         def labelled(links: DataFrame) -> DataFrame:
-            joined = distinct.join(connected_components(links, scratch).toDF("member", "label"), "member", "left")
+            labels = connected_components(links, scratch).toDF("member", "label")
+            joined = distinct.select("member", "digest", "doc_id").join(labels, "member", "left")
             return scratch.save(joined.withColumn("label", F.coalesce("label", "member")))
 
-        with_heads = verified(_entries_for_heads(distinct))
-        others = verified(_entries_for_others(labelled(with_heads)))
+        shared = _shared_buckets(distinct, scratch)
+        with_heads = verified(_entries_for_heads(shared))
+        others = verified(_entries_for_others(shared, labelled(with_heads)))
         classes = labelled(with_heads.union(others))
         named = skew_join(classes, classes.groupBy("label").agg(F.min("doc_id").alias("class_id")), ["label"])
         return materialize(skew_join(rows, named.select("digest", "class_id"), ["digest"]).select("doc_id", "class_id"))
@@ -150,18 +155,56 @@ def _slide(a: str, b: str, row: int, diagonal: int) -> int:
     return row
 
 
-def _histograms(texts: pa.Array) -> pa.ListArray:
+def _packs(
+    candidates: DataFrame, members: DataFrame, texts: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates, each in a `pack` of bounded size, and the `member` and `text` of all that each pack compares.
+
+    The pairs of a tile share their texts and stay together, unless those are so long that it is cut into a grid again.
+    """
+    sized = skew_join(candidates, members.select(F.col("member").alias("a"), "length"), ["a"])
+    cuts = F.ceil((F.col("length") + 1) * TILE_ENTRIES / _PACK_CHARACTERS)
+    block = F.xxhash64("tile", cuts, *(F.pmod(F.xxhash64(cuts, side), cuts) for side in "ab"))
+    pairs = scratch.save(sized.select(block.alias("block"), "a", "b"))
+    uses = pairs.select("block", F.explode(F.array("a", "b")).alias("member")).distinct()
+    uses, measured = scratch.save_measured(
+        uses.join(members.select("member", "digest", "length"), "member"),
+        count=F.count("*"),
+        characters=F.zeroifnull(F.sum("length")),
+    )
+    likely = Sieve(uses.select("digest"), measured["count"]).passing(texts, F.col("digest"))
+    found = first_per_key(likely, ["digest"], ["doc_id"]).join(uses.hint("shuffle_hash"), "digest")
+
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    size = measured["characters"] + _PAIR_CHARACTERS * pairs.count()
+    count = max(_PACKS_PER_CORE * cores, size // _PACK_CHARACTERS)
+    pack = F.pmod("block", F.lit(count)).alias("pack")
+    packed = pairs.select(pack, "a", "b"), found.select(pack, "member", "text")
+    return tuple(rows.repartition(count, "pack") for rows in packed)
+
+
+def _links(pairs: pa.Table, texts: pa.Table, max_edits: int, percent: int) -> pa.Table:
+    """The pairs of a pack that are few enough edits apart."""
+    texts = texts.sort_by("member")
+    a, b = (np.searchsorted(texts["member"].to_numpy(), pairs[side].to_numpy()) for side in "ab")
+    lengths = pc.utf8_length(texts["text"]).to_numpy().astype(np.int64)
+    longer = np.maximum(lengths[a], lengths[b])
+    limits = np.minimum(np.maximum(max_edits, longer * percent // 100), longer // _CHARACTERS_PER_EDIT)
+    return pairs.select(["a", "b"]).filter(pair_distances(texts["text"].combine_chunks(), a, b, limits) >= 0)
+
+
+def _histograms(texts: pa.Array) -> pa.BinaryArray:
     """Counts of characters and of pairs of them, by hash and modulo 256. A text's last pair ends with its end."""
-    characters = code_points(utf8_of(texts)[0].decode()).astype(np.int64)
-    text = owners(bounds_of(pc.utf8_length(texts).to_numpy()))
-    following = np.where(np.diff(text, append=-1) == 0, np.roll(characters, -1), 0)
-    hashes = {1: characters, 2: mix(characters << 32 | following).view(np.int64)}
-    counts = [
-        np.bincount(text * cells + hashes[length] % cells, minlength=len(texts) * cells).reshape(-1, cells)
-        for length, cells in _HISTOGRAM_CELLS.items()
-    ]
-    histograms = np.hstack(counts).astype(np.int8)
-    return as_lists(histograms.reshape(-1), np.arange(len(texts) + 1) * histograms.shape[1])
+    characters = code_points(utf8_of(texts)[0].decode()).astype(np.uint32)
+    lengths = pc.utf8_length(texts).to_numpy()
+    following = np.roll(characters, -1)
+    following[np.cumsum(lengths)[lengths > 0] - 1] = 0
+    hashes = {1: characters, 2: (characters * np.uint32(0x85EBCA6B) ^ following) * np.uint32(0x9E3779B1) >> 16}
+    counts = []
+    for length, cells in _HISTOGRAM_CELLS.items():
+        places = np.repeat(np.arange(len(texts)) * cells, lengths) + (hashes[length] - hashes[length] // cells * cells)
+        counts.append(np.bincount(places, minlength=len(texts) * cells).reshape(-1, cells))
+    return pa.array([row.tobytes() for row in np.hstack(counts).astype(np.int8)], pa.binary())
 
 
 def _run_bands(texts: pa.Array, seed: int) -> pa.ListArray:
@@ -184,9 +227,15 @@ def _run_bands(texts: pa.Array, seed: int) -> pa.ListArray:
     return as_lists(pa.array(bands, mask=(least == empty).all(axis=1)), np.arange(len(texts) + 1) * _RUN_BANDS)
 
 
-def _banded(texts: DataFrame) -> DataFrame:
-    bands = texts.select("member", "label", "copies", F.posexplode("bands").alias("band", "value"))
-    return bands.where(F.col("value").isNotNull()).withColumn("list", F.xxhash64("band", "value")).drop("band", "value")
+def _shared_buckets(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries of the buckets that hold several texts. Most hold one, and no later step has to see those."""
+    bands = texts.select("member", "copies", F.posexplode("bands").alias("band", "value"))
+    list_of_band = F.xxhash64("band", "value").alias("list")
+    entries = bands.where(F.col("value").isNotNull()).select("member", "copies", list_of_band)
+    sizes = entries.groupBy("list").count()
+    lists, measured = scratch.save_measured(sizes.where(F.col("count") > 1).select("list"), count=F.count("*"))
+    likely = Sieve(lists, measured["count"]).passing(entries, F.col("list"))
+    return scratch.save(skew_join(likely, shuffled_if_many(lists, measured["count"]), ["list"], "left_semi"))
 
 
 def _with_bucket_heads(entries: DataFrame) -> DataFrame:
@@ -196,13 +245,14 @@ def _with_bucket_heads(entries: DataFrame) -> DataFrame:
     return skew_join(entries, heads.where(F.col("n") > 1).drop("n"), ["list"])
 
 
-def _entries_for_heads(texts: DataFrame) -> DataFrame:
-    entries = _with_bucket_heads(_banded(texts.withColumn("label", F.col("member"))))
+def _entries_for_heads(shared: DataFrame) -> DataFrame:
+    entries = _with_bucket_heads(shared.withColumn("label", F.col("member")))
     return entries.withColumn("indexed", F.col("label") == F.col("head")).drop("head")
 
 
-def _entries_for_others(texts: DataFrame) -> DataFrame:
-    return _with_bucket_heads(_banded(texts)).withColumn("indexed", F.col("label") != F.col("head")).drop("head")
+def _entries_for_others(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    entries = _with_bucket_heads(shared.join(classes.select("member", "label"), "member"))
+    return entries.withColumn("indexed", F.col("label") != F.col("head")).drop("head")
 
 
 def _near(
@@ -211,7 +261,7 @@ def _near(
     """The pairs from different classes whose lengths and histograms allow so few edits."""
     lengths, labels = tiles["length"].to_numpy(), tiles["label"].to_numpy()
     keys, budgets = (tile << 40) + lengths, np.maximum(max_edits, lengths * percent // 100)
-    histograms = tiles["histogram"].flatten().to_numpy().reshape(len(tiles), -1)
+    histograms = np.frombuffer(b"".join(tiles["histogram"].to_pylist()), np.int8).reshape(len(tiles), -1)
     probes, indexed = flagged(tiles, "probes"), flagged(tiles, "indexed")
     by_length = indexed[np.argsort(keys[indexed])]
     # The longer text sets the budget, so the window reaches further up than down.

@@ -17,13 +17,16 @@ TILE_ENTRIES = 512
 Search = Callable[[pa.RecordBatch, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def search_lists(entries: DataFrame, search: Search, tile_entries: int = TILE_ENTRIES) -> DataFrame:
+def search_lists(
+    entries: DataFrame, search: Search, tile_entries: int = TILE_ENTRIES, with_tile: bool = False
+) -> DataFrame:
     """The distinct pairs of members, `a` below `b`, that `search` finds in any list.
 
     An entry has a `list`, a `member` and the flag `indexed`. All entries probe their list, but only indexed ones can
     be found, so a long list with few of those costs linear work. A list becomes a grid of tiles, in which each probe
     meets each indexed entry once. `search` gets whole tiles, with the flags `indexed` and `probes` for the role of
-    each row there, and the rows' rising tile numbers. It yields pairs of row numbers.
+    each row there, and the rows' rising tile numbers. It yields pairs of row numbers. `with_tile`, each pair also has
+    the least `tile` that it was found in.
     """
     shapes = entries.groupBy("list").agg(F.count("*").alias("entries"), F.count_if("indexed").alias("findable"))
     grids = shapes.where((F.col("entries") > 1) & (F.col("findable") > 0)).select(
@@ -46,13 +49,17 @@ def search_lists(entries: DataFrame, search: Search, tile_entries: int = TILE_EN
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
-            members = tiles["member"].to_numpy()
-            for probe, entry in search(tiles, np.unique(tiles["tile"].to_numpy(), return_inverse=True)[1]):
-                ends = members[probe], members[entry]
-                pairs = pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends)}).filter(pa.array(ends[0] != ends[1]))
-                yield from pairs.group_by(["a", "b"], use_threads=False).aggregate([]).to_batches()
+            members, tile = tiles["member"].to_numpy(), tiles["tile"].to_numpy()
+            for probe, entry in search(tiles, np.unique(tile, return_inverse=True)[1]):
+                ends, origin = (members[probe], members[entry]), {"tile": tile[probe]} if with_tile else {}
+                pairs = pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends), **origin})
+                pairs = pairs.filter(pa.array(ends[0] != ends[1]))
+                yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
 
     by_tile = tiled.repartition("tile").sortWithinPartitions("tile")
+    if with_tile:
+        found = by_tile.mapInArrow(search_tiles, "a bigint, b bigint, tile bigint")
+        return found.groupBy("a", "b").agg(F.min("tile").alias("tile"))
     return by_tile.mapInArrow(search_tiles, "a bigint, b bigint").distinct()
 
 
