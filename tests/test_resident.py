@@ -2,8 +2,10 @@
 
 import re
 
-from tests.support import frame, plans_of_writes, stored_match, values, write_tables
-from touchline.plans.models.goals import TEST_START, fit_goals_model, season_points_forecast
+import pytest
+
+from tests.support import frame, plans_of_writes, settings, stored_match, values, write_tables
+from touchline.plans.models.goals import TEST_START, fit_goals_model, season_points_forecast, team_goals_model
 from touchline.plans.models.margin_ratings import margin_ratings
 from touchline.tables import FACT_MATCHES
 
@@ -35,6 +37,15 @@ def test_the_points_forecast_shuffles_its_pairings_once(spark, tmp_path, monkeyp
     assert_pairs_stay_in_place(plans)
 
 
+@pytest.mark.parametrize(("job", "rows"), [(season_points_forecast, 4), (team_goals_model, 12)])
+def test_pairings_stay_in_place_with_more_shuffle_partitions_than_cores(spark, tmp_path, monkeypatch, job, rows):
+    matches = round_robin("2023-09-02 15:00") + round_robin("2024-08-03 15:00", first_id=100)
+    folder, plans = write_tables(tmp_path, {FACT_MATCHES: matches}), plans_of_writes(monkeypatch)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)}):
+        assert job(spark, folder).count() == rows
+    assert_pairs_stay_in_place(plans)
+
+
 def test_the_ratings_are_never_broadcast(spark, monkeypatch):
     plans = plans_of_writes(monkeypatch)
     margin_ratings(frame(spark, FACT_MATCHES, round_robin("2023-09-02 15:00")))

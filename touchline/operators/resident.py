@@ -14,8 +14,8 @@ class Resident:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + rows.count() // _ROWS_PER_TASK)
-        self.rows, self.key = rows.repartition(tasks, key), key
+        self._tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + rows.count() // _ROWS_PER_TASK)
+        self.rows, self.key = rows.repartition(self._tasks, key), key
 
     def __enter__(self) -> Resident:
         # Spark only relies on the partitioning of a cached table once that is filled.
@@ -27,4 +27,6 @@ class Resident:
 
     def join(self, other: DataFrame) -> DataFrame:
         """Add the columns of a table with one row per key. Only that table is shuffled, and neither is broadcast."""
-        return self.rows.join(other.hint("shuffle_hash"), self.key)
+        # If `other` were already in more partitions by this key, as an aggregate may be, Spark would move the rows.
+        aligned = other.repartition(self._tasks, self.key)
+        return self.rows.join(aligned.hint("shuffle_hash"), self.key)
